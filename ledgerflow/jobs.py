@@ -12,8 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.jsontext import is_json_object
-from ledgerflow.functions.records import epoch_to_timestamp as to_ts
 from ledgerflow.operators import messages as msg
 from ledgerflow.operators import normalize as norm
 from ledgerflow.operators import quality
@@ -23,7 +21,7 @@ from ledgerflow.plans import activity, approx, models, monitoring, producer
 from ledgerflow.operators.quarantine import route_messages
 from ledgerflow.schemas import MESSAGE_COLUMNS, RAW_COLUMN_NAMES
 from ledgerflow.session import job_folder
-from ledgerflow.sinks import writers
+from ledgerflow.sinks import batches, writers
 from ledgerflow.sources import blocks, heads, topics
 from ledgerflow.sources.tables import read_table, scan_raw_transactions
 
@@ -77,7 +75,6 @@ def compact_raw_table(spark: SparkSession, folder: str) -> DataFrame:
 def materialize_table(spark: SparkSession, folder: str) -> DataFrame:
     """The staging model stored as a table; a rerun replaces the stored version."""
     root = job_folder(spark, "materialize_table")
-    models.materialize_table(spark, _staged(spark, folder), "staged_transactions_table", root)
     return models.materialize_table(spark, _staged(spark, folder), "staged_transactions_table", root)
 
 
@@ -202,17 +199,7 @@ def drop_malformed(spark: SparkSession, folder: str) -> DataFrame:
 
 def epoch_to_timestamp(spark: SparkSession, folder: str) -> DataFrame:
     """Payload epoch seconds and the timestamps they become, per parseable object."""
-    m = _messages(spark, folder)
-    text = F.col("value").cast("string")
-    parsed = m.filter(is_json_object(text)).select(
-        "topic", "partition", "offset",
-        F.from_json(text, "block_timestamp bigint, ingested_at bigint").alias("_p"))
-    return parsed.select(
-        "topic", "partition", "offset",
-        F.col("_p.block_timestamp").alias("block_timestamp_s"),
-        F.col("_p.ingested_at").alias("ingested_at_s"),
-        to_ts(F.col("_p.block_timestamp")).alias("block_timestamp"),
-        to_ts(F.col("_p.ingested_at")).alias("ingested_at"))
+    return msg.payload_epochs(_messages(spark, folder))
 
 
 def encode_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -241,6 +228,40 @@ def quarantine_invalid_records(spark: SparkSession, folder: str) -> DataFrame:
     return route_messages(_messages(spark, folder))[1].select("topic", "partition", "offset", "reason")
 
 
+def append_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted rows cut into 30-second windows of append time and written one
+    partition per window; reports (batch_id, rows, written) for every window, empty
+    ones included.  The rows are read once for both the write and the count."""
+    with_id, n_batches = batches.time_batches(_messages(spark, folder), 30)
+    rows = batches.parsed_with_trace(with_id).filter("accepted").persist()
+    try:
+        batches.write_batches_replay_safe(rows, job_folder(spark, "append_batches"),
+                                          writers.run_id_for(folder))
+        counts = rows.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows"))
+        report = batches.batch_report(spark, counts, n_batches).select(
+            "batch_id", F.col("rows").cast("bigint").alias("rows"), (F.col("rows") > 0).alias("written"))
+        # The report is one row per batch; storing it cuts its lineage to the cached rows.
+        return report.checkpoint(eager=True)
+    finally:
+        rows.unpersist()
+
+
+def batch_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages cut into offset batches of 1000 per topic partition; per batch: messages,
+    accepted rows and whether the write was skipped.  Accepted rows are written one
+    partition per batch from the same cached parse that is counted."""
+    parsed = batches.parsed_with_trace(batches.offset_batches(_messages(spark, folder))).persist()
+    try:
+        batches.write_batches_replay_safe(parsed.filter("accepted"), job_folder(spark, "batch_row_counts"),
+                                          writers.run_id_for(folder))
+        report = parsed.groupBy("batch_id").agg(
+            F.count(F.lit(1)).alias("messages"), F.count_if("accepted").alias("rows"))
+        return report.select("batch_id", "messages", "rows", (F.col("rows") == 0).alias("skipped")) \
+            .checkpoint(eager=True)
+    finally:
+        parsed.unpersist()
+
+
 # ---------------------------------------------------------------- raw table checks
 
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:

@@ -97,3 +97,18 @@ def drop_malformed(messages: DataFrame) -> DataFrame:
 def drop_counts(messages: DataFrame) -> DataFrame:
     """Rejected messages per reason."""
     return drop_malformed(messages).groupBy("reason").agg(F.count(F.lit(1)).alias("messages"))
+
+
+def payload_epochs(messages: DataFrame) -> DataFrame:
+    """For each message whose value is a JSON object: the payload's epoch-second block
+    and ingestion times and the timestamps they become (null when missing, mistyped
+    or out of range)."""
+    text = F.col("value").cast("string")
+    parsed = messages.filter(is_json_object(text)).select(
+        *TRACE_COLUMNS, F.from_json(text, "block_timestamp bigint, ingested_at bigint").alias("_p"))
+    return parsed.select(
+        *TRACE_COLUMNS,
+        F.col("_p.block_timestamp").alias("block_timestamp_s"),
+        F.col("_p.ingested_at").alias("ingested_at_s"),
+        epoch_to_timestamp(F.col("_p.block_timestamp")).alias("block_timestamp"),
+        epoch_to_timestamp(F.col("_p.ingested_at")).alias("ingested_at"))

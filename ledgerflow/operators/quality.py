@@ -92,3 +92,47 @@ def raw_quality_report(raw: DataFrame) -> DataFrame:
         F.col("distinct_hashes").cast("bigint").alias("distinct_hashes"),
         (F.col("rows") - F.col("distinct_rows")).cast("bigint").alias("repeated_rows"),
         *[F.col(name).cast("bigint").alias(name) for name in flags])
+
+
+# ---------------------------------------------------------------- the same checks in SQL
+# DuckDB SQL over the landed tables, used to test the checks above.
+
+DUPLICATE_HASHES_SQL = """
+SELECT tx_hash AS value, count(*) AS n_records
+FROM raw_transactions WHERE tx_hash IS NOT NULL
+GROUP BY 1 HAVING count(*) > 1
+"""
+
+NULL_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS \"column\", count(*) FILTER (WHERE {c} IS NULL) AS failures, "
+    f"CASE WHEN count(*) FILTER (WHERE {c} IS NULL) = 0 THEN 'pass' ELSE 'fail' END AS status "
+    f"FROM raw_transactions"
+    for c in RAW_COLUMN_NAMES)
+
+SCHEMA_ENFORCEMENT_SQL = """
+SELECT chain, tx_hash, block_number, block_timestamp, from_address, to_address, value_eth,
+       gas_limit, gas_price_gwei, tx_fee_eth, input_data, ingested_at,
+       block_number IS NOT NULL AND block_timestamp IS NOT NULL AS accepted,
+       CASE WHEN block_number IS NULL THEN 'null block_number'
+            WHEN block_timestamp IS NULL THEN 'null block_timestamp' END AS reason
+FROM raw_transactions
+"""
+
+RAW_QUALITY_REPORT_SQL = """
+WITH per_chain AS (
+  SELECT chain, count(*) AS rows, count(DISTINCT tx_hash) AS distinct_hashes,
+         count(*) FILTER (WHERE block_number IS NULL OR block_timestamp IS NULL) AS null_block,
+         count(*) FILTER (WHERE epoch_us(block_timestamp) = 0) AS epoch_zero,
+         count(*) FILTER (WHERE tx_hash = '') AS empty_hash,
+         count(*) FILTER (WHERE from_address = '') AS empty_sender,
+         count(*) FILTER (WHERE to_address = '') AS contract_creations,
+         count(*) FILTER (WHERE value_eth IS NULL OR gas_price_gwei IS NULL OR tx_fee_eth IS NULL) AS null_amounts,
+         count(*) FILTER (WHERE ingested_at IS NULL) AS null_ingested
+  FROM raw_transactions GROUP BY 1),
+whole AS (
+  SELECT chain, count(*) AS distinct_rows
+  FROM (SELECT DISTINCT * FROM raw_transactions) GROUP BY 1)
+SELECT p.chain, p.rows, p.distinct_hashes, p.rows - w.distinct_rows AS repeated_rows, p.null_block,
+       p.epoch_zero, p.empty_hash, p.empty_sender, p.contract_creations, p.null_amounts, p.null_ingested
+FROM per_chain p JOIN whole w ON w.chain = p.chain
+"""

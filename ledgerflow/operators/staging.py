@@ -43,3 +43,29 @@ def compact_rows(raw: DataFrame) -> DataFrame:
     A hash aggregate over all 12 columns: repeats collapse map-side before the shuffle.
     """
     return raw.select(*RAW_COLUMN_NAMES).dropDuplicates(RAW_COLUMN_NAMES)
+
+
+# The staging model in SQL (DuckDB dialect), used to test the plan above: the first
+# copy per hash under the same order, nulls first.
+STAGED_TRANSACTIONS_CTE = """
+WITH staged AS (
+  SELECT * FROM raw_transactions
+  QUALIFY row_number() OVER (
+    PARTITION BY tx_hash
+    ORDER BY block_timestamp ASC NULLS FIRST, ingested_at ASC NULLS FIRST, chain ASC NULLS FIRST,
+             block_number ASC NULLS FIRST, from_address ASC NULLS FIRST, to_address ASC NULLS FIRST,
+             value_eth ASC NULLS FIRST, gas_limit ASC NULLS FIRST, gas_price_gwei ASC NULLS FIRST,
+             tx_fee_eth ASC NULLS FIRST, input_data ASC NULLS FIRST) = 1)
+"""
+
+STAGED_TRANSACTIONS_SQL = STAGED_TRANSACTIONS_CTE + """
+SELECT chain, tx_hash, block_number, block_timestamp, from_address, to_address, value_eth,
+       gas_limit, gas_price_gwei, tx_fee_eth, input_data, ingested_at
+FROM staged
+"""
+
+DISTINCT_RAW_ROWS_SQL = """
+SELECT DISTINCT chain, tx_hash, block_number, block_timestamp, from_address, to_address, value_eth,
+       gas_limit, gas_price_gwei, tx_fee_eth, input_data, ingested_at
+FROM raw_transactions
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.records import utc_date, utc_hour
 from ledgerflow.operators.ranking import rank_within_groups
+from ledgerflow.operators.staging import STAGED_TRANSACTIONS_CTE as _STAGED
 
 
 def _sum0(c: str) -> Column:
@@ -200,3 +201,135 @@ def dust_transfers(staged: DataFrame) -> DataFrame:
     return plain.groupBy("chain", "day").agg(
         F.count(F.lit(1)).alias("transfers"),
         F.count_if(F.col("value_eth") == 0.0).alias("zero_value"))
+
+
+# ---------------------------------------------------------------- the same reports in SQL
+# DuckDB SQL over the landed tables, used to test the plans above.  UTC hours and days
+# come from epoch arithmetic so that no session time zone takes part.
+
+_DAILY = _STAGED + """,
+daily AS (
+  SELECT *, DATE '1970-01-01' + CAST(floor(epoch(block_timestamp) / 86400) AS INTEGER) AS day
+  FROM staged WHERE block_timestamp IS NOT NULL)
+"""
+
+HOURLY_CHAIN_ACTIVITY_SQL = _STAGED + """
+SELECT chain, to_timestamp(floor(epoch(block_timestamp) / 3600) * 3600) AS hour,
+       count(*) AS tx_count,
+       coalesce(sum(value_eth), 0.0) AS total_value_eth,
+       coalesce(sum(tx_fee_eth), 0.0) AS total_fee_eth,
+       avg(gas_price_gwei) AS avg_gas_price_gwei,
+       count(DISTINCT nullif(from_address, '')) AS distinct_senders,
+       count(*) FILTER (WHERE to_address = '') AS creations
+FROM staged WHERE block_timestamp IS NOT NULL
+GROUP BY 1, 2
+"""
+
+DAILY_CHAIN_SUMMARY_SQL = _DAILY + """,
+addresses AS (
+  SELECT chain, day, from_address AS address FROM daily
+  UNION ALL SELECT chain, day, to_address FROM daily),
+active AS (
+  SELECT chain, day, count(DISTINCT address) AS active_addresses
+  FROM addresses WHERE address <> '' GROUP BY 1, 2),
+totals AS (
+  SELECT chain, day, count(*) AS tx_count, count(DISTINCT block_number) AS blocks,
+         coalesce(sum(value_eth), 0.0) AS total_value_eth,
+         coalesce(sum(tx_fee_eth), 0.0) AS total_fee_eth,
+         min(gas_price_gwei) AS min_gas_price_gwei, max(gas_price_gwei) AS max_gas_price_gwei
+  FROM daily GROUP BY 1, 2)
+SELECT t.chain, t.day, t.tx_count, t.blocks, coalesce(a.active_addresses, 0) AS active_addresses,
+       t.total_value_eth, t.total_fee_eth, t.min_gas_price_gwei, t.max_gas_price_gwei
+FROM totals t LEFT JOIN active a ON a.chain = t.chain AND a.day = t.day
+"""
+
+TOP_RECEIVERS_SQL = _DAILY + """,
+counts AS (
+  SELECT chain, day, to_address, count(*) AS tx_count, coalesce(sum(value_eth), 0.0) AS total_value_eth
+  FROM daily WHERE to_address <> '' GROUP BY 1, 2, 3),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY chain, day ORDER BY tx_count DESC, to_address ASC) AS rnk
+  FROM counts)
+SELECT chain, day, CAST(rnk AS INTEGER) AS rank, to_address, tx_count, total_value_eth
+FROM ranked WHERE rnk <= 10
+"""
+
+TOP_SENDERS_SQL = _DAILY + """,
+counts AS (
+  SELECT chain, day, from_address, count(*) AS tx_count, coalesce(sum(tx_fee_eth), 0.0) AS total_fee_eth
+  FROM daily WHERE from_address <> '' GROUP BY 1, 2, 3),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY chain, day ORDER BY tx_count DESC, from_address ASC) AS rnk
+  FROM counts)
+SELECT chain, day, CAST(rnk AS INTEGER) AS rank, from_address, tx_count, total_fee_eth
+FROM ranked WHERE rnk <= 10
+"""
+
+ADDRESS_ACTIVITY_SQL = _STAGED + """,
+roles AS (
+  SELECT chain, from_address AS address, 1 AS s, 0 AS r, value_eth, block_timestamp
+  FROM staged WHERE from_address <> ''
+  UNION ALL
+  SELECT chain, to_address, 0, 1, value_eth, block_timestamp FROM staged WHERE to_address <> '')
+SELECT chain, address, CAST(sum(s) AS BIGINT) AS sent, CAST(sum(r) AS BIGINT) AS received,
+       coalesce(sum(value_eth) FILTER (WHERE s = 1), 0.0) AS value_out_eth,
+       coalesce(sum(value_eth) FILTER (WHERE r = 1), 0.0) AS value_in_eth,
+       min(block_timestamp) AS first_seen, max(block_timestamp) AS last_seen
+FROM roles GROUP BY 1, 2
+"""
+
+METHOD_SELECTOR_COUNTS_SQL = _DAILY + """
+SELECT chain, day,
+       CASE WHEN regexp_matches(input_data, '^0[xX][0-9a-fA-F]{8}') THEN lower(substr(input_data, 1, 10))
+            WHEN input_data = '0x' THEN '0x' ELSE 'other' END AS selector,
+       count(*) AS tx_count, count(DISTINCT nullif(from_address, '')) AS distinct_callers
+FROM daily WHERE to_address <> ''
+GROUP BY 1, 2, 3
+"""
+
+LARGE_TRANSFERS_SQL = _STAGED + """
+SELECT chain, tx_hash, block_number, block_timestamp, from_address, to_address, value_eth,
+       CAST(row_number() OVER (PARTITION BY chain ORDER BY value_eth DESC, tx_hash ASC) AS INTEGER) AS rank
+FROM staged WHERE value_eth >= 100.0
+"""
+
+VALUE_HISTOGRAM_SQL = _STAGED + """
+SELECT chain,
+       CASE WHEN value_eth = 0 THEN -99
+            ELSE CAST(split_part(printf('%.16e', abs(value_eth)), 'e', 2) AS INTEGER) END AS bucket,
+       count(*) AS tx_count, sum(value_eth) AS total_value_eth
+FROM staged WHERE value_eth IS NOT NULL
+GROUP BY 1, 2
+"""
+
+FEE_BY_RECEIVER_SQL = _STAGED + """,
+per_receiver AS (
+  SELECT chain, to_address, count(*) AS tx_count, sum(tx_fee_eth) AS total_fee_eth
+  FROM staged WHERE tx_fee_eth IS NOT NULL AND to_address <> '' GROUP BY 1, 2)
+SELECT chain, to_address, tx_count, total_fee_eth,
+       CASE WHEN sum(total_fee_eth) OVER (PARTITION BY chain) <> 0
+            THEN total_fee_eth / sum(total_fee_eth) OVER (PARTITION BY chain) END AS fee_share
+FROM per_receiver
+"""
+
+BLOCK_ACTIVITY_SQL = _STAGED + """
+SELECT chain, block_number, min(block_timestamp) AS block_timestamp, count(*) AS tx_count,
+       coalesce(sum(value_eth), 0.0) AS total_value_eth, coalesce(sum(tx_fee_eth), 0.0) AS total_fee_eth,
+       count(*) FILTER (WHERE to_address = '') AS creations,
+       count(DISTINCT nullif(from_address, '')) AS distinct_senders
+FROM staged WHERE block_number IS NOT NULL
+GROUP BY 1, 2
+"""
+
+CONTRACT_CREATIONS_SQL = _STAGED + """
+SELECT chain, tx_hash, block_number, block_timestamp, from_address AS deployer,
+       CASE WHEN starts_with(input_data, '0x') THEN CAST((length(input_data) - 2) // 2 AS BIGINT) END AS code_bytes,
+       gas_limit
+FROM staged WHERE to_address = ''
+"""
+
+DUST_TRANSFERS_SQL = _DAILY + """
+SELECT chain, day, count(*) AS transfers, count(*) FILTER (WHERE value_eth = 0.0) AS zero_value
+FROM daily WHERE input_data = '0x' AND to_address <> ''
+GROUP BY 1, 2
+"""

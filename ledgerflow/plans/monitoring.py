@@ -10,6 +10,7 @@ from ledgerflow.functions.records import utc_hour
 from ledgerflow.operators.messages import parse_messages
 from ledgerflow.operators.joins import small_side
 from ledgerflow.operators.staging import DEDUP_ORDER
+from ledgerflow.operators.staging import STAGED_TRANSACTIONS_CTE as _STAGED
 
 # Blocks per bucket when ordering block numbers: each bucket is sorted on its own, so
 # no task ever holds more than this many block numbers of one chain.
@@ -155,3 +156,74 @@ def message_topic_mismatch(messages: DataFrame, chain_topics: DataFrame) -> Data
     joined = accepted.join(registry, "topic", "left")
     return joined.filter(~F.col("topic_chain").eqNullSafe(F.col("payload_chain"))).select(
         "topic", "partition", "offset", "topic_chain", "payload_chain")
+
+
+# ---------------------------------------------------------------- the same reports in SQL
+# DuckDB SQL over the landed tables, used to test the plans above.
+
+INGEST_LATENCY_STATS_SQL = _STAGED + """
+SELECT chain, to_timestamp(floor(epoch(block_timestamp) / 3600) * 3600) AS hour, count(*) AS n,
+       min(delay) AS min_delay, max(delay) AS max_delay, avg(delay) AS avg_delay,
+       count(*) FILTER (WHERE delay > 300) AS late
+FROM (SELECT *, (epoch_us(ingested_at) - epoch_us(block_timestamp)) / 1e6 AS delay FROM staged
+      WHERE ingested_at IS NOT NULL AND epoch_us(block_timestamp) > 0)
+GROUP BY 1, 2
+"""
+
+LATE_ARRIVALS_SQL = _STAGED + """
+SELECT chain, tx_hash, block_number, block_timestamp, ingested_at,
+       CAST(floor(epoch_us(ingested_at) / 1e6) - floor(epoch_us(block_timestamp) / 1e6) AS BIGINT) AS delay_s
+FROM staged
+WHERE ingested_at IS NOT NULL AND epoch_us(block_timestamp) > 0
+  AND epoch_us(ingested_at) - epoch_us(block_timestamp) > 600 * 1000000
+"""
+
+REORG_CONFLICTS_SQL = """
+SELECT chain, tx_hash, count(DISTINCT block_number) AS blocks, min(block_number) AS first_block,
+       max(block_number) AS last_block, count(*) AS copies
+FROM raw_transactions WHERE block_number IS NOT NULL
+GROUP BY 1, 2 HAVING count(DISTINCT block_number) >= 2
+"""
+
+CROSS_CHAIN_HASH_COLLISIONS_SQL = _STAGED + """,
+hashes AS (
+  SELECT tx_hash, list_sort(list(DISTINCT chain)) AS chains, count(*) AS rows
+  FROM raw_transactions GROUP BY 1 HAVING count(DISTINCT chain) >= 2)
+SELECT h.tx_hash, h.chains, s.chain AS kept_chain, h.rows
+FROM hashes h JOIN staged s ON s.tx_hash = h.tx_hash
+"""
+
+BLOCK_GAPS_SQL = """
+WITH blocks AS (
+  SELECT DISTINCT chain, block_number FROM raw_transactions WHERE block_number > 0),
+pairs AS (
+  SELECT chain, lag(block_number) OVER (PARTITION BY chain ORDER BY block_number) AS a, block_number AS b
+  FROM blocks)
+SELECT chain, a + 1 AS gap_start, b - 1 AS gap_end, b - a - 1 AS missing
+FROM pairs WHERE a IS NOT NULL AND b > a + 1
+"""
+
+GAS_PRICE_PERCENTILES_SQL = _STAGED + """,
+v AS (
+  SELECT chain, to_timestamp(floor(epoch(block_timestamp) / 3600) * 3600) AS hour, gas_price_gwei AS g
+  FROM staged WHERE block_timestamp IS NOT NULL AND gas_price_gwei IS NOT NULL),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY chain, hour ORDER BY g) AS rn,
+         count(*) OVER (PARTITION BY chain, hour) AS n
+  FROM v)
+SELECT chain, hour, max(n) AS n,
+       min(g) FILTER (WHERE rn >= (n * 50 + 99) // 100) AS p50,
+       min(g) FILTER (WHERE rn >= (n * 90 + 99) // 100) AS p90,
+       min(g) FILTER (WHERE rn >= (n * 99 + 99) // 100) AS p99
+FROM r GROUP BY 1, 2
+"""
+
+DUPLICATE_DELIVERY_SQL = """
+WITH m AS (
+  SELECT topic, to_timestamp(floor(epoch(timestamp) / 3600) * 3600) AS hour,
+         row_number() OVER (PARTITION BY topic, key, value ORDER BY timestamp, partition, "offset") AS rn
+  FROM topic_messages WHERE value IS NOT NULL)
+SELECT topic, hour, count(*) AS messages, count(*) FILTER (WHERE rn > 1) AS copies,
+       count(*) FILTER (WHERE rn = 1) AS distinct_payloads
+FROM m GROUP BY 1, 2
+"""

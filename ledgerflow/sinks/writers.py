@@ -104,3 +104,14 @@ def publish_version(spark: SparkSession, df: DataFrame, root: str, name: str) ->
     stored = spark.read.parquet(version)
     stored.createOrReplaceTempView(name)
     return spark.table(name)
+
+
+# The export's rows in SQL (DuckDB dialect), used to test ``export_partitioned``: every
+# raw row with its UTC block date.
+RAW_WITH_BLOCK_DATE_SQL = """
+SELECT chain, tx_hash, block_number, block_timestamp, from_address, to_address, value_eth,
+       gas_limit, gas_price_gwei, tx_fee_eth, input_data, ingested_at,
+       CASE WHEN block_timestamp IS NOT NULL
+            THEN DATE '1970-01-01' + CAST(floor(epoch(block_timestamp) / 86400) AS INTEGER) END AS block_date
+FROM raw_transactions
+"""

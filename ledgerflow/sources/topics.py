@@ -91,3 +91,10 @@ def read_message_stream(spark: SparkSession, log_folder: str, file_name: str = "
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(log_folder).select(*MESSAGE_COLUMNS)
+
+
+# The messages of every listed topic in SQL (DuckDB dialect), used to test the readers.
+LISTED_TOPIC_MESSAGES_SQL = """
+SELECT key, value, topic, partition, "offset", timestamp, timestampType
+FROM topic_messages WHERE topic IN (SELECT topic FROM chain_topics)
+"""
