@@ -23,7 +23,7 @@ from ledgerflow.schemas import MESSAGE_COLUMNS, RAW_COLUMN_NAMES
 from ledgerflow.session import job_folder
 from ledgerflow.sinks import batches, writers
 from ledgerflow.sources import blocks, heads, topics
-from ledgerflow.sources.tables import read_table, scan_raw_transactions
+from ledgerflow.sources.tables import read_table, scan_raw_transactions, table_path
 
 
 # ---------------------------------------------------------------- inputs
@@ -61,8 +61,7 @@ def seen_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 def dedup_transactions_job(spark: SparkSession, folder: str) -> DataFrame:
     """The staging view over the raw table, registered as ``staged_transactions``."""
-    raw = _raw(spark, folder)
-    raw.createOrReplaceTempView("raw_transactions")
+    models.register_table_path(spark, "raw_transactions", table_path(folder, "raw_transactions"))
     return models.staged_transactions_view(spark, "raw_transactions")
 
 
@@ -96,7 +95,7 @@ def partitioned_raw_export(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_models(spark: SparkSession, folder: str) -> DataFrame:
     """Build the starter models and the staging view; report each model's row count."""
-    _raw(spark, folder).createOrReplaceTempView("raw_transactions")
+    models.register_table_path(spark, "raw_transactions", table_path(folder, "raw_transactions"))
     return models.build_models(spark, models.starter_models("raw_transactions"),
                                job_folder(spark, "build_models"))
 

@@ -37,6 +37,16 @@ def dedup_transactions(raw: DataFrame, key: str = "tx_hash") -> DataFrame:
             .drop("_rn"))
 
 
+def staging_sql(source: str, key: str = "tx_hash") -> str:
+    """The staging model as Spark SQL over the table or view ``source``: the same
+    first-copy rule as ``dedup_transactions``, for views that must be re-planned on
+    every read."""
+    order = ", ".join(f"{c} ASC NULLS FIRST" for c in DEDUP_ORDER)
+    columns = ", ".join(RAW_COLUMN_NAMES)
+    return (f"SELECT {columns} FROM (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY {order}) "
+            f"AS _rn FROM {source}) WHERE _rn = 1")
+
+
 def compact_rows(raw: DataFrame) -> DataFrame:
     """Distinct whole rows (nulls equal to nulls); rows differing anywhere all stay.
 

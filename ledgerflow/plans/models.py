@@ -14,16 +14,32 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.staging import dedup_transactions
+from ledgerflow.operators.staging import dedup_transactions, staging_sql
 from ledgerflow.sinks.writers import publish_version
 
 
 def materialize_view(df: DataFrame, name: str) -> DataFrame:
-    """Register ``df`` as the view ``name`` (created or replaced); reads recompute it."""
+    """Register ``df`` as the view ``name`` (created or replaced).
+
+    A view made from a DataFrame keeps the file listing it was planned with; use
+    ``materialize_sql_view`` for a model over a table that keeps growing.
+    """
     df.createOrReplaceTempView(name)
     return df.sparkSession.table(name)
 
 
+def materialize_sql_view(spark: SparkSession, name: str, sql: str) -> DataFrame:
+    """Create or replace the view ``name`` as SQL text.  Spark re-plans the text on
+    every read, listing the tables' files again, so rows appended since show at once."""
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {sql}")
+    return spark.table(name)
+
+
+def register_table_path(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> DataFrame:
+    """Name the table stored at ``path`` as a view whose files are listed on each read."""
+    return materialize_sql_view(spark, name, f"SELECT * FROM {fmt}.`{path}`")
+
+
 def materialize_table(spark: SparkSession, df: DataFrame, name: str, root: str) -> DataFrame:
     """Store ``df`` as a new version under ``root`` and publish it as ``name``."""
     return publish_version(spark, df, root, name)
@@ -32,14 +48,14 @@ def materialize_table(spark: SparkSession, df: DataFrame, name: str, root: str)
 def staged_transactions_view(spark: SparkSession, raw_table: str, name: str = "staged_transactions") -> DataFrame:
     """The staging view over a named raw table: recomputed on every read, so rows
     appended to the raw table show at once."""
-    return materialize_view(dedup_transactions(spark.table(raw_table)), name)
+    return materialize_sql_view(spark, name, staging_sql(raw_table))
 
 
 @dataclass
 class Model:
     name: str
-    materialized: str  # 'view' or 'table'
-    build: Callable[[SparkSession], DataFrame]
+    materialized: str  # 'table', 'view' (from a DataFrame) or 'sql_view' (from SQL text)
+    build: Callable[[SparkSession], DataFrame | str]
     depends_on: list[str] = field(default_factory=list)
 
 
@@ -79,12 +95,15 @@ def build_models(spark: SparkSession, models: list[Model], root: str) -> DataFra
     """Build every model in dependency order and report (model, materialized, rows)."""
     report = []
     for m in build_order(models):
-        df = m.build(spark)
+        built_from = m.build(spark)
         if m.materialized == "table":
-            built = materialize_table(spark, df, m.name, f"{root}/{m.name}")
+            built = materialize_table(spark, built_from, m.name, f"{root}/{m.name}")
+        elif m.materialized == "sql_view":
+            built = materialize_sql_view(spark, m.name, built_from)
         else:
-            built = materialize_view(df, m.name)
-        report.append((m.name, m.materialized, built.count()))
+            built = materialize_view(built_from, m.name)
+        kind = "table" if m.materialized == "table" else "view"
+        report.append((m.name, kind, built.count()))
     return spark.createDataFrame(report, "model string, materialized string, rows bigint")
 
 
@@ -93,6 +112,5 @@ def starter_models(raw_table: str) -> list[Model]:
     return [
         Model("first_model", "table", first_model),
         Model("second_model", "view", second_model, ["first_model"]),
-        Model("staged_transactions", "view",
-              lambda spark: dedup_transactions(spark.table(raw_table)), [raw_table]),
+        Model("staged_transactions", "sql_view", lambda spark: staging_sql(raw_table), [raw_table]),
     ]
