@@ -172,6 +172,11 @@ def produce_chain_messages(spark: SparkSession, folder: str) -> DataFrame:
                                            _chain_topics(spark, folder))
 
 
+def producer_message_parity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per chain: records from fetched blocks that survive encoding and parsing unchanged."""
+    return producer.producer_message_parity(_responses(spark, folder))
+
+
 def backfill_raw_from_blocks(spark: SparkSession, folder: str) -> DataFrame:
     return producer.backfill_raw_from_blocks(_responses(spark, folder))
 

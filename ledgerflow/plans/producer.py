@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.hexcodec import hex_to_long
 from ledgerflow.operators.joins import small_side
-from ledgerflow.operators.messages import accepted_records, encode_messages
+from ledgerflow.operators.messages import accepted_records, encode_messages, parse_payloads
 from ledgerflow.operators.normalize import normalize_transactions
 from ledgerflow.operators.staging import dedup_transactions
 from ledgerflow.schemas import RAW_COLUMN_NAMES
@@ -82,3 +82,25 @@ def backfill_raw_from_blocks(responses: DataFrame) -> DataFrame:
     normalise, encode as messages, parse back, keep accepted rows.  No dedup."""
     records = normalized_from_responses(responses)
     return accepted_records(encode_messages(records))
+
+
+def producer_message_parity(responses: DataFrame) -> DataFrame:
+    """Per chain: normalised records from fetched blocks, how many parse back accepted,
+    how many come back equal in all 12 fields (nulls equal), and how many differ.
+
+    Each record is encoded and parsed inside one projection with the original columns
+    carried alongside, so the check needs no join and no shuffle until the final count.
+    """
+    records = normalized_from_responses(responses)
+    originals = [F.col(c).alias(f"_orig_{c}") for c in RAW_COLUMN_NAMES]
+    encoded = encode_messages(records, keep=originals)
+    parsed = parse_payloads(encoded, keep=[f"_orig_{c}" for c in RAW_COLUMN_NAMES])
+    equal = F.lit(True)
+    for c in RAW_COLUMN_NAMES:
+        equal = equal & F.col(c).eqNullSafe(F.col(f"_orig_{c}"))
+    return parsed.groupBy(F.col("_orig_chain").alias("chain")).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if("accepted").alias("accepted"),
+        F.count_if(F.col("accepted") & equal).alias("round_trip_equal"),
+        F.count_if(F.col("accepted") & ~equal).alias("mismatched"),
+        F.count_if(~F.col("accepted")).alias("dropped"))
