@@ -23,10 +23,15 @@ def rank_within_groups(df: DataFrame, group_cols: list[str], order: list[Column]
     tie-break); ``order_cols`` names the columns it reads.  Rows are range-partitioned
     on (group, order), numbered inside their partition, and shifted by the number of
     rows of the same group in earlier partitions.
+
+    Range bounds come from sampling, and the numbering and the per-partition counts
+    read the rows twice; the partitioned rows are therefore checkpointed once (to the
+    shared checkpoint folder) so both reads see the same partition for every row.
+    The cost is one write of the rows being ranked, so rank a filtered set.
     """
     n = _partition_count(df)
     ranged = df.repartitionByRange(n, *[F.col(c) for c in group_cols], *order) \
-        .withColumn("_pid", F.spark_partition_id())
+        .withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_pid", *group_cols).orderBy(*order)))
     sizes = local.groupBy("_pid", *group_cols).agg(F.count(F.lit(1)).alias("_n"))

@@ -11,20 +11,50 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.messages import TRACE_COLUMNS
-from ledgerflow.operators.ranking import rank_within_groups
+from pyspark.sql import Window
+
+from ledgerflow.operators.messages import TRACE_COLUMNS, parse_payloads
 from ledgerflow.schemas import RAW_COLUMN_NAMES
 
+# Offsets per bucket when numbering a topic partition: each bucket is ordered on its
+# own, so no task orders more than this many distinct offsets.
+OFFSET_BUCKET = 1 << 20
+
 
-def offset_batches(messages: DataFrame, batch_size: int = 1000) -> DataFrame:
+def offset_batches(messages: DataFrame, batch_size: int = 1000,
+                   bucket_offsets: int = OFFSET_BUCKET) -> DataFrame:
     """``batch_id`` by position: the messages of each (topic, partition) are numbered
     0, 1, 2... in offset order, and batch b takes positions b*size to b*size+size-1
-    from every partition.  Numbering range-partitions the log, so a topic partition
-    holding most messages is still numbered by many tasks."""
-    numbered = rank_within_groups(messages, ["topic", "partition"], [F.col("offset").asc()],
-                                  ["offset"], rank_col="_position")
-    return numbered.withColumn("batch_id", F.floor((F.col("_position") - 1) / batch_size).cast("bigint")) \
-        .drop("_position")
+    from every partition.  Copies of a message (same topic, partition and offset) take
+    consecutive positions.
+
+    No step needs a whole topic partition or a whole group of copies in one task:
+    copies are counted per offset (combined map-side); positions are prefix sums inside
+    fixed-width offset buckets (at most ``bucket_offsets`` distinct offsets each) plus
+    the sizes of earlier buckets; and the copies are regenerated per batch from their
+    count, at most ``batch_size`` rows per (offset, batch).
+    """
+    key = ["topic", "partition", "offset"]
+    others = [c for c in messages.columns if c not in key]
+    per_offset = (messages.groupBy(*key)
+                  .agg(F.count(F.lit(1)).alias("_m"), *[F.first(c).alias(c) for c in others])
+                  .withColumn("_bucket", F.floor(F.col("offset") / bucket_offsets)))
+    bucket_sizes = per_offset.groupBy("topic", "partition", "_bucket").agg(F.sum("_m").alias("_n"))
+    bucket_starts = bucket_sizes.withColumn("_before", F.coalesce(F.sum("_n").over(
+        Window.partitionBy("topic", "partition").orderBy("_bucket")
+        .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).drop("_n")
+    within = per_offset.withColumn("_within", F.coalesce(F.sum("_m").over(
+        Window.partitionBy("topic", "partition", "_bucket").orderBy("offset")
+        .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    started = within.join(bucket_starts, ["topic", "partition", "_bucket"]) \
+        .withColumn("_start", F.col("_before") + F.col("_within"))
+    first_batch = F.floor(F.col("_start") / batch_size).cast("bigint")
+    last_batch = F.floor((F.col("_start") + F.col("_m") - 1) / batch_size).cast("bigint")
+    spans = started.withColumn("batch_id", F.explode(F.sequence(first_batch, last_batch)))
+    copies = (F.least(F.col("_start") + F.col("_m"), (F.col("batch_id") + 1) * batch_size)
+              - F.greatest(F.col("_start"), F.col("batch_id") * batch_size))
+    return (spans.withColumn("_copy", F.explode(F.sequence(F.lit(1), copies.cast("long"))))
+            .select(*messages.columns, "batch_id"))
 
 
 def time_batches(messages: DataFrame, seconds: int = 30) -> tuple[DataFrame, int]:
@@ -61,5 +91,5 @@ def batch_report(spark: SparkSession, counts: DataFrame, n_batches: int) -> Data
 
 
 def parsed_with_trace(messages: DataFrame) -> DataFrame:
-    from ledgerflow.operators.messages import parse_payloads
+    """Parsed messages keeping their trace, append time and batch id."""
     return parse_payloads(messages, keep=[*TRACE_COLUMNS, "timestamp", "batch_id"])

@@ -46,3 +46,23 @@ def test_exact_percentiles_definition(spark):
         n = len(vals)
         pick = lambda p: min(v for v in vals if sum(1 for x in vals if x <= v) * 100 >= p * n)
         assert got[g] == (n, pick(50), pick(90), pick(99))
+
+
+def test_offset_batches_with_copies_and_sparse_offsets(spark):
+    from ledgerflow.sinks.batches import offset_batches
+    rng = random.Random(11)
+    rows = []
+    for topic, part in [("a", 0), ("a", 1), ("b", 0)]:
+        offsets = sorted(rng.sample(range(0, 5000), rng.randint(50, 400)))
+        for o in offsets:
+            for _ in range(3 if rng.random() < 0.1 else 1):
+                rows.append((topic, part, o, bytes([o % 256])))
+    rows.extend([("a", 0, 4999, b"x")] * 25)
+    df = spark.createDataFrame(rows, "topic string, partition int, offset long, value binary")
+    got = sorted((r.topic, r.partition, r.offset, r.batch_id) for r in
+                 offset_batches(df, batch_size=7, bucket_offsets=64).collect())
+    expected = []
+    for topic, part in {(r[0], r[1]) for r in rows}:
+        ordered = sorted(r[2] for r in rows if (r[0], r[1]) == (topic, part))
+        expected += [(topic, part, o, i // 7) for i, o in enumerate(ordered)]
+    assert got == sorted(expected)
