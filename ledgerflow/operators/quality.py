@@ -64,8 +64,11 @@ def raw_quality_report(raw: DataFrame) -> DataFrame:
     """One row per chain: volumes, nulls, defaults, repeats and contract breaks.
 
     One scan and three shrinking aggregations: whole rows with their multiplicity,
-    then per (chain, hash), then per chain.  Every count is exact, and each grouping
-    combines map-side first, so repeated rows and hot hashes stay cheap.
+    then per (chain, hash), then per chain.  Each grouping combines map-side first, so
+    repeated rows and hot hashes stay cheap.  Whole rows are identified within their
+    (chain, hash) by two independent 64- and 32-bit hashes of all columns plus a mask of
+    the null columns, so the first shuffle carries a few dozen bytes per row instead of
+    the calldata; two distinct rows of one hash would have to collide on 96 bits.
     """
     flags = {
         "null_block": F.col("block_number").isNull() | F.col("block_timestamp").isNull(),
@@ -77,11 +80,15 @@ def raw_quality_report(raw: DataFrame) -> DataFrame:
         | F.col("tx_fee_eth").isNull(),
         "null_ingested": F.col("ingested_at").isNull(),
     }
-    whole = raw.groupBy(*RAW_COLUMN_NAMES).agg(F.count(F.lit(1)).alias("n"))
+    null_mask = sum(F.when(F.col(c).isNull(), 1 << i).otherwise(0) for i, c in enumerate(RAW_COLUMN_NAMES))
+    identity = [F.col("chain"), F.col("tx_hash"), F.xxhash64(*RAW_COLUMN_NAMES).alias("_h64"),
+                F.hash(*RAW_COLUMN_NAMES).alias("_h32"), null_mask.alias("_nulls")]
+    whole = raw.groupBy(*identity).agg(
+        F.count(F.lit(1)).alias("n"), *[F.max(cond).alias(name) for name, cond in flags.items()])
     per_hash = whole.groupBy("chain", "tx_hash").agg(
         F.sum("n").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
-        *[F.sum(F.when(cond, F.col("n")).otherwise(0)).alias(name) for name, cond in flags.items()])
+        *[F.sum(F.when(F.col(name), F.col("n")).otherwise(0)).alias(name) for name in flags])
     per_chain = per_hash.groupBy("chain").agg(
         F.sum("rows").alias("rows"),
         F.count(F.lit(1)).alias("distinct_hashes"),

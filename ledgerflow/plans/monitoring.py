@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.records import utc_hour
 from ledgerflow.operators.messages import parse_messages
 from ledgerflow.operators.joins import small_side
-from ledgerflow.operators.staging import DEDUP_ORDER
+from ledgerflow.operators.staging import dedup_transactions
 from ledgerflow.operators.staging import STAGED_TRANSACTIONS_CTE as _STAGED
 
 # Blocks per bucket when ordering block numbers: each bucket is sorted on its own, so
@@ -63,16 +63,16 @@ def reorg_conflicts(raw: DataFrame) -> DataFrame:
 def cross_chain_hash_collisions(raw: DataFrame) -> DataFrame:
     """Hashes seen on more than one chain, with the chain the staging model keeps.
 
-    The kept row is the minimum of the staging order, taken as a struct minimum inside
-    the same grouping (structs compare field by field, nulls first).
+    Colliding hashes are found on the narrow (hash, chain) columns; only their rows go
+    through the staging rule, via a semi-join that adaptive execution broadcasts when
+    the colliding set is small.
     """
-    first = F.min(F.struct(*[F.col(c) for c in DEDUP_ORDER]))
-    return (raw.groupBy("tx_hash")
-            .agg(F.array_sort(F.collect_set("chain")).alias("chains"),
-                 first.alias("_first"),
-                 F.count(F.lit(1)).alias("rows"))
-            .filter(F.size("chains") >= 2)
-            .select("tx_hash", "chains", F.col("_first.chain").alias("kept_chain"), "rows"))
+    stats = (raw.groupBy("tx_hash")
+             .agg(F.array_sort(F.collect_set("chain")).alias("chains"), F.count(F.lit(1)).alias("rows"))
+             .filter(F.size("chains") >= 2))
+    kept = dedup_transactions(raw.join(stats.select("tx_hash"), "tx_hash", "left_semi")) \
+        .select("tx_hash", F.col("chain").alias("kept_chain"))
+    return stats.join(kept, "tx_hash").select("tx_hash", "chains", "kept_chain", "rows")
 
 
 def block_gaps(raw: DataFrame, bucket_blocks: int = GAP_BUCKET_BLOCKS) -> DataFrame:
