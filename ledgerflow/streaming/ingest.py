@@ -165,8 +165,9 @@ def start_dedup_within_watermark(messages: DataFrame, table_path: str, checkpoin
                                  delay: str = "1 hour", available_now: bool = False,
                                  trigger: str = DEFAULT_TRIGGER) -> StreamingQuery:
     """Append accepted rows, dropping a message whose hash already arrived within
-    ``delay`` (by append time); the first arrival is kept and state expires with the
-    watermark."""
+    ``delay`` (by append time); state expires with the watermark.  A hash seen in an
+    earlier micro-batch keeps that first arrival; among repeats inside one micro-batch
+    the first one processed is kept."""
     run_id = run_id_for(checkpoint)
     rows = (accepted_stream(messages, keep=["timestamp"])
             .withWatermark("timestamp", delay)

@@ -31,6 +31,8 @@ def test_normalisation_has_no_python(spark, sf001):
     assert "Python" not in text and "ArrowEval" not in text and "BatchEval" not in text
 
 
-def test_rank_is_range_partitioned(spark, sf001):
+def test_rank_reads_range_partitions_once(spark, sf001):
+    # The range-partitioned rows are checkpointed, so both uses read the same partitions
+    # and no second sampling of range bounds appears in the plan.
     text = plan(large_transfers(dedup_transactions(scan_raw_transactions(spark, sf001)), min_eth=0.0))
-    assert "rangepartitioning" in text.lower()
+    assert "ExistingRDD" in text and "rangepartitioning" not in text.lower()

@@ -85,3 +85,41 @@ def test_reports_run_on_streamed_table(spark, odd, scratch):
     stream = read_message_stream(spark, odd, "topic_messages.parquet")
     ingest.start_ingest(stream, f"{scratch}/raw", f"{scratch}/cp", available_now=True).awaitTermination()
     assert hourly_chain_activity(read_batched_table(spark, f"{scratch}/raw").select(*RAW_COLUMN_NAMES)).count() > 0
+
+
+def test_stream_producer_equals_batch_producer(spark, odd, data_dir):
+    from ledgerflow.plans.producer import produce_chain_messages
+    from ledgerflow.streaming.jobs import stream_heads_to_messages
+    for folder in (odd, f"{data_dir}/sf0.1"):
+        streamed = stream_heads_to_messages(spark, folder)
+        batch = produce_chain_messages(read_table(spark, folder, "chain_heads"),
+                                       read_table(spark, folder, "block_responses"),
+                                       read_table(spark, folder, "chain_topics"))
+        assert same(streamed, batch.select(*streamed.columns))
+
+
+def test_dedup_within_watermark_keeps_first_arrival(spark, scratch):
+    import datetime as dt
+    import json
+    t0 = dt.datetime(2026, 2, 8, 12, 0, 0)
+
+    def payload(h, ingested):
+        # made-up payload for the test
+        return json.dumps({"chain": "base", "tx_hash": h, "block_number": 1, "block_timestamp": 1770552000,
+                           "ingested_at": ingested}).encode("utf-8")
+
+    rows = [(None, payload("0x1", 1), "t", 0, 0, t0, 0), (None, payload("0x1", 2), "t", 0, 1, t0 + dt.timedelta(minutes=5), 0),
+            (None, payload("0x2", 3), "t", 0, 2, t0 + dt.timedelta(minutes=6), 0)]
+    log = spark.createDataFrame(rows, ", ".join(f"{c} {t}" for c, t in [
+        ("key", "binary"), ("value", "binary"), ("topic", "string"), ("partition", "int"), ("offset", "bigint"),
+        ("timestamp", "timestamp"), ("timestampType", "int")]))
+    # The first arrival lands in an earlier file, so it is read by an earlier micro-batch.
+    log.filter("offset = 0").coalesce(1).write.parquet(f"{scratch}/log")
+    log.filter("offset > 0").coalesce(1).write.mode("append").parquet(f"{scratch}/log")
+    stream = read_message_stream(spark, f"{scratch}/log", "*.parquet", max_files_per_trigger=1)
+    ingest.start_dedup_within_watermark(stream, f"{scratch}/raw", f"{scratch}/cp",
+                                        available_now=True).awaitTermination()
+    got = sorted((r.tx_hash, r.ingested_at.timestamp() if r.ingested_at else None)
+                 for r in read_batched_table(spark, f"{scratch}/raw").collect())
+    assert [h for h, _ in got] == ["0x1", "0x2"]
+    assert dict(got)["0x1"] == 1.0
