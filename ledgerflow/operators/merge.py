@@ -1,9 +1,14 @@
 """A stored staging table kept up to date by merges.
 
-The table holds one row per hash (the staging order's first copy) and is partitioned
-by a hash bucket of ``tx_hash``.  A merge reads only the buckets its new rows touch,
-keeps the first copy per hash among stored and new rows, and overwrites just those
-buckets.  Merging the same rows again rewrites the same rows: the table is unchanged.
+The table holds one row per hash (the staging order's first copy), partitioned by the
+UTC date of its block time (rows without a block time share one partition).  A merge
+touches only the partitions that can change: the dates of the incoming rows and the
+dates already holding one of their hashes, found by a semi-join on the narrow
+(hash, date) columns.  Those partitions are read, combined with the new rows, reduced
+to the first copy per hash and overwritten; every other partition is left alone.  New
+rows mostly carry recent block times, so a micro-batch usually rewrites the latest
+day plus the few days holding re-sent or reorganised hashes.  Merging the same rows
+again rewrites the same rows: the table is unchanged.
 """
 
 from __future__ import annotations
@@ -11,44 +16,62 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.records import utc_date
 from ledgerflow.operators.staging import dedup_transactions
 from ledgerflow.schemas import RAW_COLUMN_NAMES, raw_schema_with
 
-DEFAULT_BUCKETS = 64
+PARTITION = "block_date"
+# Files written per date partition: spreads a busy day over several writer tasks.
+DEFAULT_SPREAD = 8
 
 
-def hash_bucket(buckets: int):
-    return F.pmod(F.xxhash64(F.col("tx_hash")), F.lit(buckets)).cast("int")
+def _with_partition(df: DataFrame) -> DataFrame:
+    return df.withColumn(PARTITION, utc_date(F.col("block_timestamp")))
 
 
-def create_staging_table(raw: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
+def _write(df: DataFrame, path: str, spread: int, mode: str) -> None:
+    salt = F.pmod(F.xxhash64(F.col("tx_hash")), F.lit(spread))
+    writer = df.repartition(PARTITION, salt).write.mode(mode).partitionBy(PARTITION)
+    if mode == "overwrite":
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path)
+
+
+def _stored(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(raw_schema_with((PARTITION, "date"))).parquet(path)
+
+
+def create_staging_table(raw: DataFrame, path: str, spread: int = DEFAULT_SPREAD) -> None:
     """Write the staging model of ``raw`` as the initial stored table."""
-    (dedup_transactions(raw).withColumn("bucket", hash_bucket(buckets))
-     .repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(path))
+    _write(_with_partition(dedup_transactions(raw)), path, spread, "overwrite")
 
 
 def read_staging_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(raw_schema_with(("bucket", "int"))).parquet(path).select(*RAW_COLUMN_NAMES)
+    return _stored(spark, path).select(*RAW_COLUMN_NAMES)
 
 
 def merge_into_staging(spark: SparkSession, path: str, new_rows: DataFrame,
-                       buckets: int = DEFAULT_BUCKETS) -> None:
+                       spread: int = DEFAULT_SPREAD) -> None:
     """Upsert ``new_rows`` (12 raw columns) into the stored staging table at ``path``.
 
     A new hash is inserted; a stored row is replaced only when a new row comes first
-    in the staging order.  The touched bucket ids (at most ``buckets`` integers) select
-    the stored partitions to read, and the merged result is checkpointed to the shared
-    checkpoint folder before those partitions are overwritten, since they are also its
-    input.
+    in the staging order.  The touched dates are one small list read on the driver (at
+    most one entry per day of data); the merged result is checkpointed to the shared
+    checkpoint folder before the touched partitions are overwritten, since they are
+    also its input.
     """
-    incoming = new_rows.select(*RAW_COLUMN_NAMES).withColumn("bucket", hash_bucket(buckets))
-    touched = [r[0] for r in incoming.select("bucket").distinct().collect()]
-    if not touched:
+    incoming = _with_partition(new_rows.select(*RAW_COLUMN_NAMES))
+    stored = _stored(spark, path)
+    holding = stored.select("tx_hash", PARTITION).join(incoming.select("tx_hash"), "tx_hash", "left_semi")
+    touched_rows = holding.select(PARTITION).union(incoming.select(PARTITION)).distinct().collect()
+    if not touched_rows:
         return
-    stored = (spark.read.schema(raw_schema_with(("bucket", "int"))).parquet(path)
-              .filter(F.col("bucket").isin(touched)))
-    merged = dedup_transactions(stored.unionByName(incoming).drop("bucket")) \
-        .withColumn("bucket", hash_bucket(buckets)).repartition("bucket")
+    dates = [r[0] for r in touched_rows if r[0] is not None]
+    has_null = any(r[0] is None for r in touched_rows)
+    in_touched = F.col(PARTITION).isin(dates) if dates else F.lit(False)
+    if has_null:
+        in_touched = in_touched | F.col(PARTITION).isNull()
+    affected = stored.filter(in_touched).select(*RAW_COLUMN_NAMES)
+    merged = _with_partition(dedup_transactions(affected.unionByName(incoming.select(*RAW_COLUMN_NAMES))))
     merged = merged.checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(path))
+    _write(merged, path, spread, "overwrite")

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.merge import create_staging_table, merge_into_staging, read_staging_table
@@ -69,16 +71,18 @@ def test_compaction_keeps_distinct_rows(spark, odd):
     assert dedup_transactions(compact).exceptAll(dedup_transactions(raw)).count() == 0
 
 
-def test_merge_store_equals_staging_of_union(spark, sf001, scratch):
-    raw = scan_raw_transactions(spark, sf001)
-    new = accepted_records(read_table(spark, sf001, "topic_messages").select(*MESSAGE_COLUMNS))
-    create_staging_table(raw, scratch, buckets=8)
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_merge_store_equals_staging_of_union(spark, request, tables, scratch):
+    folder = request.getfixturevalue(tables)
+    raw = scan_raw_transactions(spark, folder)
+    new = accepted_records(read_table(spark, folder, "topic_messages").select(*MESSAGE_COLUMNS))
+    create_staging_table(raw, scratch)
     halves = new.randomSplit([0.5, 0.5], seed=1)
-    merge_into_staging(spark, scratch, halves[0], buckets=8)
-    merge_into_staging(spark, scratch, halves[1], buckets=8)
+    merge_into_staging(spark, scratch, halves[0])
+    merge_into_staging(spark, scratch, halves[1])
     stored = read_staging_table(spark, scratch)
     expected = dedup_transactions(raw.unionByName(new))
     assert stored.exceptAll(expected).count() == 0 and expected.exceptAll(stored).count() == 0
-    merge_into_staging(spark, scratch, new, buckets=8)
+    merge_into_staging(spark, scratch, new)
     again = read_staging_table(spark, scratch)
     assert again.exceptAll(expected).count() == 0 and expected.exceptAll(again).count() == 0
