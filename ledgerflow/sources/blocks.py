@@ -141,3 +141,26 @@ def head_fetch_coverage(heads: DataFrame, responses: DataFrame) -> DataFrame:
             .select("chain", "hour", "messages", "confirmations", "malformed", "valid_heads",
                     F.coalesce(F.col("distinct_blocks"), F.lit(0)).cast("bigint").alias("distinct_blocks"),
                     F.coalesce(F.col("fetched_blocks"), F.lit(0)).cast("bigint").alias("fetched_blocks")))
+
+
+# The same splits in SQL (DuckDB dialect), used to test the plans above.
+_ATTEMPTS_SQL = """
+WITH valid AS (
+  SELECT *, CASE WHEN json_valid(body) THEN body END AS json_body FROM block_responses),
+attempts AS (
+  SELECT chain, requested, fetched_at,
+         CASE WHEN regexp_full_match(requested, '(0[xX])?[0-9a-fA-F]+')
+              THEN TRY_CAST('0x' || regexp_replace(requested, '^0[xX]', '') AS BIGINT) END AS block_number,
+         coalesce(json_type(json_extract(json_body, '$.result')) = 'OBJECT', false) AS usable,
+         json_array_length(json_extract(json_body, '$.result.transactions')) AS n_tx
+  FROM valid)
+"""
+
+DROP_MISSING_BLOCKS_SQL = _ATTEMPTS_SQL + """
+SELECT chain, requested, block_number, fetched_at, usable FROM attempts
+"""
+
+BLOCK_TX_COUNTS_SQL = _ATTEMPTS_SQL + """
+SELECT chain, block_number, fetched_at, coalesce(n_tx, 0) AS tx_found, coalesce(n_tx, 0) AS sent
+FROM attempts WHERE usable
+"""

@@ -167,3 +167,34 @@ def test_produce_messages_once_per_response(spark, head_rows, responses):
     assert len(out) == 7
     assert {r.topic for r in out if r.chain == "base"} == {"base_raw_transactions"}
     assert all((r.message_key is None) == (r.tx_hash in (None, "")) for r in out)
+
+
+def test_fetch_splits_match_sql_on_failures(spark, responses, scratch):
+    import duckdb
+
+    from tests.helpers import norm
+    path = f"{scratch}/block_responses.parquet"
+    responses.write.parquet(path)
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"CREATE VIEW block_responses AS SELECT * FROM read_parquet('{path}/*.parquet')")
+    stored = spark.read.parquet(path)
+    for plan, sql in [(blocks.drop_missing_blocks(stored), blocks.DROP_MISSING_BLOCKS_SQL),
+                      (blocks.block_tx_counts(stored), blocks.BLOCK_TX_COUNTS_SQL)]:
+        got = sorted((tuple(norm(v) for v in r) for r in plan.collect()), key=str)
+        expected = sorted((tuple(norm(v) for v in r) for r in con.sql(sql).fetchall()), key=str)
+        assert got == expected
+
+
+def test_block_heads_match_sql_on_malformed_heads(spark, head_rows, scratch):
+    import duckdb
+
+    from tests.helpers import norm
+    path = f"{scratch}/chain_heads.parquet"
+    head_rows.write.parquet(path)
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"CREATE VIEW chain_heads AS SELECT * FROM read_parquet('{path}/*.parquet')")
+    got = sorted((tuple(norm(v) for v in r) for r in heads.block_heads(spark.read.parquet(path)).collect()), key=str)
+    expected = sorted((tuple(norm(v) for v in r) for r in con.sql(heads.BLOCK_HEADS_SQL).fetchall()), key=str)
+    assert got == expected
