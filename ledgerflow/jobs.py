@@ -54,6 +54,12 @@ def _chain_topics(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- flagship and staging
 
+def scan_source(spark: SparkSession, folder: str) -> DataFrame:
+    """The declared raw table, registered as ``raw_transactions``, all 12 columns."""
+    models.register_table_path(spark, "raw_transactions", table_path(folder, "raw_transactions"))
+    return spark.table("raw_transactions").select(*RAW_COLUMN_NAMES)
+
+
 def seen_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct transactions seen in archived block fetches, each at its earliest block."""
     return producer.seen_transactions(_responses(spark, folder))

@@ -53,7 +53,8 @@ def parse_payloads(messages: DataFrame, keep: list[str] | None = None) -> DataFr
         F.coalesce(F.is_valid_utf8(text), F.lit(False)).alias("_utf8")))))
     fields = []
     for name in RAW_COLUMN_NAMES:
-        c = F.col(f"_p.{name}")
+        # A value that is not valid UTF-8 is unparseable: all of its fields are null.
+        c = F.when(F.col("_utf8"), F.col(f"_p.{name}"))
         fields.append((epoch_to_timestamp(c) if name in ("block_timestamp", "ingested_at") else c).alias(name))
     accepted = F.col("_p.chain").isNotNull() & F.col("_p.tx_hash").isNotNull() & F.col("_utf8")
     return parsed.select(*keep, *fields, accepted.alias("accepted"))

@@ -18,14 +18,32 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
     "spark.ui.enabled": "false",
 }
 
+# Bytes of input per initial shuffle partition; adaptive execution coalesces small ones.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def shuffle_partitions_for(input_bytes: int, cores: int) -> int:
+    """Initial shuffle partitions for a job reading ``input_bytes``: about one per
+    256 MiB of input and never fewer than three per core, so partitions fit in
+    executor memory at any scale and adaptive execution only has to merge."""
+    return max(3 * cores, -(-input_bytes // TARGET_PARTITION_BYTES))
+
 
 def build_session(master: str | None = None, app_name: str = "ledgerflow",
-                  conf: dict[str, str] | None = None) -> SparkSession:
-    """Return a session with the settings every job expects (UTC clock, AQE on)."""
+                  conf: dict[str, str] | None = None, input_bytes: int | None = None,
+                  cores: int | None = None) -> SparkSession:
+    """Return a session with the settings every job expects (UTC clock, AQE on).
+
+    With ``input_bytes`` and ``cores`` (the cluster's total), the initial shuffle
+    partition count is sized from the input.
+    """
     builder = SparkSession.builder.appName(app_name)
+    if input_bytes is not None and cores is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions_for(input_bytes, cores)))
     if master:
         builder = builder.master(master)
     for key, value in {**DEFAULT_CONF, **(conf or {})}.items():

@@ -24,3 +24,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def scan_raw_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """The declared raw table, all 12 columns in table order."""
     return read_table(spark, folder, "raw_transactions").select(*RAW_COLUMN_NAMES)
+
+
+# The declared raw table in SQL (DuckDB dialect), used to test ``scan_raw_transactions``.
+RAW_TABLE_SQL = """
+SELECT chain, tx_hash, block_number, block_timestamp, from_address, to_address, value_eth,
+       gas_limit, gas_price_gwei, tx_fee_eth, input_data, ingested_at
+FROM raw_transactions
+"""

@@ -48,6 +48,7 @@ def test_accept_and_reasons(spark):
     assert parsed[10].gas_limit is None and parsed[11].gas_limit is None and parsed[11].value_eth == 2.0
     assert parsed[12].gas_limit is None and parsed[12].block_number == 5
     assert parsed[13].block_timestamp is None and parsed[13].block_number is None
+    assert parsed[14].chain is None and parsed[14].tx_hash is None
     reasons = {r.offset: r.reason for r in drop_malformed(messages(spark, values)).collect()}
     assert reasons == {1: "null_value", 2: "not_json", 3: "not_json", 4: "not_object",
                        5: "missing_tx_hash", 6: "missing_tx_hash", 7: "missing_tx_hash",
