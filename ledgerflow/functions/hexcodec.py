@@ -60,10 +60,24 @@ def hex_to_double(c: Column) -> Column:
 def hex_to_decimal_text(c: Column) -> Column:
     """Decode to exact decimal text without leading zeros, at any width; invalid gives '0'.
 
+    Up to 30 significant digits (120 bits) the value is two 60-bit halves combined in
+    ``decimal(38,0)``, which stays in generated code.  Wider values take
+    ``_wide_decimal_text``; CASE WHEN evaluates it only for them.
+    """
+    digits = F.coalesce(hex_digits(c), F.lit("0"))
+    padded = F.lpad(digits, 30, "0")
+    high = F.conv(F.substring(padded, 1, 15), 16, 10).cast("decimal(38,0)")
+    low = F.conv(F.substring(padded, 16, 15), 16, 10).cast("decimal(38,0)")
+    narrow = (high * F.lit(1 << 60).cast("decimal(38,0)") + low).cast("decimal(38,0)").cast("string")
+    return F.when(F.length(digits) <= 30, narrow).otherwise(_wide_decimal_text(digits))
+
+
+def _wide_decimal_text(digits: Column) -> Column:
+    """Exact decimal text of hex ``digits`` of any length.
+
     The digits are cut into 7-digit chunks and folded into base-10^9 limbs
     (Horner's rule), with the carry propagated by a nested ``aggregate``.
     """
-    digits = F.coalesce(hex_digits(c), F.lit("0"))
     n_chunks = F.ceil(F.length(digits) / _CHUNK_DIGITS).cast("int")
     padded = F.lpad(digits, n_chunks * _CHUNK_DIGITS, "0")
     chunks = F.transform(
