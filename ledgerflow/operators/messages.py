@@ -105,7 +105,8 @@ def payload_epochs(messages: DataFrame) -> DataFrame:
     and ingestion times and the timestamps they become (null when missing, mistyped
     or out of range)."""
     text = F.col("value").cast("string")
-    parsed = messages.filter(is_json_object(text)).select(
+    parseable = F.coalesce(F.is_valid_utf8(text), F.lit(False)) & is_json_object(text)
+    parsed = messages.filter(parseable).select(
         *TRACE_COLUMNS, F.from_json(text, "block_timestamp bigint, ingested_at bigint").alias("_p"))
     return parsed.select(
         *TRACE_COLUMNS,
@@ -113,3 +114,27 @@ def payload_epochs(messages: DataFrame) -> DataFrame:
         F.col("_p.ingested_at").alias("ingested_at_s"),
         epoch_to_timestamp(F.col("_p.block_timestamp")).alias("block_timestamp"),
         epoch_to_timestamp(F.col("_p.ingested_at")).alias("ingested_at"))
+
+
+# The same in SQL (DuckDB dialect), used to test ``payload_epochs``: integral JSON
+# numbers within bigint, turned into timestamps from 0001-01-02 to 9999-12-30.
+PAYLOAD_EPOCHS_SQL = """
+WITH text AS (
+  SELECT topic, partition, "offset", TRY(decode(value)) AS v FROM topic_messages),
+objects AS (
+  SELECT topic, partition, "offset", CAST(v AS JSON) AS j
+  FROM text WHERE json_valid(v) AND json_type(CASE WHEN json_valid(v) THEN v END) = 'OBJECT'),
+fields AS (
+  SELECT topic, partition, "offset",
+         CASE WHEN json_type(j, '$.block_timestamp') IN ('BIGINT', 'UBIGINT')
+              THEN TRY_CAST(json_extract_string(j, '$.block_timestamp') AS BIGINT) END AS block_timestamp_s,
+         CASE WHEN json_type(j, '$.ingested_at') IN ('BIGINT', 'UBIGINT')
+              THEN TRY_CAST(json_extract_string(j, '$.ingested_at') AS BIGINT) END AS ingested_at_s
+  FROM objects)
+SELECT topic, partition, "offset", block_timestamp_s, ingested_at_s,
+       CASE WHEN block_timestamp_s BETWEEN -62135510400 AND 253402214399
+            THEN make_timestamp(block_timestamp_s * 1000000) END AS block_timestamp,
+       CASE WHEN ingested_at_s BETWEEN -62135510400 AND 253402214399
+            THEN make_timestamp(ingested_at_s * 1000000) END AS ingested_at
+FROM fields
+"""

@@ -84,3 +84,23 @@ def test_nulls_are_written_out(spark):
                                 ("input_data", "string"), ("ingested_at", "timestamp")]))
     value = encode_messages(raw).first().value.decode("utf-8")
     assert set(json.loads(value)) == set(RAW_COLUMN_NAMES) and json.loads(value)["input_data"] is None
+
+
+def test_payload_epochs_match_sql(spark, scratch):
+    import duckdb
+
+    from ledgerflow.operators.messages import PAYLOAD_EPOCHS_SQL, payload_epochs
+    from tests.helpers import norm
+    values = [json.dumps(GOOD), None, "not json", "[1]", json.dumps(dict(GOOD, block_timestamp=99999999999999)),
+              json.dumps(dict(GOOD, block_timestamp="1704067200", ingested_at=1.5)),
+              json.dumps(dict(GOOD, block_timestamp=-62135510401, ingested_at=-62135510400)),
+              json.dumps(GOOD).replace("1704067205", "99999999999999999999"),
+              b'{"block_timestamp": 5, "x": "\xff"}']
+    path = f"{scratch}/topic_messages.parquet"
+    messages(spark, values).write.parquet(path)
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"CREATE VIEW topic_messages AS SELECT * FROM read_parquet('{path}/*.parquet')")
+    got = sorted((tuple(norm(v) for v in r) for r in payload_epochs(spark.read.parquet(path)).collect()), key=str)
+    expected = sorted((tuple(norm(v) for v in r) for r in con.sql(PAYLOAD_EPOCHS_SQL).fetchall()), key=str)
+    assert got == expected and len(got) == 5
