@@ -138,3 +138,58 @@ SELECT topic, partition, "offset", block_timestamp_s, ingested_at_s,
             THEN make_timestamp(ingested_at_s * 1000000) END AS ingested_at
 FROM fields
 """
+
+# Every message parsed under the fixed schema, in SQL (DuckDB dialect), used to test
+# ``parse_messages``: text fields are JSON strings, bigint fields integral numbers within
+# range, double fields any number, times epoch seconds within the timestamp range; a
+# message is accepted when it is a UTF-8 JSON object with string chain and tx_hash.
+PARSED_MESSAGES_CTE = """
+WITH text AS (
+  SELECT topic, partition, "offset", TRY(decode(value)) AS v FROM topic_messages),
+objects AS (
+  SELECT topic, partition, "offset",
+         CASE WHEN json_valid(v) AND json_type(CASE WHEN json_valid(v) THEN v END) = 'OBJECT'
+              THEN CAST(v AS JSON) END AS j
+  FROM text),
+typed AS (
+  SELECT topic, partition, "offset",
+         CASE WHEN json_type(j, '$.chain') = 'VARCHAR' THEN json_extract_string(j, '$.chain') END AS chain,
+         CASE WHEN json_type(j, '$.tx_hash') = 'VARCHAR' THEN json_extract_string(j, '$.tx_hash') END AS tx_hash,
+         CASE WHEN json_type(j, '$.block_number') IN ('BIGINT', 'UBIGINT')
+              THEN TRY_CAST(json_extract_string(j, '$.block_number') AS BIGINT) END AS block_number,
+         CASE WHEN json_type(j, '$.block_timestamp') IN ('BIGINT', 'UBIGINT')
+              THEN TRY_CAST(json_extract_string(j, '$.block_timestamp') AS BIGINT) END AS block_s,
+         CASE WHEN json_type(j, '$.from_address') = 'VARCHAR' THEN json_extract_string(j, '$.from_address') END AS from_address,
+         CASE WHEN json_type(j, '$.to_address') = 'VARCHAR' THEN json_extract_string(j, '$.to_address') END AS to_address,
+         CASE WHEN json_type(j, '$.value_eth') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE')
+              THEN CAST(json_extract_string(j, '$.value_eth') AS DOUBLE) END AS value_eth,
+         CASE WHEN json_type(j, '$.gas_limit') IN ('BIGINT', 'UBIGINT')
+              THEN TRY_CAST(json_extract_string(j, '$.gas_limit') AS BIGINT) END AS gas_limit,
+         CASE WHEN json_type(j, '$.gas_price_gwei') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE')
+              THEN CAST(json_extract_string(j, '$.gas_price_gwei') AS DOUBLE) END AS gas_price_gwei,
+         CASE WHEN json_type(j, '$.tx_fee_eth') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE')
+              THEN CAST(json_extract_string(j, '$.tx_fee_eth') AS DOUBLE) END AS tx_fee_eth,
+         CASE WHEN json_type(j, '$.input_data') = 'VARCHAR' THEN json_extract_string(j, '$.input_data') END AS input_data,
+         CASE WHEN json_type(j, '$.ingested_at') IN ('BIGINT', 'UBIGINT')
+              THEN TRY_CAST(json_extract_string(j, '$.ingested_at') AS BIGINT) END AS ingested_s
+  FROM objects),
+parsed AS (
+  SELECT topic, partition, "offset", chain, tx_hash, block_number,
+         CASE WHEN block_s BETWEEN -62135510400 AND 253402214399 THEN make_timestamp(block_s * 1000000) END
+           AS block_timestamp,
+         from_address, to_address, value_eth, gas_limit, gas_price_gwei, tx_fee_eth, input_data,
+         CASE WHEN ingested_s BETWEEN -62135510400 AND 253402214399 THEN make_timestamp(ingested_s * 1000000) END
+           AS ingested_at,
+         chain IS NOT NULL AND tx_hash IS NOT NULL AS accepted
+  FROM typed)
+"""
+
+PARSED_MESSAGES_SQL = PARSED_MESSAGES_CTE + """
+SELECT * FROM parsed
+"""
+
+ACCEPTED_RECORDS_SQL = PARSED_MESSAGES_CTE + """
+SELECT chain, tx_hash, block_number, block_timestamp, from_address, to_address, value_eth,
+       gas_limit, gas_price_gwei, tx_fee_eth, input_data, ingested_at
+FROM parsed WHERE accepted
+"""

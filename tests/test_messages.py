@@ -104,3 +104,27 @@ def test_payload_epochs_match_sql(spark, scratch):
     got = sorted((tuple(norm(v) for v in r) for r in payload_epochs(spark.read.parquet(path)).collect()), key=str)
     expected = sorted((tuple(norm(v) for v in r) for r in con.sql(PAYLOAD_EPOCHS_SQL).fetchall()), key=str)
     assert got == expected and len(got) == 5
+
+
+def test_parse_matches_sql_on_edge_cases(spark, scratch):
+    import duckdb
+
+    from ledgerflow.operators.messages import PARSED_MESSAGES_SQL
+    from tests.helpers import norm
+    values = [json.dumps(GOOD), None, "not json", json.dumps(GOOD)[:40], "[1, 2]", "",
+              json.dumps({("TX_HASH" if k == "tx_hash" else k): v for k, v in GOOD.items()}),
+              json.dumps(dict(GOOD, chain=None)), json.dumps(dict(GOOD, tx_hash="")),
+              json.dumps(dict(GOOD, gas_limit="1", extra="ünïcödé")),
+              json.dumps(dict(GOOD, gas_limit=1.5, value_eth=2, gas_price_gwei=10 ** 30)),
+              json.dumps(GOOD).replace("21000", "99999999999999999999"),
+              json.dumps(dict(GOOD, block_number=None, block_timestamp=99999999999999)),
+              json.dumps(dict(GOOD, input_data=None, from_address="")),
+              b'{"chain":"base","tx_hash":"\xff\xfe"}']
+    path = f"{scratch}/topic_messages.parquet"
+    messages(spark, values).write.parquet(path)
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"CREATE VIEW topic_messages AS SELECT * FROM read_parquet('{path}/*.parquet')")
+    got = sorted((tuple(norm(v) for v in r) for r in parse_messages(spark.read.parquet(path)).collect()), key=str)
+    expected = sorted((tuple(norm(v) for v in r) for r in con.sql(PARSED_MESSAGES_SQL).fetchall()), key=str)
+    assert got == expected
