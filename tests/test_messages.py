@@ -128,3 +128,8 @@ def test_parse_matches_sql_on_edge_cases(spark, scratch):
     got = sorted((tuple(norm(v) for v in r) for r in parse_messages(spark.read.parquet(path)).collect()), key=str)
     expected = sorted((tuple(norm(v) for v in r) for r in con.sql(PARSED_MESSAGES_SQL).fetchall()), key=str)
     assert got == expected
+    from ledgerflow.operators.quarantine import QUARANTINED_MESSAGES_SQL
+    routed = route_messages(spark.read.parquet(path))[1].select("topic", "partition", "offset", "reason")
+    got = sorted(tuple(r) for r in routed.collect())
+    expected = sorted(tuple(r) for r in con.sql(QUARANTINED_MESSAGES_SQL).fetchall())
+    assert got == expected and len(got) == 9
