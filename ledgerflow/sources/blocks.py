@@ -148,11 +148,17 @@ _ATTEMPTS_SQL = """
 WITH valid AS (
   SELECT *, CASE WHEN json_valid(body) THEN body END AS json_body FROM block_responses),
 attempts AS (
-  SELECT chain, requested, fetched_at,
+  SELECT chain, requested, fetched_at, http_status,
          CASE WHEN regexp_full_match(requested, '(0[xX])?[0-9a-fA-F]+')
               THEN TRY_CAST('0x' || regexp_replace(requested, '^0[xX]', '') AS BIGINT) END AS block_number,
          coalesce(json_type(json_extract(json_body, '$.result')) = 'OBJECT', false) AS usable,
-         json_array_length(json_extract(json_body, '$.result.transactions')) AS n_tx
+         json_array_length(json_extract(json_body, '$.result.transactions')) AS n_tx,
+         CASE WHEN json_type(json_extract(json_body, '$.result')) = 'OBJECT' THEN NULL
+              WHEN http_status IS NULL THEN 'timeout'
+              WHEN http_status <> 200 THEN 'http'
+              WHEN json_body IS NULL OR json_type(json_body) <> 'OBJECT' THEN 'bad_body'
+              WHEN coalesce(json_type(json_extract(json_body, '$.error')), 'NULL') <> 'NULL' THEN 'rpc_error'
+              ELSE 'null_result' END AS error
   FROM valid)
 """
 
@@ -164,3 +170,59 @@ BLOCK_TX_COUNTS_SQL = _ATTEMPTS_SQL + """
 SELECT chain, block_number, fetched_at, coalesce(n_tx, 0) AS tx_found, coalesce(n_tx, 0) AS sent
 FROM attempts WHERE usable
 """
+
+# Head classification in SQL (DuckDB dialect): a head is a JSON object whose params
+# member is an object with a hex result.number within bigint; a JSON object without
+# params is a confirmation; everything else is malformed.
+_HEADS_SQL = """,
+head_json AS (
+  SELECT chain, received_at, CASE WHEN json_valid(message) THEN message END AS jm FROM chain_heads),
+head_parts AS (
+  SELECT chain, received_at, coalesce(json_type(jm) = 'OBJECT', false) AS is_object,
+         coalesce(json_type(json_extract(jm, '$.params')) = 'OBJECT', false) AS has_params,
+         json_extract_string(jm, '$.params.result.number') AS num
+  FROM head_json),
+classified AS (
+  SELECT chain, received_at, number AS block_number,
+         CASE WHEN is_object AND has_params AND number IS NOT NULL THEN 'head'
+              WHEN is_object AND NOT has_params THEN 'confirmation' ELSE 'malformed' END AS kind
+  FROM (SELECT *, CASE WHEN regexp_full_match(num, '(0[xX])?[0-9a-fA-F]+')
+                       THEN TRY_CAST('0x' || regexp_replace(num, '^0[xX]', '') AS BIGINT) END AS number
+        FROM head_parts))
+"""
+
+FETCH_BLOCKS_SQL = _ATTEMPTS_SQL + _HEADS_SQL + """
+SELECT h.chain, h.block_number, h.received_at, a.fetched_at, a.http_status,
+       CASE WHEN a.chain IS NULL THEN 'not_fetched' ELSE a.error END AS error,
+       coalesce(a.usable, false) AS has_block
+FROM classified h LEFT JOIN attempts a ON a.chain = h.chain AND a.block_number = h.block_number
+WHERE h.kind = 'head'
+"""
+
+REFETCH_FAILED_BLOCKS_SQL = _ATTEMPTS_SQL + _HEADS_SQL + """,
+announced AS (
+  SELECT chain, block_number, min(received_at) AS first_seen FROM classified WHERE kind = 'head' GROUP BY 1, 2),
+tried AS (
+  SELECT chain, block_number, count(*) AS attempts, bool_or(usable) AS any_usable,
+         arg_max(error, fetched_at) AS last_error
+  FROM attempts WHERE block_number IS NOT NULL GROUP BY 1, 2)
+SELECT h.chain, h.block_number, coalesce(t.attempts, 0) AS attempts,
+       coalesce(t.last_error, 'not_fetched') AS last_error, h.first_seen
+FROM announced h LEFT JOIN tried t ON t.chain = h.chain AND t.block_number = h.block_number
+WHERE NOT coalesce(t.any_usable, false)
+"""
+
+HEAD_FETCH_COVERAGE_SQL = _ATTEMPTS_SQL + _HEADS_SQL + """,
+fetched AS (SELECT DISTINCT chain, block_number FROM attempts WHERE usable),
+hourly AS (
+  SELECT c.*, to_timestamp(floor(epoch(c.received_at) / 3600) * 3600) AS hour,
+         f.block_number IS NOT NULL AS was_fetched
+  FROM classified c LEFT JOIN fetched f ON f.chain = c.chain AND f.block_number = c.block_number)
+SELECT chain, hour, count(*) AS messages,
+       count(*) FILTER (WHERE kind = 'confirmation') AS confirmations,
+       count(*) FILTER (WHERE kind = 'malformed') AS malformed,
+       count(*) FILTER (WHERE kind = 'head') AS valid_heads,
+       count(DISTINCT block_number) FILTER (WHERE kind = 'head') AS distinct_blocks,
+       count(DISTINCT block_number) FILTER (WHERE kind = 'head' AND was_fetched) AS fetched_blocks
+FROM hourly GROUP BY 1, 2
+"""

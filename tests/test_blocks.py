@@ -198,3 +198,23 @@ def test_block_heads_match_sql_on_malformed_heads(spark, head_rows, scratch):
     got = sorted((tuple(norm(v) for v in r) for r in heads.block_heads(spark.read.parquet(path)).collect()), key=str)
     expected = sorted((tuple(norm(v) for v in r) for r in con.sql(heads.BLOCK_HEADS_SQL).fetchall()), key=str)
     assert got == expected
+
+
+def test_head_and_fetch_reports_match_sql(spark, head_rows, responses, scratch):
+    import duckdb
+
+    from tests.helpers import norm
+    heads_path, responses_path = f"{scratch}/chain_heads.parquet", f"{scratch}/block_responses.parquet"
+    head_rows.write.parquet(heads_path)
+    responses.write.parquet(responses_path)
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"CREATE VIEW chain_heads AS SELECT * FROM read_parquet('{heads_path}/*.parquet')")
+    con.execute(f"CREATE VIEW block_responses AS SELECT * FROM read_parquet('{responses_path}/*.parquet')")
+    h, r = spark.read.parquet(heads_path), spark.read.parquet(responses_path)
+    for plan, sql in [(blocks.fetch_blocks(h, r), blocks.FETCH_BLOCKS_SQL),
+                      (blocks.refetch_failed_blocks(h, r), blocks.REFETCH_FAILED_BLOCKS_SQL),
+                      (blocks.head_fetch_coverage(h, r), blocks.HEAD_FETCH_COVERAGE_SQL)]:
+        got = sorted((tuple(norm(v) for v in row) for row in plan.collect()), key=str)
+        expected = sorted((tuple(norm(v) for v in row) for row in con.sql(sql).fetchall()), key=str)
+        assert got == expected and got
