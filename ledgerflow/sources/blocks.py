@@ -226,3 +226,55 @@ SELECT chain, hour, count(*) AS messages,
        count(DISTINCT block_number) FILTER (WHERE kind = 'head' AND was_fetched) AS fetched_blocks
 FROM hourly GROUP BY 1, 2
 """
+
+# Exploded transactions in SQL (DuckDB dialect), used to test ``explode_transactions``
+# and the per-field transforms built on it.
+EXPLODED_TRANSACTIONS_CTE = """
+WITH valid AS (
+  SELECT *, CASE WHEN json_valid(body) THEN body END AS json_body FROM block_responses),
+blocks AS (
+  SELECT chain, fetched_at,
+         coalesce(json_extract_string(json_body, '$.result.timestamp'), '0x0') AS block_timestamp_hex,
+         CASE WHEN json_type(json_extract(json_body, '$.result.transactions')) = 'ARRAY'
+              THEN CAST(json_extract(json_body, '$.result.transactions') AS JSON[]) END AS txs
+  FROM valid WHERE json_type(json_extract(json_body, '$.result')) = 'OBJECT'),
+positions AS (
+  SELECT chain, fetched_at, block_timestamp_hex, txs,
+         UNNEST(generate_series(0, len(txs) - 1)) AS tx_index
+  FROM blocks WHERE len(txs) > 0),
+exploded AS (
+  SELECT chain, fetched_at, block_timestamp_hex, CAST(tx_index AS INTEGER) AS tx_index,
+         txs[tx_index + 1] AS tx
+  FROM positions)
+"""
+
+EXPLODED_TRANSACTIONS_SQL = EXPLODED_TRANSACTIONS_CTE + """
+SELECT chain, fetched_at, block_timestamp_hex, tx_index,
+       json_extract_string(tx, '$.hash') AS hash, json_extract_string(tx, '$.blockNumber') AS "blockNumber",
+       json_extract_string(tx, '$.from') AS "from", json_extract_string(tx, '$.to') AS "to",
+       json_extract_string(tx, '$.value') AS value, json_extract_string(tx, '$.gas') AS gas,
+       json_extract_string(tx, '$.gasPrice') AS "gasPrice", json_extract_string(tx, '$.input') AS input,
+       json_exists(tx, '$.input') AS has_input
+FROM exploded
+"""
+
+NORMALIZED_ADDRESSES_SQL = EXPLODED_TRANSACTIONS_CTE + """
+SELECT chain, json_extract_string(tx, '$.hash') AS hash, tx_index,
+       translate(coalesce(json_extract_string(tx, '$.from'), ''),
+                 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS from_address,
+       translate(coalesce(json_extract_string(tx, '$.to'), ''),
+                 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS to_address
+FROM exploded
+"""
+
+DEFAULT_INPUT_DATA_SQL = EXPLODED_TRANSACTIONS_CTE + """
+SELECT chain, json_extract_string(tx, '$.hash') AS hash, tx_index,
+       CASE WHEN json_exists(tx, '$.input') THEN json_extract_string(tx, '$.input') ELSE '0x' END AS input_data
+FROM exploded
+"""
+
+PROVENANCE_SQL = EXPLODED_TRANSACTIONS_CTE + """
+SELECT chain, json_extract_string(tx, '$.hash') AS hash, tx_index,
+       date_trunc('second', fetched_at) AS ingested_at
+FROM exploded
+"""

@@ -218,3 +218,23 @@ def test_head_and_fetch_reports_match_sql(spark, head_rows, responses, scratch):
         got = sorted((tuple(norm(v) for v in row) for row in plan.collect()), key=str)
         expected = sorted((tuple(norm(v) for v in row) for row in con.sql(sql).fetchall()), key=str)
         assert got == expected and got
+
+
+def test_exploded_transactions_match_sql(spark, responses, scratch):
+    import duckdb
+
+    from ledgerflow.operators import normalize as norm_ops
+    from tests.helpers import norm
+    path = f"{scratch}/block_responses.parquet"
+    responses.write.parquet(path)
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"CREATE VIEW block_responses AS SELECT * FROM read_parquet('{path}/*.parquet')")
+    txs = blocks.explode_transactions(spark.read.parquet(path))
+    for plan, sql in [(txs, blocks.EXPLODED_TRANSACTIONS_SQL),
+                      (norm_ops.normalize_addresses_of(txs), blocks.NORMALIZED_ADDRESSES_SQL),
+                      (norm_ops.default_input_data_of(txs), blocks.DEFAULT_INPUT_DATA_SQL),
+                      (norm_ops.stamp_provenance_of(txs, F.col("fetched_at")), blocks.PROVENANCE_SQL)]:
+        got = sorted((tuple(norm(v) for v in row) for row in plan.collect()), key=str)
+        expected = sorted((tuple(norm(v) for v in row) for row in con.sql(sql).fetchall()), key=str)
+        assert got == expected and len(got) == 7
