@@ -328,6 +328,11 @@ def address_activity(spark: SparkSession, folder: str) -> DataFrame:
     return activity.address_activity(_staged(spark, folder))
 
 
+def address_first_seen_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per chain and day: addresses seen for the first time, and how many as senders."""
+    return activity.address_first_seen_daily(_staged(spark, folder))
+
+
 def method_selector_counts(spark: SparkSession, folder: str) -> DataFrame:
     return activity.method_selector_counts(_staged(spark, folder))
 

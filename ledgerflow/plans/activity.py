@@ -203,6 +203,23 @@ def dust_transfers(staged: DataFrame) -> DataFrame:
         F.count_if(F.col("value_eth") == 0.0).alias("zero_value"))
 
 
+def address_first_seen_daily(staged: DataFrame) -> DataFrame:
+    """Per chain and UTC day: addresses (sender or recipient, not '') whose earliest
+    staged transaction falls on that day, and how many of them first appear as senders.
+
+    One grouping per (chain, address) finds the first appearance (combined map-side, so
+    a hot address costs one partial row per task); the daily counts group its output.
+    """
+    roles = address_roles(_timed(staged), extra=["block_timestamp"])
+    first = roles.groupBy("chain", "address").agg(
+        F.min(F.struct(F.col("block_timestamp"),
+                       F.when(F.col("role") == "from", 0).otherwise(1).alias("role_order"))).alias("_first"))
+    return (first.select("chain", utc_date(F.col("_first.block_timestamp")).alias("day"),
+                         (F.col("_first.role_order") == 0).alias("_as_sender"))
+            .groupBy("chain", "day")
+            .agg(F.count(F.lit(1)).alias("new_addresses"), F.count_if("_as_sender").alias("new_senders")))
+
+
 # ---------------------------------------------------------------- the same reports in SQL
 # DuckDB SQL over the landed tables, used to test the plans above.  UTC hours and days
 # come from epoch arithmetic so that no session time zone takes part.
@@ -333,3 +350,16 @@ SELECT chain, day, count(*) AS transfers, count(*) FILTER (WHERE value_eth = 0.0
 FROM daily WHERE input_data = '0x' AND to_address <> ''
 GROUP BY 1, 2
 """
+
+ADDRESS_FIRST_SEEN_DAILY_SQL = _DAILY + """,
+roles AS (
+  SELECT chain, from_address AS address, block_timestamp, 0 AS role FROM daily WHERE from_address <> ''
+  UNION ALL SELECT chain, to_address, block_timestamp, 1 FROM daily WHERE to_address <> ''),
+firsts AS (
+  SELECT chain, address, min(block_timestamp) AS first_ts,
+         arg_min(role, (block_timestamp, role)) AS first_role
+  FROM roles GROUP BY 1, 2)
+SELECT chain, DATE '1970-01-01' + CAST(floor(epoch(first_ts) / 86400) AS INTEGER) AS day,
+       count(*) AS new_addresses, count(*) FILTER (WHERE first_role = 0) AS new_senders
+FROM firsts GROUP BY 1, 2
+"""
