@@ -109,71 +109,88 @@ def build_models(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- transforms of block fetches
 
 def explode_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per transaction of each usable archived block, raw fields as text."""
     return blocks.explode_transactions(_responses(spark, folder))
 
 
 def decode_hex_quantities(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact decoded amounts (decimal text) and counters of every block transaction."""
     return norm.decode_hex_quantities(blocks.explode_transactions(_responses(spark, folder)))
 
 
 def value_in_eth(spark: SparkSession, folder: str) -> DataFrame:
+    """Each block transaction's value in ether, 10 places."""
     return norm.value_in_eth_of(decode_hex_quantities(spark, folder))
 
 
 def gas_price_in_gwei(spark: SparkSession, folder: str) -> DataFrame:
+    """Each block transaction's gas price in gwei, 4 places."""
     return norm.gas_price_in_gwei_of(decode_hex_quantities(spark, folder))
 
 
 def estimate_fee(spark: SparkSession, folder: str) -> DataFrame:
+    """Each block transaction's fee estimate (price times 21,000 gas) in ether."""
     return norm.estimate_fee_of(decode_hex_quantities(spark, folder))
 
 
 def normalize_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """Lower-cased sender and recipient of each block transaction ('' when absent)."""
     return norm.normalize_addresses_of(blocks.explode_transactions(_responses(spark, folder)))
 
 
 def default_input_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Calldata of each block transaction, '0x' when the field is missing."""
     return norm.default_input_data_of(blocks.explode_transactions(_responses(spark, folder)))
 
 
 def stamp_provenance(spark: SparkSession, folder: str) -> DataFrame:
+    """Chain and ingestion time (the fetch time in whole seconds) of each block transaction."""
     return norm.stamp_provenance_of(blocks.explode_transactions(_responses(spark, folder)),
                                     clock=F.col("fetched_at"))
 
 
 def normalize_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """The 12-column record of every transaction in every usable archived block."""
     return producer.normalized_from_responses(_responses(spark, folder))
 
 
 def drop_missing_blocks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every fetch attempt marked usable or not; unusable ones are the blocks to fetch again."""
     return blocks.drop_missing_blocks(_responses(spark, folder))
 
 
 def block_tx_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per usable fetch: transactions found and messages queued."""
     return blocks.block_tx_counts(_responses(spark, folder))
 
 
 def block_heads(spark: SparkSession, folder: str) -> DataFrame:
+    """Block numbers announced by the head feed; confirmations and malformed heads skipped."""
     return heads.block_heads(_heads(spark, folder))
 
 
 def head_reorgs(spark: SparkSession, folder: str) -> DataFrame:
+    """Block numbers the head feed announced with more than one block hash."""
     return heads.head_reorgs(_heads(spark, folder))
 
 
 def fetch_blocks(spark: SparkSession, folder: str) -> DataFrame:
+    """Each announced block against each fetch attempt, with the failure reason."""
     return blocks.fetch_blocks(_heads(spark, folder), _responses(spark, folder))
 
 
 def refetch_failed_blocks(spark: SparkSession, folder: str) -> DataFrame:
+    """Announced blocks with no usable fetch, to be fetched again."""
     return blocks.refetch_failed_blocks(_heads(spark, folder), _responses(spark, folder))
 
 
 def head_fetch_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per chain and hour of arrival: heads, confirmations, malformed, blocks and fetched blocks."""
     return blocks.head_fetch_coverage(_heads(spark, folder), _responses(spark, folder))
 
 
 def produce_chain_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """One keyed message per transaction of each announced, usable block, routed to its topic."""
     return producer.produce_chain_messages(_heads(spark, folder), _responses(spark, folder),
                                            _chain_topics(spark, folder))
 
@@ -184,26 +201,31 @@ def producer_message_parity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def backfill_raw_from_blocks(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw-table rows from archived fetches through the live encode and parse path."""
     return producer.backfill_raw_from_blocks(_responses(spark, folder))
 
 
 # ---------------------------------------------------------------- the message log
 
 def read_topics(spark: SparkSession, folder: str) -> DataFrame:
+    """Every message of the registered topics, the log's seven columns unchanged."""
     return topics.read_topics(spark, folder)
 
 
 def union_chains(spark: SparkSession, folder: str) -> DataFrame:
+    """The per-chain feeds merged into one, every row kept."""
     messages = _messages(spark, folder)
     names = [r.topic for r in _chain_topics(spark, folder).select("topic").distinct().collect()]
     return topics.union_chains(topics.per_topic_feeds(messages, sorted(names)))
 
 
 def parse_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every message parsed under the fixed 12-field schema, with ``accepted``."""
     return msg.parse_messages(_messages(spark, folder))
 
 
 def drop_malformed(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages parsing rejects, with the reason and the payload as text."""
     return msg.drop_malformed(_messages(spark, folder))
 
 
@@ -213,6 +235,7 @@ def epoch_to_timestamp(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def encode_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw-table rows encoded as keyed UTF-8 JSON messages (nulls written out)."""
     return msg.encode_messages(_raw(spark, folder), keep=["tx_hash"])
 
 
@@ -225,10 +248,12 @@ def publish_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def message_topic_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted messages whose payload chain differs from the chain owning their topic."""
     return monitoring.message_topic_mismatch(_messages(spark, folder), _chain_topics(spark, folder))
 
 
 def duplicate_delivery_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per topic and hour: messages, repeated deliveries and first deliveries."""
     return monitoring.duplicate_delivery_report(_messages(spark, folder))
 
 
@@ -275,56 +300,69 @@ def batch_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- raw table checks
 
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:
+    """Data test: transaction hashes occurring in more than one raw row."""
     return quality.check_unique(_raw(spark, folder), "tx_hash")
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    """Data test: null counts of all 12 raw columns, pass or fail, in one scan."""
     return quality.check_not_null(_raw(spark, folder), RAW_COLUMN_NAMES)
 
 
 def enforce_table_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw rows held to the table schema, with rows missing required columns set aside."""
     return quality.enforce_table_schema(_raw(spark, folder))
 
 
 def raw_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per chain: rows, distinct hashes, repeats, nulls, defaults and contract breaks."""
     return quality.raw_quality_report(_raw(spark, folder))
 
 
 def reorg_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """(chain, hash) pairs recorded in more than one block."""
     return monitoring.reorg_conflicts(_raw(spark, folder))
 
 
 def cross_chain_hash_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Hashes seen on more than one chain, with the chain the staging model keeps."""
     return monitoring.cross_chain_hash_collisions(_raw(spark, folder))
 
 
 def block_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of block numbers missing from the raw table, per chain."""
     return monitoring.block_gaps(_raw(spark, folder))
 
 
 def ingest_latency_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Per chain and day: approximate delay quantiles over every appended row."""
     return approx.ingest_latency_quantiles_approx(_raw(spark, folder))
 
 
 # ---------------------------------------------------------------- reports on the staging model
 
 def hourly_chain_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per chain and hour: transactions, value, fees, senders and creations."""
     return activity.hourly_chain_activity(_staged(spark, folder))
 
 
 def daily_chain_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per chain and day: transactions, blocks, active addresses, value, fees, gas extremes."""
     return activity.daily_chain_summary(_staged(spark, folder))
 
 
 def top_receivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Per chain and day: the ten recipients with the most transactions."""
     return activity.top_receivers(_staged(spark, folder))
 
 
 def top_senders(spark: SparkSession, folder: str) -> DataFrame:
+    """Per chain and day: the ten senders with the most transactions, with fees paid."""
     return activity.top_senders(_staged(spark, folder))
 
 
 def address_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per chain and address: lifetime sent and received counts, value and activity span."""
     return activity.address_activity(_staged(spark, folder))
 
 
@@ -334,52 +372,65 @@ def address_first_seen_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def method_selector_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per chain, day and 4-byte selector: calls and distinct callers."""
     return activity.method_selector_counts(_staged(spark, folder))
 
 
 def large_transfers(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions of at least 100 ether, ranked by value within their chain."""
     return activity.large_transfers(_staged(spark, folder))
 
 
 def value_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Per chain: a base-10 logarithmic histogram of transfer values."""
     return activity.value_histogram(_staged(spark, folder))
 
 
 def fee_by_receiver(spark: SparkSession, folder: str) -> DataFrame:
+    """Per chain and recipient: fees spent calling it and its share of the chain's fees."""
     return activity.fee_by_receiver(_staged(spark, folder))
 
 
 def block_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per block: transactions, value, fees, creations and senders."""
     return activity.block_activity(_staged(spark, folder))
 
 
 def contract_creations(spark: SparkSession, folder: str) -> DataFrame:
+    """Contract-creation transactions with deployer and code size."""
     return activity.contract_creations(_staged(spark, folder))
 
 
 def dust_transfers(spark: SparkSession, folder: str) -> DataFrame:
+    """Per chain and day: plain transfers and those moving a value that rounds to zero."""
     return activity.dust_transfers(_staged(spark, folder))
 
 
 def gas_price_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per chain and hour: exact p50, p90 and p99 gas prices."""
     return monitoring.gas_price_percentiles(_staged(spark, folder))
 
 
 def ingest_latency_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per chain and hour: exact delay statistics between block time and ingestion."""
     return monitoring.ingest_latency_stats(_staged(spark, folder))
 
 
 def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions ingested more than ten minutes after their block."""
     return monitoring.late_arrivals(_staged(spark, folder))
 
 
 def active_addresses_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Per chain and day: transactions and an estimate of active addresses."""
     return approx.active_addresses_approx(_staged(spark, folder))
 
 
 def gas_price_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Per chain and hour: approximate p50, p90 and p99 gas prices."""
     return approx.gas_price_quantiles_approx(_staged(spark, folder))
 
 
 def heavy_receivers_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Recipients taking more than 1% of their chain's transactions."""
     return approx.heavy_receivers_approx(_staged(spark, folder))
