@@ -11,6 +11,7 @@ from ledgerflow.plans.producer import normalized_from_responses
 from ledgerflow.schemas import RAW_COLUMN_NAMES
 from ledgerflow.sinks.writers import run_id_for
 from ledgerflow.functions.hexcodec import hex_to_long
+from ledgerflow.operators.joins import small_side
 from ledgerflow.sources.heads import block_heads
 
 MESSAGE_OUTPUT = ["topic", "message_key", *RAW_COLUMN_NAMES]
@@ -25,7 +26,9 @@ def start_heads_to_messages(heads: DataFrame, responses: DataFrame, chain_topics
     A head repeated within ``repeat_window`` (by arrival time) is dropped, so a
     response is used once; the checkpoint records which heads were read, so a restart
     resolves no head twice.  Each micro-batch joins only its own head keys against the
-    responses and parses only the matched bodies.
+    responses and parses only the matched bodies.  A micro-batch holds the heads of
+    one trigger interval, so its keys are broadcast (after a bounded count) and the
+    response bodies never cross a shuffle.
     """
     run_id = run_id_for(checkpoint)
     keys = (block_heads(heads)
@@ -36,8 +39,8 @@ def start_heads_to_messages(heads: DataFrame, responses: DataFrame, chain_topics
     registry = chain_topics.select("chain", "topic")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        matched = keyed.join(batch.withColumnRenamed("block_number", "_requested"),
-                             ["chain", "_requested"], "left_semi").drop("_requested")
+        batch_keys = small_side(batch.withColumnRenamed("block_number", "_requested"))
+        matched = keyed.join(batch_keys, ["chain", "_requested"], "left_semi").drop("_requested")
         records = normalized_from_responses(matched).join(registry, "chain")
         out = records.select("topic", F.nullif(F.col("tx_hash"), F.lit("")).alias("message_key"),
                              *RAW_COLUMN_NAMES)
