@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pyspark.sql import Window
 
-from ledgerflow.operators.messages import TRACE_COLUMNS, parse_payloads
+from ledgerflow.operators.messages import PARSED_MESSAGES_CTE, TRACE_COLUMNS, parse_payloads
 from ledgerflow.schemas import RAW_COLUMN_NAMES
 
 # Offsets per bucket when numbering a topic partition: each bucket is ordered on its
@@ -96,3 +96,29 @@ def batch_report(spark: SparkSession, counts: DataFrame, n_batches: int) -> Data
 def parsed_with_trace(messages: DataFrame) -> DataFrame:
     """Parsed messages keeping their trace, append time and batch id."""
     return parse_payloads(messages, keep=[*TRACE_COLUMNS, "timestamp", "batch_id"])
+
+
+# The batch reports in SQL (DuckDB dialect), used to test the jobs built on this module.
+OFFSET_BATCH_COUNTS_SQL = PARSED_MESSAGES_CTE + """
+SELECT CAST((row_number() OVER (PARTITION BY topic, partition ORDER BY "offset") - 1) // 1000 AS BIGINT)
+         AS batch_id, accepted
+FROM parsed
+"""
+
+BATCH_ROW_COUNTS_SQL = "WITH batches AS (" + OFFSET_BATCH_COUNTS_SQL + """)
+SELECT batch_id, count(*) AS messages, count(*) FILTER (WHERE accepted) AS rows,
+       count(*) FILTER (WHERE accepted) = 0 AS skipped
+FROM batches GROUP BY 1
+"""
+
+APPEND_BATCHES_SQL = PARSED_MESSAGES_CTE + """,
+bounds AS (SELECT min(epoch_us(timestamp)) AS lo, max(epoch_us(timestamp)) AS hi FROM topic_messages),
+ids AS (SELECT UNNEST(generate_series(0, (hi - lo) // 30000000)) AS batch_id FROM bounds),
+rows AS (
+  SELECT (epoch_us(m.timestamp) - b.lo) // 30000000 AS batch_id
+  FROM parsed p JOIN topic_messages m USING (topic, partition, "offset"), bounds b
+  WHERE p.accepted),
+counts AS (SELECT batch_id, count(*) AS n FROM rows GROUP BY 1)
+SELECT CAST(i.batch_id AS BIGINT) AS batch_id, coalesce(c.n, 0) AS rows, coalesce(c.n, 0) > 0 AS written
+FROM ids i LEFT JOIN counts c USING (batch_id)
+"""

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow.operators.merge import merge_into_staging
-from ledgerflow.operators.messages import TRACE_COLUMNS, parse_payloads
+from ledgerflow.operators.messages import PARSED_MESSAGES_CTE, TRACE_COLUMNS, parse_payloads
 from ledgerflow.operators.quarantine import classify_messages
 from ledgerflow.schemas import RAW_COLUMN_NAMES
 from ledgerflow.sinks.writers import run_id_for, write_batch_replay_safe
@@ -187,3 +187,39 @@ def start_merge_into_staging(messages: DataFrame, staging_path: str, checkpoint:
         merge_into_staging(batch.sparkSession, staging_path, batch)
 
     return _start(accepted_stream(messages), write, checkpoint, available_now, trigger)
+
+
+# ---------------------------------------------------------------- final results in SQL
+# DuckDB SQL over the whole log, used to test the streams above: each states the final
+# result a stream reaches once every message has been read.
+
+STREAM_LATE_MESSAGES_SQL = PARSED_MESSAGES_CTE + """
+SELECT topic, partition, "offset", chain, tx_hash, block_number,
+       CAST(epoch(ingested_at) - epoch(block_timestamp) AS BIGINT) AS delay_s
+FROM parsed
+WHERE accepted AND ingested_at IS NOT NULL AND block_timestamp IS NOT NULL
+  AND epoch(ingested_at) - epoch(block_timestamp) > 600
+"""
+
+STREAM_BLOCK_COUNTS_SQL = PARSED_MESSAGES_CTE + """
+SELECT p.chain, p.block_number, count(*) AS messages, count(DISTINCT p.tx_hash) AS distinct_hashes,
+       min(m.timestamp) AS first_arrival
+FROM parsed p JOIN topic_messages m USING (topic, partition, "offset")
+WHERE p.accepted AND p.block_number IS NOT NULL
+GROUP BY 1, 2
+"""
+
+STREAM_WINDOWED_ACTIVITY_SQL = PARSED_MESSAGES_CTE + """
+SELECT chain, to_timestamp(floor(epoch(block_timestamp) / 60) * 60) AS window_start,
+       count(*) AS tx_count, coalesce(sum(value_eth), 0.0) AS total_value_eth
+FROM parsed WHERE accepted AND block_timestamp IS NOT NULL
+GROUP BY 1, 2
+"""
+
+STREAM_BATCH_PARITY_SQL = PARSED_MESSAGES_CTE + """
+SELECT chain, tx_hash, block_number, block_timestamp, from_address, to_address, value_eth,
+       gas_limit, gas_price_gwei, tx_fee_eth, input_data, ingested_at,
+       count(*) AS stream_count, count(*) AS batch_count
+FROM parsed WHERE accepted
+GROUP BY ALL
+"""
