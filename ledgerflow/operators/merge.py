@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.records import utc_date
+from ledgerflow.operators.messages import PARSED_MESSAGES_CTE
 from ledgerflow.operators.staging import dedup_transactions
 from ledgerflow.schemas import RAW_COLUMN_NAMES, raw_schema_with
 
@@ -75,3 +76,25 @@ def merge_into_staging(spark: SparkSession, path: str, new_rows: DataFrame,
     merged = _with_partition(dedup_transactions(affected.unionByName(incoming.select(*RAW_COLUMN_NAMES))))
     merged = merged.checkpoint(eager=True)
     _write(merged, path, spread, "overwrite")
+
+
+# The merge's result in SQL (DuckDB dialect), used to test it: the staging model over
+# the raw table plus the accepted rows of the log, whatever the batching.
+MERGED_STAGING_SQL = PARSED_MESSAGES_CTE + """,
+combined AS (
+  SELECT chain, tx_hash, block_number, CAST(block_timestamp AS TIMESTAMP) AS block_timestamp,
+         from_address, to_address, value_eth, gas_limit, gas_price_gwei, tx_fee_eth, input_data,
+         CAST(ingested_at AS TIMESTAMP) AS ingested_at
+  FROM raw_transactions
+  UNION ALL
+  SELECT chain, tx_hash, block_number, block_timestamp, from_address, to_address, value_eth,
+         gas_limit, gas_price_gwei, tx_fee_eth, input_data, ingested_at
+  FROM parsed WHERE accepted)
+SELECT * FROM combined
+QUALIFY row_number() OVER (
+  PARTITION BY tx_hash
+  ORDER BY block_timestamp ASC NULLS FIRST, ingested_at ASC NULLS FIRST, chain ASC NULLS FIRST,
+           block_number ASC NULLS FIRST, from_address ASC NULLS FIRST, to_address ASC NULLS FIRST,
+           value_eth ASC NULLS FIRST, gas_limit ASC NULLS FIRST, gas_price_gwei ASC NULLS FIRST,
+           tx_fee_eth ASC NULLS FIRST, input_data ASC NULLS FIRST) = 1
+"""

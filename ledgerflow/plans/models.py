@@ -114,3 +114,13 @@ def starter_models(raw_table: str) -> list[Model]:
         Model("second_model", "view", second_model, ["first_model"]),
         Model("staged_transactions", "sql_view", lambda spark: staging_sql(raw_table), [raw_table]),
     ]
+
+
+# The model report in SQL (DuckDB dialect), used to test ``build_models`` with the
+# starter models and the staging view over ``raw_transactions``.
+STARTER_MODELS_REPORT_SQL = """
+SELECT model, materialized, CAST(rows AS BIGINT) AS rows
+FROM (VALUES ('first_model', 'table', 2), ('second_model', 'view', 1)) AS t(model, materialized, rows)
+UNION ALL
+SELECT 'staged_transactions', 'view', count(*) FROM (SELECT DISTINCT tx_hash FROM raw_transactions)
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.records import utc_hour
-from ledgerflow.operators.messages import parse_messages
+from ledgerflow.operators.messages import PARSED_MESSAGES_CTE, parse_messages
 from ledgerflow.operators.joins import small_side
 from ledgerflow.operators.staging import dedup_transactions
 from ledgerflow.operators.staging import STAGED_TRANSACTIONS_CTE as _STAGED
@@ -227,3 +227,9 @@ SELECT topic, hour, count(*) AS messages, count(*) FILTER (WHERE rn > 1) AS copi
        count(*) FILTER (WHERE rn = 1) AS distinct_payloads
 FROM m GROUP BY 1, 2
 """
+
+MESSAGE_TOPIC_MISMATCH_SQL = PARSED_MESSAGES_CTE + """
+SELECT p.topic, p.partition, p."offset", t.chain AS topic_chain, p.chain AS payload_chain
+FROM parsed p LEFT JOIN chain_topics t ON t.topic = p.topic
+WHERE p.accepted AND (t.chain IS NULL OR t.chain <> p.chain)
+"""

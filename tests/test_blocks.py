@@ -198,6 +198,9 @@ def test_block_heads_match_sql_on_malformed_heads(spark, head_rows, scratch):
     got = sorted((tuple(norm(v) for v in r) for r in heads.block_heads(spark.read.parquet(path)).collect()), key=str)
     expected = sorted((tuple(norm(v) for v in r) for r in con.sql(heads.BLOCK_HEADS_SQL).fetchall()), key=str)
     assert got == expected
+    got = sorted((tuple(norm(v) for v in r) for r in heads.head_reorgs(spark.read.parquet(path)).collect()), key=str)
+    expected = sorted((tuple(norm(v) for v in r) for r in con.sql(heads.HEAD_REORGS_SQL).fetchall()), key=str)
+    assert got == expected and len(got) == 1
 
 
 def test_head_and_fetch_reports_match_sql(spark, head_rows, responses, scratch):
