@@ -133,3 +133,16 @@ def test_parse_matches_sql_on_edge_cases(spark, scratch):
     got = sorted(tuple(r) for r in routed.collect())
     expected = sorted(tuple(r) for r in con.sql(QUARANTINED_MESSAGES_SQL).fetchall())
     assert got == expected and len(got) == 9
+
+
+def test_topic_mismatch_is_exact_text(spark):
+    from ledgerflow.plans.monitoring import message_topic_mismatch
+    values = [json.dumps(GOOD), json.dumps(dict(GOOD, chain="Base")), json.dumps(dict(GOOD, chain="ethereum")),
+              json.dumps(GOOD), None]
+    rows = [(v.encode("utf-8") if v else None, t, 0, i)
+            for i, (v, t) in enumerate(zip(values, ["base_raw_transactions"] * 3 + ["other", "base_raw_transactions"]))]
+    log = spark.createDataFrame(rows, "value binary, topic string, partition int, offset bigint")
+    registry = spark.createDataFrame([("base", "base_raw_transactions"), ("ethereum", "eth_raw_transactions")],
+                                     "chain string, topic string")
+    got = sorted((r.offset, r.topic_chain, r.payload_chain) for r in message_topic_mismatch(log, registry).collect())
+    assert got == [(1, "base", "Base"), (2, "base", "ethereum"), (3, None, "base")]
