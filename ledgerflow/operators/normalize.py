@@ -14,6 +14,7 @@ from ledgerflow.functions.hexcodec import hex_to_decimal_text, hex_to_double, he
 from ledgerflow.functions.records import epoch_to_timestamp, normalize_address, truncate_to_second
 from ledgerflow.functions.units import DEFAULT_GAS_UNITS, estimate_fee, gas_price_in_gwei, value_in_eth
 from ledgerflow.schemas import RAW_COLUMN_NAMES
+from ledgerflow.sources.blocks import EXPLODED_TRANSACTIONS_CTE
 
 _KEYS = ["chain", "hash", "tx_index"]
 
@@ -89,3 +90,33 @@ def normalize_transactions(txs: DataFrame, clock: Column | None = None,
         F.when(F.col("has_input"), F.col("input")).otherwise(F.lit("0x")).alias("input_data"),
         truncate_to_second(clock).alias("ingested_at"),
     ).select(*RAW_COLUMN_NAMES)
+
+
+# Decoded quantities in SQL (DuckDB dialect), used to test ``decode_hex_quantities``:
+# amounts as exact decimal text (exact up to 128 bits in this dialect), counters as
+# bigint, anything malformed as zero.
+_VALID_HEX = "regexp_full_match({c}, '(0[xX])?[0-9a-fA-F]+')"
+
+
+def _sql_amount(c: str) -> str:
+    digits = f"regexp_replace({c}, '^0[xX]', '')"
+    return (f"CASE WHEN {_VALID_HEX.format(c=c)} THEN CAST(TRY_CAST('0x' || {digits} AS UHUGEINT) AS VARCHAR) "
+            f"ELSE '0' END")
+
+
+def _sql_counter(c: str) -> str:
+    digits = f"regexp_replace({c}, '^0[xX]', '')"
+    return f"CASE WHEN {_VALID_HEX.format(c=c)} THEN TRY_CAST('0x' || {digits} AS BIGINT) ELSE 0 END"
+
+
+DECODED_QUANTITIES_SQL = EXPLODED_TRANSACTIONS_CTE + f"""
+SELECT chain, hash, tx_index,
+       {_sql_amount("value")} AS value_wei, {_sql_amount('"gasPrice"')} AS gas_price_wei,
+       {_sql_counter("gas")} AS gas, {_sql_counter('"blockNumber"')} AS block_number,
+       {_sql_counter("block_timestamp_hex")} AS block_time
+FROM (SELECT chain, tx_index, block_timestamp_hex,
+             json_extract_string(tx, '$.hash') AS hash, json_extract_string(tx, '$.value') AS value,
+             json_extract_string(tx, '$.gasPrice') AS "gasPrice", json_extract_string(tx, '$.gas') AS gas,
+             json_extract_string(tx, '$.blockNumber') AS "blockNumber"
+      FROM exploded)
+"""
