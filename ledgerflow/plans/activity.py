@@ -71,7 +71,7 @@ def _top_by_count(staged: DataFrame, address_col: str, out_sum: str, sum_col: st
     daily = (_timed(staged).filter(F.col(address_col) != "")
              .withColumn("day", utc_date(F.col("block_timestamp"))))
     counts = daily.groupBy("chain", "day", address_col).agg(
-        F.count(F.lit(1)).alias("tx_count"), _sum0(sum_col).alias(out_sum))
+        F.count(F.lit(1)).alias("tx_count"), F.sum(sum_col).alias(out_sum))
     # rank <= k over the window compiles to a partial WindowGroupLimit ahead of the
     # shuffle, so each task forwards at most k rows per chain and day.
     w = Window.partitionBy("chain", "day").orderBy(F.col("tx_count").desc(), F.col(address_col).asc())
@@ -262,7 +262,7 @@ FROM totals t LEFT JOIN active a ON a.chain = t.chain AND a.day = t.day
 
 TOP_RECEIVERS_SQL = _DAILY + """,
 counts AS (
-  SELECT chain, day, to_address, count(*) AS tx_count, coalesce(sum(value_eth), 0.0) AS total_value_eth
+  SELECT chain, day, to_address, count(*) AS tx_count, sum(value_eth) AS total_value_eth
   FROM daily WHERE to_address <> '' GROUP BY 1, 2, 3),
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY chain, day ORDER BY tx_count DESC, to_address ASC) AS rnk
@@ -273,7 +273,7 @@ FROM ranked WHERE rnk <= 10
 
 TOP_SENDERS_SQL = _DAILY + """,
 counts AS (
-  SELECT chain, day, from_address, count(*) AS tx_count, coalesce(sum(tx_fee_eth), 0.0) AS total_fee_eth
+  SELECT chain, day, from_address, count(*) AS tx_count, sum(tx_fee_eth) AS total_fee_eth
   FROM daily WHERE from_address <> '' GROUP BY 1, 2, 3),
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY chain, day ORDER BY tx_count DESC, from_address ASC) AS rnk
