@@ -43,3 +43,28 @@ def rank_within_groups(df: DataFrame, group_cols: list[str], order: list[Column]
     joined = local.join(offsets, ["_pid", *group_cols])
     return joined.withColumn(rank_col, (F.col("_offset") + F.col("_local")).cast("int")) \
         .drop("_pid", "_local", "_offset")
+
+
+def prefix_sums_within_groups(df: DataFrame, group_cols: list[str], order: list[Column],
+                              weight: str, out_col: str = "cumulative") -> DataFrame:
+    """Running sum of ``weight`` within each group under ``order`` (inclusive), for
+    groups of any size.
+
+    Same scheme as ``rank_within_groups``: range-partition on (group, order), checkpoint
+    once, sum inside each partition, then add the totals of the group's earlier
+    partitions.  ``order`` must make rows unique within a group.
+    """
+    n = _partition_count(df)
+    ranged = df.repartitionByRange(n, *[F.col(c) for c in group_cols], *order) \
+        .withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
+    local = ranged.withColumn("_local", F.sum(weight).over(
+        Window.partitionBy("_pid", *group_cols).orderBy(*order)
+        .rowsBetween(Window.unboundedPreceding, 0)))
+    sizes = local.groupBy("_pid", *group_cols).agg(F.sum(weight).alias("_n"))
+    offsets = sizes.withColumn(
+        "_offset",
+        F.coalesce(F.sum("_n").over(
+            Window.partitionBy(*group_cols).orderBy("_pid")
+            .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).drop("_n")
+    return local.join(offsets, ["_pid", *group_cols]) \
+        .withColumn(out_col, F.col("_offset") + F.col("_local")).drop("_pid", "_local", "_offset")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.records import utc_hour
 from ledgerflow.operators.messages import PARSED_MESSAGES_CTE, parse_messages
 from ledgerflow.operators.joins import small_side
+from ledgerflow.operators.ranking import prefix_sums_within_groups
 from ledgerflow.operators.staging import dedup_transactions
 from ledgerflow.operators.staging import STAGED_TRANSACTIONS_CTE as _STAGED
 
@@ -104,13 +105,15 @@ def exact_percentiles(df: DataFrame, keys: list[str], value: str,
     """Exact discrete percentiles per group: for percent P, the smallest value v such
     that at least P% of the group's values are <= v.
 
-    Values are first counted per (group, value), so a group's work is its number of
-    distinct values, not rows; the rank threshold ceil(n * P / 100) is exact.
+    Values are first counted per (group, value), so the work is the number of distinct
+    values, not rows; running counts are range-partitioned prefix sums, so a group with
+    most of the distinct values still spreads over many tasks; the rank threshold
+    ceil(n * P / 100) is exact.
     """
     counted = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
-    w_cum = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    w_all = Window.partitionBy(*keys)
-    ranked = counted.withColumn("_cum", F.sum("_c").over(w_cum)).withColumn("_n", F.sum("_c").over(w_all))
+    running = prefix_sums_within_groups(counted, keys, [F.col(value).asc()], "_c", "_cum")
+    totals = counted.groupBy(*keys).agg(F.sum("_c").alias("_n"))
+    ranked = running.join(totals, keys)
     aggs = [F.first("_n").cast("bigint").alias("n")]
     for name, pct in percents.items():
         threshold = F.ceil(F.col("_n") * pct / 100)
