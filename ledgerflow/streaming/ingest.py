@@ -125,12 +125,16 @@ def start_block_counts(messages: DataFrame, path: str, checkpoint: str,
 
 def start_windowed_activity(messages: DataFrame, path: str, checkpoint: str,
                             window: str = "1 minute", watermark: str = "168 hours",
-                            available_now: bool = False, trigger: str = DEFAULT_TRIGGER) -> StreamingQuery:
+                            available_now: bool = False, trigger: str = DEFAULT_TRIGGER,
+                            final_only: bool = False) -> StreamingQuery:
     """Per chain, tumbling windows of block time: transactions and value.
 
     The watermark trails the largest block time by ``watermark``; state for a window
-    is dropped once the watermark passes its end.  Each batch writes the windows it
-    updated to its own partition; the latest version of each window is its value
+    is dropped once the watermark passes its end.  With ``final_only`` (append mode,
+    for live streams) each window is written once, final, when the watermark passes
+    its end.  Otherwise (update mode, for finite logs, whose last windows never close)
+    each batch writes the windows it updated.  Either way every write goes to its own
+    batch partition and the latest version of each window is its value
     (``read_windowed_activity``), which does not depend on batch boundaries.
     """
     run_id = run_id_for(checkpoint)
@@ -147,7 +151,8 @@ def start_windowed_activity(messages: DataFrame, path: str, checkpoint: str,
                                              "tx_count", "total_value_eth"),
                                 path, run_id, batch_id, columns=columns)
 
-    return _start(windows, write, checkpoint, available_now, trigger, output_mode="update")
+    return _start(windows, write, checkpoint, available_now, trigger,
+                  output_mode="append" if final_only else "update")
 
 
 def read_windowed_activity(spark: SparkSession, path: str) -> DataFrame:

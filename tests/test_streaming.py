@@ -123,3 +123,29 @@ def test_dedup_within_watermark_keeps_first_arrival(spark, scratch):
                  for r in read_batched_table(spark, f"{scratch}/raw").collect())
     assert [h for h, _ in got] == ["0x1", "0x2"]
     assert dict(got)["0x1"] == 1.0
+
+
+def test_final_only_windows_are_written_once_closed(spark, scratch):
+    import datetime as dt
+    import json
+
+    def payload(ts):
+        # made-up payload for the test
+        return json.dumps({"chain": "base", "tx_hash": f"0x{ts}", "block_number": 1, "block_timestamp": ts,
+                           "value_eth": 1.0}).encode("utf-8")
+
+    t0 = 1770552000
+    schema = ("key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, "
+              "timestampType int")
+    first = [(None, payload(t0 + s), "t", 0, i, dt.datetime(2026, 2, 8), 0) for i, s in enumerate([0, 10, 70])]
+    second = [(None, payload(t0 + 3 * 3600), "t", 0, 10, dt.datetime(2026, 2, 8), 0)]
+    spark.createDataFrame(first, schema).coalesce(1).write.parquet(f"{scratch}/log")
+    spark.createDataFrame(second, schema).coalesce(1).write.mode("append").parquet(f"{scratch}/log")
+    stream = read_message_stream(spark, f"{scratch}/log", "*.parquet", max_files_per_trigger=1)
+    ingest.start_windowed_activity(stream, f"{scratch}/w", f"{scratch}/cp", watermark="1 hour",
+                                   available_now=True, final_only=True).awaitTermination()
+    rows = spark.read.parquet(f"{scratch}/w").collect()
+    got = sorted((int(r.window_start.timestamp()) - t0, r.tx_count) for r in rows)
+    # the two windows of the first file close once the later row moves the watermark;
+    # the last window is still open when the log ends, so it is not written
+    assert got == [(0, 2), (60, 1)]
