@@ -9,6 +9,8 @@ the session's shared checkpoint folder and return what they wrote, read back.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,9 @@ from ledgerflow.sources import blocks, heads, topics
 from ledgerflow.sources.tables import read_table, scan_raw_transactions, table_path
 
 
+log = logging.getLogger("ledgerflow")
+
+
 # ---------------------------------------------------------------- inputs
 
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
@@ -241,9 +246,13 @@ def encode_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def publish_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Messages routed to their chain's topic, written one folder per topic, read back."""
-    sent, _unsent = producer.publish_messages(_raw(spark, folder), _chain_topics(spark, folder))
+    raw, registry = _raw(spark, folder), _chain_topics(spark, folder)
+    sent, _unsent = producer.publish_messages(raw, registry)
     path = job_folder(spark, "publish_messages")
     producer.write_messages_by_topic(sent, path)
+    for row in producer.publish_report(raw, registry).collect():
+        log.info("chain %s: %d messages %s", row.chain, row.messages,
+                 f"sent to {row.topic}" if row.sent else "not sent (no topic)")
     return spark.read.parquet(path).select("topic", "key", "value")
 
 

@@ -65,6 +65,18 @@ def publish_messages(records: DataFrame, chain_topics: DataFrame) -> tuple[DataF
     return sent, unsent
 
 
+def publish_report(records: DataFrame, chain_topics: DataFrame) -> DataFrame:
+    """Per chain: messages, and whether they were sent (the chain has a topic) or not.
+
+    Reads only the ``chain`` column, so it costs a narrow scan, and the per-chain
+    counts combine map-side.
+    """
+    registry = small_side(chain_topics.select("chain", "topic"))
+    counts = records.groupBy("chain").agg(F.count(F.lit(1)).alias("messages"))
+    return counts.join(registry, "chain", "left").select(
+        "chain", "topic", "messages", F.col("topic").isNotNull().alias("sent"))
+
+
 def kafka_sink_options(bootstrap_servers: str, extra: dict[str, str] | None = None) -> dict[str, str]:
     """Options for writing messages to Kafka: every replica must acknowledge."""
     options = {"kafka.bootstrap.servers": bootstrap_servers, "kafka.acks": "all"}

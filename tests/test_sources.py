@@ -48,3 +48,15 @@ def test_kafka_options():
     assert options["startingOffsets"] == "latest" and options["failOnDataLoss"] == "false"
     assert kafka_source_options(["t"], "b", starting_offsets="earliest")["startingOffsets"] == "earliest"
     assert kafka_sink_options("broker:9092")["kafka.acks"] == "all"
+
+
+def test_publish_report_counts_unsent_chains(spark):
+    from ledgerflow.plans.producer import publish_messages, publish_report
+    from ledgerflow.schemas import RAW_SCHEMA
+    rows = [("base", "0x1") + (None,) * 10, ("base", "0x2") + (None,) * 10, ("solana", "0x3") + (None,) * 10]
+    raw = spark.createDataFrame(rows, RAW_SCHEMA)
+    registry = spark.createDataFrame([("base", "base_raw_transactions")], "chain string, topic string")
+    report = sorted(tuple(r) for r in publish_report(raw, registry).collect())
+    assert report == [("base", "base_raw_transactions", 2, True), ("solana", None, 1, False)]
+    sent, unsent = publish_messages(raw, registry)
+    assert sent.count() == 2 and unsent.count() == 1
