@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.staging import dedup_transactions, staging_sql
+from ledgerflow.operators.staging import staging_sql
 from ledgerflow.sinks.writers import publish_version
 
 

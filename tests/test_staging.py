@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgerflow.operators.merge import create_staging_table, merge_into_staging, read_staging_table
 from ledgerflow.operators.messages import accepted_records
 from ledgerflow.operators.staging import compact_rows, dedup_transactions
-from ledgerflow.schemas import MESSAGE_COLUMNS, RAW_COLUMN_NAMES, RAW_SCHEMA
+from ledgerflow.schemas import MESSAGE_COLUMNS, RAW_SCHEMA
 from ledgerflow.sources.tables import read_table, scan_raw_transactions
 
 D = dt.datetime
