@@ -120,3 +120,54 @@ FROM (SELECT chain, tx_index, block_timestamp_hex,
              json_extract_string(tx, '$.blockNumber') AS "blockNumber"
       FROM exploded)
 """
+
+
+def _sql_wide(c: str) -> str:
+    digits = f"regexp_replace({c}, '^0[xX]', '')"
+    return (f"CASE WHEN {_VALID_HEX.format(c=c)} THEN TRY_CAST('0x' || {digits} AS UHUGEINT) "
+            f"ELSE CAST(0 AS UHUGEINT) END")
+
+
+# Normalised records in SQL (DuckDB dialect), used to test the normalisation: amounts
+# are rounded half up on the exact integer quotient in 128-bit arithmetic, which can
+# differ from the double-based rule only at exact decimal ties.
+NORMALIZED_CTE = EXPLODED_TRANSACTIONS_CTE + f""",
+fields AS (
+  SELECT chain, fetched_at, requested, tx_index, block_timestamp_hex,
+         json_extract_string(tx, '$.hash') AS hash, json_extract_string(tx, '$.blockNumber') AS block_hex,
+         json_extract_string(tx, '$.from') AS sender, json_extract_string(tx, '$.to') AS recipient,
+         json_extract_string(tx, '$.value') AS value, json_extract_string(tx, '$.gas') AS gas,
+         json_extract_string(tx, '$.gasPrice') AS price, json_extract_string(tx, '$.input') AS input,
+         json_exists(tx, '$.input') AS has_input
+  FROM exploded),
+amounts AS (
+  SELECT *, {_sql_wide("value")} AS wei, {_sql_wide("price")} AS price_wei,
+         {_sql_counter("block_timestamp_hex")} AS block_s
+  FROM fields),
+normalized AS (
+  SELECT chain, fetched_at, requested, tx_index,
+         hash AS tx_hash,
+         {_sql_counter("block_hex")} AS block_number,
+         CASE WHEN block_s BETWEEN -62135510400 AND 253402214399 THEN make_timestamp(block_s * 1000000) END
+           AS block_timestamp,
+         translate(coalesce(sender, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS from_address,
+         translate(coalesce(recipient, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS to_address,
+         CAST((wei + 50000000) // 100000000 AS DOUBLE) / 1e10 AS value_eth,
+         {_sql_counter("gas")} AS gas_limit,
+         CAST((price_wei + 50000) // 100000 AS DOUBLE) / 1e4 AS gas_price_gwei,
+         CAST((price_wei * 21000 + 50000000) // 100000000 AS DOUBLE) / 1e10 AS tx_fee_eth,
+         CASE WHEN has_input THEN input ELSE '0x' END AS input_data,
+         date_trunc('second', fetched_at) AS ingested_at
+  FROM amounts)
+"""
+
+RECORD_SELECT_LIST = """chain, tx_hash, block_number, block_timestamp, from_address, to_address, value_eth,
+       gas_limit, gas_price_gwei, tx_fee_eth, input_data, ingested_at"""
+
+NORMALIZED_TRANSACTIONS_SQL = NORMALIZED_CTE + f"SELECT {RECORD_SELECT_LIST} FROM normalized"
+
+VALUES_IN_ETH_SQL = NORMALIZED_CTE + "SELECT chain, tx_hash AS hash, tx_index, value_eth FROM normalized"
+
+GAS_PRICES_IN_GWEI_SQL = NORMALIZED_CTE + "SELECT chain, tx_hash AS hash, tx_index, gas_price_gwei FROM normalized"
+
+ESTIMATED_FEES_SQL = NORMALIZED_CTE + "SELECT chain, tx_hash AS hash, tx_index, tx_fee_eth FROM normalized"

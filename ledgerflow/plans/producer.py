@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.hexcodec import hex_to_long
 from ledgerflow.operators.joins import small_side
 from ledgerflow.operators.messages import accepted_records, encode_messages, parse_payloads
-from ledgerflow.operators.normalize import normalize_transactions
+from ledgerflow.operators.normalize import NORMALIZED_CTE, RECORD_SELECT_LIST, normalize_transactions
 from ledgerflow.operators.staging import dedup_transactions
 from ledgerflow.schemas import RAW_COLUMN_NAMES
-from ledgerflow.sources.blocks import explode_transactions
+from ledgerflow.sources.blocks import HEAD_CLASSIFICATION_SQL, explode_transactions
 from ledgerflow.sources.heads import block_heads
 
 
@@ -116,3 +116,28 @@ def producer_message_parity(responses: DataFrame) -> DataFrame:
         F.count_if(F.col("accepted") & equal).alias("round_trip_equal"),
         F.count_if(F.col("accepted") & ~equal).alias("mismatched"),
         F.count_if(~F.col("accepted")).alias("dropped"))
+
+
+# The producer's outputs in SQL (DuckDB dialect), used to test the plans above.
+_ORDER = """tx_hash ORDER BY block_timestamp ASC NULLS FIRST, ingested_at ASC NULLS FIRST,
+    chain ASC NULLS FIRST, block_number ASC NULLS FIRST, from_address ASC NULLS FIRST,
+    to_address ASC NULLS FIRST, value_eth ASC NULLS FIRST, gas_limit ASC NULLS FIRST,
+    gas_price_gwei ASC NULLS FIRST, tx_fee_eth ASC NULLS FIRST, input_data ASC NULLS FIRST"""
+
+SEEN_TRANSACTIONS_SQL = NORMALIZED_CTE + f"""
+SELECT {RECORD_SELECT_LIST} FROM normalized WHERE tx_hash IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY {_ORDER}) = 1
+"""
+
+BACKFILLED_ROWS_SQL = NORMALIZED_CTE + f"SELECT {RECORD_SELECT_LIST} FROM normalized WHERE tx_hash IS NOT NULL"
+
+PRODUCED_MESSAGES_SQL = NORMALIZED_CTE + HEAD_CLASSIFICATION_SQL + f""",
+announced AS (SELECT DISTINCT chain, block_number FROM classified WHERE kind = 'head'),
+used AS (
+  SELECT n.* FROM normalized n
+  WHERE regexp_full_match(n.requested, '(0[xX])?[0-9a-fA-F]+')
+    AND EXISTS (SELECT 1 FROM announced a WHERE a.chain = n.chain
+                AND a.block_number = TRY_CAST('0x' || regexp_replace(n.requested, '^0[xX]', '') AS BIGINT)))
+SELECT topic, nullif(tx_hash, '') AS message_key, {RECORD_SELECT_LIST}
+FROM used JOIN chain_topics USING (chain)
+"""

@@ -174,7 +174,7 @@ FROM attempts WHERE usable
 # Head classification in SQL (DuckDB dialect): a head is a JSON object whose params
 # member is an object with a hex result.number within bigint; a JSON object without
 # params is a confirmation; everything else is malformed.
-_HEADS_SQL = """,
+HEAD_CLASSIFICATION_SQL = """,
 head_json AS (
   SELECT chain, received_at, CASE WHEN json_valid(message) THEN message END AS jm FROM chain_heads),
 head_parts AS (
@@ -191,7 +191,7 @@ classified AS (
         FROM head_parts))
 """
 
-FETCH_BLOCKS_SQL = _ATTEMPTS_SQL + _HEADS_SQL + """
+FETCH_BLOCKS_SQL = _ATTEMPTS_SQL + HEAD_CLASSIFICATION_SQL + """
 SELECT h.chain, h.block_number, h.received_at, a.fetched_at, a.http_status,
        CASE WHEN a.chain IS NULL THEN 'not_fetched' ELSE a.error END AS error,
        coalesce(a.usable, false) AS has_block
@@ -199,7 +199,7 @@ FROM classified h LEFT JOIN attempts a ON a.chain = h.chain AND a.block_number =
 WHERE h.kind = 'head'
 """
 
-REFETCH_FAILED_BLOCKS_SQL = _ATTEMPTS_SQL + _HEADS_SQL + """,
+REFETCH_FAILED_BLOCKS_SQL = _ATTEMPTS_SQL + HEAD_CLASSIFICATION_SQL + """,
 announced AS (
   SELECT chain, block_number, min(received_at) AS first_seen FROM classified WHERE kind = 'head' GROUP BY 1, 2),
 tried AS (
@@ -212,7 +212,7 @@ FROM announced h LEFT JOIN tried t ON t.chain = h.chain AND t.block_number = h.b
 WHERE NOT coalesce(t.any_usable, false)
 """
 
-HEAD_FETCH_COVERAGE_SQL = _ATTEMPTS_SQL + _HEADS_SQL + """,
+HEAD_FETCH_COVERAGE_SQL = _ATTEMPTS_SQL + HEAD_CLASSIFICATION_SQL + """,
 fetched AS (SELECT DISTINCT chain, block_number FROM attempts WHERE usable),
 hourly AS (
   SELECT c.*, to_timestamp(floor(epoch(c.received_at) / 3600) * 3600) AS hour,
@@ -233,17 +233,17 @@ EXPLODED_TRANSACTIONS_CTE = """
 WITH valid AS (
   SELECT *, CASE WHEN json_valid(body) THEN body END AS json_body FROM block_responses),
 blocks AS (
-  SELECT chain, fetched_at,
+  SELECT chain, fetched_at, requested,
          coalesce(json_extract_string(json_body, '$.result.timestamp'), '0x0') AS block_timestamp_hex,
          CASE WHEN json_type(json_extract(json_body, '$.result.transactions')) = 'ARRAY'
               THEN CAST(json_extract(json_body, '$.result.transactions') AS JSON[]) END AS txs
   FROM valid WHERE json_type(json_extract(json_body, '$.result')) = 'OBJECT'),
 positions AS (
-  SELECT chain, fetched_at, block_timestamp_hex, txs,
+  SELECT chain, fetched_at, requested, block_timestamp_hex, txs,
          UNNEST(generate_series(0, len(txs) - 1)) AS tx_index
   FROM blocks WHERE len(txs) > 0),
 exploded AS (
-  SELECT chain, fetched_at, block_timestamp_hex, CAST(tx_index AS INTEGER) AS tx_index,
+  SELECT chain, fetched_at, requested, block_timestamp_hex, CAST(tx_index AS INTEGER) AS tx_index,
          txs[tx_index + 1] AS tx
   FROM positions)
 """

@@ -238,7 +238,8 @@ def test_exploded_transactions_match_sql(spark, responses, scratch):
                       (norm_ops.normalize_addresses_of(txs), blocks.NORMALIZED_ADDRESSES_SQL),
                       (norm_ops.default_input_data_of(txs), blocks.DEFAULT_INPUT_DATA_SQL),
                       (norm_ops.stamp_provenance_of(txs, F.col("fetched_at")), blocks.PROVENANCE_SQL),
-                      (norm_ops.decode_hex_quantities(txs), norm_ops.DECODED_QUANTITIES_SQL)]:
+                      (norm_ops.decode_hex_quantities(txs), norm_ops.DECODED_QUANTITIES_SQL),
+                      (norm_ops.normalize_transactions(txs), norm_ops.NORMALIZED_TRANSACTIONS_SQL)]:
         got = sorted((tuple(norm(v) for v in row) for row in plan.collect()), key=str)
         expected = sorted((tuple(norm(v) for v in row) for row in con.sql(sql).fetchall()), key=str)
         assert got == expected and len(got) == 7
