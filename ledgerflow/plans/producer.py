@@ -141,3 +141,11 @@ used AS (
 SELECT topic, nullif(tx_hash, '') AS message_key, {RECORD_SELECT_LIST}
 FROM used JOIN chain_topics USING (chain)
 """
+
+# What the round-trip report must show, in SQL: every record with a hash comes back
+# accepted and equal; records without a hash are dropped.
+PRODUCER_PARITY_SQL = NORMALIZED_CTE + """
+SELECT chain, count(*) AS records, count(tx_hash) AS accepted, count(tx_hash) AS round_trip_equal,
+       CAST(0 AS BIGINT) AS mismatched, count(*) - count(tx_hash) AS dropped
+FROM normalized GROUP BY 1
+"""
