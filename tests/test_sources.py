@@ -60,3 +60,20 @@ def test_publish_report_counts_unsent_chains(spark):
     assert report == [("base", "base_raw_transactions", 2, True), ("solana", None, 1, False)]
     sent, unsent = publish_messages(raw, registry)
     assert sent.count() == 2 and unsent.count() == 1
+
+
+def test_published_messages_read_back_to_raw_rows(spark, odd):
+    from pyspark.sql import functions as F
+
+    from ledgerflow import jobs
+    from ledgerflow.operators.messages import parse_payloads
+    from ledgerflow.schemas import RAW_COLUMN_NAMES
+    from ledgerflow.sources.tables import read_table, scan_raw_transactions
+    published = jobs.publish_messages(spark, odd)
+    raw = scan_raw_transactions(spark, odd)
+    registry = read_table(spark, odd, "chain_topics").select("chain", F.col("topic").alias("expected_topic"))
+    back = parse_payloads(published, keep=["topic"])
+    assert back.select(*RAW_COLUMN_NAMES).exceptAll(raw).count() == 0
+    assert raw.join(registry, "chain", "left_semi").exceptAll(back.select(*RAW_COLUMN_NAMES)).count() == 0
+    wrong = back.join(registry, "chain").filter(F.col("topic") != F.col("expected_topic"))
+    assert wrong.count() == 0
