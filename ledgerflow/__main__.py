@@ -21,7 +21,7 @@ def available_jobs() -> dict:
     for module in (jobs, stream_jobs):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ == module.__name__ and not name.startswith("_"):
-                found[name.removesuffix("_job")] = fn
+                found[name] = fn
     return found
 
 

@@ -18,7 +18,7 @@ from ledgerflow.operators import messages as msg
 from ledgerflow.operators import normalize as norm
 from ledgerflow.operators import quality
 from ledgerflow.operators.merge import create_staging_table, merge_into_staging, read_staging_table
-from ledgerflow.operators.staging import compact_rows, dedup_transactions
+from ledgerflow.operators import staging
 from ledgerflow.plans import activity, approx, models, monitoring, producer
 from ledgerflow.operators.quarantine import route_messages
 from ledgerflow.schemas import MESSAGE_COLUMNS, RAW_COLUMN_NAMES
@@ -38,7 +38,7 @@ def _raw(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _staged(spark: SparkSession, folder: str) -> DataFrame:
-    return dedup_transactions(_raw(spark, folder))
+    return staging.dedup_transactions(_raw(spark, folder))
 
 
 def _responses(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,7 +70,7 @@ def seen_transactions(spark: SparkSession, folder: str) -> DataFrame:
     return producer.seen_transactions(_responses(spark, folder))
 
 
-def dedup_transactions_job(spark: SparkSession, folder: str) -> DataFrame:
+def dedup_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """The staging view over the raw table, registered as ``staged_transactions``."""
     models.register_table_path(spark, "raw_transactions", table_path(folder, "raw_transactions"))
     return models.staged_transactions_view(spark, "raw_transactions")
@@ -78,7 +78,7 @@ def dedup_transactions_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def compact_raw_table(spark: SparkSession, folder: str) -> DataFrame:
     """The raw table without whole-row repeats, stored as a new version."""
-    return writers.publish_version(spark, compact_rows(_raw(spark, folder)),
+    return writers.publish_version(spark, staging.compact_rows(_raw(spark, folder)),
                                    job_folder(spark, "compact_raw_table"), "raw_transactions_compacted")
 
 
