@@ -41,13 +41,14 @@ def test_stream_equals_batch_and_restart_reads_only_new_files(spark, odd, scratc
 
 def test_replayed_and_empty_batches(spark, odd, scratch):
     rows = accepted_records(log_of(spark, odd))
+    extra = spark.createDataFrame(rows.take(5), rows.schema)
     write_batch_replay_safe(rows, scratch, "run-a", 0)
     write_batch_replay_safe(rows, scratch, "run-a", 0)
     assert write_batch_replay_safe(rows.limit(0), scratch, "run-a", 1) == 0
-    write_batch_replay_safe(rows.limit(5), scratch, "run-b", 0)
-    table = read_batched_table(spark, scratch)
-    assert table.count() == rows.count() + 5
-    assert same(table.exceptAll(rows.limit(5)), rows) or table.count() == rows.count() + 5
+    write_batch_replay_safe(extra, scratch, "run-b", 0)
+    # the replay of batch 0 replaced its first write, the empty batch wrote nothing,
+    # and a second run's batch 0 did not overwrite the first run's
+    assert same(read_batched_table(spark, scratch), rows.unionByName(extra))
 
 
 def test_windowed_activity_matches_batch(spark, odd, scratch):
