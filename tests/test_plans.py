@@ -22,8 +22,18 @@ def test_dedup_limits_before_shuffle(spark, sf001):
 
 
 def test_report_scan_reads_only_needed_columns(spark, sf001):
+    import re
+
+    from ledgerflow.plans.monitoring import reorg_conflicts
+    text = plan(reorg_conflicts(scan_raw_transactions(spark, sf001)))
+    schema = re.search(r"ReadSchema: struct<([^>]*)>", text).group(1)
+    assert sorted(f.split(":")[0] for f in schema.split(",")) == ["block_number", "chain", "tx_hash"]
+    assert "IsNotNull(block_number)" in text
+
+
+def test_staged_report_keeps_one_dedup_shuffle(spark, sf001):
     text = plan(hourly_chain_activity(dedup_transactions(scan_raw_transactions(spark, sf001))))
-    assert "FileScan parquet" in text
+    assert text.count("hashpartitioning(tx_hash") == 1
 
 
 def test_normalisation_has_no_python(spark, sf001):
