@@ -211,11 +211,13 @@ def address_first_seen_daily(staged: DataFrame) -> DataFrame:
     a hot address costs one partial row per task); the daily counts group its output.
     """
     roles = address_roles(_timed(staged), extra=["block_timestamp"])
-    first = roles.groupBy("chain", "address").agg(
-        F.min(F.struct(F.col("block_timestamp"),
-                       F.when(F.col("role") == "from", 0).otherwise(1).alias("role_order"))).alias("_first"))
-    return (first.select("chain", utc_date(F.col("_first.block_timestamp")).alias("day"),
-                         (F.col("_first.role_order") == 0).alias("_as_sender"))
+    # (block time, sender first) packed into one bigint, so the minimum stays a
+    # hash aggregate: microseconds * 2 + 0 for a sender, + 1 for a recipient.
+    packed = F.unix_micros("block_timestamp") * 2 + F.when(F.col("role") == "from", 0).otherwise(1)
+    first = roles.groupBy("chain", "address").agg(F.min(packed).alias("_first"))
+    first_micros = F.expr("_first div 2")
+    return (first.select("chain", utc_date(F.timestamp_micros(first_micros)).alias("day"),
+                         (F.pmod(F.col("_first"), F.lit(2)) == 0).alias("_as_sender"))
             .groupBy("chain", "day")
             .agg(F.count(F.lit(1)).alias("new_addresses"), F.count_if("_as_sender").alias("new_senders")))
 

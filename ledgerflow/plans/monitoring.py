@@ -140,9 +140,11 @@ def duplicate_delivery_report(messages: DataFrame) -> DataFrame:
     live = messages.filter(F.col("value").isNotNull())
     per_hour = live.groupBy("topic", utc_hour(F.col("timestamp")).alias("hour")) \
         .agg(F.count(F.lit(1)).alias("messages"))
+    # Only the hour of a payload's first appearance matters, so the earliest append time
+    # suffices (a plain minimum, which keeps the aggregation hash-based).
     firsts = (live.groupBy("topic", "key", F.sha2(F.col("value"), 256).alias("_digest"))
-              .agg(F.min(F.struct("timestamp", "partition", "offset")).alias("_first"))
-              .groupBy("topic", utc_hour(F.col("_first.timestamp")).alias("hour"))
+              .agg(F.min("timestamp").alias("_first"))
+              .groupBy("topic", utc_hour(F.col("_first")).alias("hour"))
               .agg(F.count(F.lit(1)).alias("distinct_payloads")))
     joined = per_hour.join(firsts, ["topic", "hour"], "left")
     distinct = F.coalesce(F.col("distinct_payloads"), F.lit(0)).cast("bigint")
