@@ -108,16 +108,22 @@ def refetch_failed_blocks(heads: DataFrame, responses: DataFrame) -> DataFrame:
     """Distinct announced blocks with no usable attempt, including never-fetched ones."""
     h = (block_heads(heads).groupBy("chain", "block_number")
          .agg(F.min("received_at").alias("first_seen")))
+    # The latest attempt's reason, as one bigint so the maximum stays a hash aggregate:
+    # fetch time in microseconds * 8 + the reason's position in FETCH_ERRORS.
+    codes = F.array_position(F.array(*[F.lit(e) for e in FETCH_ERRORS]), F.col("error")) - 1
+    packed = F.unix_micros("fetched_at") * 8 + codes
     a = (attempts(responses).filter(F.col("block_number").isNotNull())
          .groupBy("chain", "block_number")
          .agg(F.count(F.lit(1)).alias("attempts"),
               F.max(F.col("usable").cast("int")).alias("any_usable"),
-              F.max(F.struct("fetched_at", "error")).alias("latest")))
+              F.max(packed).alias("_latest")))
+    last_error = F.try_element_at(F.array(*[F.lit(e) for e in FETCH_ERRORS]),
+                              (F.pmod(F.col("_latest"), F.lit(8)) + 1).cast("int"))
     joined = h.join(a, ["chain", "block_number"], "left")
     return joined.filter(F.coalesce(F.col("any_usable"), F.lit(0)) == 0).select(
         "chain", "block_number",
         F.coalesce(F.col("attempts"), F.lit(0)).cast("bigint").alias("attempts"),
-        F.coalesce(F.col("latest.error"), F.lit("not_fetched")).alias("last_error"),
+        F.coalesce(last_error, F.lit("not_fetched")).alias("last_error"),
         "first_seen")
 
 
