@@ -46,3 +46,10 @@ def test_rank_reads_range_partitions_once(spark, sf001):
     # and no second sampling of range bounds appears in the plan.
     text = plan(large_transfers(dedup_transactions(scan_raw_transactions(spark, sf001)), min_eth=0.0))
     assert "ExistingRDD" in text and "rangepartitioning" not in text.lower()
+
+
+def test_top_k_limits_before_shuffle(spark, sf001):
+    from ledgerflow.plans.activity import top_receivers
+    text = top_receivers(dedup_transactions(scan_raw_transactions(spark, sf001)))._jdf \
+        .queryExecution().sparkPlan().toString()
+    assert "row_number(), 10, Partial" in text and "row_number(), 10, Final" in text
