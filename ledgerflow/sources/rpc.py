@@ -13,6 +13,8 @@ Error texts never include the endpoint URL, which usually carries the provider k
 from __future__ import annotations
 
 import json
+import urllib.error
+import urllib.request
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -37,8 +39,6 @@ def http_transport(urls: dict[str, str], timeout_s: float = 10.0) -> Transport:
     text.  The URLs stay inside the closure and never reach an error message.
     """
     def fetch(chain: str, block_hex: str) -> tuple[int | None, str | None]:
-        import urllib.error
-        import urllib.request
         request = urllib.request.Request(urls[chain], data=block_request(block_hex).encode("utf-8"),
                                          headers={"Content-Type": "application/json"})
         try:

@@ -12,7 +12,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -157,7 +157,6 @@ def start_windowed_activity(messages: DataFrame, path: str, checkpoint: str,
 
 def read_windowed_activity(spark: SparkSession, path: str) -> DataFrame:
     """The latest version of every window written by ``start_windowed_activity``."""
-    from pyspark.sql import Window
     rows = spark.read.schema(
         "chain string, window_start timestamp, tx_count bigint, total_value_eth double, "
         "run_id string, batch_id bigint").parquet(path)

@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerflow.operators.merge import create_staging_table, read_staging_table
 from ledgerflow.operators.messages import accepted_records
-from ledgerflow.schemas import RAW_COLUMN_NAMES
+from ledgerflow.schemas import RAW_COLUMN_NAMES, RAW_SCHEMA
 from ledgerflow.session import job_folder
 from ledgerflow.sinks.writers import read_batched_table
 from ledgerflow.sources.tables import read_table, scan_raw_transactions
@@ -105,8 +106,6 @@ def stream_merge_into_staging(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_heads_to_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Messages published by the streaming producer over the whole head feed."""
-    from ledgerflow.schemas import RAW_SCHEMA
-    from pyspark.sql import types as T
     work = job_folder(spark, "stream_heads_to_messages")
     heads_schema = read_table(spark, folder, "chain_heads").schema
     heads = spark.readStream.schema(heads_schema).option("pathGlobFilter", HEADS_TABLE).parquet(folder)
