@@ -4,7 +4,8 @@ A message's key is the UTF-8 transaction hash (null when the hash is null or emp
 and its value the record as a UTF-8 JSON object with nulls written out.  Parsing reads
 the 12 fields by exact name under a fixed schema: a missing, null or mistyped field
 nulls only itself.  A message is accepted when its value is valid UTF-8 JSON with
-non-null ``chain`` and ``tx_hash``; everything else is rejected with a reason.
+``chain`` and ``tx_hash`` that are JSON strings; everything else is rejected with a
+reason.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.jsontext import is_json_object, is_json_value
 from ledgerflow.functions.records import epoch_to_timestamp, timestamp_to_epoch
-from ledgerflow.schemas import PAYLOAD_SCHEMA, RAW_COLUMN_NAMES
+from ledgerflow.schemas import PAYLOAD_PARSE_SCHEMA, PAYLOAD_TEXT_FIELDS, RAW_COLUMN_NAMES
 
 TRACE_COLUMNS = ["topic", "partition", "offset"]
 
@@ -49,15 +50,19 @@ def parse_payloads(messages: DataFrame, keep: list[str] | None = None) -> DataFr
     text = F.col("value").cast("string")
     parsed = messages.select(F.inline(F.array(F.struct(
         *[F.col(c) for c in keep],
-        F.from_json(text, PAYLOAD_SCHEMA).alias("_p"),
+        F.from_json(text, PAYLOAD_PARSE_SCHEMA).alias("_p"),
         F.coalesce(F.is_valid_utf8(text), F.lit(False)).alias("_utf8")))))
-    fields = []
+    fields = {}
     for name in RAW_COLUMN_NAMES:
+        c = F.col(f"_p.{name}")
+        if name in PAYLOAD_TEXT_FIELDS:
+            # Only a JSON string is text; null, a number, an object or an array is not.
+            c = F.when(F.schema_of_variant(c) == "STRING", F.variant_get(c, "$", "string"))
         # A value that is not valid UTF-8 is unparseable: all of its fields are null.
-        c = F.when(F.col("_utf8"), F.col(f"_p.{name}"))
-        fields.append((epoch_to_timestamp(c) if name in ("block_timestamp", "ingested_at") else c).alias(name))
-    accepted = F.col("_p.chain").isNotNull() & F.col("_p.tx_hash").isNotNull() & F.col("_utf8")
-    return parsed.select(*keep, *fields, accepted.alias("accepted"))
+        c = F.when(F.col("_utf8"), c)
+        fields[name] = epoch_to_timestamp(c) if name in ("block_timestamp", "ingested_at") else c
+    accepted = fields["chain"].isNotNull() & fields["tx_hash"].isNotNull()
+    return parsed.select(*keep, *[c.alias(n) for n, c in fields.items()], accepted.alias("accepted"))
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:

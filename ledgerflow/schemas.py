@@ -31,6 +31,14 @@ PAYLOAD_SCHEMA = T.StructType([
     for n, t in RAW_COLUMNS
 ])
 
+# The payload as parsed: text fields are read as variants so that a JSON number or
+# object in a text field can be told from a JSON string (and then read as null).
+PAYLOAD_TEXT_FIELDS = [f.name for f in PAYLOAD_SCHEMA.fields if isinstance(f.dataType, T.StringType)]
+PAYLOAD_PARSE_SCHEMA = T.StructType([
+    T.StructField(f.name, T.VariantType() if f.name in PAYLOAD_TEXT_FIELDS else f.dataType, True)
+    for f in PAYLOAD_SCHEMA.fields
+])
+
 # Columns of the message log, as a Kafka source delivers them.
 MESSAGE_SCHEMA = T.StructType([
     T.StructField("key", T.BinaryType(), True),

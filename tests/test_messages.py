@@ -41,10 +41,13 @@ def test_accept_and_reasons(spark):
         json.dumps(dict(GOOD, block_number=None, block_timestamp=99999999999999)),
         b'{"chain":"base","tx_hash":"\xff\xfe"}',
         "",
+        json.dumps(dict(GOOD, tx_hash=123)),
+        json.dumps(dict(GOOD, from_address=7, input_data={"x": 1})),
     ]
     parsed = {r.offset: r for r in parse_messages(messages(spark, values)).collect()}
     accepted = [o for o, r in sorted(parsed.items()) if r.accepted]
-    assert accepted == [0, 9, 10, 11, 12, 13]
+    assert accepted == [0, 9, 10, 11, 12, 13, 17]
+    assert parsed[17].from_address is None and parsed[17].input_data is None and parsed[17].to_address == ""
     assert parsed[10].gas_limit is None and parsed[11].gas_limit is None and parsed[11].value_eth == 2.0
     assert parsed[12].gas_limit is None and parsed[12].block_number == 5
     assert parsed[13].block_timestamp is None and parsed[13].block_number is None
@@ -52,7 +55,7 @@ def test_accept_and_reasons(spark):
     reasons = {r.offset: r.reason for r in drop_malformed(messages(spark, values)).collect()}
     assert reasons == {1: "null_value", 2: "not_json", 3: "not_json", 4: "not_object",
                        5: "missing_tx_hash", 6: "missing_tx_hash", 7: "missing_tx_hash",
-                       8: "missing_chain", 14: "not_json", 15: "not_json"}
+                       8: "missing_chain", 14: "not_json", 15: "not_json", 16: "missing_tx_hash"}
 
 
 def test_quarantine_routes_every_message_once(spark):
