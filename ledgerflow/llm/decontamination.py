@@ -117,7 +117,8 @@ def _candidates(documents: DataFrame, table, shapes: list[tuple[int, int, int]])
 def benchmark_overlap(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """Which documents hold windows of which benchmark items.
 
-    Returns ``doc_id, n_words, n_hit`` (words inside any occurrence), ``item_ids`` (strings, sorted)
+    Returns ``doc_id, text_key`` (a hash of the text), ``n_words, n_hit`` (words inside any occurrence) and
+    ``item_ids`` (strings, sorted)
     for every row of ``documents`` (``doc_id``, ``text``); repeated rows are each returned.  Words are
     runs of ASCII letters, digits and all non-ASCII characters, A-Z as a-z.  Null or empty texts have
     no words, and items without words or without ``item_id`` match nothing.  Other columns are ignored.
@@ -127,7 +128,7 @@ def benchmark_overlap(documents: DataFrame, benchmark: DataFrame, window: int =
     sizes = [r[0] for r in shingles.select("size").distinct().collect()]
     if not sizes:
         return _candidates(documents, spark.sparkContext.broadcast(np.zeros(1, np.uint8)), [(1, 1, 0)]).select(
-            "doc_id", "n_words", F.lit(0).cast("long").alias("n_hit"), F.array().cast("array<string>").alias("item_ids"))
+            "doc_id", "text_key", "n_words", F.lit(0).cast("long").alias("n_hit"), F.array().cast("array<string>").alias("item_ids"))
     tokens = spark.sparkContext.broadcast(bit_filter(shingles.select("token"), FILTER_BITS))
     rarity = _token_counts(documents, tokens, sizes)
     rarest = (shingles.select("window_hash", "length", "size", "place", "token").distinct().join(rarity, "token", "left")
@@ -157,10 +158,17 @@ def benchmark_overlap(documents: DataFrame, benchmark: DataFrame, window: int =
     per_document = hits.join(items, (hits.doc_id.eqNullSafe(items.doc_id)) & (hits.text_key == items.text_key)).select(
         hits.doc_id.alias("id"), hits.text_key.alias("key"), "n_hit", "item_ids")
     return (rows.join(per_document, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key")), "left")
-            .select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
+            .select("doc_id", "text_key", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
                     F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids")))
 
 
+def without_benchmark(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``documents`` without those that hold a window of any item; all columns and other rows stay as they are."""
+    hit = benchmark_overlap(documents, benchmark).filter("n_hit > 0").select(
+        F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
+    return documents.join(hit, documents["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(documents["text"]) == F.col("_key")), "left_anti")
+
+
 def contamination_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its words inside windows of ten words of any benchmark item, and those items."""
     found = benchmark_overlap(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))

@@ -181,6 +181,16 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
                               .select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
 
 
+def without_near_duplicates(documents: DataFrame) -> DataFrame:
+    """``documents`` with one document of each class: the one with the smallest ``doc_id``.
+
+    All columns stay as they are.  Rows that repeat a kept ``doc_id`` are the same document and stay with
+    it; rows without ``doc_id`` stay.
+    """
+    others = near_duplicates(documents).filter("doc_id != component_id").select("doc_id").distinct()
+    return documents.join(others, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in documents.columns])
+
+
 def _group_sets(documents: DataFrame, members: DataFrame, size: int) -> DataFrame:
     """One row for each group: its nodes' document ids and shingle sets."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

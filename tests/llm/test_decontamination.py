@@ -30,7 +30,7 @@ def brute_force(documents, benchmark, window=10):
 
 def run(spark, documents, rows, items):
     benchmark = spark.createDataFrame(items, "item_id long, text string").selectExpr("*", "1 AS doc_id", "2 AS token")
-    return sorted(((r[0], r[1], r[2], list(r[3])) for r in benchmark_overlap(documents(rows), benchmark).collect()), key=str)
+    return sorted(((r[0], r[2], r[3], list(r[4])) for r in benchmark_overlap(documents(rows), benchmark).collect()), key=str)
 
 
 def test_equals_brute_force(spark, documents):
