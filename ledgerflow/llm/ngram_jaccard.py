@@ -30,8 +30,8 @@ from ledgerflow.sources.tables import read_table
 
 # Shingles in one group of the matrix: 2 MB of hashes.
 GROUP_SHINGLES = 1 << 18
-# The bit filter that thins blocks out before they are shuffled: 8 MB.
-FILTER_BITS = 26
+# The bit filters that thin out what is shuffled: 2 MB each.
+FILTER_BITS = 24
 
 
 def shingle_set(hashes: np.ndarray, size: int) -> np.ndarray:
@@ -89,9 +89,9 @@ def _fingerprints(documents: DataFrame, size: int, percent: int) -> DataFrame:
             .mapInArrow(read, "doc_id long, text_key long, n_shingles long, node long, blocks array<long>"))
 
 
-def similar_pairs(a: list[np.ndarray], b: list[np.ndarray] | None, percent: int) -> list[tuple[int, int]]:
-    """Links between sets of group ``a`` and group ``b`` (within ``a`` when ``b`` is None) that
-    connect whatever similar pairs connect.  Positions in ``b`` follow those in ``a``."""
+def similar_sets(a: list[np.ndarray], b: list[np.ndarray] | None, percent: int) -> list[int]:
+    """For each set, one that stands for all sets it is connected with by similar pairs of group ``a``
+    and group ``b`` (within ``a`` when ``b`` is None).  Positions in ``b`` follow those in ``a``."""
     members = a if b is None else b
     shift = 0 if b is None else len(a)
     sizes = np.array([len(m) for m in members])
@@ -106,7 +106,6 @@ def similar_pairs(a: list[np.ndarray], b: list[np.ndarray] | None, percent: int)
             x = root[x]
         return x
 
-    links = []
     for i, query in enumerate(a):
         low, high = np.searchsorted(tokens, query), np.searchsorted(tokens, query, "right")
         width = high - low
@@ -117,10 +116,8 @@ def similar_pairs(a: list[np.ndarray], b: list[np.ndarray] | None, percent: int)
         common = np.bincount(owners[at], minlength=len(members))
         for j in np.flatnonzero(100 * common >= percent * (len(query) + sizes - common)).tolist():
             x, y = find(i), find(shift + j)
-            if x != y:
-                root[x] = y
-                links.append((i, shift + j))
-    return links
+            root[x] = y
+    return [find(x) for x in range(len(root))]
 
 
 def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -192,17 +189,24 @@ def without_near_duplicates(documents: DataFrame) -> DataFrame:
 
 
 def _group_sets(documents: DataFrame, members: DataFrame, size: int) -> DataFrame:
-    """One row for each group: its nodes' document ids and shingle sets."""
+    """One row for each group: its nodes' document ids and shingle sets.
+
+    Texts of other documents are left out before anything is shuffled.
+    """
+    wanted = documents.sparkSession.sparkContext.broadcast(
+        bit_filter(members.select(F.xxhash64("doc_id", "text_key")), FILTER_BITS))
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hashes, at, _ = hash_words((t.as_py() for t in batch.column(2)), LOWER_WORDS)
+            batch = batch.filter(pa.array(passes(wanted.value, batch.column(0).to_numpy(zero_copy_only=False))))
+            hashes, at, _ = hash_words((t.as_py() for t in batch.column(3)), LOWER_WORDS)
             sets = [shingle_set(hashes[at[i]:at[i + 1]], size).tobytes() for i in range(len(at) - 1)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(sets, pa.binary())], ["bucket", "doc_id", "tokens"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[1:3], pa.array(sets, pa.binary())], ["doc_id", "text_key", "tokens"])
 
-    texts = documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text")
-    return (texts.join(members, ["doc_id", "text_key"]).dropDuplicates(["node"])
-            .select("bucket", "doc_id", F.col("text").cast("binary"))
-            .mapInArrow(read, "bucket long, doc_id long, tokens binary")
+    rows = documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), F.col("text").cast("binary"))
+    return (rows.select(F.xxhash64("doc_id", "text_key").alias("row_key"), "*")
+            .mapInArrow(read, "doc_id long, text_key long, tokens binary")
+            .join(members, ["doc_id", "text_key"]).dropDuplicates(["node"])
             .groupBy("bucket").agg(F.collect_list(F.struct("doc_id", "tokens")).alias("m"))
             .select("bucket", F.col("m.doc_id").alias("doc_ids"), F.col("m.tokens").alias("sets")))
 
@@ -217,7 +221,7 @@ def _open_groups(percent: int):
             for ids, mine, other_ids, others in zip(*batch.columns):
                 both = ids.as_py() + (other_ids.as_py() or [])
                 found += [(both[i], both[j]) for i, j in
-                          similar_pairs(sets(mine), sets(others) if others.is_valid else None, percent)]
+                          enumerate(similar_sets(sets(mine), sets(others) if others.is_valid else None, percent)) if i != j]
             links = np.array(found, np.int64).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], ["a", "b"])
 
