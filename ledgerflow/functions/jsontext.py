@@ -1,17 +1,33 @@
-"""Checks on JSON text that ``from_json`` alone cannot tell apart."""
+"""Strict reading of JSON text.
+
+``from_json`` stops after the first value and accepts single quotes and NaN.  Reading the text as the
+only element of an array leaves no room for anything after it.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def parse_object(text: Column, schema: T.StructType) -> Column:
+    """``text`` as a struct when it is exactly one JSON object, else null; parsed once."""
+    values = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), STRICT)
+    return F.aggregate(
+        values, F.struct(F.lit(0).alias("n"), F.lit(None).cast(schema).alias("value")),
+        lambda s, x: F.struct((s["n"] + 1).alias("n"), x.alias("value")),
+        lambda s: F.when(s["n"] == 1, s["value"]))
 
 
 def is_json_object(text: Column) -> Column:
     """True when ``text`` is one complete JSON object."""
-    return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
+    return is_json_value(text) & text.rlike(r"^[ \t\r\n]*\{")
 
 
 def is_json_value(text: Column) -> Column:
     """True when ``text`` is one complete JSON value of any kind (object, array, scalar)."""
-    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")
+    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", STRICT)
     return F.coalesce(F.size(wrapped) == 1, F.lit(False))

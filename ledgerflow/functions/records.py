@@ -8,11 +8,9 @@ from pyspark.sql import functions as F
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _LOWER = "abcdefghijklmnopqrstuvwxyz"
 
-# The timestamp range every consumer can hold in any time zone: 0001-01-02 00:00:00 to
-# 9999-12-30 23:59:59 UTC (one day inside the calendar's limits, so converting to a
-# local time never leaves years 1 to 9999).
-MIN_EPOCH_SECONDS = -62135510400
-MAX_EPOCH_SECONDS = 253402214399
+# The timestamp range: the years 1 to 9999 in UTC.
+MIN_EPOCH_SECONDS = -62135596800
+MAX_EPOCH_SECONDS = 253402300799
 
 
 def ascii_lower(c: Column) -> Column:

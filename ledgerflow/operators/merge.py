@@ -39,7 +39,9 @@ def _write(df: DataFrame, path: str, spread: int, mode: str) -> None:
 
 
 def _stored(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(raw_schema_with((PARTITION, "date"))).parquet(path)
+    # A row of nulls marks a date whose last row has moved away.
+    rows = spark.read.schema(raw_schema_with((PARTITION, "date"))).parquet(path)
+    return rows.filter("chain IS NOT NULL OR tx_hash IS NOT NULL")
 
 
 def create_staging_table(raw: DataFrame, path: str, spread: int = DEFAULT_SPREAD) -> None:
@@ -75,6 +77,11 @@ def merge_into_staging(spark: SparkSession, path: str, new_rows: DataFrame,
     affected = stored.filter(in_touched).select(*RAW_COLUMN_NAMES)
     merged = _with_partition(dedup_transactions(affected.unionByName(incoming.select(*RAW_COLUMN_NAMES))))
     merged = merged.checkpoint(eager=True)
+    # Only dates that get a row are overwritten, so a date that has lost its last one gets a marker.
+    filled = {r[0] for r in merged.select(PARTITION).distinct().collect()}
+    markers = [(*[None] * len(RAW_COLUMN_NAMES), r[0]) for r in touched_rows if r[0] not in filled]
+    if markers:
+        merged = merged.unionByName(spark.createDataFrame(markers, merged.schema))
     _write(merged, path, spread, "overwrite")
 
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.jsontext import is_json_object, is_json_value
+from ledgerflow.functions.jsontext import is_json_object, is_json_value, parse_object
 from ledgerflow.functions.records import epoch_to_timestamp, timestamp_to_epoch
 from ledgerflow.schemas import PAYLOAD_PARSE_SCHEMA, PAYLOAD_TEXT_FIELDS, RAW_COLUMN_NAMES
 
@@ -50,7 +50,7 @@ def parse_payloads(messages: DataFrame, keep: list[str] | None = None) -> DataFr
     text = F.col("value").cast("string")
     parsed = messages.select(F.inline(F.array(F.struct(
         *[F.col(c) for c in keep],
-        F.from_json(text, PAYLOAD_PARSE_SCHEMA).alias("_p"),
+        parse_object(text, PAYLOAD_PARSE_SCHEMA).alias("_p"),
         F.coalesce(F.is_valid_utf8(text), F.lit(False)).alias("_utf8")))))
     fields = {}
     for name in RAW_COLUMN_NAMES:
@@ -122,7 +122,7 @@ def payload_epochs(messages: DataFrame) -> DataFrame:
 
 
 # The same in SQL (DuckDB dialect), used to test ``payload_epochs``: integral JSON
-# numbers within bigint, turned into timestamps from 0001-01-02 to 9999-12-30.
+# numbers within bigint, turned into timestamps of the years 1 to 9999.
 PAYLOAD_EPOCHS_SQL = """
 WITH text AS (
   SELECT topic, partition, "offset", TRY(decode(value)) AS v FROM topic_messages),
@@ -137,9 +137,9 @@ fields AS (
               THEN TRY_CAST(json_extract_string(j, '$.ingested_at') AS BIGINT) END AS ingested_at_s
   FROM objects)
 SELECT topic, partition, "offset", block_timestamp_s, ingested_at_s,
-       CASE WHEN block_timestamp_s BETWEEN -62135510400 AND 253402214399
+       CASE WHEN block_timestamp_s BETWEEN -62135596800 AND 253402300799
             THEN make_timestamp(block_timestamp_s * 1000000) END AS block_timestamp,
-       CASE WHEN ingested_at_s BETWEEN -62135510400 AND 253402214399
+       CASE WHEN ingested_at_s BETWEEN -62135596800 AND 253402300799
             THEN make_timestamp(ingested_at_s * 1000000) END AS ingested_at
 FROM fields
 """
@@ -180,10 +180,10 @@ typed AS (
   FROM objects),
 parsed AS (
   SELECT topic, partition, "offset", chain, tx_hash, block_number,
-         CASE WHEN block_s BETWEEN -62135510400 AND 253402214399 THEN make_timestamp(block_s * 1000000) END
+         CASE WHEN block_s BETWEEN -62135596800 AND 253402300799 THEN make_timestamp(block_s * 1000000) END
            AS block_timestamp,
          from_address, to_address, value_eth, gas_limit, gas_price_gwei, tx_fee_eth, input_data,
-         CASE WHEN ingested_s BETWEEN -62135510400 AND 253402214399 THEN make_timestamp(ingested_s * 1000000) END
+         CASE WHEN ingested_s BETWEEN -62135596800 AND 253402300799 THEN make_timestamp(ingested_s * 1000000) END
            AS ingested_at,
          chain IS NOT NULL AND tx_hash IS NOT NULL AS accepted
   FROM typed)

@@ -148,7 +148,7 @@ normalized AS (
   SELECT chain, fetched_at, requested, tx_index,
          hash AS tx_hash,
          {_sql_counter("block_hex")} AS block_number,
-         CASE WHEN block_s BETWEEN -62135510400 AND 253402214399 THEN make_timestamp(block_s * 1000000) END
+         CASE WHEN block_s BETWEEN -62135596800 AND 253402300799 THEN make_timestamp(block_s * 1000000) END
            AS block_timestamp,
          translate(coalesce(sender, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS from_address,
          translate(coalesce(recipient, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS to_address,

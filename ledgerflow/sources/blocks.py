@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.hexcodec import hex_to_long
-from ledgerflow.functions.jsontext import is_json_object
+from ledgerflow.functions.jsontext import is_json_object, parse_object
 from ledgerflow.functions.records import utc_hour
 from ledgerflow.schemas import BLOCK_BODY_SCHEMA, RAW_TX_FIELDS
 from ledgerflow.sources.heads import block_heads, classify_heads
@@ -25,7 +25,7 @@ FETCH_ERRORS = ["timeout", "http", "bad_body", "rpc_error", "null_result", "not_
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Every attempt with its parsed body ``_b``, the decoded requested number, whether
     it is usable, and the failure reason otherwise."""
-    parsed = responses.withColumn("_b", F.from_json("body", BLOCK_BODY_SCHEMA))
+    parsed = responses.withColumn("_b", parse_object(F.col("body"), BLOCK_BODY_SCHEMA))
     usable = F.col("_b.result").isNotNull()
     # CASE WHEN evaluates branches in order, so the extra parse that tells a broken
     # body from an error body only runs for failed attempts.

@@ -80,17 +80,17 @@ def per_topic_feeds(messages: DataFrame, topics: list[str]) -> list[DataFrame]:
     return [messages.filter(F.col("topic") == t) for t in topics]
 
 
-def read_message_stream(spark: SparkSession, log_folder: str, file_name: str = "*.parquet",
+def read_message_stream(spark: SparkSession, log: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """The offline log as a file stream with the Kafka source's columns.
 
-    Files landing in ``log_folder`` later are picked up by the next micro-batch; the
+    ``log`` is a folder of Parquet files or a pattern for them.  Files landing there later are picked up by the next micro-batch; the
     checkpoint records which files were read, so a restart reads only new ones.
     """
-    reader = spark.readStream.schema(MESSAGE_SCHEMA).option("pathGlobFilter", file_name)
+    reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(log_folder).select(*MESSAGE_COLUMNS)
+    return reader.parquet(log).select(*MESSAGE_COLUMNS)
 
 
 # The messages of every listed topic in SQL (DuckDB dialect), used to test the readers.

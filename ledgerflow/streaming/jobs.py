@@ -8,6 +8,7 @@ Outputs go under the session's shared checkpoint folder and are returned read ba
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,12 +23,24 @@ from ledgerflow.sources.topics import read_message_stream
 from ledgerflow.streaming import ingest
 from ledgerflow.streaming.producer import MESSAGE_OUTPUT, start_heads_to_messages
 
-LOG_TABLE = "topic_messages.parquet"
-HEADS_TABLE = "chain_heads.parquet"
+
+def _stream_path(folder: str, name: str) -> str:
+    """A landed table as a streaming source: a pattern matches one file as well as a folder of files."""
+    return f"{folder.rstrip('/')}/{{{name}}}.parquet"
 
 
 def _log_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return read_message_stream(spark, folder, LOG_TABLE)
+    return read_message_stream(spark, _stream_path(folder, "topic_messages"))
+
+
+def _read_output(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
+    """What a stream wrote; no rows when it had nothing to write and so made no folder."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,8 +67,8 @@ def stream_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     work = job_folder(spark, "stream_quarantine")
     ingest.start_quarantine(_log_stream(spark, folder), f"{work}/raw", f"{work}/quarantine",
                             f"{work}/checkpoint", available_now=True).awaitTermination()
-    return spark.read.schema("topic string, partition int, offset bigint, reason string, raw_value string, "
-                             "run_id string, batch_id bigint").parquet(f"{work}/quarantine") \
+    return _read_output(spark, f"{work}/quarantine", "topic string, partition int, offset bigint, reason string, "
+                                                     "raw_value string, run_id string, batch_id bigint") \
         .select("topic", "partition", "offset", "reason")
 
 
@@ -64,9 +77,9 @@ def stream_late_messages(spark: SparkSession, folder: str) -> DataFrame:
     work = job_folder(spark, "stream_late_messages")
     ingest.start_late_side_output(_log_stream(spark, folder), f"{work}/raw", f"{work}/late",
                                   f"{work}/checkpoint", available_now=True).awaitTermination()
-    return spark.read.schema("topic string, partition int, offset bigint, chain string, tx_hash string, "
-                             "block_number bigint, delay_s bigint, run_id string, batch_id bigint") \
-        .parquet(f"{work}/late").select("topic", "partition", "offset", "chain", "tx_hash",
+    return _read_output(spark, f"{work}/late", "topic string, partition int, offset bigint, chain string, tx_hash string, "
+                                               "block_number bigint, delay_s bigint, run_id string, batch_id bigint") \
+        .select("topic", "partition", "offset", "chain", "tx_hash",
                                         "block_number", "delay_s")
 
 
@@ -75,8 +88,8 @@ def stream_block_counts(spark: SparkSession, folder: str) -> DataFrame:
     work = job_folder(spark, "stream_block_counts")
     ingest.start_block_counts(_log_stream(spark, folder), f"{work}/counts", f"{work}/checkpoint",
                               available_now=True).awaitTermination()
-    return spark.read.schema("chain string, block_number bigint, messages bigint, distinct_hashes bigint, "
-                             "first_arrival timestamp").parquet(f"{work}/counts")
+    return _read_output(spark, f"{work}/counts", "chain string, block_number bigint, messages bigint, "
+                                                 "distinct_hashes bigint, first_arrival timestamp")
 
 
 def stream_windowed_activity(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,11 +121,11 @@ def stream_heads_to_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Messages published by the streaming producer over the whole head feed."""
     work = job_folder(spark, "stream_heads_to_messages")
     heads_schema = read_table(spark, folder, "chain_heads").schema
-    heads = spark.readStream.schema(heads_schema).option("pathGlobFilter", HEADS_TABLE).parquet(folder)
+    heads = spark.readStream.schema(heads_schema).parquet(_stream_path(folder, "chain_heads"))
     start_heads_to_messages(heads, read_table(spark, folder, "block_responses"),
                             read_table(spark, folder, "chain_topics"),
                             f"{work}/messages", f"{work}/checkpoint", available_now=True).awaitTermination()
     schema = T.StructType([T.StructField("message_key", T.StringType()), *RAW_SCHEMA.fields,
                            T.StructField("topic", T.StringType()), T.StructField("run_id", T.StringType()),
                            T.StructField("batch_id", T.LongType())])
-    return spark.read.schema(schema).parquet(f"{work}/messages").select(*MESSAGE_OUTPUT)
+    return _read_output(spark, f"{work}/messages", schema).select(*MESSAGE_OUTPUT)

@@ -2,11 +2,12 @@
 each report promises."""
 
 import bisect
+import datetime as dt
 from collections import Counter, defaultdict
 
 import pytest
 
-from ledgerflow.functions.records import MIN_EPOCH_SECONDS
+from ledgerflow.functions.records import MAX_EPOCH_SECONDS, MIN_EPOCH_SECONDS
 from ledgerflow.operators.staging import dedup_transactions
 from ledgerflow.plans import approx
 from ledgerflow.sources.tables import scan_raw_transactions
@@ -96,5 +97,6 @@ def test_heavy_receivers_bounds(spark, request, tables):
     assert got
 
 
-def test_timestamp_floor_is_inside_year_one():
-    assert MIN_EPOCH_SECONDS > -62135596800
+def test_timestamp_range_is_years_1_to_9999():
+    first, last = (dt.datetime(1970, 1, 1) + dt.timedelta(seconds=s) for s in (MIN_EPOCH_SECONDS, MAX_EPOCH_SECONDS))
+    assert (first, last) == (dt.datetime(1, 1, 1), dt.datetime(9999, 12, 31, 23, 59, 59))

@@ -3,9 +3,10 @@ them deliberately broken."""
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.messages import drop_malformed, encode_messages, parse_messages, parse_payloads
+from ledgerflow.operators.messages import drop_malformed, encode_messages, parse_messages, parse_payloads, parse_with_reasons
 from ledgerflow.operators.quarantine import route_messages
 from ledgerflow.schemas import RAW_COLUMN_NAMES
 from ledgerflow.sources.tables import scan_raw_transactions
@@ -96,7 +97,7 @@ def test_payload_epochs_match_sql(spark, scratch):
     from tests.helpers import norm
     values = [json.dumps(GOOD), None, "not json", "[1]", json.dumps(dict(GOOD, block_timestamp=99999999999999)),
               json.dumps(dict(GOOD, block_timestamp="1704067200", ingested_at=1.5)),
-              json.dumps(dict(GOOD, block_timestamp=-62135510401, ingested_at=-62135510400)),
+              json.dumps(dict(GOOD, block_timestamp=-62135596801, ingested_at=-62135510400)),
               json.dumps(GOOD).replace("1704067205", "99999999999999999999"),
               b'{"block_timestamp": 5, "x": "\xff"}']
     path = f"{scratch}/topic_messages.parquet"
@@ -149,3 +150,15 @@ def test_topic_mismatch_is_exact_text(spark):
                                      "chain string, topic string")
     got = sorted((r.offset, r.topic_chain, r.payload_chain) for r in message_topic_mismatch(log, registry).collect())
     assert got == [(1, "base", "Base"), (2, "base", "ethereum"), (3, None, "base")]
+
+
+@pytest.mark.parametrize("text,reason", [
+    ('{"tx_hash": "a", "chain": "b"} trailing', "not_json"), ('{"tx_hash": "a", "chain": "b"}{"c": 1}', "not_json"),
+    ("{'tx_hash': 'a', 'chain': 'b'}", "not_json"), ('{"tx_hash": "a", "chain": "b"}, {"tx_hash": "a", "chain": "b"}', "not_json"),
+    ('{"tx_hash": "a", "chain": "b", "value_eth": NaN}', "not_json"), (' {"tx_hash": "a", "chain": "b"} ', None),
+    ('{"tx_hash": "a", "chain": "b", "value_eth": "NaN"}', None)])
+def test_only_one_strict_json_object_is_accepted(spark, text, reason):
+    df = spark.createDataFrame([(text,)], "v string").selectExpr(
+        "cast(null AS binary) AS key", "cast(v AS binary) AS value", "'t' AS topic", "0 AS partition", "0L AS offset")
+    row = parse_with_reasons(df).first()
+    assert row["reason"] == reason and row["value_eth"] is None

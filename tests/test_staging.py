@@ -86,3 +86,15 @@ def test_merge_store_equals_staging_of_union(spark, request, tables, scratch):
     merge_into_staging(spark, scratch, new)
     again = read_staging_table(spark, scratch)
     assert again.exceptAll(expected).count() == 0 and expected.exceptAll(again).count() == 0
+
+
+def test_merge_that_empties_a_date_leaves_one_row(spark, scratch):
+    """The only row of 3 February gives way to an earlier copy of 2 February."""
+    row = lambda day: spark.createDataFrame([("base", "0x1")], "chain string, tx_hash string").selectExpr(
+        "chain", "tx_hash", "1L AS block_number", f"timestamp '2026-02-0{day} 12:00:00' AS block_timestamp", "'' AS from_address",
+        "'' AS to_address", "0D AS value_eth", "1L AS gas_limit", "0D AS gas_price_gwei", "0D AS tx_fee_eth", "'0x' AS input_data",
+        "timestamp '2026-02-05 00:00:00' AS ingested_at")
+    create_staging_table(row(3), scratch)
+    for _ in range(2):
+        merge_into_staging(spark, scratch, row(2))
+        assert [r["block_timestamp"].day for r in read_staging_table(spark, scratch).collect()] == [2]

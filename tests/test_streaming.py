@@ -8,7 +8,7 @@ from ledgerflow.schemas import MESSAGE_COLUMNS, RAW_COLUMN_NAMES
 from ledgerflow.sinks.writers import read_batched_table, write_batch_replay_safe
 from ledgerflow.sources.tables import read_table
 from ledgerflow.sources.topics import read_message_stream
-from ledgerflow.streaming import ingest
+from ledgerflow.streaming import ingest, jobs
 
 
 def same(a, b):
@@ -27,7 +27,7 @@ def test_stream_equals_batch_and_restart_reads_only_new_files(spark, odd, scratc
     counts = []
 
     def run():
-        stream = read_message_stream(spark, log_dir, "*.parquet", max_files_per_trigger=2)
+        stream = read_message_stream(spark, log_dir, max_files_per_trigger=2)
         ingest.start_ingest(stream, f"{scratch}/raw", f"{scratch}/cp", available_now=True,
                             on_batch=lambda b, n: counts.append((b, n))).awaitTermination()
 
@@ -52,7 +52,7 @@ def test_replayed_and_empty_batches(spark, odd, scratch):
 
 
 def test_windowed_activity_matches_batch(spark, odd, scratch):
-    stream = read_message_stream(spark, odd, "topic_messages.parquet")
+    stream = read_message_stream(spark, f"{odd}/{{topic_messages}}.parquet")
     ingest.start_windowed_activity(stream, f"{scratch}/w", f"{scratch}/cp", available_now=True).awaitTermination()
     got = ingest.read_windowed_activity(spark, f"{scratch}/w")
     rows = accepted_records(log_of(spark, odd)).filter(F.col("block_timestamp").isNotNull())
@@ -62,7 +62,7 @@ def test_windowed_activity_matches_batch(spark, odd, scratch):
 
 
 def test_quarantine_stream_splits_every_message_once(spark, odd, scratch):
-    stream = read_message_stream(spark, odd, "topic_messages.parquet")
+    stream = read_message_stream(spark, f"{odd}/{{topic_messages}}.parquet")
     ingest.start_quarantine(stream, f"{scratch}/raw", f"{scratch}/q", f"{scratch}/cp",
                             available_now=True).awaitTermination()
     raw = read_batched_table(spark, f"{scratch}/raw")
@@ -72,7 +72,7 @@ def test_quarantine_stream_splits_every_message_once(spark, odd, scratch):
 
 
 def test_block_counts_complete_mode(spark, odd, scratch):
-    stream = read_message_stream(spark, odd, "topic_messages.parquet")
+    stream = read_message_stream(spark, f"{odd}/{{topic_messages}}.parquet")
     ingest.start_block_counts(stream, f"{scratch}/c", f"{scratch}/cp", available_now=True).awaitTermination()
     got = spark.read.parquet(f"{scratch}/c")
     rows = parse_payloads(log_of(spark, odd), keep=["timestamp"]).filter("accepted AND block_number IS NOT NULL")
@@ -83,7 +83,7 @@ def test_block_counts_complete_mode(spark, odd, scratch):
 
 
 def test_reports_run_on_streamed_table(spark, odd, scratch):
-    stream = read_message_stream(spark, odd, "topic_messages.parquet")
+    stream = read_message_stream(spark, f"{odd}/{{topic_messages}}.parquet")
     ingest.start_ingest(stream, f"{scratch}/raw", f"{scratch}/cp", available_now=True).awaitTermination()
     assert hourly_chain_activity(read_batched_table(spark, f"{scratch}/raw").select(*RAW_COLUMN_NAMES)).count() > 0
 
@@ -117,7 +117,7 @@ def test_dedup_within_watermark_keeps_first_arrival(spark, scratch):
     # The first arrival lands in an earlier file, so it is read by an earlier micro-batch.
     log.filter("offset = 0").coalesce(1).write.parquet(f"{scratch}/log")
     log.filter("offset > 0").coalesce(1).write.mode("append").parquet(f"{scratch}/log")
-    stream = read_message_stream(spark, f"{scratch}/log", "*.parquet", max_files_per_trigger=1)
+    stream = read_message_stream(spark, f"{scratch}/log", max_files_per_trigger=1)
     ingest.start_dedup_within_watermark(stream, f"{scratch}/raw", f"{scratch}/cp",
                                         available_now=True).awaitTermination()
     got = sorted((r.tx_hash, r.ingested_at.timestamp() if r.ingested_at else None)
@@ -142,7 +142,7 @@ def test_final_only_windows_are_written_once_closed(spark, scratch):
     second = [(None, payload(t0 + 3 * 3600), "t", 0, 10, dt.datetime(2026, 2, 8), 0)]
     spark.createDataFrame(first, schema).coalesce(1).write.parquet(f"{scratch}/log")
     spark.createDataFrame(second, schema).coalesce(1).write.mode("append").parquet(f"{scratch}/log")
-    stream = read_message_stream(spark, f"{scratch}/log", "*.parquet", max_files_per_trigger=1)
+    stream = read_message_stream(spark, f"{scratch}/log", max_files_per_trigger=1)
     ingest.start_windowed_activity(stream, f"{scratch}/w", f"{scratch}/cp", watermark="1 hour",
                                    available_now=True, final_only=True).awaitTermination()
     rows = spark.read.parquet(f"{scratch}/w").collect()
@@ -150,3 +150,16 @@ def test_final_only_windows_are_written_once_closed(spark, scratch):
     # the two windows of the first file close once the later row moves the watermark;
     # the last window is still open when the log ends, so it is not written
     assert got == [(0, 2), (60, 1)]
+
+
+def test_tables_of_several_files(spark, odd, scratch):
+    for name in ("topic_messages", "chain_heads", "block_responses", "chain_topics", "raw_transactions"):
+        read_table(spark, odd, name).repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    for job in (jobs.stream_ingest, jobs.stream_heads_to_messages, jobs.stream_block_counts, jobs.stream_quarantine):
+        assert same(job(spark, scratch), job(spark, odd))
+
+
+def test_log_with_nothing_to_set_aside(spark, odd, scratch):
+    log_of(spark, odd).limit(0).write.parquet(f"{scratch}/topic_messages.parquet")
+    assert jobs.stream_quarantine(spark, scratch).count() == 0
+    assert jobs.stream_late_messages(spark, scratch).count() == 0
