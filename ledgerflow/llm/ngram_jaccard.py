@@ -3,7 +3,9 @@
 1. Each document becomes the set of its distinct word shingles (64-bit hashes).  Documents
    with equal sets are one *node* from here on, however many copies there are.
 2. A set is cut by hash value into blocks, one more than the number of shingles in which two
-   similar sets of its size can differ.  So two similar sets have an equal block.
+   similar sets of its size can differ.  So two similar sets have an equal block.  Where the wanted
+   similarity is low, blocks would be too short to tell sets apart.  There each block is a single
+   shingle, from as many as are needed for two similar sets to have one in common, rare ones first.
 3. Nodes that share blocks with the same smallest node form a family; a family with many
    shingles is dealt over groups of bounded size.  The matrix of the groups' block unions
    says which pairs of groups can hold a similar pair at all.
@@ -32,6 +34,10 @@ from ledgerflow.sources.tables import read_table
 GROUP_SHINGLES = 1 << 18
 # The bit filters that thin out what is shuffled: 2 MB each.
 FILTER_BITS = 24
+# Below this similarity blocks hold fewer than about eight shingles.
+LEAST_BLOCK_PERCENT = 90
+# Texts of a batch that must share a shingle for it to count as frequent.
+FREQUENT_TEXTS = 2
 
 
 def shingle_set(hashes: np.ndarray, size: int) -> np.ndarray:
@@ -67,8 +73,33 @@ def block_hashes(tokens: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(out) if out else np.zeros(0, np.uint64)
 
 
+def prefix_tokens(tokens: np.ndarray, percent: int, frequent: np.ndarray) -> np.ndarray:
+    """The first shingles of a set, those in the bit filter ``frequent`` last.
+
+    Similar sets share at least ``percent`` of either one, so they cannot differ in all of these.
+    """
+    often = passes(frequent, tokens)
+    return np.concatenate([tokens[~often], tokens[often]])[:len(tokens) - -(-len(tokens) * percent // 100) + 1]
+
+
+def _frequent_shingles(documents: DataFrame, size: int) -> DataFrame:
+    """Shingles that several texts of one batch have.  They only set an order, so any choice gives exact results."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes, at, _ = hash_words((t.as_py() for t in batch.column(0)), LOWER_WORDS)
+            every = np.sort(np.concatenate([shingle_set(hashes[a:b], size) for a, b in zip(at, at[1:])] + [hashes[:0]]))
+            k = FREQUENT_TEXTS - 1
+            yield pa.RecordBatch.from_arrays([pa.array(distinct(every[k:][every[k:] == every[:-k]]).view(np.int64))], ["token"])
+
+    return documents.select(F.col("text").cast("binary")).mapInArrow(read, "token long")
+
+
 def _fingerprints(documents: DataFrame, size: int, percent: int) -> DataFrame:
     """Per row: ``doc_id``, a hash of its text, the size of its set, the set's node and its blocks."""
+    frequent = None
+    if percent < LEAST_BLOCK_PERCENT:
+        frequent = documents.sparkSession.sparkContext.broadcast(bit_filter(_frequent_shingles(documents, size), FILTER_BITS))
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, keys, texts = batch.columns
@@ -78,7 +109,8 @@ def _fingerprints(documents: DataFrame, size: int, percent: int) -> DataFrame:
                 tokens = shingle_set(hashes[at[i]:at[i + 1]], size)
                 counts.append(len(tokens))
                 nodes.append(np.add.reduce(mix(tokens ^ np.uint64(size))))
-                blocks.append(block_hashes(tokens, percent) if len(tokens) else tokens)
+                blocks.append(tokens if not len(tokens) else block_hashes(tokens, percent) if frequent is None
+                              else prefix_tokens(tokens, percent, frequent.value))
             yield pa.RecordBatch.from_arrays(
                 [ids, keys, pa.array(counts, pa.int64()), pa.array(np.array(nodes, np.uint64).view(np.int64)),
                  list_array(np.concatenate([*blocks, np.zeros(0, np.uint64)]).view(np.int64), [len(b) for b in blocks])],

@@ -32,7 +32,7 @@ FEATURES = ["always", "some symbols", "many symbols", "many capitals", "exclamat
 
 # Bounds of the training sample: documents of each label, and lines of each document.
 SAMPLE_DOCUMENTS = 1000
-SAMPLE_LINES = 200
+SAMPLE_LINES = 50
 
 
 def _count(text: bytes, characters: bytes) -> int:
