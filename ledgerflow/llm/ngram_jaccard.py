@@ -17,6 +17,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import cache
 
@@ -185,14 +186,16 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
                       .join(shared, "block"), "shared_blocks")
     families = postings.groupBy("node").agg(F.min("pivot").alias("family")).join(nodes, "node")
     weights = families.groupBy("family").agg(F.ceil(F.sum("n_shingles") / F.lit(GROUP_SHINGLES)).alias("parts"))
+    # Similar sets have the same size level or adjacent ones; a group holds one level of a family.
+    level = F.floor(F.log("n_shingles") / F.lit(1.0001 * math.log(100 / percent)))
     members = stored(families.join(weights, "family").select(
-        "node", "doc_id", "text_key", F.xxhash64("family", F.pmod(F.xxhash64("node"), "parts")).alias("bucket")),
-        "token_groups")
+        "node", "doc_id", "text_key", level.alias("level"),
+        F.xxhash64("family", level, F.pmod(F.xxhash64("node"), "parts")).alias("bucket")), "token_groups")
 
     # The matrix: which groups hold which blocks, and so which pairs of groups to open.
-    matrix = postings.join(members, "node").select("block", "bucket").distinct()
-    crossing = (matrix.join(matrix.select("block", F.col("bucket").alias("other")), "block")
-                .filter("bucket < other").select("bucket", "other").distinct())
+    matrix = postings.join(members, "node").select("block", "bucket", "level").distinct()
+    crossing = (matrix.join(matrix.select("block", F.col("bucket").alias("other"), F.col("level").alias("other_level")), "block")
+                .filter("bucket < other AND abs(level - other_level) <= 1").select("bucket", "other").distinct())
     groups = stored(_group_sets(documents, members, shingle_words), "token_groups")
     inside = groups.select("doc_ids", "sets", F.lit(None).cast("array<long>").alias("other_ids"),
                            F.lit(None).cast("array<binary>").alias("other_sets"))
