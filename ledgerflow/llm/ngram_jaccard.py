@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.components import connected_components
-from ledgerflow.llm.tables import bit_filter, list_array, passes, stored
+from ledgerflow.llm.tables import bit_filter, list_array, passes, portions, stored
 from ledgerflow.llm.words import LOWER_WORDS, distinct, hash_words, mix, windows
 from ledgerflow.sources.tables import read_table
 
@@ -37,8 +37,8 @@ GROUP_SHINGLES = 1 << 18
 FILTER_BITS = 24
 # Below this similarity blocks hold fewer than about eight shingles.
 LEAST_BLOCK_PERCENT = 90
-# Texts of a batch that must share a shingle for it to count as frequent.
-FREQUENT_TEXTS = 2
+# Texts of a slice of this many bytes that must share a shingle for it to count as frequent.
+FREQUENT_TEXTS, FREQUENT_BYTES = 2, 1 << 24
 
 
 def shingle_set(hashes: np.ndarray, size: int) -> np.ndarray:
@@ -84,9 +84,9 @@ def prefix_tokens(tokens: np.ndarray, percent: int, frequent: np.ndarray) -> np.
 
 
 def _frequent_shingles(documents: DataFrame, size: int) -> DataFrame:
-    """Shingles that several texts of one batch have.  They only set an order, so any choice gives exact results."""
+    """Shingles that several texts read together have.  They only set an order, so any choice gives exact results."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches, FREQUENT_BYTES):
             hashes, at, _ = hash_words((t.as_py() for t in batch.column(0)), LOWER_WORDS)
             every = np.sort(np.concatenate([shingle_set(hashes[a:b], size) for a, b in zip(at, at[1:])] + [hashes[:0]]))
             k = FREQUENT_TEXTS - 1
@@ -102,7 +102,7 @@ def _fingerprints(documents: DataFrame, size: int, percent: int) -> DataFrame:
         frequent = documents.sparkSession.sparkContext.broadcast(bit_filter(_frequent_shingles(documents, size), FILTER_BITS))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             ids, keys, texts = batch.columns
             hashes, at, _ = hash_words((t.as_py() for t in texts), LOWER_WORDS)
             counts, nodes, blocks = [], [], []
@@ -232,7 +232,7 @@ def _group_sets(documents: DataFrame, members: DataFrame, size: int) -> DataFram
         bit_filter(members.select(F.xxhash64("doc_id", "text_key")), FILTER_BITS))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             batch = batch.filter(pa.array(passes(wanted.value, batch.column(0).to_numpy(zero_copy_only=False))))
             hashes, at, _ = hash_words((t.as_py() for t in batch.column(3)), LOWER_WORDS)
             sets = [shingle_set(hashes[at[i]:at[i + 1]], size).tobytes() for i in range(len(at) - 1)]

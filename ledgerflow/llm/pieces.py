@@ -30,8 +30,8 @@ SPACE = "▁"
 UNKNOWN, CONTROL, UNUSED, BYTE = 2, 3, 5, 6
 UNIGRAM, BPE = 1, 2
 
-# Words that one Python process remembers, about 100 MB; beyond that it starts anew.
-REMEMBERED_WORDS = 400_000
+# Words that one Python process remembers, about 40 MB; beyond that it starts anew.
+REMEMBERED_WORDS = 100_000
 
 
 def _fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:

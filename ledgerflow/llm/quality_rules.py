@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
+from ledgerflow.llm.tables import portions
 from ledgerflow.llm.words import CASED_WORDS, WHITE_SPACE, distinct, hash_words, windows
 from ledgerflow.sources.tables import read_table
 
@@ -181,17 +182,18 @@ def quality_verdict(text: Column, model: LineLabeller, min_words: int = 50, max_
     """
     @F.arrow_udf(VERDICT_SQL)
     def judge(texts: pa.Array) -> pa.Array:
-        texts = [t.as_py() or b"" for t in texts]
-        hashes, at, _ = hash_words(texts, CASED_WORDS)
         rows = []
-        for i, t in enumerate(texts):
-            words = hashes[at[i]:at[i + 1]]
-            features, lengths, repeated_lines = read_lines(t)
-            repeated = repeated_words(words)
-            failed = len(words) < min_words or 100 * repeated > max_repeated_percent * len(words)
-            content = sum(n for n, good in zip(lengths, model.label(features)) if good) / max(sum(lengths), 1)
-            rows.append((len(words), len(t.translate(None, WHITE_SPACE).decode(errors="replace")), _count(t, SYMBOLS),
-                         repeated_lines, repeated, failed, content, not failed and content >= min_content))
+        for part in portions([texts]):
+            part = [t.as_py() or b"" for t in part]
+            hashes, at, _ = hash_words(part, CASED_WORDS)
+            for i, t in enumerate(part):
+                words = hashes[at[i]:at[i + 1]]
+                features, lengths, repeated_lines = read_lines(t)
+                repeated = repeated_words(words)
+                failed = len(words) < min_words or 100 * repeated > max_repeated_percent * len(words)
+                content = sum(n for n, good in zip(lengths, model.label(features)) if good) / max(sum(lengths), 1)
+                rows.append((len(words), len(t.translate(None, WHITE_SPACE).decode(errors="replace")), _count(t, SYMBOLS),
+                             repeated_lines, repeated, failed, content, not failed and content >= min_content))
         columns = list(zip(*rows)) or [()] * len(VERDICT)
         return pa.StructArray.from_arrays([pa.array(c, f.type) for c, f in zip(columns, VERDICT)], fields=list(VERDICT))
 

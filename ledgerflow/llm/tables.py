@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,6 +22,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def portions(batches: Iterable, size: int = 1 << 22) -> Iterator:
+    """Cut record batches or arrays into slices of about ``size`` bytes, of one row at least.
+
+    What a task computes from a slice is several times larger than the slice, so this bounds its memory.
+    """
+    for batch in batches:
+        rows = max(len(batch) * size // max(batch.nbytes, 1), 1)
+        for at in range(0, len(batch), rows):
+            yield batch.slice(at, rows)
+
+
 def bit_filter(df: DataFrame, bits: int, tasks: int = 8) -> np.ndarray:
     """A table of 2**bits bits with the bit of every 64-bit hash in the only column of ``df``.
 
