@@ -1,9 +1,9 @@
 """WARC archives in which equal payloads are stored once.
 
 Page headers are shuffled by payload digest to find the first page of each payload; the others
-become ``revisit`` records that refer to it.  Records are written as text, so each task writes a
-plain WARC file.  Every record's first header names the archive; together with the record mark it
-cannot occur in any payload, and so it parts the records when the archive is read in splits.
+become ``revisit`` records that refer to it.  Records are written as text, so each task writes one
+gzip-compressed WARC file.  Every record's first header names the archive; together with the record
+mark it cannot occur in any payload, and so it parts the records when the archive is read.
 """
 
 from __future__ import annotations
@@ -65,7 +65,7 @@ def write_archive(pages: DataFrame, path: str, least_bytes: int = 100) -> str:
         _header("WARC-Refers-To", F.when(revisits, _record_name(F.col("original")))),
         F.lit(f"Content-Type: application/http;msgtype=response{BREAK}"),
         _header("Content-Length", F.octet_length(block).cast("string")), F.lit(BREAK), block)
-    rows.select(record.alias("record")).write.option("lineSep", 2 * BREAK).text(path)
+    rows.select(record.alias("record")).write.option("lineSep", 2 * BREAK).text(path, compression="gzip")
     return archive
 
 
