@@ -23,6 +23,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +32,7 @@ from ledgerflow.llm.tables import bit_filter, list_array, passes, portions, stor
 from ledgerflow.llm.words import LOWER_WORDS, distinct, hash_words, mix, windows
 from ledgerflow.sources.tables import read_table
 
-# Shingles in one group of the matrix: 2 MB of hashes.
+# Shingles in one group of the matrix: 2 MB of hashes, and of text.
 GROUP_SHINGLES = 1 << 18
 # The bit filters that thin out what is shuffled: 2 MB each.
 FILTER_BITS = 24
@@ -96,7 +97,7 @@ def _frequent_shingles(documents: DataFrame, size: int) -> DataFrame:
 
 
 def _fingerprints(documents: DataFrame, size: int, percent: int) -> DataFrame:
-    """Per row: ``doc_id``, a hash of its text, the size of its set, the set's node and its blocks."""
+    """Per row: ``doc_id``, a hash of its text, the size of its set and of its text, the set's node and its blocks."""
     frequent = None
     if percent < LEAST_BLOCK_PERCENT:
         frequent = documents.sparkSession.sparkContext.broadcast(bit_filter(_frequent_shingles(documents, size), FILTER_BITS))
@@ -113,13 +114,14 @@ def _fingerprints(documents: DataFrame, size: int, percent: int) -> DataFrame:
                 blocks.append(tokens if not len(tokens) else block_hashes(tokens, percent) if frequent is None
                               else prefix_tokens(tokens, percent, frequent.value))
             yield pa.RecordBatch.from_arrays(
-                [ids, keys, pa.array(counts, pa.int64()), pa.array(np.array(nodes, np.uint64).view(np.int64)),
+                [ids, keys, pa.array(counts, pa.int64()), pc.fill_null(pc.binary_length(texts), 0).cast(pa.int64()),
+                 pa.array(np.array(nodes, np.uint64).view(np.int64)),
                  list_array(np.concatenate([*blocks, np.zeros(0, np.uint64)]).view(np.int64), [len(b) for b in blocks])],
-                ["doc_id", "text_key", "n_shingles", "node", "blocks"])
+                ["doc_id", "text_key", "n_shingles", "n_bytes", "node", "blocks"])
 
     return (documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"),
                              F.col("text").cast("binary"))
-            .mapInArrow(read, "doc_id long, text_key long, n_shingles long, node long, blocks array<long>"))
+            .mapInArrow(read, "doc_id long, text_key long, n_shingles long, n_bytes long, node long, blocks array<long>"))
 
 
 def similar_sets(a: list[np.ndarray], b: list[np.ndarray] | None, percent: int) -> list[int]:
@@ -165,7 +167,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     """
     prints = stored(_fingerprints(documents, shingle_words, percent), "shingle_sets")
     named = prints.filter("n_shingles > 0 AND doc_id IS NOT NULL")
-    first = named.groupBy("node").agg(F.min(F.struct("doc_id", "text_key", "n_shingles")).alias("f"))
+    first = named.groupBy("node").agg(F.min(F.struct("doc_id", "text_key", "n_shingles", "n_bytes")).alias("f"))
     nodes = stored(first.select("node", "f.*"), "shingle_sets")
 
     # Blocks that two nodes or more share, with the smallest of them.
@@ -185,7 +187,8 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     postings = stored(named.select("node", "blocks").mapInArrow(thin, "node long, block long").distinct()
                       .join(shared, "block"), "shared_blocks")
     families = postings.groupBy("node").agg(F.min("pivot").alias("family")).join(nodes, "node")
-    weights = families.groupBy("family").agg(F.ceil(F.sum("n_shingles") / F.lit(GROUP_SHINGLES)).alias("parts"))
+    weight = F.greatest(F.col("n_shingles").cast("double"), F.col("n_bytes") / 8)
+    weights = families.groupBy("family").agg(F.ceil(F.sum(weight) / F.lit(GROUP_SHINGLES)).alias("parts"))
     # Similar sets have the same size level or adjacent ones; a group holds one level of a family.
     level = F.floor(F.log("n_shingles") / F.lit(1.0001 * math.log(100 / percent)))
     members = stored(families.join(weights, "family").select(
@@ -196,14 +199,14 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     matrix = postings.join(members, "node").select("block", "bucket", "level").distinct()
     crossing = (matrix.join(matrix.select("block", F.col("bucket").alias("other"), F.col("level").alias("other_level")), "block")
                 .filter("bucket < other AND abs(level - other_level) <= 1").select("bucket", "other").distinct())
-    groups = stored(_group_sets(documents, members, shingle_words), "token_groups")
-    inside = groups.select("doc_ids", "sets", F.lit(None).cast("array<long>").alias("other_ids"),
-                           F.lit(None).cast("array<binary>").alias("other_sets"))
+    groups = stored(_group_texts(documents, members), "token_groups")
+    inside = groups.select("doc_ids", "texts", F.lit(None).cast("array<long>").alias("other_ids"),
+                           F.lit(None).cast("array<binary>").alias("other_texts"))
     across = (crossing.join(groups, "bucket")
               .join(groups.select(F.col("bucket").alias("other"), F.col("doc_ids").alias("other_ids"),
-                                  F.col("sets").alias("other_sets")), "other")
-              .select("doc_ids", "sets", "other_ids", "other_sets"))
-    components = connected_components(inside.unionByName(across).mapInArrow(_open_groups(percent), "a long, b long"))
+                                  F.col("texts").alias("other_texts")), "other")
+              .select("doc_ids", "texts", "other_ids", "other_texts"))
+    components = connected_components(inside.unionByName(across).mapInArrow(_open_groups(percent, shingle_words), "a long, b long"))
 
     classes = (nodes.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
                .select("node", F.coalesce("component", "doc_id").alias("component_id")))
@@ -223,32 +226,32 @@ def without_near_duplicates(documents: DataFrame) -> DataFrame:
     return documents.join(others, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in documents.columns])
 
 
-def _group_sets(documents: DataFrame, members: DataFrame, size: int) -> DataFrame:
-    """One row for each group: its nodes' document ids and shingle sets.
+def _group_texts(documents: DataFrame, members: DataFrame) -> DataFrame:
+    """One row for each group: its nodes' document ids and texts.
 
-    Texts of other documents are left out before anything is shuffled.
+    Other documents are left out before anything is shuffled.  Texts travel instead of their sets, because
+    they compress and hashes do not.
     """
     wanted = documents.sparkSession.sparkContext.broadcast(
         bit_filter(members.select(F.xxhash64("doc_id", "text_key")), FILTER_BITS))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in portions(batches):
-            batch = batch.filter(pa.array(passes(wanted.value, batch.column(0).to_numpy(zero_copy_only=False))))
-            hashes, at, _ = hash_words((t.as_py() for t in batch.column(3)), LOWER_WORDS)
-            sets = [shingle_set(hashes[at[i]:at[i + 1]], size).tobytes() for i in range(len(at) - 1)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:3], pa.array(sets, pa.binary())], ["doc_id", "text_key", "tokens"])
+        for batch in batches:
+            keep = passes(wanted.value, batch.column(0).to_numpy(zero_copy_only=False))
+            yield batch.filter(pa.array(keep)).select(["doc_id", "text_key", "text"])
 
     rows = documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), F.col("text").cast("binary"))
     return (rows.select(F.xxhash64("doc_id", "text_key").alias("row_key"), "*")
-            .mapInArrow(read, "doc_id long, text_key long, tokens binary")
-            .join(members, ["doc_id", "text_key"]).dropDuplicates(["node"])
-            .groupBy("bucket").agg(F.collect_list(F.struct("doc_id", "tokens")).alias("m"))
-            .select("bucket", F.col("m.doc_id").alias("doc_ids"), F.col("m.tokens").alias("sets")))
+            .mapInArrow(read, "doc_id long, text_key long, text binary")
+            .join(members, ["doc_id", "text_key"]).dropDuplicates(["doc_id", "text_key"])
+            .groupBy("bucket").agg(F.collect_list(F.struct("doc_id", "text")).alias("m"))
+            .select("bucket", F.col("m.doc_id").alias("doc_ids"), F.col("m.text").alias("texts")))
 
 
-def _open_groups(percent: int):
-    def sets(row) -> list[np.ndarray]:
-        return [np.frombuffer(s, np.uint64) for s in row.as_py()]
+def _open_groups(percent: int, size: int):
+    def sets(texts) -> list[np.ndarray]:
+        hashes, at, _ = hash_words(texts.as_py(), LOWER_WORDS)
+        return [shingle_set(hashes[a:b], size) for a, b in zip(at, at[1:])]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
