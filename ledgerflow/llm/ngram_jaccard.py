@@ -28,12 +28,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.components import connected_components
-from ledgerflow.llm.tables import bit_filter, list_array, passes, portions, stored
+from ledgerflow.llm.tables import arrow_batch_rows, bit_filter, list_array, passes, portions, stored
 from ledgerflow.llm.words import LOWER_WORDS, distinct, hash_words, mix, windows
 from ledgerflow.sources.tables import read_table
 
 # Shingles in one group of the matrix: 2 MB of hashes, and of text.
 GROUP_SHINGLES = 1 << 18
+# Pairs of groups that a task holds at once.
+GROUP_PAIRS = 2
 # The bit filters that thin out what is shuffled: 2 MB each.
 FILTER_BITS = 24
 # Below this similarity blocks hold fewer than about eight shingles.
@@ -206,7 +208,9 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
               .join(groups.select(F.col("bucket").alias("other"), F.col("doc_ids").alias("other_ids"),
                                   F.col("texts").alias("other_texts")), "other")
               .select("doc_ids", "texts", "other_ids", "other_texts"))
-    components = connected_components(inside.unionByName(across).mapInArrow(_open_groups(percent, shingle_words), "a long, b long"))
+    with arrow_batch_rows(documents.sparkSession, GROUP_PAIRS):
+        links = stored(inside.unionByName(across).mapInArrow(_open_groups(percent, shingle_words), "a long, b long"), "links")
+    components = connected_components(links)
 
     classes = (nodes.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
                .select("node", F.coalesce("component", "doc_id").alias("component_id")))
