@@ -34,8 +34,8 @@ from ledgerflow.sources.tables import read_table
 
 # Shingles in one group of the matrix: 2 MB of hashes, and of text.
 GROUP_SHINGLES = 1 << 18
-# Pairs of groups that a task holds at once.
-GROUP_PAIRS = 2
+# Documents, and pairs of groups, that a task is handed at once.
+DOCUMENT_ROWS, GROUP_PAIRS = 2000, 2
 # The bit filters that thin out what is shuffled: 2 MB each.
 FILTER_BITS = 24
 # Below this similarity blocks hold fewer than about eight shingles.
@@ -167,6 +167,11 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     the component of its text if other documents have one.  Repeated rows are each returned.
     Other columns are ignored.
     """
+    with arrow_batch_rows(documents.sparkSession, DOCUMENT_ROWS):
+        return _classes(documents, shingle_words, percent)
+
+
+def _classes(documents: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     prints = stored(_fingerprints(documents, shingle_words, percent), "shingle_sets")
     named = prints.filter("n_shingles > 0 AND doc_id IS NOT NULL")
     first = named.groupBy("node").agg(F.min(F.struct("doc_id", "text_key", "n_shingles", "n_bytes")).alias("f"))
