@@ -37,8 +37,8 @@ def _raw(spark: SparkSession, folder: str) -> DataFrame:
     return scan_raw_transactions(spark, folder)
 
 
-def _staged(spark: SparkSession, folder: str) -> DataFrame:
-    return staging.dedup_transactions(_raw(spark, folder))
+def _staged(spark: SparkSession, folder: str, calldata: bool = False) -> DataFrame:
+    return staging.dedup_transactions(_raw(spark, folder), calldata=calldata)
 
 
 def _responses(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,6 +53,12 @@ def _messages(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "topic_messages").select(*MESSAGE_COLUMNS)
 
 
+def _written(df: DataFrame, path: str, *by: str) -> DataFrame:
+    """``df`` stored at ``path``, one folder for each value of the columns ``by``, and read back."""
+    df.write.partitionBy(*by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def _chain_topics(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "chain_topics")
 
@@ -85,7 +91,7 @@ def compact_raw_table(spark: SparkSession, folder: str) -> DataFrame:
 def materialize_table(spark: SparkSession, folder: str) -> DataFrame:
     """The staging model stored as a table; a rerun replaces the stored version."""
     root = job_folder(spark, "materialize_table")
-    return models.materialize_table(spark, _staged(spark, folder), "staged_transactions_table", root)
+    return models.materialize_table(spark, _staged(spark, folder, calldata=True), "staged_transactions_table", root)
 
 
 def incremental_staging_merge(spark: SparkSession, folder: str) -> DataFrame:
@@ -160,8 +166,9 @@ def normalize_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_missing_blocks(spark: SparkSession, folder: str) -> DataFrame:
-    """Every fetch attempt marked usable or not; unusable ones are the blocks to fetch again."""
-    return blocks.drop_missing_blocks(_responses(spark, folder))
+    """Every fetch attempt marked usable or not, stored apart: ``usable=false`` is the list to fetch again."""
+    return _written(blocks.drop_missing_blocks(_responses(spark, folder)),
+                    job_folder(spark, "drop_missing_blocks"), "usable")
 
 
 def block_tx_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -206,8 +213,10 @@ def producer_message_parity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def backfill_raw_from_blocks(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw-table rows from archived fetches through the live encode and parse path."""
-    return producer.backfill_raw_from_blocks(_responses(spark, folder))
+    """Rows from archived fetches, through the live encode and parse path, appended to a raw table."""
+    path = job_folder(spark, "backfill_raw_from_blocks")
+    rows = producer.backfill_raw_from_blocks(_responses(spark, folder))
+    return spark.read.schema(rows.schema).parquet(path) if writers.append_batch(rows, path) else rows
 
 
 # ---------------------------------------------------------------- the message log
@@ -230,8 +239,15 @@ def parse_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_malformed(spark: SparkSession, folder: str) -> DataFrame:
-    """Messages parsing rejects, with the reason and the payload as text."""
-    return msg.drop_malformed(_messages(spark, folder))
+    """Messages parsing rejects, with the reason and the payload as text, stored apart from the
+    accepted rows; the number of messages for each reason is logged."""
+    path = job_folder(spark, "drop_malformed")
+    messages = _messages(spark, folder)
+    writers.append_batch(msg.accepted_records(messages), f"{path}/raw")
+    dropped = _written(msg.drop_malformed(messages), f"{path}/dropped")
+    for row in dropped.groupBy("reason").count().collect():
+        log.info("dropped %d messages: %s", row["count"], row.reason)
+    return dropped
 
 
 def epoch_to_timestamp(spark: SparkSession, folder: str) -> DataFrame:
@@ -267,9 +283,12 @@ def duplicate_delivery_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_invalid_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Messages that cannot become raw-table rows, with the reason (the payload is kept
-    in the quarantine table written by the streaming job)."""
-    return route_messages(_messages(spark, folder))[1].select("topic", "partition", "offset", "reason")
+    """Messages that cannot become raw-table rows, with the reason.  They are stored with their
+    payload in a quarantine table, and all others in a raw table."""
+    path = job_folder(spark, "quarantine_invalid_records")
+    valid, quarantined = route_messages(_messages(spark, folder))
+    writers.append_batch(valid, f"{path}/raw")
+    return _written(quarantined, f"{path}/quarantine").select("topic", "partition", "offset", "reason")
 
 
 def append_batches(spark: SparkSession, folder: str) -> DataFrame:
@@ -319,8 +338,10 @@ def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def enforce_table_schema(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw rows held to the table schema, with rows missing required columns set aside."""
-    return quality.enforce_table_schema(_raw(spark, folder))
+    """Raw rows held to the table schema and stored: ``accepted=true`` is the table, and rows missing
+    required columns are set aside in ``accepted=false``."""
+    return _written(quality.enforce_table_schema(_raw(spark, folder)), job_folder(spark, "enforce_table_schema"),
+                    "accepted")
 
 
 def raw_quality_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -382,7 +403,7 @@ def address_first_seen_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 def method_selector_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per chain, day and 4-byte selector: calls and distinct callers."""
-    return activity.method_selector_counts(_staged(spark, folder))
+    return activity.method_selector_counts(_staged(spark, folder, calldata=True))
 
 
 def large_transfers(spark: SparkSession, folder: str) -> DataFrame:
@@ -407,12 +428,12 @@ def block_activity(spark: SparkSession, folder: str) -> DataFrame:
 
 def contract_creations(spark: SparkSession, folder: str) -> DataFrame:
     """Contract-creation transactions with deployer and code size."""
-    return activity.contract_creations(_staged(spark, folder))
+    return activity.contract_creations(_staged(spark, folder, calldata=True))
 
 
 def dust_transfers(spark: SparkSession, folder: str) -> DataFrame:
     """Per chain and day: plain transfers and those moving a value that rounds to zero."""
-    return activity.dust_transfers(_staged(spark, folder))
+    return activity.dust_transfers(_staged(spark, folder, calldata=True))
 
 
 def gas_price_percentiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,17 +22,14 @@ from ledgerflow.operators.staging import dedup_transactions
 from ledgerflow.schemas import RAW_COLUMN_NAMES, raw_schema_with
 
 PARTITION = "block_date"
-# Files written per date partition: spreads a busy day over several writer tasks.
-DEFAULT_SPREAD = 8
 
 
 def _with_partition(df: DataFrame) -> DataFrame:
     return df.withColumn(PARTITION, utc_date(F.col("block_timestamp")))
 
 
-def _write(df: DataFrame, path: str, spread: int, mode: str) -> None:
-    salt = F.pmod(F.xxhash64(F.col("tx_hash")), F.lit(spread))
-    writer = df.repartition(PARTITION, salt).write.mode(mode).partitionBy(PARTITION)
+def _write(df: DataFrame, path: str, mode: str) -> None:
+    writer = df.hint("rebalance", F.col(PARTITION)).write.mode(mode).partitionBy(PARTITION)
     if mode == "overwrite":
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
@@ -44,17 +41,16 @@ def _stored(spark: SparkSession, path: str) -> DataFrame:
     return rows.filter("chain IS NOT NULL OR tx_hash IS NOT NULL")
 
 
-def create_staging_table(raw: DataFrame, path: str, spread: int = DEFAULT_SPREAD) -> None:
+def create_staging_table(raw: DataFrame, path: str) -> None:
     """Write the staging model of ``raw`` as the initial stored table."""
-    _write(_with_partition(dedup_transactions(raw)), path, spread, "overwrite")
+    _write(_with_partition(dedup_transactions(raw)), path, "overwrite")
 
 
 def read_staging_table(spark: SparkSession, path: str) -> DataFrame:
     return _stored(spark, path).select(*RAW_COLUMN_NAMES)
 
 
-def merge_into_staging(spark: SparkSession, path: str, new_rows: DataFrame,
-                       spread: int = DEFAULT_SPREAD) -> None:
+def merge_into_staging(spark: SparkSession, path: str, new_rows: DataFrame) -> None:
     """Upsert ``new_rows`` (12 raw columns) into the stored staging table at ``path``.
 
     A new hash is inserted; a stored row is replaced only when a new row comes first
@@ -82,7 +78,7 @@ def merge_into_staging(spark: SparkSession, path: str, new_rows: DataFrame,
     markers = [(*[None] * len(RAW_COLUMN_NAMES), r[0]) for r in touched_rows if r[0] not in filled]
     if markers:
         merged = merged.unionByName(spark.createDataFrame(markers, merged.schema))
-    _write(merged, path, spread, "overwrite")
+    _write(merged, path, "overwrite")
 
 
 # The merge's result in SQL (DuckDB dialect), used to test it: the staging model over

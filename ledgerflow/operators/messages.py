@@ -100,11 +100,6 @@ def drop_malformed(messages: DataFrame) -> DataFrame:
         F.make_valid_utf8(F.col("value").cast("string")).alias("raw_value"))
 
 
-def drop_counts(messages: DataFrame) -> DataFrame:
-    """Rejected messages per reason."""
-    return drop_malformed(messages).groupBy("reason").agg(F.count(F.lit(1)).alias("messages"))
-
-
 def payload_epochs(messages: DataFrame) -> DataFrame:
     """For each message whose value is a JSON object: the payload's epoch-second block
     and ingestion times and the timestamps they become (null when missing, mistyped

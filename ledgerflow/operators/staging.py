@@ -7,7 +7,7 @@ first, so the result is fully determined whatever the input order or partitionin
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.schemas import RAW_COLUMN_NAMES
@@ -19,19 +19,20 @@ DEDUP_ORDER = [
 ]
 
 
-def dedup_order() -> list[Column]:
-    return [F.col(c).asc_nulls_first() for c in DEDUP_ORDER]
-
-
-def dedup_transactions(raw: DataFrame, key: str = "tx_hash") -> DataFrame:
+def dedup_transactions(raw: DataFrame, key: str = "tx_hash", calldata: bool = True) -> DataFrame:
     """Keep the earliest copy of each hash, the row itself unchanged.
 
+    Without ``calldata`` the result lacks ``input_data``, by far the widest column, which is
+    then neither read nor shuffled.  It is the last column of the order, so copies that only it
+    tells apart are equal in all others and the remaining columns stay the same.
+
     ``row_number() = 1`` over a window compiles to a partial ``WindowGroupLimit`` before
     the shuffle and a final one after it: each map task forwards at most one row per
     hash, so a hash repeated across a third of the table cannot swamp one reducer.
     """
-    w = Window.partitionBy(key).orderBy(*dedup_order())
-    return (raw.select(*RAW_COLUMN_NAMES)
+    dropped = [] if calldata else ["input_data"]
+    w = Window.partitionBy(key).orderBy(*[F.col(c).asc_nulls_first() for c in DEDUP_ORDER if c not in dropped])
+    return (raw.select(*[c for c in RAW_COLUMN_NAMES if c not in dropped])
             .withColumn("_rn", F.row_number().over(w))
             .filter(F.col("_rn") == 1)
             .drop("_rn"))

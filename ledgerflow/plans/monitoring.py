@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.records import utc_hour
 from ledgerflow.operators.messages import PARSED_MESSAGES_CTE, parse_messages
-from ledgerflow.operators.joins import small_side
 from ledgerflow.operators.ranking import prefix_sums_within_groups
 from ledgerflow.operators.staging import dedup_transactions
 from ledgerflow.operators.staging import STAGED_TRANSACTIONS_CTE as _STAGED
@@ -157,7 +156,7 @@ def message_topic_mismatch(messages: DataFrame, chain_topics: DataFrame) -> Data
     their topic, or whose topic the registry does not list."""
     accepted = parse_messages(messages).filter("accepted") \
         .select("topic", "partition", "offset", F.col("chain").alias("payload_chain"))
-    registry = small_side(chain_topics.select("topic", F.col("chain").alias("topic_chain")))
+    registry = chain_topics.select("topic", F.col("chain").alias("topic_chain"))
     joined = accepted.join(registry, "topic", "left")
     return joined.filter(~F.col("topic_chain").eqNullSafe(F.col("payload_chain"))).select(
         "topic", "partition", "offset", "topic_chain", "payload_chain")

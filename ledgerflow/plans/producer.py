@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.hexcodec import hex_to_long
-from ledgerflow.operators.joins import small_side
 from ledgerflow.operators.messages import accepted_records, encode_messages, parse_payloads
 from ledgerflow.operators.normalize import NORMALIZED_CTE, RECORD_SELECT_LIST, normalize_transactions
 from ledgerflow.operators.staging import dedup_transactions
@@ -48,7 +47,7 @@ def responses_for_heads(heads: DataFrame, responses: DataFrame) -> DataFrame:
 def produce_chain_messages(heads: DataFrame, responses: DataFrame, chain_topics: DataFrame) -> DataFrame:
     """One message per transaction of each used response: topic, key and record."""
     records = normalized_from_responses(responses_for_heads(heads, responses))
-    registry = small_side(chain_topics.select("chain", "topic"))
+    registry = chain_topics.select("chain", "topic")
     routed = records.join(registry, "chain")
     return routed.select(
         "topic", F.nullif(F.col("tx_hash"), F.lit("")).alias("message_key"), *RAW_COLUMN_NAMES)
@@ -57,7 +56,7 @@ def produce_chain_messages(heads: DataFrame, responses: DataFrame, chain_topics:
 def publish_messages(records: DataFrame, chain_topics: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Encoded messages routed to their chain's topic, and the records left unsent
     (their chain has no topic)."""
-    registry = small_side(chain_topics.select("chain", "topic"))
+    registry = chain_topics.select("chain", "topic")
     routed = records.select(*RAW_COLUMN_NAMES).join(registry, "chain", "left")
     sent = encode_messages(routed.filter(F.col("topic").isNotNull()), keep=["topic"]) \
         .select("topic", "key", "value")
@@ -71,7 +70,7 @@ def publish_report(records: DataFrame, chain_topics: DataFrame) -> DataFrame:
     Reads only the ``chain`` column, so it costs a narrow scan, and the per-chain
     counts combine map-side.
     """
-    registry = small_side(chain_topics.select("chain", "topic"))
+    registry = chain_topics.select("chain", "topic")
     counts = records.groupBy("chain").agg(F.count(F.lit(1)).alias("messages"))
     return counts.join(registry, "chain", "left").select(
         "chain", "topic", "messages", F.col("topic").isNotNull().alias("sent"))
@@ -86,7 +85,7 @@ def kafka_sink_options(bootstrap_servers: str, extra: dict[str, str] | None = No
 
 def write_messages_by_topic(messages: DataFrame, path: str) -> None:
     """Offline sink: one folder per topic (``topic=<name>``) of key/value rows."""
-    messages.repartition("topic").write.mode("append").partitionBy("topic").parquet(path)
+    messages.hint("rebalance", F.col("topic")).write.mode("append").partitionBy("topic").parquet(path)
 
 
 def backfill_raw_from_blocks(responses: DataFrame) -> DataFrame:

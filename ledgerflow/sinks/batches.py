@@ -74,15 +74,13 @@ def time_batches(messages: DataFrame, seconds: int = 30) -> tuple[DataFrame, int
 
 
 def write_batches_replay_safe(rows: DataFrame, path: str, run_id: str,
-                              columns: list[str] | None = None, spread: int = 8) -> None:
+                              columns: list[str] | None = None) -> None:
     """Write every batch of ``rows`` (with ``batch_id``) to its (run_id, batch_id)
-    partition, replacing earlier writes of the same batches, in a single job.  Each
-    batch is spread over ``spread`` writer tasks by a row hash, so one busy batch is not
-    written by a single task."""
+    partition, replacing earlier writes of the same batches, in a single job.  Adaptive
+    execution sizes the writer tasks, so a small batch gets one file and a busy one many tasks."""
     columns = columns or RAW_COLUMN_NAMES
-    salt = F.pmod(F.xxhash64(*columns), F.lit(spread))
     (rows.select(*columns, "batch_id").withColumn("run_id", F.lit(run_id))
-     .repartition("batch_id", salt)
+     .hint("rebalance", F.col("batch_id"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("run_id", "batch_id").parquet(path))
 

@@ -72,17 +72,15 @@ def read_batched_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*RAW_COLUMN_NAMES)
 
 
-def export_partitioned(raw: DataFrame, path: str, spread: int = 8) -> None:
+def export_partitioned(raw: DataFrame, path: str) -> None:
     """Write the raw table partitioned by chain and UTC block date.
 
-    Rows are shuffled on (chain, block_date, a hash of the row spread over ``spread``
-    values) so each folder gets a few files and a chain-day holding most rows is still
-    written by several tasks.  The hash is deterministic, so a retried task writes the
-    same rows.
+    Rows are gathered by chain and date, and adaptive execution splits or merges the
+    partitions by their measured size: a small day gets one file, and a chain-day holding
+    most rows is written by many tasks.
     """
-    salt = F.pmod(F.xxhash64(*RAW_COLUMN_NAMES), F.lit(spread))
     (raw.select(*RAW_COLUMN_NAMES).withColumn("block_date", utc_date(F.col("block_timestamp")))
-     .repartition("chain", "block_date", salt)
+     .hint("rebalance", F.col("chain"), F.col("block_date"))
      .write.mode("overwrite").partitionBy("chain", "block_date").parquet(path))
 
 

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.schemas import MESSAGE_COLUMNS, MESSAGE_SCHEMA
-from ledgerflow.operators.joins import small_side
 from ledgerflow.sources.tables import read_table
 
 
@@ -60,7 +59,7 @@ def select_topics(messages: DataFrame, chain_topics: DataFrame) -> DataFrame:
     A left-semi join: the registry holds one row per chain, and once its size is
     checked it is broadcast, so the log is never shuffled.
     """
-    return messages.join(small_side(listed_topics(chain_topics)), "topic", "left_semi") \
+    return messages.join(listed_topics(chain_topics), "topic", "left_semi") \
         .select(*MESSAGE_COLUMNS)
 
 

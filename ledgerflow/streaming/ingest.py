@@ -166,21 +166,38 @@ def read_windowed_activity(spark: SparkSession, path: str) -> DataFrame:
 
 
 def start_dedup_within_watermark(messages: DataFrame, table_path: str, checkpoint: str,
-                                 delay: str = "1 hour", available_now: bool = False,
+                                 delay_s: int = 3600, available_now: bool = False,
                                  trigger: str = DEFAULT_TRIGGER) -> StreamingQuery:
-    """Append accepted rows, dropping a message whose hash already arrived within
-    ``delay`` (by append time); state expires with the watermark.  A hash seen in an
-    earlier micro-batch keeps that first arrival; among repeats inside one micro-batch
-    the first one processed is kept."""
+    """Append accepted rows, dropping a message when another one of its hash was appended
+    to the log at most ``delay_s`` before it, or was read by an earlier micro-batch and lies at
+    most ``delay_s`` away.  A hash not seen before is kept however late it comes.
+
+    Each micro-batch stores its hashes and append times next to the checkpoint.  Later batches
+    read only those within ``delay_s`` of their own times, so the work stays bounded.
+    """
     run_id = run_id_for(checkpoint)
-    rows = (accepted_stream(messages, keep=["timestamp"])
-            .withWatermark("timestamp", delay)
-            .dropDuplicatesWithinWatermark(["tx_hash"]))
+    seen = f"{checkpoint.rstrip('/')}-seen"
+    near = delay_s * 1_000_000
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch_replay_safe(batch, table_path, run_id, batch_id)
+        rows = batch.withColumn("_at", F.unix_micros("timestamp")).persist()
+        try:
+            times = rows.agg(F.min("_at").alias("lo"), F.max("_at").alias("hi")).first()
+            rows.select("tx_hash", "_at").write.mode("overwrite").parquet(f"{seen}/batch_id={batch_id}")
+            order = Window.partitionBy("tx_hash").orderBy("_at", *TRACE_COLUMNS)
+            before = F.lag("_at").over(order)
+            fresh = rows.withColumn("_before", before).filter(F.col("_before").isNull() | (F.col("_at") - F.col("_before") > near))
+            if batch_id and times.lo is not None:
+                earlier = (batch.sparkSession.read.schema("tx_hash string, _at bigint, batch_id bigint").parquet(seen)
+                           .filter((F.col("batch_id") < batch_id) & F.col("_at").between(times.lo - near, times.hi + near))
+                           .select(F.col("tx_hash").alias("_hash"), F.col("_at").alias("_seen")))
+                repeated = (F.col("tx_hash") == F.col("_hash")) & (F.abs(F.col("_at") - F.col("_seen")) <= near)
+                fresh = fresh.join(earlier, repeated, "left_anti")
+            write_batch_replay_safe(fresh, table_path, run_id, batch_id)
+        finally:
+            rows.unpersist()
 
-    return _start(rows, write, checkpoint, available_now, trigger)
+    return _start(accepted_stream(messages, keep=["timestamp", *TRACE_COLUMNS]), write, checkpoint, available_now, trigger)
 
 
 def start_merge_into_staging(messages: DataFrame, staging_path: str, checkpoint: str,

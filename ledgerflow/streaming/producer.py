@@ -11,35 +11,38 @@ from ledgerflow.plans.producer import normalized_from_responses
 from ledgerflow.schemas import RAW_COLUMN_NAMES
 from ledgerflow.sinks.writers import run_id_for
 from ledgerflow.functions.hexcodec import hex_to_long
-from ledgerflow.operators.joins import small_side
 from ledgerflow.sources.heads import block_heads
 
 MESSAGE_OUTPUT = ["topic", "message_key", *RAW_COLUMN_NAMES]
 
 
 def start_heads_to_messages(heads: DataFrame, responses: DataFrame, chain_topics: DataFrame,
-                            out_path: str, checkpoint: str, repeat_window: str = "24 hours",
+                            out_path: str, checkpoint: str,
                             available_now: bool = False, trigger: str = "30 seconds") -> StreamingQuery:
     """Valid heads of the stream select archived responses; their transactions become
     messages written to one folder per topic.
 
-    A head repeated within ``repeat_window`` (by arrival time) is dropped, so a
-    response is used once; the checkpoint records which heads were read, so a restart
-    resolves no head twice.  Each micro-batch joins only its own head keys against the
-    responses and parses only the matched bodies.  A micro-batch holds the heads of
-    one trigger interval, so its keys are broadcast (after a bounded count) and the
-    response bodies never cross a shuffle.
+    Each micro-batch stores the blocks it resolves next to the checkpoint and skips those
+    of earlier batches, so a block is published once however late its head comes or is
+    repeated, and a replayed batch makes the same choice again.  Each micro-batch joins
+    only its own head keys against the responses and parses only the matched bodies.
     """
     run_id = run_id_for(checkpoint)
-    keys = (block_heads(heads)
-            .withWatermark("received_at", repeat_window)
-            .dropDuplicatesWithinWatermark(["chain", "block_number"])
-            .select("chain", "block_number"))
+    keys = block_heads(heads).select("chain", "block_number")
+    handled = f"{checkpoint.rstrip('/')}-resolved"
     keyed = responses.withColumn("_requested", hex_to_long(F.col("requested"), invalid_as_zero=False))
     registry = chain_topics.select("chain", "topic")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch_keys = small_side(batch.withColumnRenamed("block_number", "_requested"))
+        fresh = batch.distinct()
+        if batch_id:
+            earlier = (batch.sparkSession.read.schema("chain string, block_number bigint, batch_id bigint")
+                       .parquet(handled).filter(F.col("batch_id") < batch_id))
+            fresh = fresh.join(earlier, ["chain", "block_number"], "left_anti")
+        own = f"{handled}/batch_id={batch_id}"
+        fresh.write.mode("overwrite").parquet(own)
+        batch_keys = (batch.sparkSession.read.schema(fresh.schema).parquet(own)
+                      .withColumnRenamed("block_number", "_requested"))
         matched = keyed.join(batch_keys, ["chain", "_requested"], "left_semi").drop("_requested")
         records = normalized_from_responses(matched).join(registry, "chain")
         out = records.select("topic", F.nullif(F.col("tx_hash"), F.lit("")).alias("message_key"),

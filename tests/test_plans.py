@@ -36,6 +36,12 @@ def test_staged_report_keeps_one_dedup_shuffle(spark, sf001):
     assert text.count("hashpartitioning(tx_hash") == 1
 
 
+def test_staged_reports_leave_calldata_unread(spark, sf001):
+    from ledgerflow import jobs
+    for job in (jobs.hourly_chain_activity, jobs.address_activity, jobs.fee_by_receiver, jobs.late_arrivals):
+        assert "input_data" not in plan(job(spark, sf001))
+
+
 def test_normalisation_has_no_python(spark, sf001):
     text = plan(normalized_from_responses(read_table(spark, sf001, "block_responses")))
     assert "Python" not in text and "ArrowEval" not in text and "BatchEval" not in text

@@ -126,6 +126,23 @@ def test_dedup_within_watermark_keeps_first_arrival(spark, scratch):
     assert dict(got)["0x1"] == 1.0
 
 
+def test_late_first_message_is_kept(spark, scratch):
+    import datetime as dt
+    import json
+    noon = dt.datetime(2026, 2, 8, 12)
+    schema = ("key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, "
+              "timestampType int")
+    # made-up messages for the test: hash and hours after noon
+    for i, (h, hours) in enumerate([("0x1", 0), ("0x2", -9), ("0x1", -0.5), ("0x1", 5), ("0x2", -9)]):
+        value = json.dumps({"chain": "base", "tx_hash": h, "block_number": i}).encode("utf-8")
+        row = (None, value, "t", 0, i, noon + dt.timedelta(hours=hours), 0)
+        spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(f"{scratch}/log")
+    stream = read_message_stream(spark, f"{scratch}/log", max_files_per_trigger=1)
+    ingest.start_dedup_within_watermark(stream, f"{scratch}/raw", f"{scratch}/cp", available_now=True).awaitTermination()
+    kept = sorted((r.tx_hash, r.block_number) for r in read_batched_table(spark, f"{scratch}/raw").collect())
+    assert kept == [("0x1", 0), ("0x1", 3), ("0x2", 1)]
+
+
 def test_final_only_windows_are_written_once_closed(spark, scratch):
     import datetime as dt
     import json
