@@ -72,7 +72,9 @@ def write_archive(pages: DataFrame, path: str, least_bytes: int = 100) -> str:
 def read_archive(spark: SparkSession, path: str, archive: str) -> DataFrame:
     """The records of an archive: ``page_id, url, record_type, refers_to, payload`` (binary; null for revisits),
     ``payload_bytes`` and ``payload_digest`` (of the full payload; for responses counted and digested anew)."""
-    lines = spark.read.option("lineSep", 2 * BREAK + _first_line(archive)).text(path)
+    # Line breaks before the separator are not part of it: blocks end in line breaks too, and a separator that
+    # seems to begin early is missed where a read buffer ends inside it.  Each file begins with an empty piece.
+    lines = spark.read.option("lineSep", _first_line(archive)).text(path).filter("value != ''")
     head = F.substring_index("value", 2 * BREAK, 1)
     rows = lines.select(head.alias("head"), F.substr("value", F.length(head) + 5).cast("binary").alias("block"))
 

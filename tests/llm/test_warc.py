@@ -45,5 +45,12 @@ def test_missing_and_repeated_pages(spark, scratch):
         (0, "revisit", 3), (3, "response", None), (3, "response", None), (4, "revisit", 3)]
 
 
+def test_many_revisits_are_all_read(spark, scratch):
+    """Revisits end in the line breaks that also part records, wherever a read buffer ends."""
+    pages = spark.range(400_000).selectExpr("id AS page_id", "concat('http://a/', id) AS url", "repeat('t', 100) AS html")
+    rows = warc.read_archive(spark, scratch, warc.write_archive(pages.coalesce(1), scratch))
+    assert rows.selectExpr("count(*)", "count(DISTINCT page_id)", "count_if(record_type = 'revisit')").first()[:] == (400_000, 400_000, 399_999)
+
+
 def test_empty_table(spark, scratch):
     assert archive(spark, scratch, []).collect() == []
