@@ -46,7 +46,10 @@ SENTENCES = {
                      "GNU General Public License as published by the Free Software Foundation, either version 3 of "
                      "the License, or (at your option) any later version."],
     "gpl-2-notice": ["This work is licensed under the GNU General Public License, version 2.",
-                     "Licensed under the GNU General Public License, version 2."],
+                     "Licensed under the GNU General Public License, version 2.",
+                     "This program is free software; you can redistribute it and/or modify it under the terms of the "
+                     "GNU General Public License as published by the Free Software Foundation; either version 2 of "
+                     "the License, or (at your option) any later version."],
     "mpl-2-notice": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
     "cc-by-nc-4-notice": ["Licensed under CC BY-NC 4.0.", "This work is licensed under CC BY-NC 4.0."],
     "cc-by-4-notice": ["Licensed under CC BY 4.0.", "This work is licensed under CC BY 4.0."],
@@ -72,6 +75,11 @@ RULES = [
 # One of these words is in every known sentence.
 ANCHORS = "(?i)licen[sc]e|permi(?:t|ssion)|redistribution"
 
+# Where a text is cut: punctuation before white space, a line without words, a bracket that ends a line.
+CUT = r"(?<=[.:;!?])\s+|\n[^\p{L}\p{N}\n]*\n|(?<=\))\s*\n"
+# Known sentences hold such places too ("v. 2.0", "free software; you can") and are in up to this many pieces.
+MOST_PIECES = 4
+
 
 def normalise(sentence: Column) -> Column:
     """Lower-case words with single spaces: punctuation, quotes, list marks and line breaks do not count."""
@@ -82,14 +90,23 @@ def normalise(sentence: Column) -> Column:
 def sentence_ids(text: Column) -> Column:
     """Identifiers of the known sentences of a text, in order.
 
-    A sentence ends with punctuation before white space, or at an empty line.  Where it is not known as
-    a whole, its lines are tried, for notices that stand on a line of their own.
+    A text is cut at punctuation before white space and at lines without words.  A known sentence is one
+    such piece or several in a row.  Where none begins with a piece, its lines are tried, for notices that
+    stand on a line of their own.
     """
     known = F.create_map(*[x for name, wordings in SENTENCES.items() for w in wordings for x in (normalise(F.lit(w)), F.lit(name))])
-    identify = lambda s: F.try_element_at(known, normalise(s))
-    sentences = F.split(text, r"(?<=[.:;!?])\s+|\n[ \t\r]*\n|(?<=\))\s*\n")
-    found = F.flatten(F.transform(sentences, lambda s: F.when(identify(s).isNotNull(), F.array(identify(s)))
-                                  .otherwise(F.transform(F.split(s, "\n"), identify))))
+    identify = lambda words: F.try_element_at(known, words)
+
+    def find(pieces: Column) -> Column:
+        begins = lambda i: F.coalesce(*[identify(F.concat_ws(" ", *[F.get(pieces, i + k)["words"] for k in range(n)]))
+                                        for n in range(1, MOST_PIECES + 1)])
+        return F.flatten(F.transform(pieces, lambda piece, i: F.when(begins(i).isNotNull(), F.array(begins(i))).otherwise(
+            F.transform(F.split(piece["text"], "\n"), lambda line: identify(normalise(line))))))
+
+    pieces = F.filter(F.transform(F.split(text, CUT), lambda s: F.struct(s.alias("text"), normalise(s).alias("words"))),
+                      lambda piece: piece["words"] != "")
+    # As the one element of an array, the pieces are made once and not for each of them.
+    found = F.get(F.transform(F.array(pieces), find), F.lit(0))
     return F.when(text.rlike(ANCHORS), F.array_compact(found)).otherwise(F.array().cast("array<string>"))
 
 

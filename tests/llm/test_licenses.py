@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import re
+import textwrap
 
 from ledgerflow.llm import licenses
 from ledgerflow.sources.tables import read_table
@@ -31,6 +32,17 @@ def test_rules(documents):
     assert {r["doc_id"]: r["licenses"] for r in licenses.recognise(df).collect()} == {i: want for i, (_, want) in enumerate(cases)}
 
 
+def test_every_wording_is_recognised_when_wrapped(documents):
+    """Each known sentence once, in comment blocks of several widths between other lines."""
+    cases = [(name, f"/*\n * Copyright 2020 Somebody\n *\n * {lines}\n *\n * More text\n */")
+             for name, wordings in licenses.SENTENCES.items() for w in wordings for width in (30, 55, 72, 1000)
+             for lines in ["\n * ".join(textwrap.wrap(w, width))]]
+    rows = licenses.recognise(documents([(i, t) for i, (_, t) in enumerate(cases)])).collect()
+    assert {r["doc_id"]: r["sentence_ids"] for r in rows} == {i: [name] for i, (name, _) in enumerate(cases)}
+    named = {cases[r["doc_id"]][0]: r["licenses"] for r in rows}
+    assert (named["gpl-2-notice"], named["gpl-3-notice"], named["mpl-2-notice"]) == (["GPL-2.0"], ["GPL-3.0"], ["MPL-2.0"])
+
+
 def test_every_notice_in_given_documents(spark, sf001):
     """Every line that speaks of a licence in the given texts is a known notice."""
     found = {r["doc_id"]: len(r["sentence_ids"]) for r in licenses.license_report(spark, sf001).collect()}
