@@ -8,6 +8,7 @@ over all documents.  The first document with a chunk keeps it; in others it can
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -48,8 +49,16 @@ def chunk_ends(text: bytes) -> np.ndarray:
         span *= 2
     # low[i] is now the least of h[i : i + REACH]; a cut is below all before and not above any after it.
     at = np.arange(REACH, len(h) - REACH)
-    cuts = at[(h[at] < low[at - REACH]) & (h[at] <= low[at + 1])]
-    return np.append(cuts + 1, len(text))
+    at = at[(h[at] <= low[at - REACH]) & (h[at] <= low[at + 1])]
+    cuts = at[h[at] < low[at - REACH]]
+    if len(cuts) < len(at):
+        # Where a short phrase repeats, equally low places follow each other and none is below all before it.
+        # Those further than REACH from the last cut are cuts too: they lie alike in the phrase in every copy.
+        places, cuts, k = at.tolist(), [], 0
+        while k < len(places):
+            cuts.append(places[k])
+            k = bisect_right(places, places[k] + REACH, k)
+    return np.append(np.array(cuts, np.int64) + 1, len(text))
 
 
 def _chunks(documents: DataFrame) -> DataFrame:

@@ -54,6 +54,18 @@ def test_finds_copied_passages_only(documents):
         assert row["repeated_bytes"] == (row["shared_bytes"] if one["repeated"] else 0)
 
 
+def test_finds_copied_passages_that_repeat_a_phrase(documents):
+    """Made-up phrases of up to 32 bytes and single letters, repeated between different surroundings."""
+    rng = random.Random(9)
+    phrases = ["buy cheap pills online now ", "=", "ab ", *(invented(rng, 40)[:n] for n in range(5, 33))]
+    passages = [(p * 324)[:324] for p in phrases]
+    rows = [(2 * k + copy, f"{invented(rng, rng.randint(20, 60))} {p} {invented(rng, rng.randint(20, 60))}")
+            for k, p in enumerate(passages) for copy in (0, 1)]
+    found = {row["doc_id"]: row["shared_bytes"] for row in r.repeated_passages(documents(rows)).collect()}
+    assert set(found) == {doc for doc, _ in rows}
+    assert min(found.values()) >= 324 / 2 and max(found.values()) <= 324 + 32
+
+
 def test_copies_missing_ids_and_empty_table(documents):
     text = invented(random.Random(7), 80)
     rows = r.repeated_passages(documents([(4, text), (4, text), (None, text), (9, text + text)])).collect()
