@@ -25,7 +25,9 @@ EMAIL = r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Z
 ADDRESS = r"(?:(?<![0-9])|\G)[0-9]++(?:\.[0-9]++){3}"
 CARD = r"[0-9]++(?:[\x20-][0-9]++)*+"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-IDENTIFIER = r"(?<![A-Za-z0-9_.+-])(?=[A-Za-z_.+-]*+[0-9])[A-Za-z0-9_.+-]++"
+# Identifiers may go on in groups of digits, as in "(030) 123 4567", "030/1234567" or "DE00 1234 5678".
+IDENTIFIER = (r"(?<![A-Za-z0-9_.+-])(?:\([0-9]++\)[\x20/-]?+(?=[0-9]))?+(?=[A-Za-z_.+-]*+[0-9])[A-Za-z0-9_.+-]++"
+              r"(?:(?<=[0-9-])(?:[\x20/]|[\x20/-]?+\([0-9]++\)[\x20/-]?+)[0-9]++(?:[.-][0-9]++)*+(?![A-Za-z_@]|:[0-9]))*+")
 
 OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 # A label is the last word before an identifier, up to its colon, equals or number sign.

@@ -52,6 +52,18 @@ def test_labels_reveal_unseen_identifiers(documents):
     assert all(len(got[k]) == 1 for k in range(9))
 
 
+def test_labels_reveal_identifiers_written_in_groups(documents):
+    """Made-up contacts: full numbers teach the label, national ones in groups follow it."""
+    rows = [(k, f"call phone: +1 555 010 99{k:02}.") for k in range(40)]
+    numbers = ["030 1234567", "(030) 1234567", "0171 2345678", "(030)1234567", "030/123 45 67", "030-123-4567", "0049 (0)30 1234567",
+               "01 23 45 67 89", "0 3 0 1", "555-0199"]
+    rows += [(100 + k, f"my phone: {n} or 5th") for k, n in enumerate(numbers)]
+    rows += [(200, "phone: 0171 2345678 10:30 or"), (201, "phone: 0171 2345678 3rd floor"), (202, "phone: 12 or 13"), (203, "order: 030 1234567")]
+    got = {r["doc_id"]: r["text"] for r in p.mask_personal_data(documents(rows)).collect() if r["doc_id"] >= 100}
+    assert got == {**{100 + k: "my phone: [PHONE] or 5th" for k in range(len(numbers))}, 200: "phone: [PHONE] 10:30 or",
+                   201: "phone: [PHONE] 3rd floor", 202: "phone: 12 or 13", 203: "order: 030 1234567"}
+
+
 def test_masks_and_keeps_columns(documents):
     df = documents([(1, "a é@b.cd x@y.zz, 1.2.3.4!"), (1, None), (None, "no"), (3, "card 4539578763621486")]).selectExpr("*", "7 AS row", "8 AS spans")
     rows = p.mask_personal_data(df)
