@@ -22,10 +22,12 @@ from ledgerflow.operators.staging import dedup_transactions
 from ledgerflow.schemas import RAW_COLUMN_NAMES, raw_schema_with
 
 PARTITION = "block_date"
+# True in the row that marks a date whose last row has moved away.
+EMPTIED = "emptied"
 
 
 def _with_partition(df: DataFrame) -> DataFrame:
-    return df.withColumn(PARTITION, utc_date(F.col("block_timestamp")))
+    return df.withColumn(PARTITION, utc_date(F.col("block_timestamp"))).withColumn(EMPTIED, F.lit(False))
 
 
 def _write(df: DataFrame, path: str, mode: str) -> None:
@@ -36,9 +38,8 @@ def _write(df: DataFrame, path: str, mode: str) -> None:
 
 
 def _stored(spark: SparkSession, path: str) -> DataFrame:
-    # A row of nulls marks a date whose last row has moved away.
-    rows = spark.read.schema(raw_schema_with((PARTITION, "date"))).parquet(path)
-    return rows.filter("chain IS NOT NULL OR tx_hash IS NOT NULL")
+    rows = spark.read.schema(raw_schema_with((PARTITION, "date"), (EMPTIED, "boolean"))).parquet(path)
+    return rows.filter(~F.coalesce(EMPTIED, F.lit(False)))
 
 
 def create_staging_table(raw: DataFrame, path: str) -> None:
@@ -61,7 +62,8 @@ def merge_into_staging(spark: SparkSession, path: str, new_rows: DataFrame) -> N
     """
     incoming = _with_partition(new_rows.select(*RAW_COLUMN_NAMES))
     stored = _stored(spark, path)
-    holding = stored.select("tx_hash", PARTITION).join(incoming.select("tx_hash"), "tx_hash", "left_semi")
+    hashes = incoming.select(F.col("tx_hash").alias("incoming_hash"))
+    holding = stored.select("tx_hash", PARTITION).join(hashes, F.col("tx_hash").eqNullSafe(F.col("incoming_hash")), "left_semi")
     touched_rows = holding.select(PARTITION).union(incoming.select(PARTITION)).distinct().collect()
     if not touched_rows:
         return
@@ -75,7 +77,7 @@ def merge_into_staging(spark: SparkSession, path: str, new_rows: DataFrame) -> N
     merged = merged.checkpoint(eager=True)
     # Only dates that get a row are overwritten, so a date that has lost its last one gets a marker.
     filled = {r[0] for r in merged.select(PARTITION).distinct().collect()}
-    markers = [(*[None] * len(RAW_COLUMN_NAMES), r[0]) for r in touched_rows if r[0] not in filled]
+    markers = [(*[None] * len(RAW_COLUMN_NAMES), r[0], True) for r in touched_rows if r[0] not in filled]
     if markers:
         merged = merged.unionByName(spark.createDataFrame(markers, merged.schema))
     _write(merged, path, "overwrite")

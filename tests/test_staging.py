@@ -98,3 +98,14 @@ def test_merge_that_empties_a_date_leaves_one_row(spark, scratch):
     for _ in range(2):
         merge_into_staging(spark, scratch, row(2))
         assert [r["block_timestamp"].day for r in read_staging_table(spark, scratch).collect()] == [2]
+
+
+def test_merge_keeps_a_row_without_chain_and_hash(spark, scratch):
+    """The staging model holds one such row, whichever date it is on."""
+    make = lambda *rows: spark.createDataFrame(list(rows), RAW_SCHEMA)
+    late, early = row(None, None, 2, D(2026, 2, 3)), row(None, None, 1, D(2026, 2, 2))
+    create_staging_table(make(late, row("base", "0x1", 1, D(2026, 2, 3))), scratch)
+    for new in (row("base", "0x2", 3, D(2026, 2, 3)), early, late):
+        merge_into_staging(spark, scratch, make(new))
+    stored = [(r["tx_hash"], r["block_number"]) for r in read_staging_table(spark, scratch).collect()]
+    assert sorted(stored, key=str) == [("0x1", 1), ("0x2", 3), (None, 1)]
