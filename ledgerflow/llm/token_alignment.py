@@ -27,7 +27,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.tables import list_array, portions, stored
+from ledgerflow.llm.tables import arrow_batch_rows, list_array, portions, stored
 from ledgerflow.sources.tables import read_table
 
 # How byte-level vocabularies split a text before they merge bytes.
@@ -253,12 +253,15 @@ def alignment_report(spark: SparkSession, folder: str, vocabularies: str | None
     for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"):
         with open(os.path.join(where, name), "rb") as f:
             data.append(f.read())
-    encoded = stored(encode_both(read_table(spark, folder, "documents"), *data), "encoded")
-    counts = stored(link_counts(encoded, *data), "link_counts")
     ids = F.transform("groups", lambda g: F.concat_ws("|", F.array_join(g["a"], ","), F.array_join(g["b"], ",")))
-    groups = token_groups(encoded, *data).select(
-        "row", "doc_id", F.size("a").cast("long").alias("n_a"), F.size("b").cast("long").alias("n_b"),
-        F.size("groups").cast("long").alias("n_groups"),
-        F.when(F.size("groups") > 0, F.sha2(F.array_join(ids, ";").cast("binary"), 256)).otherwise("").alias("groups_sha256"))
-    return groups.join(link_scores(encoded, counts, *data), "row").select(
-        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+    # A document's ids take several times the room of its text.
+    with arrow_batch_rows(spark, 500):
+        encoded = stored(encode_both(read_table(spark, folder, "documents"), *data), "encoded")
+        counts = stored(link_counts(encoded, *data), "link_counts")
+        scores = link_scores(encoded, counts, *data)
+        groups = stored(token_groups(encoded, *data).select(
+            "row", "doc_id", F.size("a").cast("long").alias("n_a"), F.size("b").cast("long").alias("n_b"),
+            F.size("groups").cast("long").alias("n_groups"),
+            F.when(F.size("groups") > 0, F.sha2(F.array_join(ids, ";").cast("binary"), 256)).otherwise("").alias("groups_sha256")),
+            "token_groups")
+    return groups.join(scores, "row").select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
