@@ -83,15 +83,13 @@ def dedup_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def compact_raw_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw table without whole-row repeats, stored as a new version."""
-    return writers.publish_version(spark, staging.compact_rows(_raw(spark, folder)),
-                                   job_folder(spark, "compact_raw_table"), "raw_transactions_compacted")
+    """The raw table without whole-row repeats, stored as a catalog table that a rerun replaces."""
+    return writers.publish_version(staging.compact_rows(_raw(spark, folder)), "raw_transactions_compacted")
 
 
 def materialize_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The staging model stored as a table; a rerun replaces the stored version."""
-    root = job_folder(spark, "materialize_table")
-    return models.materialize_table(spark, _staged(spark, folder, calldata=True), "staged_transactions_table", root)
+    """The staging model stored as a catalog table that a rerun replaces."""
+    return writers.publish_version(_staged(spark, folder, calldata=True), "staged_transactions_table")
 
 
 def incremental_staging_merge(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,8 +111,7 @@ def partitioned_raw_export(spark: SparkSession, folder: str) -> DataFrame:
 def build_models(spark: SparkSession, folder: str) -> DataFrame:
     """Build the starter models and the staging view; report each model's row count."""
     models.register_table_path(spark, "raw_transactions", table_path(folder, "raw_transactions"))
-    return models.build_models(spark, models.starter_models("raw_transactions"),
-                               job_folder(spark, "build_models"))
+    return models.build_models(spark, models.starter_models("raw_transactions"))
 
 
 # ---------------------------------------------------------------- transforms of block fetches

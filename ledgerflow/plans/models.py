@@ -1,72 +1,50 @@
 """Models: named SELECTs over the raw table, stored as views or tables.
 
-A model is a function returning a DataFrame.  ``materialize_view`` registers it as a
-view that is recomputed on every read; ``materialize_table`` stores its result and
-publishes it under the name, replacing the previous version.  ``build_models`` builds
-a set of models in dependency order and reports what each one holds.
+Both kinds are entries of the session's catalog: every session that shares it can read
+them, and with a persistent catalog they outlive the application.  A view is SQL text
+that is planned anew on every read; a table is a stored result that a rerun replaces.  ``build_models`` builds a set of
+models in dependency order and reports what each one holds.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerflow.operators.staging import staging_sql
 from ledgerflow.sinks.writers import publish_version
 
 
-def materialize_view(df: DataFrame, name: str) -> DataFrame:
-    """Register ``df`` as the view ``name`` (created or replaced).
-
-    A view made from a DataFrame keeps the file listing it was planned with; use
-    ``materialize_sql_view`` for a model over a table that keeps growing.
-    """
-    df.createOrReplaceTempView(name)
-    return df.sparkSession.table(name)
-
-
-def materialize_sql_view(spark: SparkSession, name: str, sql: str) -> DataFrame:
+def materialize_view(spark: SparkSession, name: str, sql: str) -> DataFrame:
     """Create or replace the view ``name`` as SQL text.  Spark re-plans the text on
     every read, listing the tables' files again, so rows appended since show at once."""
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {sql}")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {sql}")
     return spark.table(name)
 
 
 def register_table_path(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> DataFrame:
     """Name the table stored at ``path`` as a view whose files are listed on each read."""
-    return materialize_sql_view(spark, name, f"SELECT * FROM {fmt}.`{path}`")
-
-
-def materialize_table(spark: SparkSession, df: DataFrame, name: str, root: str) -> DataFrame:
-    """Store ``df`` as a new version under ``root`` and publish it as ``name``."""
-    return publish_version(spark, df, root, name)
+    return materialize_view(spark, name, f"SELECT * FROM {fmt}.`{path}`")
 
 
 def staged_transactions_view(spark: SparkSession, raw_table: str, name: str = "staged_transactions") -> DataFrame:
     """The staging view over a named raw table: recomputed on every read, so rows
     appended to the raw table show at once."""
-    return materialize_sql_view(spark, name, staging_sql(raw_table))
+    return materialize_view(spark, name, staging_sql(raw_table))
 
 
 @dataclass
 class Model:
     name: str
-    materialized: str  # 'table', 'view' (from a DataFrame) or 'sql_view' (from SQL text)
-    build: Callable[[SparkSession], DataFrame | str]
+    materialized: str  # 'table' or 'view'
+    sql: str
     depends_on: list[str] = field(default_factory=list)
 
 
-def first_model(spark: SparkSession) -> DataFrame:
-    """Starter model: one integer column ``id`` holding 1 and null."""
-    return spark.sql("SELECT 1 AS id UNION ALL SELECT CAST(NULL AS INT) AS id")
-
-
-def second_model(spark: SparkSession) -> DataFrame:
-    """Starter model: the rows of ``first_model`` where id = 1 (null drops out)."""
-    return spark.table("first_model").filter(F.col("id") == 1)
+# One integer column ``id`` holding 1 and null, and its rows where id = 1 (null drops out).
+FIRST_MODEL = "SELECT 1 AS id UNION ALL SELECT CAST(NULL AS INT) AS id"
+SECOND_MODEL = "SELECT id FROM first_model WHERE id = 1"
 
 
 def build_order(models: list[Model]) -> list[Model]:
@@ -91,28 +69,24 @@ def build_order(models: list[Model]) -> list[Model]:
     return done
 
 
-def build_models(spark: SparkSession, models: list[Model], root: str) -> DataFrame:
+def build_models(spark: SparkSession, models: list[Model]) -> DataFrame:
     """Build every model in dependency order and report (model, materialized, rows)."""
     report = []
     for m in build_order(models):
-        built_from = m.build(spark)
         if m.materialized == "table":
-            built = materialize_table(spark, built_from, m.name, f"{root}/{m.name}")
-        elif m.materialized == "sql_view":
-            built = materialize_sql_view(spark, m.name, built_from)
+            built = publish_version(spark.sql(m.sql), m.name)
         else:
-            built = materialize_view(built_from, m.name)
-        kind = "table" if m.materialized == "table" else "view"
-        report.append((m.name, kind, built.count()))
+            built = materialize_view(spark, m.name, m.sql)
+        report.append((m.name, m.materialized, built.count()))
     return spark.createDataFrame(report, "model string, materialized string, rows bigint")
 
 
 def starter_models(raw_table: str) -> list[Model]:
     """The starter models plus the staging view over ``raw_table``."""
     return [
-        Model("first_model", "table", first_model),
-        Model("second_model", "view", second_model, ["first_model"]),
-        Model("staged_transactions", "sql_view", lambda spark: staging_sql(raw_table), [raw_table]),
+        Model("first_model", "table", FIRST_MODEL),
+        Model("second_model", "view", SECOND_MODEL, ["first_model"]),
+        Model("staged_transactions", "view", staging_sql(raw_table), [raw_table]),
     ]
 
 

@@ -2,9 +2,9 @@
 
 Plain appends are at-least-once.  Replay-safe appends tie every written batch to a
 (run_id, batch_id) partition and overwrite that partition dynamically, so writing a
-batch again replaces it instead of adding to it.  Stored models are written to a new
-version folder and then published by swapping the name, so readers never see a
-half-written table.
+batch again replaces it instead of adding to it.  Stored models are written as a new
+version and then published by swapping the name, so readers never see a half-written
+table.
 """
 
 from __future__ import annotations
@@ -90,17 +90,18 @@ def read_partitioned(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*RAW_COLUMN_NAMES, "block_date")
 
 
-def publish_version(spark: SparkSession, df: DataFrame, root: str, name: str) -> DataFrame:
-    """Store ``df`` as a new version under ``root`` and point the view ``name`` at it.
+def publish_version(df: DataFrame, name: str, fmt: str = "parquet") -> DataFrame:
+    """Store ``df`` as the catalog table ``name``, replacing what an earlier call stored under it.
 
-    The data is fully written before the name moves, and replacing a temporary view is
-    a single catalog operation, so readers see the old or the new table, never a mix.
-    Reads of the view scan stored files; they do not recompute ``df``.
+    Each call writes a table of its own, ``<name>__<version>``, in the warehouse, and then points the
+    catalog entry ``name`` at it.  That last step is a single catalog operation, so readers in any
+    session see the old or the new rows, never a mix, and a failed run leaves the old ones in place.
+    Queries that still read an earlier version go on undisturbed; its table can be dropped later.
     """
-    version = f"{root.rstrip('/')}/{uuid.uuid4().hex}"
-    df.write.parquet(version)
-    stored = spark.read.parquet(version)
-    stored.createOrReplaceTempView(name)
+    spark = df.sparkSession
+    version = f"{name}__{uuid.uuid4().hex}"
+    df.write.format(fmt).saveAsTable(version)
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {version}")
     return spark.table(name)
 
 
