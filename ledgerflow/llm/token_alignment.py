@@ -27,7 +27,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.tables import arrow_batch_rows, list_array, portions, stored
+from ledgerflow.llm.tables import arrow_batch_rows, portions, stored
 from ledgerflow.sources.tables import read_table
 
 # How byte-level vocabularies split a text before they merge bytes.
@@ -153,12 +153,22 @@ class Aligned:
         """The document of each link, by its place in the batch."""
         return np.repeat(np.arange(len(self.n_a)), self.n_a)[self.link_a]
 
-    def groups(self) -> pa.Array:
-        """Each document's groups: the ids of both sides between common ends."""
-        sides = [list_array(ids, np.diff(cut, prepend=-1), pa.int32()) for ids, cut in ((self.a, self.cut_a), (self.b, self.cut_b))]
-        text = np.repeat(np.arange(len(self.n_a)), self.n_a)[self.cut_a]
-        offsets = np.concatenate([[0], np.cumsum(np.bincount(text, minlength=len(self.n_a)))]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.StructArray.from_arrays(sides, ["a", "b"]))
+    def groups(self, spelled: list[bytes]) -> list[bytes]:
+        """Each document's groups as text: ``a1,a2|b1;a3|b2``.  ``spelled`` is ``spelled_ids``."""
+        last_a, last_b = np.zeros(len(self.a), np.int64), np.zeros(len(self.b), np.int64)
+        last_a[self.cut_a] = last_b[self.cut_b] = 1
+        # A group's second ids follow its first ones, so each side's ids move up by those of the other.
+        written = np.empty(len(self.a) + len(self.b), np.int64)
+        written[np.arange(len(self.a)) + np.append(0, self.cut_b + 1)[np.cumsum(last_a) - last_a]] = 4 * self.a.astype(np.int64) + last_a
+        written[np.arange(len(self.b)) + (self.cut_a + 1)[np.cumsum(last_b) - last_b]] = 4 * self.b.astype(np.int64) + 2 + last_b
+        ends = np.cumsum(self.n_a + self.n_b)
+        return [b"".join(map(spelled.__getitem__, written[s:e].tolist()))[:-1] for s, e in zip(np.append(0, ends), ends)]
+
+
+@cache
+def spelled_ids(most: int) -> list[bytes]:
+    """Every id with what follows it: in the middle and at the end of a group's first ids, then of its second."""
+    return [b"%d" % i + mark for i in range(most) for mark in (b",", b"|", b",", b";")]
 
 
 def encode_both(documents: DataFrame, data_a: bytes, data_b: bytes) -> DataFrame:
@@ -235,13 +245,18 @@ def link_scores(encoded: DataFrame, counts: DataFrame, data_a: bytes, data_b: by
 
 
 def token_groups(encoded: DataFrame, data_a: bytes, data_b: bytes) -> DataFrame:
-    """``encoded`` with each row's ``groups``: ids ``a`` and ``b`` between common ends, in order."""
+    """``(row, doc_id, n_a, n_b, n_groups, groups)``: tokens of each side, and the ids between common ends as
+    text, ``a1,a2|b1;a3|b2`` for two groups; '' without tokens."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        spelled = spelled_ids(max(len(sizes(data_a)), len(sizes(data_b))))
         for batch in portions(batches):
-            groups = Aligned(batch, data_a, data_b).groups()
-            yield pa.RecordBatch.from_arrays([*batch.columns, groups], [*batch.schema.names, "groups"])
+            aligned = Aligned(batch, data_a, data_b)
+            groups = np.bincount(np.repeat(np.arange(len(batch)), aligned.n_a)[aligned.cut_a], minlength=len(batch))
+            yield pa.RecordBatch.from_arrays(
+                [batch["row"], batch["doc_id"], pa.array(aligned.n_a), pa.array(aligned.n_b), pa.array(groups, pa.int64()),
+                 pa.array(aligned.groups(spelled), pa.binary()).cast(pa.string())], ["row", "doc_id", "n_a", "n_b", "n_groups", "groups"])
 
-    return encoded.mapInArrow(run, ENCODED + ", groups array<struct<a: array<int>, b: array<int>>>")
+    return encoded.mapInArrow(run, "row long, doc_id long, n_a long, n_b long, n_groups long, groups string")
 
 
 def alignment_report(spark: SparkSession, folder: str, vocabularies: str | None = None) -> DataFrame:
@@ -253,15 +268,11 @@ def alignment_report(spark: SparkSession, folder: str, vocabularies: str | None
     for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"):
         with open(os.path.join(where, name), "rb") as f:
             data.append(f.read())
-    ids = F.transform("groups", lambda g: F.concat_ws("|", F.array_join(g["a"], ","), F.array_join(g["b"], ",")))
     # A document's ids take several times the room of its text.
     with arrow_batch_rows(spark, 500):
         encoded = stored(encode_both(read_table(spark, folder, "documents"), *data), "encoded")
         counts = stored(link_counts(encoded, *data), "link_counts")
         scores = link_scores(encoded, counts, *data)
-        groups = stored(token_groups(encoded, *data).select(
-            "row", "doc_id", F.size("a").cast("long").alias("n_a"), F.size("b").cast("long").alias("n_b"),
-            F.size("groups").cast("long").alias("n_groups"),
-            F.when(F.size("groups") > 0, F.sha2(F.array_join(ids, ";").cast("binary"), 256)).otherwise("").alias("groups_sha256")),
-            "token_groups")
+        digest = F.when(F.col("groups") != "", F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
+        groups = stored(token_groups(encoded, *data).withColumn("groups_sha256", digest).drop("groups"), "token_groups")
     return groups.join(scores, "row").select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
