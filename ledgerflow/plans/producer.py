@@ -130,17 +130,26 @@ QUALIFY row_number() OVER (PARTITION BY {_ORDER}) = 1
 
 BACKFILLED_ROWS_SQL = NORMALIZED_CTE + f"SELECT {RECORD_SELECT_LIST} FROM normalized WHERE tx_hash IS NOT NULL"
 
-PRODUCED_MESSAGES_SQL = NORMALIZED_CTE + HEAD_CLASSIFICATION_SQL + f""",
+_PRODUCED_CTE = NORMALIZED_CTE + HEAD_CLASSIFICATION_SQL + """,
 announced AS (SELECT DISTINCT chain, block_number FROM classified WHERE kind = 'head'),
 used AS (
   SELECT n.* FROM normalized n
   WHERE regexp_full_match(n.requested, '(0[xX])?[0-9a-fA-F]+')
     AND EXISTS (SELECT 1 FROM announced a WHERE a.chain = n.chain
                 AND a.block_number = TRY_CAST('0x' || regexp_replace(n.requested, '^0[xX]', '') AS BIGINT)))
+"""
+
+PRODUCED_MESSAGES_SQL = _PRODUCED_CTE + f"""
 SELECT topic, nullif(tx_hash, '') AS message_key, {RECORD_SELECT_LIST}
 FROM used JOIN chain_topics USING (chain)
 """
 
+# The staged table that the live path ends with.
+LIVE_STAGED_SQL = _PRODUCED_CTE + f"""
+SELECT {RECORD_SELECT_LIST} FROM used JOIN chain_topics USING (chain) WHERE tx_hash IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY {_ORDER}) = 1
+"""
+
 # What the round-trip report must show, in SQL: every record with a hash comes back
 # accepted and equal; records without a hash are dropped.
 PRODUCER_PARITY_SQL = NORMALIZED_CTE + """

@@ -13,8 +13,10 @@ import hashlib
 import logging
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerflow.functions.records import utc_date
 from ledgerflow.schemas import RAW_COLUMN_NAMES, raw_schema_with
@@ -49,7 +51,7 @@ def run_id_for(checkpoint: str) -> str:
 
 
 def write_batch_replay_safe(rows: DataFrame, path: str, run_id: str, batch_id: int,
-                            columns: list[str] | None = None) -> int:
+                            columns: list[str] | None = None, fmt: str = "parquet") -> int:
     """Write one batch to its own (run_id, batch_id) partition, replacing any earlier
     write of the same batch.  Empty batches write nothing.  Returns the row count."""
     columns = columns or RAW_COLUMN_NAMES
@@ -59,17 +61,27 @@ def write_batch_replay_safe(rows: DataFrame, path: str, run_id: str, batch_id: i
         log.info("batch %s/%s: %d rows", run_id, batch_id, n)
         if n > 0:
             (batch.withColumn("run_id", F.lit(run_id)).withColumn("batch_id", F.lit(int(batch_id)))
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(*BATCH_COLUMNS).parquet(path))
+             .write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(*BATCH_COLUMNS).save(path))
         return n
     finally:
         batch.unpersist()
 
 
-def read_batched_table(spark: SparkSession, path: str) -> DataFrame:
+def read_written(spark: SparkSession, path: str, schema: str | T.StructType, fmt: str = "parquet") -> DataFrame:
+    """What a job wrote to ``path``; no rows when it had nothing to write and so made no folder."""
+    try:
+        return spark.read.schema(schema).format(fmt).load(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def read_batched_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """A raw table written by ``write_batch_replay_safe``, without its batch columns."""
     schema = raw_schema_with(("run_id", "string"), ("batch_id", "bigint"))
-    return spark.read.schema(schema).parquet(path).select(*RAW_COLUMN_NAMES)
+    return read_written(spark, path, schema, fmt).select(*RAW_COLUMN_NAMES)
 
 
 def export_partitioned(raw: DataFrame, path: str) -> None:

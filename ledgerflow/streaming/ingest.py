@@ -20,7 +20,7 @@ from ledgerflow.operators.merge import merge_into_staging
 from ledgerflow.operators.messages import PARSED_MESSAGES_CTE, TRACE_COLUMNS, parse_payloads
 from ledgerflow.operators.quarantine import classify_messages
 from ledgerflow.schemas import RAW_COLUMN_NAMES
-from ledgerflow.sinks.writers import run_id_for, write_batch_replay_safe
+from ledgerflow.sinks.writers import read_written, run_id_for, write_batch_replay_safe
 
 log = logging.getLogger("ledgerflow")
 
@@ -43,7 +43,7 @@ def _start(df: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint:
 
 def start_ingest(messages: DataFrame, table_path: str, checkpoint: str,
                  available_now: bool = False, trigger: str = DEFAULT_TRIGGER,
-                 on_batch: Callable[[int, int], None] | None = None) -> StreamingQuery:
+                 on_batch: Callable[[int, int], None] | None = None, fmt: str = "parquet") -> StreamingQuery:
     """Parse the log stream, drop keyless rows and append each non-empty micro-batch.
 
     The batch is persisted, counted, reported (``on_batch(batch_id, rows)``) and
@@ -52,7 +52,7 @@ def start_ingest(messages: DataFrame, table_path: str, checkpoint: str,
     run_id = run_id_for(checkpoint)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        n = write_batch_replay_safe(batch, table_path, run_id, batch_id)
+        n = write_batch_replay_safe(batch, table_path, run_id, batch_id, fmt=fmt)
         if on_batch:
             on_batch(batch_id, n)
 
@@ -157,9 +157,8 @@ def start_windowed_activity(messages: DataFrame, path: str, checkpoint: str,
 
 def read_windowed_activity(spark: SparkSession, path: str) -> DataFrame:
     """The latest version of every window written by ``start_windowed_activity``."""
-    rows = spark.read.schema(
-        "chain string, window_start timestamp, tx_count bigint, total_value_eth double, "
-        "run_id string, batch_id bigint").parquet(path)
+    rows = read_written(spark, path, "chain string, window_start timestamp, tx_count bigint, "
+                                     "total_value_eth double, run_id string, batch_id bigint")
     w = Window.partitionBy("chain", "window_start").orderBy(F.col("batch_id").desc())
     return rows.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1") \
         .select("chain", "window_start", "tx_count", "total_value_eth")

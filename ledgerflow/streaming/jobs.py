@@ -8,7 +8,6 @@ Outputs go under the session's shared checkpoint folder and are returned read ba
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,10 +16,12 @@ from ledgerflow.operators.merge import create_staging_table, read_staging_table
 from ledgerflow.operators.messages import accepted_records
 from ledgerflow.schemas import RAW_COLUMN_NAMES, RAW_SCHEMA
 from ledgerflow.session import job_folder
-from ledgerflow.sinks.writers import read_batched_table
+from ledgerflow.sinks.writers import read_batched_table, read_written
 from ledgerflow.sources.tables import read_table, scan_raw_transactions
 from ledgerflow.sources.topics import read_message_stream
 from ledgerflow.streaming import ingest
+from ledgerflow.streaming.live import run_live_path
+from ledgerflow.streaming.logs import FileLog
 from ledgerflow.streaming.producer import MESSAGE_OUTPUT, start_heads_to_messages
 
 
@@ -33,14 +34,9 @@ def _log_stream(spark: SparkSession, folder: str) -> DataFrame:
     return read_message_stream(spark, _stream_path(folder, "topic_messages"))
 
 
-def _read_output(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
-    """What a stream wrote; no rows when it had nothing to write and so made no folder."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
+def _head_stream(spark: SparkSession, folder: str) -> DataFrame:
+    schema = read_table(spark, folder, "chain_heads").schema
+    return spark.readStream.schema(schema).parquet(_stream_path(folder, "chain_heads"))
 
 
 def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,7 +63,7 @@ def stream_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     work = job_folder(spark, "stream_quarantine")
     ingest.start_quarantine(_log_stream(spark, folder), f"{work}/raw", f"{work}/quarantine",
                             f"{work}/checkpoint", available_now=True).awaitTermination()
-    return _read_output(spark, f"{work}/quarantine", "topic string, partition int, offset bigint, reason string, "
+    return read_written(spark, f"{work}/quarantine", "topic string, partition int, offset bigint, reason string, "
                                                      "raw_value string, run_id string, batch_id bigint") \
         .select("topic", "partition", "offset", "reason")
 
@@ -77,7 +73,7 @@ def stream_late_messages(spark: SparkSession, folder: str) -> DataFrame:
     work = job_folder(spark, "stream_late_messages")
     ingest.start_late_side_output(_log_stream(spark, folder), f"{work}/raw", f"{work}/late",
                                   f"{work}/checkpoint", available_now=True).awaitTermination()
-    return _read_output(spark, f"{work}/late", "topic string, partition int, offset bigint, chain string, tx_hash string, "
+    return read_written(spark, f"{work}/late", "topic string, partition int, offset bigint, chain string, tx_hash string, "
                                                "block_number bigint, delay_s bigint, run_id string, batch_id bigint") \
         .select("topic", "partition", "offset", "chain", "tx_hash",
                                         "block_number", "delay_s")
@@ -88,7 +84,7 @@ def stream_block_counts(spark: SparkSession, folder: str) -> DataFrame:
     work = job_folder(spark, "stream_block_counts")
     ingest.start_block_counts(_log_stream(spark, folder), f"{work}/counts", f"{work}/checkpoint",
                               available_now=True).awaitTermination()
-    return _read_output(spark, f"{work}/counts", "chain string, block_number bigint, messages bigint, "
+    return read_written(spark, f"{work}/counts", "chain string, block_number bigint, messages bigint, "
                                                  "distinct_hashes bigint, first_arrival timestamp")
 
 
@@ -120,12 +116,17 @@ def stream_merge_into_staging(spark: SparkSession, folder: str) -> DataFrame:
 def stream_heads_to_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Messages published by the streaming producer over the whole head feed."""
     work = job_folder(spark, "stream_heads_to_messages")
-    heads_schema = read_table(spark, folder, "chain_heads").schema
-    heads = spark.readStream.schema(heads_schema).parquet(_stream_path(folder, "chain_heads"))
-    start_heads_to_messages(heads, read_table(spark, folder, "block_responses"),
+    start_heads_to_messages(_head_stream(spark, folder), read_table(spark, folder, "block_responses"),
                             read_table(spark, folder, "chain_topics"),
                             f"{work}/messages", f"{work}/checkpoint", available_now=True).awaitTermination()
     schema = T.StructType([T.StructField("message_key", T.StringType()), *RAW_SCHEMA.fields,
                            T.StructField("topic", T.StringType()), T.StructField("run_id", T.StringType()),
                            T.StructField("batch_id", T.LongType())])
-    return _read_output(spark, f"{work}/messages", schema).select(*MESSAGE_OUTPUT)
+    return read_written(spark, f"{work}/messages", schema).select(*MESSAGE_OUTPUT)
+
+
+def heads_to_staging(spark: SparkSession, folder: str) -> DataFrame:
+    """The staged table after the whole live path, from landed heads over a log of files."""
+    work = job_folder(spark, "heads_to_staging")
+    return run_live_path(_head_stream(spark, folder), read_table(spark, folder, "block_responses"),
+                         read_table(spark, folder, "chain_topics"), FileLog(f"{work}/log"), work)
