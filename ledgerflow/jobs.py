@@ -19,7 +19,7 @@ from ledgerflow.operators import normalize as norm
 from ledgerflow.operators import quality
 from ledgerflow.operators.merge import create_staging_table, merge_into_staging, read_staging_table
 from ledgerflow.operators import staging
-from ledgerflow.plans import activity, approx, models, monitoring, producer
+from ledgerflow.plans import activity, approx, mart, models, monitoring, producer
 from ledgerflow.operators.quarantine import route_messages
 from ledgerflow.schemas import MESSAGE_COLUMNS, RAW_COLUMN_NAMES
 from ledgerflow.session import job_folder
@@ -101,6 +101,15 @@ def incremental_staging_merge(spark: SparkSession, folder: str) -> DataFrame:
     return read_staging_table(spark, path)
 
 
+def refresh_daily_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored daily mart after the accepted messages of the log were merged into the staged table."""
+    work = job_folder(spark, "refresh_daily_mart")
+    create_staging_table(_raw(spark, folder), f"{work}/staging")
+    mart.create_daily_mart(spark, f"{work}/staging", f"{work}/mart", "daily_chain_mart")
+    changes = merge_into_staging(spark, f"{work}/staging", msg.accepted_records(_messages(spark, folder)))
+    return mart.refresh_daily_mart(spark, f"{work}/staging", f"{work}/mart", "daily_chain_mart", changes)
+
+
 def partitioned_raw_export(spark: SparkSession, folder: str) -> DataFrame:
     """The raw table written by chain and block date, read back."""
     path = job_folder(spark, "partitioned_raw_export")

@@ -2,28 +2,30 @@
 
 The table holds one row per hash (the staging order's first copy), partitioned by the
 UTC date of its block time (rows without a block time share one partition).  A merge
-touches only the partitions that can change: the dates of the incoming rows and the
-dates already holding one of their hashes, found by a semi-join on the narrow
-(hash, date) columns.  Those partitions are read, combined with the new rows, reduced
-to the first copy per hash and overwritten; every other partition is left alone.  New
-rows mostly carry recent block times, so a micro-batch usually rewrites the latest
-day plus the few days holding re-sent or reorganised hashes.  Merging the same rows
-again rewrites the same rows: the table is unchanged.
+finds the stored copies of the incoming hashes on two narrow columns, decides which
+incoming rows come first, and rewrites only the dates that gain or lose one of them;
+every other partition is left alone.  New rows mostly carry recent block times, so a
+micro-batch usually rewrites the latest day.  Merging the same rows again writes nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerflow.functions.records import utc_date
 from ledgerflow.operators.messages import PARSED_MESSAGES_CTE
-from ledgerflow.operators.staging import dedup_transactions
-from ledgerflow.schemas import RAW_COLUMN_NAMES, raw_schema_with
+from ledgerflow.operators.staging import DEDUP_ORDER, dedup_transactions
+from ledgerflow.schemas import RAW_COLUMN_NAMES, RAW_SCHEMA
 
 PARTITION = "block_date"
 # True in the row that marks a date whose last row has moved away.
 EMPTIED = "emptied"
+TABLE_SCHEMA = T.StructType([*RAW_SCHEMA.fields, T.StructField(PARTITION, T.DateType()), T.StructField(EMPTIED, T.BooleanType())])
 
 
 def _with_partition(df: DataFrame) -> DataFrame:
@@ -38,7 +40,7 @@ def _write(df: DataFrame, path: str, mode: str) -> None:
 
 
 def _stored(spark: SparkSession, path: str) -> DataFrame:
-    rows = spark.read.schema(raw_schema_with((PARTITION, "date"), (EMPTIED, "boolean"))).parquet(path)
+    rows = spark.read.schema(TABLE_SCHEMA).parquet(path)
     return rows.filter(~F.coalesce(EMPTIED, F.lit(False)))
 
 
@@ -47,40 +49,52 @@ def create_staging_table(raw: DataFrame, path: str) -> None:
     _write(_with_partition(dedup_transactions(raw)), path, "overwrite")
 
 
-def read_staging_table(spark: SparkSession, path: str) -> DataFrame:
-    return _stored(spark, path).select(*RAW_COLUMN_NAMES)
+def read_staging_table(spark: SparkSession, path: str, dates: list[dt.date] | None = None) -> DataFrame:
+    """The stored rows, or only those of the given block dates."""
+    rows = _stored(spark, path)
+    return (rows if dates is None else rows.filter(on_dates(dates))).select(*RAW_COLUMN_NAMES)
+
+
+def on_dates(dates: Iterable[dt.date | None], column: str = PARTITION) -> Column:
+    """True for rows on one of ``dates``, of which one can be null."""
+    dates = set(dates)
+    known = F.col(column).isin([d for d in dates if d is not None])
+    return F.coalesce(known, F.lit(False)) | (F.col(column).isNull() if None in dates else F.lit(False))
 
 
-def merge_into_staging(spark: SparkSession, path: str, new_rows: DataFrame) -> None:
+def merge_into_staging(spark: SparkSession, path: str, new_rows: DataFrame) -> DataFrame:
     """Upsert ``new_rows`` (12 raw columns) into the stored staging table at ``path``.
 
-    A new hash is inserted; a stored row is replaced only when a new row comes first
-    in the staging order.  The touched dates are one small list read on the driver (at
-    most one entry per day of data); the merged result is checkpointed to the shared
-    checkpoint folder before the touched partitions are overwritten, since they are
-    also its input.
+    A new hash is inserted; a stored row is replaced only when a new row comes first in the staging
+    order.  Returns the rows put in, with their ``block_date`` and, in ``replaced``, the chain and date of
+    the row that each one replaced.  Only lists of dates, at most one entry per day of data, reach the driver.
     """
-    incoming = _with_partition(new_rows.select(*RAW_COLUMN_NAMES))
+    incoming = dedup_transactions(new_rows).checkpoint()
     stored = _stored(spark, path)
-    hashes = incoming.select(F.col("tx_hash").alias("incoming_hash"))
-    holding = stored.select("tx_hash", PARTITION).join(hashes, F.col("tx_hash").eqNullSafe(F.col("incoming_hash")), "left_semi")
-    touched_rows = holding.select(PARTITION).union(incoming.select(PARTITION)).distinct().collect()
-    if not touched_rows:
-        return
-    dates = [r[0] for r in touched_rows if r[0] is not None]
-    has_null = any(r[0] is None for r in touched_rows)
-    in_touched = F.col(PARTITION).isin(dates) if dates else F.lit(False)
-    if has_null:
-        in_touched = in_touched | F.col(PARTITION).isNull()
-    affected = stored.filter(in_touched).select(*RAW_COLUMN_NAMES)
-    merged = _with_partition(dedup_transactions(affected.unionByName(incoming.select(*RAW_COLUMN_NAMES))))
-    merged = merged.checkpoint(eager=True)
-    # Only dates that get a row are overwritten, so a date that has lost its last one gets a marker.
-    filled = {r[0] for r in merged.select(PARTITION).distinct().collect()}
-    markers = [(*[None] * len(RAW_COLUMN_NAMES), r[0], True) for r in touched_rows if r[0] not in filled]
-    if markers:
-        merged = merged.unionByName(spark.createDataFrame(markers, merged.schema))
-    _write(merged, path, "overwrite")
+    hashes = incoming.select(F.col("tx_hash").alias("_hash"))
+    same_hash = F.col("tx_hash").eqNullSafe(F.col("_hash"))
+    holding = stored.select("tx_hash", PARTITION).join(hashes, same_hash, "left_semi").select(PARTITION).distinct().collect()
+    known = stored.filter(on_dates(r[0] for r in holding)).join(hashes, same_hash, "left_semi")
+
+    both = (_with_partition(known.select(*RAW_COLUMN_NAMES)).withColumn("_new", F.lit(False))
+            .unionByName(_with_partition(incoming).withColumn("_new", F.lit(True))))
+    copies = Window.partitionBy("tx_hash")
+    first = F.row_number().over(copies.orderBy(*[F.col(c).asc_nulls_first() for c in DEDUP_ORDER], "_new"))
+    replaced = F.max(F.when(~F.col("_new"), F.struct("chain", PARTITION))).over(copies)
+    changes = (both.withColumns({"_first": first, "replaced": replaced}).filter("_first = 1 AND _new")
+               .drop("_first", "_new").checkpoint())
+
+    gained = {r[0] for r in changes.select(PARTITION).distinct().collect()}
+    lost = {r[0] for r in changes.filter("replaced IS NOT NULL").select(f"replaced.{PARTITION}").distinct().collect()}
+    if gained:
+        moved = changes.select(F.col("tx_hash").alias("_hash"))
+        rows = stored.filter(on_dates(gained | lost)).join(moved, same_hash, "left_anti").unionByName(changes.drop("replaced"))
+        # Only dates that get a row are overwritten, so a date that may have lost its last one gets a marker.
+        markers = [(*[None] * len(RAW_COLUMN_NAMES), d, True) for d in lost - gained]
+        if markers:
+            rows = rows.unionByName(spark.createDataFrame(markers, TABLE_SCHEMA))
+        _write(rows, path, "overwrite")
+    return changes.drop(EMPTIED)
 
 
 # The merge's result in SQL (DuckDB dialect), used to test it: the staging model over
