@@ -19,7 +19,7 @@ from ledgerflow.operators import normalize as norm
 from ledgerflow.operators import quality
 from ledgerflow.operators.merge import create_staging_table, merge_into_staging, read_staging_table
 from ledgerflow.operators import staging
-from ledgerflow.plans import activity, approx, mart, models, monitoring, producer
+from ledgerflow.plans import activity, approx, cohorts, delivery, mart, models, monitoring, producer, tokens, tracing
 from ledgerflow.operators.quarantine import route_messages
 from ledgerflow.schemas import MESSAGE_COLUMNS, RAW_COLUMN_NAMES
 from ledgerflow.session import job_folder
@@ -225,6 +225,11 @@ def backfill_raw_from_blocks(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path) if writers.append_batch(rows, path) else rows
 
 
+def audit_block_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """Per fetched block: transactions that reached the message log, those that did not, and unexpected ones."""
+    return delivery.audit_block_delivery(_responses(spark, folder), _messages(spark, folder))
+
+
 # ---------------------------------------------------------------- the message log
 
 def read_topics(spark: SparkSession, folder: str) -> DataFrame:
@@ -470,3 +475,23 @@ def gas_price_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
 def heavy_receivers_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Recipients taking more than 1% of their chain's transactions."""
     return approx.heavy_receivers_approx(_staged(spark, folder))
+
+
+def trace_funds(spark: SparkSession, folder: str) -> DataFrame:
+    """Addresses that ether of the largest transfer's sender could have reached, in time order."""
+    return tracing.trace_funds(_staged(spark, folder))
+
+
+def token_transfers(spark: SparkSession, folder: str) -> DataFrame:
+    """Token transfers decoded from staged calldata, with exact amounts."""
+    return tokens.token_transfers(_staged(spark, folder, calldata=True))
+
+
+def chain_migration(spark: SparkSession, folder: str) -> DataFrame:
+    """Per pair of chains and day: senders that began to use another chain, and those that stayed on the first."""
+    return cohorts.chain_migration(_staged(spark, folder))
+
+
+def sender_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Per chain, first day of use and later day: how many senders came back."""
+    return cohorts.sender_retention(_staged(spark, folder))
