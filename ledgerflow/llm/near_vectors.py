@@ -93,7 +93,7 @@ def _bucket_links(batch: pa.RecordBatch, threshold: float) -> tuple[np.ndarray,
     if len(batch) < 2:
         return None
     table, crossing = batch["place"][0].as_py(), batch["block_a"][0].as_py() != batch["block_b"][0].as_py()
-    vectors = batch["vector"].flatten().to_numpy().reshape(len(batch), -1)
+    vectors = batch["vector"].flatten().to_numpy().astype(float).reshape(len(batch), -1)
     size = np.sqrt((vectors * vectors).sum(1))
     linked = vectors @ vectors.T >= threshold * size[:, None] * size
     np.fill_diagonal(linked, False)
@@ -150,7 +150,7 @@ def near_vectors(embeddings: DataFrame, threshold: float = 0.93, missed: float =
     with the same id count as different vectors.
     """
     spark = embeddings.sparkSession
-    vector = F.col("embedding").cast("array<double>")
+    vector = F.col("embedding")
     usable = F.coalesce(F.forall(vector, lambda c: F.coalesce(F.abs(c) < float("inf"), F.lit(False)))
                         & F.exists(vector, lambda c: c != 0), F.lit(False)) & F.col("label").isNotNull()
     rows = embeddings.select("vec_id", "label", F.when(usable, vector).alias("vector"))

@@ -8,14 +8,17 @@ The ends are found by a galloping search: each end of the shorter list looks for
 one by doubling steps from a near guess, then by halving.  Equal ends are the cuts between groups, and
 the difference between the places of two neighbouring ends is the range of tokens that overlap.
 
-Documents are encoded once and stored as ids.  Links are counted by pair of ids; pairs with a fixed
-share of all links are few, whatever the corpus, and are looked up in each task.  The others are joined.
+Documents are encoded once and stored as ids.  No token of either vocabulary continues past a space that
+follows a word, so each word is encoded once and looked up from then on.  Links are counted by pair of
+ids; pairs with a fixed share of all links are few, whatever the corpus, and are looked up in each task.
+The others are joined.
 """
 
 from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterator
 from functools import cache
 
@@ -27,7 +30,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.tables import arrow_batch_rows, portions, stored
+from ledgerflow.llm.tables import arrow_batch_rows, list_array, portions, stored
 from ledgerflow.sources.tables import read_table
 
 # How byte-level vocabularies split a text before they merge bytes.
@@ -35,6 +38,8 @@ WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 
 # Pairs that hold at least this share of all links are looked up in memory: so many at most.
 LOOKED_UP = 1 << 18
+# Characters of words that one Python process remembers; beyond that it starts anew.
+REMEMBERED = 1 << 22
 
 ENCODED = "row long, doc_id long, a array<int>, b array<int>"
 
@@ -73,11 +78,15 @@ class PieceTokens:
     def __init__(self, data: bytes):
         self.encoder = sentencepiece.SentencePieceProcessor(model_proto=data)
         pieces = [self.encoder.id_to_piece(i) for i in range(self.encoder.get_piece_size())]
+        if any("▁" in p.lstrip("▁") for p in pieces):
+            raise ValueError("pieces must not reach into the next word")
         self.bytes = [bytes([int(p[3:5], 16)]) if self.encoder.is_byte(i) else p.replace("▁", " ").encode()
                       for i, p in enumerate(pieces)]
 
     def encode(self, texts: list[str]) -> list[list[int]]:
-        return self.encoder.encode(texts, num_threads=1)
+        # An empty text has no tokens here, but an empty word still has its space.
+        lone = self.encoder.encode("a ")[len(self.encoder.encode("a")):]
+        return [ids or lone for ids in self.encoder.encode(texts, num_threads=1)]
 
 
 @cache
@@ -92,6 +101,46 @@ def sizes(data: bytes) -> np.ndarray:
     return np.array([len(t) for t in tokens(data).bytes], np.int64)
 
 
+class WordCodec:
+    """Encodes texts in two vocabularies word by word."""
+
+    def __init__(self, data_a: bytes, data_b: bytes):
+        self.vocabularies = tokens(data_a), tokens(data_b)
+        self.known: dict[str, tuple[bytes, bytes]] = {}
+        self.characters = 0
+
+    def _learn(self, words: set[str]) -> None:
+        new = sorted(words - self.known.keys())
+        self.characters += sum(map(len, new))
+        found = [v.encode(new) for v in self.vocabularies]
+        for word, *both in zip(new, *found):
+            whole = b" " + word.encode()
+            same = all(b"".join(map(v.bytes.__getitem__, ids)) == whole for v, ids in zip(self.vocabularies, both))
+            self.known[word] = tuple(np.array(ids, np.int32).tobytes() for ids in both) if same else None
+
+    def encode(self, texts: list[str]) -> tuple[list[bytes], list[bytes]]:
+        """Each text's ids as 32-bit numbers; none where a vocabulary does not keep the text's bytes."""
+        split = [_words(t) if t else [] for t in texts]
+        if self.characters > REMEMBERED:
+            self.known, self.characters = {}, 0
+        self._learn(set().union(*split))
+        found = [[*map(self.known.__getitem__, words)] for words in split]
+        found = [[] if None in ids else ids for ids in found]
+        return [b"".join([a for a, _ in ids]) for ids in found], [b"".join([b for _, b in ids]) for ids in found]
+
+
+def _words(text: str) -> list[str]:
+    """The text's words without the space before each; further white space stays with the word it leads to."""
+    if text[0] != " " and not re.search(r"\s ", text):
+        return text.split(" ")
+    return [w[1:] for w in re.split(r"(?<=\S)(?= )", " " + text)]
+
+
+@cache
+def codec(data_a: bytes, data_b: bytes) -> WordCodec:
+    return WordCodec(data_a, data_b)
+
+
 def first_at_least(ends: np.ndarray, wanted: np.ndarray, guess: np.ndarray) -> np.ndarray:
     """For each wanted value the place of the first end that is not below it, sought from ``guess`` in
     doubling steps and then by halving.  Ends ascend, and the last is not below any wanted value."""
@@ -107,10 +156,12 @@ def first_at_least(ends: np.ndarray, wanted: np.ndarray, guess: np.ndarray) -> n
         low[left] = np.maximum(low[left] - step, -1)
         left, step = left[low[left] >= 0], 2 * step
         left = left[ends[low[left]] >= wanted[left]]
-    while len(left := np.flatnonzero(high - low > 1)):
+    left = np.flatnonzero(high - low > 1)
+    while len(left):
         middle = (low[left] + high[left]) // 2
         below = ends[middle] < wanted[left]
         low[left], high[left] = np.where(below, middle, low[left]), np.where(below, high[left], middle)
+        left = left[high[left] - low[left] > 1]
     return high
 
 
@@ -178,14 +229,10 @@ def encode_both(documents: DataFrame, data_a: bytes, data_b: bytes) -> DataFrame
     ``doc_id`` stay apart; other columns are not read.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabularies = tokens(data_a), tokens(data_b)
         for batch in portions(batches):
-            raw = [t.as_py() or b"" for t in batch["text"]]
-            texts = [t.decode(errors="replace") for t in raw]
-            both = [v.encode(texts) for v in vocabularies]
-            kept = [bool(t) and all(b"".join(map(v.bytes.__getitem__, ids[i])) == b" " + t for v, ids in zip(vocabularies, both))
-                    for i, t in enumerate(raw)]
-            sides = [pa.array([x if k else [] for x, k in zip(ids, kept)], pa.list_(pa.int32())) for ids in both]
+            texts = [(t.as_py() or b"").decode(errors="replace") for t in batch["text"]]
+            sides = [list_array(np.frombuffer(b"".join(ids), np.int32), [len(i) // 4 for i in ids], pa.int32())
+                     for ids in codec(data_a, data_b).encode(texts)]
             yield pa.RecordBatch.from_arrays([batch["row"], batch["doc_id"], *sides], ["row", "doc_id", "a", "b"])
 
     rows = documents.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
@@ -207,56 +254,54 @@ def link_counts(encoded: DataFrame, data_a: bytes, data_b: bytes) -> DataFrame:
     return counts.withColumn("best", F.col("links") == F.max("links").over(partners))
 
 
-def link_scores(encoded: DataFrame, counts: DataFrame, data_a: bytes, data_b: bytes, looked_up: int = LOOKED_UP) -> DataFrame:
-    """For each row of ``encoded``: ``n_links``, ``n_best`` (links of a best pair) and ``count_sum`` (over
-    its links, how many the corpus has of the same pair).  ``counts`` is the result of ``link_counts``."""
+def align(encoded: DataFrame, counts: DataFrame, data_a: bytes, data_b: bytes, looked_up: int = LOOKED_UP) -> DataFrame:
+    """How the tokens of each row of ``encoded`` align; ``counts`` is the result of ``link_counts``.
+
+    ``n_a`` and ``n_b`` are the tokens of each side and ``groups`` their ids between common ends, as text:
+    ``a1,a2|b1;a3|b2`` for two groups, '' without tokens.  ``n_best`` counts the links of a best pair, and
+    ``count_sum`` adds up, over the links, how many the corpus has of the same pair.  Both leave out the pairs
+    in ``rest``, which are not looked up here; ``with_rest`` adds them.
+    """
     total = counts.agg(F.sum("links")).first()[0] or 0
-    frequent = F.col("links") * looked_up >= total
-    known = counts.filter(frequent).orderBy("pair").toPandas()
+    known = counts.filter(F.col("links") * looked_up >= total).orderBy("pair").toPandas()
     shared = encoded.sparkSession.sparkContext.broadcast((known["pair"].to_numpy(np.int64), known["links"].to_numpy(np.int64),
                                                           known["best"].to_numpy(bool)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, links, best = shared.value
+        spelled = spelled_ids(max(len(sizes(data_a)), len(sizes(data_b))))
         for batch in portions(batches):
             aligned = Aligned(batch, data_a, data_b)
             own, text, n = aligned.pairs(), aligned.texts(), len(batch)
             at = np.minimum(np.searchsorted(pairs, own), max(len(pairs) - 1, 0))
             found = pairs[at] == own if len(pairs) else np.zeros(len(own), bool)
-            sums = np.zeros(n, np.int64)
-            np.add.at(sums, text[found], links[at[found]])
-            n_best = np.bincount(text[found][best[at[found]]], minlength=n) if len(pairs) else np.zeros(n, np.int64)
+            sums, n_best = np.zeros(n, np.int64), np.zeros(n, np.int64)
+            if len(pairs):
+                np.add.at(sums, text[found], links[at[found]])
+                n_best += np.bincount(text[found][best[at[found]]], minlength=n)
             order = np.lexsort((own[~found], text[~found]))
             rest, of = own[~found][order], text[~found][order]
             new = np.flatnonzero(np.diff(rest, prepend=-1) | np.diff(of, prepend=-1))
-            times = np.diff(np.append(new, len(rest)))
-            entries = pa.StructArray.from_arrays([pa.array(rest[new]), pa.array(times, pa.int64())], ["pair", "times"])
-            offsets = np.concatenate([[0], np.cumsum(np.bincount(of[new], minlength=n))]).astype(np.int32)
+            entries = pa.StructArray.from_arrays([pa.array(rest[new]), pa.array(np.diff(np.append(new, len(rest))), pa.int64())], ["pair", "times"])
+            offsets = np.append(0, np.cumsum(np.bincount(of[new], minlength=n))).astype(np.int32)
+            groups = np.bincount(np.repeat(np.arange(n), aligned.n_a)[aligned.cut_a], minlength=n)
+            numbers = [aligned.n_a, aligned.n_b, groups, np.bincount(text, minlength=n), n_best, sums]
             yield pa.RecordBatch.from_arrays(
-                [batch["row"], pa.array(np.bincount(text, minlength=n), pa.int64()), pa.array(n_best, pa.int64()), pa.array(sums),
-                 pa.ListArray.from_arrays(pa.array(offsets), entries)], ["row", "n_links", "n_best", "count_sum", "rest"])
-
-    scores = stored(encoded.mapInArrow(run, "row long, n_links long, n_best long, count_sum long, "
-                                            "rest array<struct<pair: long, times: long>>"), "link_scores")
-    joined = (scores.select("row", F.inline("rest")).join(counts.filter(~frequent), "pair")
-              .select("row", F.lit(0).cast("long").alias("n_links"), (F.col("best").cast("long") * F.col("times")).alias("n_best"),
-                      (F.col("links") * F.col("times")).alias("count_sum")))
-    return scores.drop("rest").unionByName(joined).groupBy("row").agg(*[F.sum(c).alias(c) for c in ("n_links", "n_best", "count_sum")])
+                [batch["row"], batch["doc_id"], *(pa.array(c, pa.int64()) for c in numbers),
+                 pa.array(aligned.groups(spelled), pa.binary()).cast(pa.string()), pa.ListArray.from_arrays(pa.array(offsets), entries)],
+                ["row", "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups", "rest"])
 
+    return encoded.mapInArrow(run, "row long, doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, "
+                                   "groups string, rest array<struct<pair: long, times: long>>")
 
-def token_groups(encoded: DataFrame, data_a: bytes, data_b: bytes) -> DataFrame:
-    """``(row, doc_id, n_a, n_b, n_groups, groups)``: tokens of each side, and the ids between common ends as
-    text, ``a1,a2|b1;a3|b2`` for two groups; '' without tokens."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spelled = spelled_ids(max(len(sizes(data_a)), len(sizes(data_b))))
-        for batch in portions(batches):
-            aligned = Aligned(batch, data_a, data_b)
-            groups = np.bincount(np.repeat(np.arange(len(batch)), aligned.n_a)[aligned.cut_a], minlength=len(batch))
-            yield pa.RecordBatch.from_arrays(
-                [batch["row"], batch["doc_id"], pa.array(aligned.n_a), pa.array(aligned.n_b), pa.array(groups, pa.int64()),
-                 pa.array(aligned.groups(spelled), pa.binary()).cast(pa.string())], ["row", "doc_id", "n_a", "n_b", "n_groups", "groups"])
 
-    return encoded.mapInArrow(run, "row long, doc_id long, n_a long, n_b long, n_groups long, groups string")
+def with_rest(aligned: DataFrame, counts: DataFrame) -> DataFrame:
+    """A stored result of ``align`` with the pairs in ``rest`` added to ``n_best`` and ``count_sum``."""
+    rest = (aligned.select("row", F.inline("rest")).join(counts, "pair").groupBy("row").agg(
+        F.sum(F.col("best").cast("long") * F.col("times")).alias("_best"), F.sum(F.col("links") * F.col("times")).alias("_sum")))
+    return aligned.join(rest, "row", "left").withColumns({
+        "n_best": F.col("n_best") + F.coalesce("_best", F.lit(0)),
+        "count_sum": F.col("count_sum") + F.coalesce("_sum", F.lit(0))}).drop("rest", "_best", "_sum")
 
 
 def alignment_report(spark: SparkSession, folder: str, vocabularies: str | None = None) -> DataFrame:
@@ -268,11 +313,10 @@ def alignment_report(spark: SparkSession, folder: str, vocabularies: str | None
     for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"):
         with open(os.path.join(where, name), "rb") as f:
             data.append(f.read())
+    digest = F.when(F.col("groups") != "", F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
     # A document's ids take several times the room of its text.
     with arrow_batch_rows(spark, 500):
         encoded = stored(encode_both(read_table(spark, folder, "documents"), *data), "encoded")
         counts = stored(link_counts(encoded, *data), "link_counts")
-        scores = link_scores(encoded, counts, *data)
-        digest = F.when(F.col("groups") != "", F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
-        groups = stored(token_groups(encoded, *data).withColumn("groups_sha256", digest).drop("groups"), "token_groups")
-    return groups.join(scores, "row").select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+        aligned = stored(align(encoded, counts, *data).withColumn("groups_sha256", digest).drop("groups"), "aligned")
+    return with_rest(aligned, counts).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -27,7 +27,7 @@ def data(files):
 def odd_texts():
     """Invented texts with control strings, odd spaces and characters outside the vocabularies."""
     rng = random.Random(4)
-    parts = [" ", "  ", "\n", "a", "the ", "Straße ", "▁", "é", "漢字", "\U0001f600", "<s>", "<|endoftext|>", "\x00", "123", "ing ", "don't "]
+    parts = [" ", "  ", "   ", "\n", "\n  ", "\t ", "\u3000", "\x1c", "a", "the ", "Straße ", "▁", "é", "漢字", "\U0001f600", "<s>", "<|endoftext|>", "\x00", "123", "ing ", "don't "]
     return [None, "", " ", "x" * 30_000, "the " * 5_000, *("".join(rng.choices(parts, k=rng.randint(1, 40))) for _ in range(300))]
 
 
@@ -83,8 +83,16 @@ def test_report_equals_brute_force(spark, documents, files, scratch, monkeypatch
 def test_scores_do_not_depend_on_what_is_looked_up(documents, data, looked_up):
     encoded = stored(align.encode_both(documents(list(enumerate(odd_texts()))), *data), "encoded")
     counts = stored(align.link_counts(encoded, *data), "counts")
-    assert sorted(align.link_scores(encoded, counts, *data, looked_up).collect()) == \
-        sorted(align.link_scores(encoded, counts, *data).collect())
+    one, other = (align.with_rest(stored(align.align(encoded, counts, *data, n), "aligned"), counts) for n in (looked_up, 1000))
+    assert sorted(one.collect()) == sorted(other.collect())
+
+
+def test_forgets_words_without_changing_results(monkeypatch, data):
+    texts = [t for t in odd_texts() if t]
+    expected = align.WordCodec(*data).encode(texts)
+    monkeypatch.setattr(align, "REMEMBERED", 20)
+    small = align.WordCodec(*data)
+    assert [small.encode([t]) for t in texts] == [([a], [b]) for a, b in zip(*expected)]
 
 
 def test_search_equals_binary_search():
@@ -98,5 +106,6 @@ def test_search_equals_binary_search():
 def test_repeated_and_missing_ids_and_empty_table(documents, data):
     rows = align.encode_both(documents([(1, "a b"), (1, "a b"), (None, "a b"), (None, None)]), *data).collect()
     assert [(r["doc_id"], len(r["a"])) for r in rows] == [(1, 2), (1, 2), (None, 2), (None, 0)]
-    assert align.link_scores(stored(align.encode_both(documents([]), *data), "encoded"),
-                             align.link_counts(align.encode_both(documents([]), *data), *data), *data).collect() == []
+    encoded = stored(align.encode_both(documents([]), *data), "encoded")
+    counts = align.link_counts(encoded, *data)
+    assert align.with_rest(align.align(encoded, counts, *data), counts).collect() == []
