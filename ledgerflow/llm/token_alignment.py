@@ -21,6 +21,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -106,27 +107,30 @@ class WordCodec:
 
     def __init__(self, data_a: bytes, data_b: bytes):
         self.vocabularies = tokens(data_a), tokens(data_b)
-        self.known: dict[str, tuple[bytes, bytes]] = {}
+        self.known: tuple[dict[str, bytes], dict[str, bytes]] = {}, {}
+        self.changed: set[str] = set()
         self.characters = 0
 
     def _learn(self, words: set[str]) -> None:
-        new = sorted(words - self.known.keys())
+        new = [*(words - self.known[0].keys())]
         self.characters += sum(map(len, new))
-        found = [v.encode(new) for v in self.vocabularies]
-        for word, *both in zip(new, *found):
-            whole = b" " + word.encode()
-            same = all(b"".join(map(v.bytes.__getitem__, ids)) == whole for v, ids in zip(self.vocabularies, both))
-            self.known[word] = tuple(np.array(ids, np.int32).tobytes() for ids in both) if same else None
-
-    def encode(self, texts: list[str]) -> tuple[list[bytes], list[bytes]]:
-        """Each text's ids as 32-bit numbers; none where a vocabulary does not keep the text's bytes."""
+        for vocabulary, known in zip(self.vocabularies, self.known):
+            found = vocabulary.encode(new)
+            ids = np.fromiter(chain.from_iterable(found), np.int32).tobytes()
+            ends = np.cumsum([0, *map(len, found)]) * 4
+            known.update(zip(new, map(ids.__getitem__, map(slice, ends.tolist(), ends[1:].tolist()))))
+            if new and b"".join(map(vocabulary.bytes.__getitem__, chain.from_iterable(found))) != (" " + " ".join(new)).encode():
+                self.changed.update(w for w, i in zip(new, found) if b"".join(map(vocabulary.bytes.__getitem__, i)) != b" " + w.encode())
+
+    def encode(self, texts: list[str]) -> list[list[bytes]]:
+        """Each text's ids in both vocabularies, as 32-bit numbers; none where one does not keep the text's bytes."""
         split = [_words(t) if t else [] for t in texts]
         if self.characters > REMEMBERED:
-            self.known, self.characters = {}, 0
+            self.known, self.changed, self.characters = ({}, {}), set(), 0
         self._learn(set().union(*split))
-        found = [[*map(self.known.__getitem__, words)] for words in split]
-        found = [[] if None in ids else ids for ids in found]
-        return [b"".join([a for a, _ in ids]) for ids in found], [b"".join([b for _, b in ids]) for ids in found]
+        if self.changed:
+            split = [words if self.changed.isdisjoint(words) else [] for words in split]
+        return [[b"".join(map(known.__getitem__, words)) for words in split] for known in self.known]
 
 
 def _words(text: str) -> list[str]:

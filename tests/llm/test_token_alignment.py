@@ -92,7 +92,7 @@ def test_forgets_words_without_changing_results(monkeypatch, data):
     expected = align.WordCodec(*data).encode(texts)
     monkeypatch.setattr(align, "REMEMBERED", 20)
     small = align.WordCodec(*data)
-    assert [small.encode([t]) for t in texts] == [([a], [b]) for a, b in zip(*expected)]
+    assert [small.encode([t]) for t in texts] == [[[a], [b]] for a, b in zip(*expected)]
 
 
 def test_search_equals_binary_search():
