@@ -40,7 +40,7 @@ WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 # Pairs that hold at least this share of all links are looked up in memory: so many at most.
 LOOKED_UP = 1 << 18
 # Characters of words that one Python process remembers; beyond that it starts anew.
-REMEMBERED = 1 << 22
+REMEMBERED = 1 << 20
 
 ENCODED = "row long, doc_id long, a array<int>, b array<int>"
 
@@ -233,7 +233,7 @@ def encode_both(documents: DataFrame, data_a: bytes, data_b: bytes) -> DataFrame
     ``doc_id`` stay apart; other columns are not read.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in portions(batches):
+        for batch in portions(batches, 1 << 20):
             texts = [(t.as_py() or b"").decode(errors="replace") for t in batch["text"]]
             sides = [list_array(np.frombuffer(b"".join(ids), np.int32), [len(i) // 4 for i in ids], pa.int32())
                      for ids in codec(data_a, data_b).encode(texts)]
@@ -248,7 +248,7 @@ def link_counts(encoded: DataFrame, data_a: bytes, data_b: bytes) -> DataFrame:
     """``(pair, links, best)``: how many links hold each pair of ids (the first shifted by 32 bits), and
     whether no other partner of its second id has more."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in portions(batches):
+        for batch in portions(batches, 1 << 21):
             pairs, links = np.unique(Aligned(batch, data_a, data_b).pairs(), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(links, pa.int64())], ["pair", "links"])
 
@@ -274,7 +274,7 @@ def align(encoded: DataFrame, counts: DataFrame, data_a: bytes, data_b: bytes, l
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, links, best = shared.value
         spelled = spelled_ids(max(len(sizes(data_a)), len(sizes(data_b))))
-        for batch in portions(batches):
+        for batch in portions(batches, 1 << 21):
             aligned = Aligned(batch, data_a, data_b)
             own, text, n = aligned.pairs(), aligned.texts(), len(batch)
             at = np.minimum(np.searchsorted(pairs, own), max(len(pairs) - 1, 0))
