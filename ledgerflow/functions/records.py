@@ -20,7 +20,7 @@ def ascii_lower(c: Column) -> Column:
 
 def normalize_address(c: Column) -> Column:
     """Lower-cased address, or '' when missing or null (a contract creation's recipient)."""
-    return ascii_lower(F.coalesce(c, F.lit("")))
+    return F.lower(F.coalesce(c, F.lit("")))
 
 
 def default_input_data(tx: Column, key: str = "input") -> Column:

@@ -20,7 +20,7 @@ from ledgerflow.operators import quality
 from ledgerflow.operators.merge import create_staging_table, merge_into_staging, read_staging_table
 from ledgerflow.operators import staging
 from ledgerflow.plans import activity, approx, cohorts, delivery, mart, models, monitoring, producer, tokens, tracing
-from ledgerflow.operators.quarantine import route_messages
+from ledgerflow.operators.quarantine import classify_messages
 from ledgerflow.schemas import MESSAGE_COLUMNS, RAW_COLUMN_NAMES
 from ledgerflow.session import job_folder
 from ledgerflow.sinks import batches, writers
@@ -239,9 +239,7 @@ def read_topics(spark: SparkSession, folder: str) -> DataFrame:
 
 def union_chains(spark: SparkSession, folder: str) -> DataFrame:
     """The per-chain feeds merged into one, every row kept."""
-    messages = _messages(spark, folder)
-    names = [r.topic for r in _chain_topics(spark, folder).select("topic").distinct().collect()]
-    return topics.union_chains(topics.per_topic_feeds(messages, sorted(names)))
+    return topics.union_chains(_messages(spark, folder), _chain_topics(spark, folder))
 
 
 def parse_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -250,12 +248,11 @@ def parse_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_malformed(spark: SparkSession, folder: str) -> DataFrame:
-    """Messages parsing rejects, with the reason and the payload as text, stored apart from the
-    accepted rows; the number of messages for each reason is logged."""
-    path = job_folder(spark, "drop_malformed")
-    messages = _messages(spark, folder)
-    writers.append_batch(msg.accepted_records(messages), f"{path}/raw")
-    dropped = _written(msg.drop_malformed(messages), f"{path}/dropped")
+    """Messages parsing rejects, with the reason and the payload as text.  One pass stores them in
+    ``accepted=false`` and the rows for the raw table beside them; the count of each reason is logged."""
+    parsed = msg.parse_with_reasons(_messages(spark, folder)).withColumn("raw_value", msg.rejected_text()).drop("value")
+    stored = _written(parsed, job_folder(spark, "drop_malformed"), "accepted")
+    dropped = stored.filter("NOT accepted").select(*msg.TRACE_COLUMNS, "reason", "raw_value")
     for row in dropped.groupBy("reason").count().collect():
         log.info("dropped %d messages: %s", row["count"], row.reason)
     return dropped
@@ -280,7 +277,7 @@ def publish_messages(spark: SparkSession, folder: str) -> DataFrame:
     for row in producer.publish_report(raw, registry).collect():
         log.info("chain %s: %d messages %s", row.chain, row.messages,
                  f"sent to {row.topic}" if row.sent else "not sent (no topic)")
-    return spark.read.parquet(path).select("topic", "key", "value")
+    return writers.read_written(spark, path, "key binary, value binary, topic string").select("topic", "key", "value")
 
 
 def message_topic_mismatch(spark: SparkSession, folder: str) -> DataFrame:
@@ -294,12 +291,12 @@ def duplicate_delivery_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_invalid_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Messages that cannot become raw-table rows, with the reason.  They are stored with their
-    payload in a quarantine table, and all others in a raw table."""
-    path = job_folder(spark, "quarantine_invalid_records")
-    valid, quarantined = route_messages(_messages(spark, folder))
-    writers.append_batch(valid, f"{path}/raw")
-    return _written(quarantined, f"{path}/quarantine").select("topic", "partition", "offset", "reason")
+    """Messages that cannot become raw-table rows, with the reason.  One pass stores them with their
+    payload in ``valid=false``, the quarantine, and all others as raw-table rows in ``valid=true``."""
+    classified = classify_messages(_messages(spark, folder)).withColumn("valid", F.col("reason").isNull())
+    stored = _written(classified.withColumn("raw_value", msg.rejected_text()).drop("value", "accepted"),
+                      job_folder(spark, "quarantine_invalid_records"), "valid")
+    return stored.filter("NOT valid").select("topic", "partition", "offset", "reason")
 
 
 def append_batches(spark: SparkSession, folder: str) -> DataFrame:
@@ -343,9 +340,11 @@ def check_unique(spark: SparkSession, folder: str) -> DataFrame:
     return quality.check_unique(_raw(spark, folder), "tx_hash")
 
 
-def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
-    """Data test: null counts of all 12 raw columns, pass or fail, in one scan."""
-    return quality.check_not_null(_raw(spark, folder), RAW_COLUMN_NAMES)
+def check_not_null(spark: SparkSession, folder: str, failing_rows: bool = False) -> DataFrame:
+    """Data test: null counts of all 12 raw columns, pass or fail, in one scan; with ``failing_rows`` the
+    rows that hold a null instead."""
+    check = quality.not_null_failures if failing_rows else quality.check_not_null
+    return check(_raw(spark, folder), RAW_COLUMN_NAMES)
 
 
 def enforce_table_schema(spark: SparkSession, folder: str) -> DataFrame:

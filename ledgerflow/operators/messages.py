@@ -93,6 +93,11 @@ def parse_with_reasons(messages: DataFrame) -> DataFrame:
     return parsed.withColumn("reason", drop_reason())
 
 
+def rejected_text():
+    """The payload of a message with a ``reason``, as valid UTF-8; null for others.  Needs ``value``."""
+    return F.when(F.col("reason").isNotNull(), F.make_valid_utf8(F.col("value").cast("string")))
+
+
 def drop_malformed(messages: DataFrame) -> DataFrame:
     """Messages parsing rejects, each with its reason and the value as UTF-8 text."""
     return parse_with_reasons(messages).filter(~F.col("accepted")).select(

@@ -150,8 +150,8 @@ normalized AS (
          {_sql_counter("block_hex")} AS block_number,
          CASE WHEN block_s BETWEEN -62135596800 AND 253402300799 THEN make_timestamp(block_s * 1000000) END
            AS block_timestamp,
-         translate(coalesce(sender, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS from_address,
-         translate(coalesce(recipient, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS to_address,
+         lower(coalesce(sender, '')) AS from_address,
+         lower(coalesce(recipient, '')) AS to_address,
          CAST((wei + 50000000) // 100000000 AS DOUBLE) / 1e10 AS value_eth,
          {_sql_counter("gas")} AS gas_limit,
          CAST((price_wei + 50000) // 100000 AS DOUBLE) / 1e4 AS gas_price_gwei,

@@ -266,10 +266,8 @@ FROM exploded
 
 NORMALIZED_ADDRESSES_SQL = EXPLODED_TRANSACTIONS_CTE + """
 SELECT chain, json_extract_string(tx, '$.hash') AS hash, tx_index,
-       translate(coalesce(json_extract_string(tx, '$.from'), ''),
-                 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS from_address,
-       translate(coalesce(json_extract_string(tx, '$.to'), ''),
-                 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS to_address
+       lower(coalesce(json_extract_string(tx, '$.from'), '')) AS from_address,
+       lower(coalesce(json_extract_string(tx, '$.to'), '')) AS to_address
 FROM exploded
 """
 

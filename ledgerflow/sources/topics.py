@@ -8,10 +8,7 @@ the payload, not from the topic.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerflow.schemas import MESSAGE_COLUMNS, MESSAGE_SCHEMA
 from ledgerflow.sources.tables import read_table
@@ -69,14 +66,12 @@ def read_topics(spark: SparkSession, folder: str) -> DataFrame:
     return select_topics(messages, read_table(spark, folder, "chain_topics"))
 
 
-def union_chains(feeds: list[DataFrame]) -> DataFrame:
-    """Merge per-chain feeds into one, keeping every row (UNION ALL)."""
-    return reduce(lambda a, b: a.unionByName(b), [f.select(*MESSAGE_COLUMNS) for f in feeds])
-
+def union_chains(messages: DataFrame, chain_topics: DataFrame) -> DataFrame:
+    """The feeds of all chains, one for each row of the registry, as one feed; every row is kept.
 
-def per_topic_feeds(messages: DataFrame, topics: list[str]) -> list[DataFrame]:
-    """One feed per topic, as separate subscriptions would deliver them."""
-    return [messages.filter(F.col("topic") == t) for t in topics]
+    The log is read once, however many chains there are.
+    """
+    return messages.join(chain_topics.select("topic"), "topic").select(*MESSAGE_COLUMNS)
 
 
 def read_message_stream(spark: SparkSession, log: str,

@@ -68,6 +68,7 @@ def head_rows(spark):
         ("ethereum", T0, head("0xzz")),
         ("ethereum", T0, '{"jsonrpc":"2.0","method":"eth_subscription","params":{"result":{}}}'),
         ("ethereum", T0, '{"jsonrpc":"2.0","params":{"result":{"number":"0x1'),
+        ("ethereum", T0, head("0x121eac5") + "] junk"),
         ("ethereum", T0, head("0x1" + "0" * 16)),
         ("base", T0, head("0x10", "0x01")),
         ("base", T0 + dt.timedelta(seconds=2), head("0x10", "0x02")),
@@ -138,7 +139,7 @@ def test_block_heads(spark, head_rows):
                    ("ethereum", 0x121eac0, "0x121eac0"), ("ethereum", 0x121eac0, "0x121eac0"),
                    ("ethereum", 0x121eac3, "0X121EAC3"), ("ethereum", 0x121eac9, "121eac9")]
     kinds = sorted(r.kind for r in heads.classify_heads(head_rows).collect())
-    assert kinds.count("confirmation") == 1 and kinds.count("malformed") == 4
+    assert kinds.count("confirmation") == 1 and kinds.count("malformed") == 5
 
 
 def test_head_reorgs_compare_lower_cased(spark, head_rows):

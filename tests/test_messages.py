@@ -44,10 +44,16 @@ def test_accept_and_reasons(spark):
         "",
         json.dumps(dict(GOOD, tx_hash=123)),
         json.dumps(dict(GOOD, from_address=7, input_data={"x": 1})),
+        json.dumps(GOOD) + "] junk",
+        json.dumps(GOOD) + "," + json.dumps(GOOD),
+        json.dumps(GOOD) + '],[{"a":1}',
+        json.dumps(GOOD)[:-1] + ',"_end":"x"}',
+        json.dumps(GOOD) + ',{"_end":"x"}]',
+        "[1]] junk",
     ]
     parsed = {r.offset: r for r in parse_messages(messages(spark, values)).collect()}
     accepted = [o for o, r in sorted(parsed.items()) if r.accepted]
-    assert accepted == [0, 9, 10, 11, 12, 13, 17]
+    assert accepted == [0, 9, 10, 11, 12, 13, 17, 21]
     assert parsed[17].from_address is None and parsed[17].input_data is None and parsed[17].to_address == ""
     assert parsed[10].gas_limit is None and parsed[11].gas_limit is None and parsed[11].value_eth == 2.0
     assert parsed[12].gas_limit is None and parsed[12].block_number == 5
@@ -56,7 +62,8 @@ def test_accept_and_reasons(spark):
     reasons = {r.offset: r.reason for r in drop_malformed(messages(spark, values)).collect()}
     assert reasons == {1: "null_value", 2: "not_json", 3: "not_json", 4: "not_object",
                        5: "missing_tx_hash", 6: "missing_tx_hash", 7: "missing_tx_hash",
-                       8: "missing_chain", 14: "not_json", 15: "not_json", 16: "missing_tx_hash"}
+                       8: "missing_chain", 14: "not_json", 15: "not_json", 16: "missing_tx_hash",
+                       18: "not_json", 19: "not_json", 20: "not_json", 22: "not_json", 23: "not_json"}
 
 
 def test_quarantine_routes_every_message_once(spark):
