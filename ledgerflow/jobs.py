@@ -19,7 +19,8 @@ from ledgerflow.operators import normalize as norm
 from ledgerflow.operators import quality
 from ledgerflow.operators.merge import create_staging_table, merge_into_staging, read_staging_table
 from ledgerflow.operators import staging
-from ledgerflow.plans import activity, approx, cohorts, delivery, mart, models, monitoring, producer, tokens, tracing
+from ledgerflow.plans import (activity, approx, cohorts, delivery, drift, mart, models, monitoring, producer, repair,
+                              sandwiches, tokens, tracing)
 from ledgerflow.operators.quarantine import classify_messages
 from ledgerflow.schemas import MESSAGE_COLUMNS, RAW_COLUMN_NAMES
 from ledgerflow.session import job_folder
@@ -230,6 +231,20 @@ def audit_block_delivery(spark: SparkSession, folder: str) -> DataFrame:
     return delivery.audit_block_delivery(_responses(spark, folder), _messages(spark, folder))
 
 
+def sandwich_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of calls that one sender placed around other people's calls to the same contract."""
+    return sandwiches.sandwich_candidates(_responses(spark, folder))
+
+
+def repair_raw_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows appended to a stored copy of the raw table because the log or the archived blocks hold them and
+    the table lacks them."""
+    path = job_folder(spark, "repair_raw_table")
+    _raw(spark, folder).write.parquet(path)
+    return repair.repair_raw_table(spark, path, msg.accepted_records(_messages(spark, folder)),
+                                   producer.backfill_raw_from_blocks(_responses(spark, folder)))
+
+
 # ---------------------------------------------------------------- the message log
 
 def read_topics(spark: SparkSession, folder: str) -> DataFrame:
@@ -258,6 +273,11 @@ def drop_malformed(spark: SparkSession, folder: str) -> DataFrame:
     return dropped
 
 
+def payload_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per topic, payload field and type: how many messages have it and how many lose it."""
+    return drift.payload_schema_drift(_messages(spark, folder))
+
+
 def epoch_to_timestamp(spark: SparkSession, folder: str) -> DataFrame:
     """Payload epoch seconds and the timestamps they become, per parseable object."""
     return msg.payload_epochs(_messages(spark, folder))
@@ -494,3 +514,13 @@ def chain_migration(spark: SparkSession, folder: str) -> DataFrame:
 def sender_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Per chain, first day of use and later day: how many senders came back."""
     return cohorts.sender_retention(_staged(spark, folder))
+
+
+def funding_roots(spark: SparkSession, folder: str) -> DataFrame:
+    """Addresses with their first funder, the root of their funders, and the size of the root's group."""
+    return tracing.funding_roots(_staged(spark, folder))
+
+
+def block_value_flow(spark: SparkSession, folder: str) -> DataFrame:
+    """Per block: ether moved between each sender and recipient, ranked."""
+    return tracing.block_value_flow(_staged(spark, folder))
