@@ -209,9 +209,20 @@ def head_fetch_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def produce_chain_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """One keyed message per transaction of each announced, usable block, routed to its topic."""
-    return producer.produce_chain_messages(_heads(spark, folder), _responses(spark, folder),
-                                           _chain_topics(spark, folder))
+    """One keyed message per transaction of each announced, usable block, written to its chain's topic and
+    read back as a record.
+
+    Beside the messages, ``blocks`` reports the transactions found in each fetch and sent, and ``refetch``
+    lists the announced blocks without a usable fetch.
+    """
+    path = job_folder(spark, "produce_chain_messages")
+    landed, responses, registry = _heads(spark, folder), _responses(spark, folder), _chain_topics(spark, folder)
+    producer.write_messages_by_topic(producer.produced_messages(landed, responses, registry), f"{path}/messages")
+    tried = _written(blocks.attempts(producer.responses_for_heads(landed, responses)), f"{path}/attempts")
+    blocks.failed_blocks(landed, tried).write.parquet(f"{path}/refetch")
+    producer.block_report(tried, registry).write.parquet(f"{path}/blocks")
+    sent = writers.read_written(spark, f"{path}/messages", "key binary, value binary, topic string")
+    return producer.records_of(sent)
 
 
 def producer_message_parity(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,15 +9,14 @@ from ledgerflow.functions.jsontext import is_json_object
 from ledgerflow.operators.messages import parse_payloads
 from ledgerflow.schemas import RAW_COLUMN_NAMES
 
-# JSON types by the beginning of the type that a variant reports; every other one is a number.
+# JSON types by the name that a variant reports; every other one is a number.
 KINDS = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "OBJECT": "object", "ARRAY": "array"}
 
 
 def _kind(value: Column) -> Column:
-    found, kind = F.schema_of_variant(value), F.lit("number")
-    for start, name in KINDS.items():
-        kind = F.when(found.startswith(start), name).otherwise(kind)
-    return F.coalesce(kind, F.lit("null"))
+    kinds = F.create_map(*[F.lit(x) for item in KINDS.items() for x in item])
+    name = F.regexp_extract(F.coalesce(F.schema_of_variant(value), F.lit("VOID")), "^[A-Z]+", 0)
+    return F.coalesce(F.try_element_at(kinds, name), F.lit("number"))
 
 
 def payload_schema_drift(messages: DataFrame) -> DataFrame:
@@ -31,7 +30,8 @@ def payload_schema_drift(messages: DataFrame) -> DataFrame:
     parsed = parse_payloads(readable, keep=["topic", "timestamp", "value"])
     reached = F.filter(F.array(*[F.when(F.col(c).isNotNull(), F.lit(c)) for c in RAW_COLUMN_NAMES]), lambda c: c.isNotNull())
     entries = F.map_entries(F.from_json(text, "map<string, variant>"))
-    fields = (parsed.select("topic", "timestamp", reached.alias("reached"), entries.alias("entries"))
+    # The one-element ``inline`` keeps the optimizer from copying the parse into each use of its entries.
+    fields = (parsed.select(F.inline(F.array(F.struct("topic", "timestamp", reached.alias("reached"), entries.alias("entries")))))
               .select("topic", "timestamp", "reached", F.filter("entries", lambda e, i: ~F.exists(
                   F.slice("entries", i + 2, F.size("entries")), lambda later: later["key"] == e["key"])).alias("entries"))
               .select("topic", "timestamp", "reached", F.inline("entries").alias("field", "found")))

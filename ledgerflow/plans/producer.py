@@ -53,6 +53,23 @@ def produce_chain_messages(heads: DataFrame, responses: DataFrame, chain_topics:
         "topic", F.nullif(F.col("tx_hash"), F.lit("")).alias("message_key"), *RAW_COLUMN_NAMES)
 
 
+def produced_messages(heads: DataFrame, responses: DataFrame, chain_topics: DataFrame) -> DataFrame:
+    """The same as encoded messages: topic, key and value."""
+    records = normalized_from_responses(responses_for_heads(heads, responses))
+    return encode_messages(records.join(chain_topics.select("chain", "topic"), "chain"), keep=["topic"])
+
+
+def records_of(messages: DataFrame) -> DataFrame:
+    """Encoded messages read back as topic, key and record."""
+    return parse_payloads(messages, keep=["topic", "key"]).select("topic", F.col("key").cast("string").alias("message_key"), *RAW_COLUMN_NAMES)
+
+
+def block_report(attempts: DataFrame, chain_topics: DataFrame) -> DataFrame:
+    """Per usable fetch: transactions found, and messages sent (none when the chain has no topic)."""
+    return attempts.filter("usable").join(chain_topics.select("chain", "topic"), "chain", "left").select(
+        "chain", "block_number", "fetched_at", "topic", "tx_found", F.when(F.col("topic").isNull(), 0).otherwise(F.col("tx_found")).alias("sent"))
+
+
 def publish_messages(records: DataFrame, chain_topics: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Encoded messages routed to their chain's topic, and the records left unsent
     (their chain has no topic)."""

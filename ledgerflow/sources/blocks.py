@@ -46,7 +46,8 @@ def parse_responses(responses: DataFrame) -> DataFrame:
 def attempts(responses: DataFrame) -> DataFrame:
     """Narrow view of the attempts: no body, so joins on it shuffle little."""
     return parse_responses(responses).select(
-        "chain", "requested", "block_number", "fetched_at", "http_status", "usable", "error")
+        "chain", "requested", "block_number", "fetched_at", "http_status", "usable", "error",
+        F.coalesce(F.size("_b.result.transactions"), F.lit(0)).cast("bigint").alias("tx_found"))
 
 
 def drop_missing_blocks(responses: DataFrame) -> DataFrame:
@@ -106,13 +107,18 @@ def fetch_blocks(heads: DataFrame, responses: DataFrame) -> DataFrame:
 
 def refetch_failed_blocks(heads: DataFrame, responses: DataFrame) -> DataFrame:
     """Distinct announced blocks with no usable attempt, including never-fetched ones."""
+    return failed_blocks(heads, attempts(responses))
+
+
+def failed_blocks(heads: DataFrame, tried: DataFrame) -> DataFrame:
+    """The same from the result of ``attempts``."""
     h = (block_heads(heads).groupBy("chain", "block_number")
          .agg(F.min("received_at").alias("first_seen")))
     # The latest attempt's reason, as one bigint so the maximum stays a hash aggregate:
     # fetch time in microseconds * 8 + the reason's position in FETCH_ERRORS.
     codes = F.array_position(F.array(*[F.lit(e) for e in FETCH_ERRORS]), F.col("error")) - 1
     packed = F.unix_micros("fetched_at") * 8 + codes
-    a = (attempts(responses).filter(F.col("block_number").isNotNull())
+    a = (tried.filter(F.col("block_number").isNotNull())
          .groupBy("chain", "block_number")
          .agg(F.count(F.lit(1)).alias("attempts"),
               F.max(F.col("usable").cast("int")).alias("any_usable"),

@@ -126,20 +126,26 @@ def start_block_counts(messages: DataFrame, path: str, checkpoint: str,
 def start_windowed_activity(messages: DataFrame, path: str, checkpoint: str,
                             window: str = "1 minute", watermark: str = "168 hours",
                             available_now: bool = False, trigger: str = DEFAULT_TRIGGER,
-                            final_only: bool = False) -> StreamingQuery:
+                            final_only: bool = False, end: str | None = None) -> StreamingQuery:
     """Per chain, tumbling windows of block time: transactions and value.
 
     The watermark trails the largest block time by ``watermark``; state for a window
     is dropped once the watermark passes its end.  With ``final_only`` (append mode,
     for live streams) each window is written once, final, when the watermark passes
-    its end.  Otherwise (update mode, for finite logs, whose last windows never close)
+    its end; the windows still open at the end of a finite log close in a last run after
+    ``close_windows`` was called on the folder ``end``.  Otherwise (update mode)
     each batch writes the windows it updated.  Either way every write goes to its own
     batch partition and the latest version of each window is its value
     (``read_windowed_activity``), which does not depend on batch boundaries.
     """
     run_id = run_id_for(checkpoint)
-    windows = (accepted_stream(messages)
-               .filter(F.col("block_timestamp").isNotNull())
+    rows = accepted_stream(messages).select("chain", "block_timestamp", "value_eth")
+    if end:
+        spark = messages.sparkSession
+        # A stream can start before the end of the log only if the folder exists.
+        spark.createDataFrame([], END_SCHEMA).write.mode("ignore").parquet(end)
+        rows = rows.unionByName(spark.readStream.schema(END_SCHEMA).parquet(end))
+    windows = (rows.filter(F.col("block_timestamp").isNotNull())
                .withWatermark("block_timestamp", watermark)
                .groupBy("chain", F.window("block_timestamp", window).alias("w"))
                .agg(F.count(F.lit(1)).alias("tx_count"),
@@ -155,6 +161,16 @@ def start_windowed_activity(messages: DataFrame, path: str, checkpoint: str,
                   output_mode="append" if final_only else "update")
 
 
+END_SCHEMA = "chain string, block_timestamp timestamp, value_eth double"
+
+
+def close_windows(spark: SparkSession, end: str) -> None:
+    """Say that a log is complete: the next run of ``start_windowed_activity`` with this folder closes every
+    window.  The row that does it lies beyond all block times, in a window that never closes."""
+    last = spark.sql("SELECT CAST(NULL AS STRING) AS chain, TIMESTAMP '9999-01-01 00:00:00' AS block_timestamp, CAST(NULL AS DOUBLE) AS value_eth")
+    last.write.mode("append").parquet(end)
+
+
 def read_windowed_activity(spark: SparkSession, path: str) -> DataFrame:
     """The latest version of every window written by ``start_windowed_activity``."""
     rows = read_written(spark, path, "chain string, window_start timestamp, tx_count bigint, "

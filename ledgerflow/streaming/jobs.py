@@ -89,10 +89,16 @@ def stream_block_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_windowed_activity(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-chain one-minute windows of block time after the whole log."""
+    """Per-chain one-minute windows of block time after the whole log, each written once, when it closes."""
     work = job_folder(spark, "stream_windowed_activity")
-    ingest.start_windowed_activity(_log_stream(spark, folder), f"{work}/windows", f"{work}/checkpoint",
-                                   available_now=True).awaitTermination()
+
+    def run() -> None:
+        ingest.start_windowed_activity(_log_stream(spark, folder), f"{work}/windows", f"{work}/checkpoint", available_now=True,
+                                       final_only=True, end=f"{work}/end").awaitTermination()
+
+    run()
+    ingest.close_windows(spark, f"{work}/end")
+    run()
     return ingest.read_windowed_activity(spark, f"{work}/windows")
 
 

@@ -51,3 +51,20 @@ def test_rows_with_nulls_on_request(spark, odd):
     assert rows.columns == RAW_COLUMN_NAMES and 0 < rows.count() < raw.count()
     assert {c: rows.filter(F.col(c).isNull()).count() for c in RAW_COLUMN_NAMES} == failures
     assert rows.dropna().count() == 0
+
+
+def test_producer_lists_failed_fetches_and_reports_blocks(spark, folder, monkeypatch, scratch):
+    monkeypatch.setattr(jobs, "job_folder", lambda session, name: f"{scratch}/{name}")
+    path = folder(block_responses=lambda df: df.withColumn(
+        "body", F.when(F.col("requested") != df.agg(F.min("requested")).first()[0], F.col("body"))))
+    sent = jobs.produce_chain_messages(spark, path).count()
+    work = f"{scratch}/produce_chain_messages"
+    report = spark.read.parquet(f"{work}/blocks").agg(F.sum("tx_found"), F.sum("sent")).first()
+    assert sent > 0 and tuple(report) == (sent, sent)
+    assert [r.last_error for r in spark.read.parquet(f"{work}/refetch").collect()] == ["bad_body"]
+
+
+def test_each_window_is_written_once(spark, odd, monkeypatch, scratch):
+    monkeypatch.setattr(stream_jobs, "job_folder", lambda session, name: f"{scratch}/{name}")
+    windows = stream_jobs.stream_windowed_activity(spark, odd).count()
+    assert windows > 0 and spark.read.parquet(f"{scratch}/stream_windowed_activity/windows").count() == windows
