@@ -8,20 +8,16 @@ The ends are found by a galloping search: each end of the shorter list looks for
 one by doubling steps from a near guess, then by halving.  Equal ends are the cuts between groups, and
 the difference between the places of two neighbouring ends is the range of tokens that overlap.
 
-Documents are encoded once and stored as ids.  No token of either vocabulary continues past a space that
-follows a word, so each word is encoded once and looked up from then on.  Links are counted by pair of
-ids; pairs with a fixed share of all links are few, whatever the corpus, and are looked up in each task.
-The others are joined.
+Documents are encoded once and stored as ids.  Links are counted by pair of ids; pairs with a fixed share
+of all links are few, whatever the corpus, and are looked up in each task.  The others are joined.
 """
 
 from __future__ import annotations
 
 import json
 import os
-import re
 from collections.abc import Iterator
 from functools import cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -39,8 +35,6 @@ WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 
 # Pairs that hold at least this share of all links are looked up in memory: so many at most.
 LOOKED_UP = 1 << 18
-# Characters of words that one Python process remembers; beyond that it starts anew.
-REMEMBERED = 1 << 20
 
 ENCODED = "row long, doc_id long, a array<int>, b array<int>"
 
@@ -69,8 +63,9 @@ class ByteLevelTokens:
             self.bytes[i] = token
         self.encoder = tiktoken.Encoding("byte-level", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        return [self.encoder.encode_ordinary(" " + t) for t in texts]
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text behind a space, as 32-bit numbers; none for an empty text."""
+        return [self.encoder.encode_to_numpy(" " + t, disallowed_special=()).tobytes() if t else b"" for t in texts]
 
 
 class PieceTokens:
@@ -79,15 +74,12 @@ class PieceTokens:
     def __init__(self, data: bytes):
         self.encoder = sentencepiece.SentencePieceProcessor(model_proto=data)
         pieces = [self.encoder.id_to_piece(i) for i in range(self.encoder.get_piece_size())]
-        if any("▁" in p.lstrip("▁") for p in pieces):
-            raise ValueError("pieces must not reach into the next word")
         self.bytes = [bytes([int(p[3:5], 16)]) if self.encoder.is_byte(i) else p.replace("▁", " ").encode()
                       for i, p in enumerate(pieces)]
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        # An empty text has no tokens here, but an empty word still has its space.
-        lone = self.encoder.encode("a ")[len(self.encoder.encode("a")):]
-        return [ids or lone for ids in self.encoder.encode(texts, num_threads=1)]
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text as 32-bit numbers; none for an empty text."""
+        return [np.array(ids, np.int32).tobytes() for ids in self.encoder.encode(texts, num_threads=1)]
 
 
 @cache
@@ -102,47 +94,19 @@ def sizes(data: bytes) -> np.ndarray:
     return np.array([len(t) for t in tokens(data).bytes], np.int64)
 
 
-class WordCodec:
-    """Encodes texts in two vocabularies word by word."""
-
-    def __init__(self, data_a: bytes, data_b: bytes):
-        self.vocabularies = tokens(data_a), tokens(data_b)
-        self.known: tuple[dict[str, bytes], dict[str, bytes]] = {}, {}
-        self.changed: set[str] = set()
-        self.characters = 0
-
-    def _learn(self, words: set[str]) -> None:
-        new = [*(words - self.known[0].keys())]
-        self.characters += sum(map(len, new))
-        for vocabulary, known in zip(self.vocabularies, self.known):
-            found = vocabulary.encode(new)
-            ids = np.fromiter(chain.from_iterable(found), np.int32).tobytes()
-            ends = np.cumsum([0, *map(len, found)]) * 4
-            known.update(zip(new, map(ids.__getitem__, map(slice, ends.tolist(), ends[1:].tolist()))))
-            if new and b"".join(map(vocabulary.bytes.__getitem__, chain.from_iterable(found))) != (" " + " ".join(new)).encode():
-                self.changed.update(w for w, i in zip(new, found) if b"".join(map(vocabulary.bytes.__getitem__, i)) != b" " + w.encode())
-
-    def encode(self, texts: list[str]) -> list[list[bytes]]:
-        """Each text's ids in both vocabularies, as 32-bit numbers; none where one does not keep the text's bytes."""
-        split = [_words(t) if t else [] for t in texts]
-        if self.characters > REMEMBERED:
-            self.known, self.changed, self.characters = ({}, {}), set(), 0
-        self._learn(set().union(*split))
-        if self.changed:
-            split = [words if self.changed.isdisjoint(words) else [] for words in split]
-        return [[b"".join(map(known.__getitem__, words)) for words in split] for known in self.known]
-
-
-def _words(text: str) -> list[str]:
-    """The text's words without the space before each; further white space stays with the word it leads to."""
-    if text[0] != " " and not re.search(r"\s ", text):
-        return text.split(" ")
-    return [w[1:] for w in re.split(r"(?<=\S)(?= )", " " + text)]
+def encode_in_both(texts: list[bytes], data_a: bytes, data_b: bytes) -> list[list[bytes]]:
+    """Each text's ids in both vocabularies; none where one of them does not keep the text's bytes."""
+    vocabularies, readable = (tokens(data_a), tokens(data_b)), [t.decode(errors="replace") for t in texts]
+    both = [v.encode(readable) for v in vocabularies]
 
+    def spelled(vocabulary: ByteLevelTokens | PieceTokens, ids: list[bytes]) -> bytes:
+        return b"".join(map(vocabulary.bytes.__getitem__, np.frombuffer(b"".join(ids), np.int32).tolist()))
 
-@cache
-def codec(data_a: bytes, data_b: bytes) -> WordCodec:
-    return WordCodec(data_a, data_b)
+    whole = b"".join([b" " + t for t in texts if t])
+    if all(spelled(v, ids) == whole for v, ids in zip(vocabularies, both)):
+        return both
+    same = [all(spelled(v, [i]) == b" " + t for v, i in zip(vocabularies, ids)) for t, *ids in zip(texts, *both)]
+    return [[i if kept else b"" for i, kept in zip(ids, same)] for ids in both]
 
 
 def first_at_least(ends: np.ndarray, wanted: np.ndarray, guess: np.ndarray) -> np.ndarray:
@@ -234,9 +198,8 @@ def encode_both(documents: DataFrame, data_a: bytes, data_b: bytes) -> DataFrame
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches, 1 << 20):
-            texts = [(t.as_py() or b"").decode(errors="replace") for t in batch["text"]]
             sides = [list_array(np.frombuffer(b"".join(ids), np.int32), [len(i) // 4 for i in ids], pa.int32())
-                     for ids in codec(data_a, data_b).encode(texts)]
+                     for ids in encode_in_both([t.as_py() or b"" for t in batch["text"]], data_a, data_b)]
             yield pa.RecordBatch.from_arrays([batch["row"], batch["doc_id"], *sides], ["row", "doc_id", "a", "b"])
 
     rows = documents.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
@@ -279,17 +242,17 @@ def align(encoded: DataFrame, counts: DataFrame, data_a: bytes, data_b: bytes, l
             own, text, n = aligned.pairs(), aligned.texts(), len(batch)
             at = np.minimum(np.searchsorted(pairs, own), max(len(pairs) - 1, 0))
             found = pairs[at] == own if len(pairs) else np.zeros(len(own), bool)
-            sums, n_best = np.zeros(n, np.int64), np.zeros(n, np.int64)
-            if len(pairs):
-                np.add.at(sums, text[found], links[at[found]])
-                n_best += np.bincount(text[found][best[at[found]]], minlength=n)
+            n_links = np.bincount(text, minlength=n)
+            ends = np.append(0, np.cumsum(n_links))
+            n_best, sums = (np.diff(np.append(0, np.cumsum(np.where(found, c[at], 0)))[ends]) if len(c) else np.zeros(n, np.int64)
+                            for c in (best, links))
             order = np.lexsort((own[~found], text[~found]))
             rest, of = own[~found][order], text[~found][order]
             new = np.flatnonzero(np.diff(rest, prepend=-1) | np.diff(of, prepend=-1))
             entries = pa.StructArray.from_arrays([pa.array(rest[new]), pa.array(np.diff(np.append(new, len(rest))), pa.int64())], ["pair", "times"])
             offsets = np.append(0, np.cumsum(np.bincount(of[new], minlength=n))).astype(np.int32)
             groups = np.bincount(np.repeat(np.arange(n), aligned.n_a)[aligned.cut_a], minlength=n)
-            numbers = [aligned.n_a, aligned.n_b, groups, np.bincount(text, minlength=n), n_best, sums]
+            numbers = [aligned.n_a, aligned.n_b, groups, n_links, n_best, sums]
             yield pa.RecordBatch.from_arrays(
                 [batch["row"], batch["doc_id"], *(pa.array(c, pa.int64()) for c in numbers),
                  pa.array(aligned.groups(spelled), pa.binary()).cast(pa.string()), pa.ListArray.from_arrays(pa.array(offsets), entries)],

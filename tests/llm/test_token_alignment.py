@@ -87,14 +87,6 @@ def test_scores_do_not_depend_on_what_is_looked_up(documents, data, looked_up):
     assert sorted(one.collect()) == sorted(other.collect())
 
 
-def test_forgets_words_without_changing_results(monkeypatch, data):
-    texts = [t for t in odd_texts() if t]
-    expected = align.WordCodec(*data).encode(texts)
-    monkeypatch.setattr(align, "REMEMBERED", 20)
-    small = align.WordCodec(*data)
-    assert [small.encode([t]) for t in texts] == [[[a], [b]] for a, b in zip(*expected)]
-
-
 def test_search_equals_binary_search():
     rng = np.random.default_rng(0)
     ends = np.cumsum(rng.integers(1, 5, 500))
