@@ -94,18 +94,29 @@ def sizes(data: bytes) -> np.ndarray:
     return np.array([len(t) for t in tokens(data).bytes], np.int64)
 
 
+def spelled(data: bytes, ids: bytes) -> bytes:
+    """The bytes of tokens given as 32-bit numbers."""
+    spelling, length = _spelling(data), sizes(data)
+    ids = np.frombuffer(ids, np.int32)
+    lengths, starts = length[ids], (np.cumsum(length) - length)[ids]
+    return spelling[np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)].tobytes()
+
+
+@cache
+def _spelling(data: bytes) -> np.ndarray:
+    """All tokens' bytes, one behind the other."""
+    return np.frombuffer(b"".join(tokens(data).bytes), np.uint8)
+
+
 def encode_in_both(texts: list[bytes], data_a: bytes, data_b: bytes) -> list[list[bytes]]:
     """Each text's ids in both vocabularies; none where one of them does not keep the text's bytes."""
     vocabularies, readable = (tokens(data_a), tokens(data_b)), [t.decode(errors="replace") for t in texts]
     both = [v.encode(readable) for v in vocabularies]
 
-    def spelled(vocabulary: ByteLevelTokens | PieceTokens, ids: list[bytes]) -> bytes:
-        return b"".join(map(vocabulary.bytes.__getitem__, np.frombuffer(b"".join(ids), np.int32).tolist()))
-
     whole = b"".join([b" " + t for t in texts if t])
-    if all(spelled(v, ids) == whole for v, ids in zip(vocabularies, both)):
+    if all(spelled(d, b"".join(ids)) == whole for d, ids in zip((data_a, data_b), both)):
         return both
-    same = [all(spelled(v, [i]) == b" " + t for v, i in zip(vocabularies, ids)) for t, *ids in zip(texts, *both)]
+    same = [all(spelled(d, i) == b" " + t for d, i in zip((data_a, data_b), ids)) for t, *ids in zip(texts, *both)]
     return [[i if kept else b"" for i, kept in zip(ids, same)] for ids in both]
 
 
