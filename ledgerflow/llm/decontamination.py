@@ -166,7 +166,8 @@ def without_benchmark(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``documents`` without those that hold a window of any item; all columns and other rows stay as they are."""
     hit = benchmark_overlap(documents, benchmark).filter("n_hit > 0").select(
         F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
-    return documents.join(hit, documents["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(documents["text"]) == F.col("_key")), "left_anti")
+    rows = documents.select(F.struct("*").alias("row"))
+    return rows.join(hit, F.col("row.doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("row.text") == F.col("_key")), "left_anti").select("row.*")
 
 
 def contamination_report(spark: SparkSession, folder: str) -> DataFrame:

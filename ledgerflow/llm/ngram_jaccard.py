@@ -7,12 +7,13 @@
    similarity is low, blocks would be too short to tell sets apart.  There each block is a single
    shingle, from as many as are needed for two similar sets to have one in common, rare ones first.
 3. Nodes that share blocks with the same smallest node form a family; a family with many
-   shingles is dealt over groups of bounded size.  The matrix of the groups' block unions
-   says which pairs of groups can hold a similar pair at all.
-4. Only those pairs are opened.  Inside, the overlap of a set with a group's token union
-   bounds its overlap with every member; sets that pass are counted exactly.  A pair of groups
-   reports links that keep its similar members connected, never all pairs.
-5. Connected components over these links give each document its class.
+   shingles is dealt over groups of bounded size.  Its smallest node joins each of them, so near
+   copies of it are connected, however many groups they fill, once the groups are opened.
+4. The matrix of the groups' block unions says which pairs of groups can hold a similar pair that is
+   not connected yet.  Only those pairs are opened.
+5. Inside, the overlap of a set with a group's token union bounds its overlap with every member;
+   sets that pass are counted exactly.  Links keep similar members connected, never all pairs, and
+   connected components over them give each document its class.
 """
 
 from __future__ import annotations
@@ -168,10 +169,11 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     Other columns are ignored.
     """
     with arrow_batch_rows(documents.sparkSession, DOCUMENT_ROWS):
-        return _classes(documents, shingle_words, percent)
+        return _classes(documents, shingle_words, percent).drop("text_key")
 
 
 def _classes(documents: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """The same with ``text_key``, which tells apart the texts of rows that share an id."""
     prints = stored(_fingerprints(documents, shingle_words, percent), "shingle_sets")
     named = prints.filter("n_shingles > 0 AND doc_id IS NOT NULL")
     first = named.groupBy("node").agg(F.min(F.struct("doc_id", "text_key", "n_shingles", "n_bytes")).alias("f"))
@@ -199,48 +201,63 @@ def _classes(documents: DataFrame, shingle_words: int, percent: int) -> DataFram
     # Similar sets have the same size level or adjacent ones; a group holds one level of a family.
     level = F.floor(F.log("n_shingles") / F.lit(1.0001 * math.log(100 / percent)))
     members = stored(families.join(weights, "family").select(
-        "node", "doc_id", "text_key", level.alias("level"),
+        "node", "doc_id", "text_key", "family", level.alias("level"),
         F.xxhash64("family", level, F.pmod(F.xxhash64("node"), "parts")).alias("bucket")), "token_groups")
-
-    # The matrix: which groups hold which blocks, and so which pairs of groups to open.
-    matrix = postings.join(members, "node").select("block", "bucket", "level").distinct()
-    crossing = (matrix.join(matrix.select("block", F.col("bucket").alias("other"), F.col("level").alias("other_level")), "block")
-                .filter("bucket < other AND abs(level - other_level) <= 1").select("bucket", "other").distinct())
-    groups = stored(_group_texts(documents, members), "token_groups")
-    inside = groups.select("doc_ids", "texts", F.lit(None).cast("array<long>").alias("other_ids"),
-                           F.lit(None).cast("array<binary>").alias("other_texts"))
-    across = (crossing.join(groups, "bucket")
-              .join(groups.select(F.col("bucket").alias("other"), F.col("doc_ids").alias("other_ids"),
-                                  F.col("texts").alias("other_texts")), "other")
-              .select("doc_ids", "texts", "other_ids", "other_texts"))
-    with arrow_batch_rows(documents.sparkSession, GROUP_PAIRS):
-        links = stored(inside.unionByName(across).mapInArrow(_open_groups(percent, shingle_words), "a long, b long"), "links")
-    components = connected_components(links)
-
-    classes = (nodes.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-               .select("node", F.coalesce("component", "doc_id").alias("component_id")))
-    linked = (prints.filter("n_shingles > 0").select("doc_id", "n_shingles", "node").join(classes, "node", "left")
-              .select("doc_id", "n_shingles", "component_id"))
+    heads = (members.select("bucket", F.col("family").alias("node")).distinct()
+             .join(nodes, "node").select("bucket", "node", "doc_id", "text_key"))
+    groups = stored(_group_texts(documents, members.select(*heads.columns).union(heads).distinct()), "token_groups")
+
+    def opened(pairs: DataFrame) -> DataFrame:
+        with arrow_batch_rows(documents.sparkSession, GROUP_PAIRS):
+            return stored(pairs.mapInArrow(_open_groups(percent, shingle_words), "a long, b long"), "links")
+
+    inside = opened(groups.select("nodes", "texts", F.lit(None).cast("array<long>").alias("other_nodes"),
+                                  F.lit(None).cast("array<binary>").alias("other_texts")))
+    connected = members.join(connected_components(inside), "node", "left").withColumn("component", F.coalesce("component", "node"))
+
+    # The matrix: which groups hold which blocks, where these belong to more than one component.
+    matrix = postings.select("node", "block").join(connected, "node").select("block", "bucket", "level", "component").distinct()
+    apart = matrix.groupBy("block").agg(F.min("component").alias("a"), F.max("component").alias("b")).filter("a < b").select("block")
+    matrix = stored(matrix.join(apart, "block"), "token_groups")
+    others = matrix.select("block", F.col("bucket").alias("other"), F.col("level").alias("other_level"), F.col("component").alias("other_component"))
+    crossing = (matrix.join(others, "block")
+                .filter("bucket < other AND component != other_component AND abs(level - other_level) <= 1")
+                .select("bucket", "other").distinct())
+    across = opened(crossing.join(groups, "bucket")
+                    .join(groups.select(F.col("bucket").alias("other"), F.col("nodes").alias("other_nodes"),
+                                        F.col("texts").alias("other_texts")), "other")
+                    .select("nodes", "texts", "other_nodes", "other_texts"))
+
+    classes = (nodes.join(connected_components(inside.unionByName(across)), "node", "left")
+               .withColumn("component", F.coalesce("component", "node")))
+    lowest = classes.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    classes = classes.join(lowest, "component").select("node", "component_id")
+    linked = (prints.filter("n_shingles > 0").select("doc_id", "text_key", "n_shingles", "node").join(classes, "node", "left")
+              .drop("node"))
     return linked.unionByName(prints.filter("n_shingles = 0")
-                              .select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
+                              .select("doc_id", "text_key", "n_shingles", F.col("doc_id").alias("component_id")))
 
 
 def without_near_duplicates(documents: DataFrame) -> DataFrame:
     """``documents`` with one document of each class: the one with the smallest ``doc_id``.
 
-    All columns stay as they are.  Rows that repeat a kept ``doc_id`` are the same document and stay with
-    it; rows without ``doc_id`` stay.
+    All columns stay as they are.  Of rows that share a ``doc_id`` only those go whose text has a smaller
+    document in its class; rows without ``doc_id`` stay.
     """
-    others = near_duplicates(documents).filter("doc_id != component_id").select("doc_id").distinct()
-    return documents.join(others, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in documents.columns])
+    with arrow_batch_rows(documents.sparkSession, DOCUMENT_ROWS):
+        classes = _classes(documents, 5, 80)
+    others = classes.filter("doc_id != component_id").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
+    rows = documents.select(F.struct("*").alias("row"))
+    return rows.join(others, (F.col("row.doc_id") == F.col("_id")) & (F.xxhash64("row.text") == F.col("_key")), "left_anti").select("row.*")
 
 
 def _group_texts(documents: DataFrame, members: DataFrame) -> DataFrame:
-    """One row for each group: its nodes' document ids and texts.
+    """One row for each group: its nodes and their texts.
 
     Other documents are left out before anything is shuffled.  Texts travel instead of their sets, because
     they compress and hashes do not.
     """
+    members = stored(members, "token_groups")
     wanted = documents.sparkSession.sparkContext.broadcast(
         bit_filter(members.select(F.xxhash64("doc_id", "text_key")), FILTER_BITS))
 
@@ -252,9 +269,9 @@ def _group_texts(documents: DataFrame, members: DataFrame) -> DataFrame:
     rows = documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), F.col("text").cast("binary"))
     return (rows.select(F.xxhash64("doc_id", "text_key").alias("row_key"), "*")
             .mapInArrow(read, "doc_id long, text_key long, text binary")
-            .join(members, ["doc_id", "text_key"]).dropDuplicates(["doc_id", "text_key"])
-            .groupBy("bucket").agg(F.collect_list(F.struct("doc_id", "text")).alias("m"))
-            .select("bucket", F.col("m.doc_id").alias("doc_ids"), F.col("m.text").alias("texts")))
+            .dropDuplicates(["doc_id", "text_key"]).join(members, ["doc_id", "text_key"])
+            .groupBy("bucket").agg(F.collect_list(F.struct("node", "text")).alias("m"))
+            .select("bucket", F.col("m.node").alias("nodes"), F.col("m.text").alias("texts")))
 
 
 def _open_groups(percent: int, size: int):

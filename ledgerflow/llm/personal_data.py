@@ -177,8 +177,9 @@ def mask_personal_data(documents: DataFrame) -> DataFrame:
     for c in documents.columns:
         old = F.col("d").getField(c)
         columns.append((F.when(changed, masked).otherwise(old) if c == "text" else old).alias(c))
-    result = found.select(*columns, changed.alias("_masked"))
+    masked_rows = max(["masked", *documents.columns], key=len) + "_"
+    result = found.select(*columns, changed.alias(masked_rows))
     if "n_chars" in documents.columns:
         kind = documents.schema["n_chars"].dataType
-        result = result.withColumn("n_chars", F.when(F.col("_masked"), F.length("text").cast(kind)).otherwise(F.col("n_chars")))
-    return result.drop("_masked")
+        result = result.withColumn("n_chars", F.when(F.col(masked_rows), F.length("text").cast(kind)).otherwise(F.col("n_chars")))
+    return result.drop(masked_rows)

@@ -3,7 +3,7 @@ from __future__ import annotations
 import random
 import re
 
-from ledgerflow.llm.decontamination import benchmark_overlap
+from ledgerflow.llm.decontamination import benchmark_overlap, without_benchmark
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -60,3 +60,10 @@ def test_long_items_only(spark, documents):
 def test_empty_tables(spark, documents):
     assert run(spark, documents, [(1, "a b")], []) == [(1, 2, 0, [])]
     assert run(spark, documents, [], [(1, "a b")]) == []
+
+
+def test_removal_keeps_columns_and_other_texts_of_an_id(spark, documents):
+    item = "one two three four five six seven eight nine ten"
+    df = documents([(1, "so " + item), (1, "clean"), (None, item), (2, None)]).selectExpr("*", "1 AS _id", "2 AS _key", "3 AS row")
+    kept = without_benchmark(df, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert kept.columns == df.columns and sorted((r["doc_id"], r["text"] or "", r["_id"]) for r in kept.collect()) == [(1, "clean", 1), (2, "", 1)]

@@ -5,7 +5,7 @@ import random
 import pytest
 
 from ledgerflow.llm import ngram_jaccard
-from ledgerflow.llm.ngram_jaccard import near_duplicates
+from ledgerflow.llm.ngram_jaccard import near_duplicates, without_near_duplicates
 
 
 def brute_force(rows, size, percent):
@@ -64,3 +64,39 @@ def test_repeated_rows_missing_ids_and_other_columns(documents):
 
 def test_empty_table(documents):
     assert near_duplicates(documents([])).collect() == []
+
+
+def test_pairs_of_groups_do_not_grow_with_the_square_of_a_family(documents, monkeypatch):
+    monkeypatch.setattr(ngram_jaccard, "GROUP_SHINGLES", 600)
+    opened = []
+    open_groups = ngram_jaccard._open_groups
+    counted = documents([]).sparkSession.sparkContext.accumulator(0)
+
+    def counting(*given):
+        run = open_groups(*given)
+
+        def wrapped(batches):
+            def seen():
+                for batch in batches:
+                    counted.add(len(batch))
+                    yield batch
+            return run(seen())
+        return wrapped
+
+    monkeypatch.setattr(ngram_jaccard, "_open_groups", counting)
+    base = [f"w{k}" for k in range(90)]
+    for copies in (60, 120):
+        rows = [(i, " ".join([*base[:40], f"x{i}", *base[41:]])) for i in range(copies)]
+        before = counted.value
+        assert {r.component_id for r in near_duplicates(documents(rows)).collect()} == {0}
+        opened.append(counted.value - before)
+    assert 5 < opened[0] and opened[1] <= 2.5 * opened[0]
+
+
+def test_unique_text_of_a_repeated_id_stays(documents):
+    text = " ".join(f"w{k}" for k in range(60))
+    rows = [(3, text), (7, text), (7, "a unique text under the same id"), (7, text + " end"), (9, text + " end"), (8, None), (None, text)]
+    df = documents(rows).selectExpr("*", "1 AS _id", "2 AS row")
+    kept = without_near_duplicates(df)
+    assert kept.columns == df.columns
+    assert sorted(map(str, (tuple(r)[:2] for r in kept.collect()))) == sorted(map(str, (rows[0], rows[2], rows[5], rows[6])))

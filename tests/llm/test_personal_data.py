@@ -65,7 +65,7 @@ def test_labels_reveal_identifiers_written_in_groups(documents):
 
 
 def test_masks_and_keeps_columns(documents):
-    df = documents([(1, "a é@b.cd x@y.zz, 1.2.3.4!"), (1, None), (None, "no"), (3, "card 4539578763621486")]).selectExpr("*", "7 AS row", "8 AS spans")
+    df = documents([(1, "a é@b.cd x@y.zz, 1.2.3.4!"), (1, None), (None, "no"), (3, "card 4539578763621486")]).selectExpr("*", "7 AS row", "8 AS spans", "9 AS masked", "9 AS _masked")
     rows = p.mask_personal_data(df)
     assert rows.columns == df.columns
     assert sorted(((r["doc_id"], r["text"], r["n_chars"], r["row"]) for r in rows.collect()), key=str) == sorted([
