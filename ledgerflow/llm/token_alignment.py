@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
 from collections.abc import Iterator
 from functools import cache
 
@@ -79,7 +80,7 @@ class PieceTokens:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as 32-bit numbers; none for an empty text."""
-        return [np.array(ids, np.int32).tobytes() for ids in self.encoder.encode(texts, num_threads=1)]
+        return [array("i", ids).tobytes() for ids in self.encoder.encode(texts, num_threads=1)]
 
 
 @cache
@@ -91,30 +92,40 @@ def tokens(data: bytes) -> ByteLevelTokens | PieceTokens:
 @cache
 def sizes(data: bytes) -> np.ndarray:
     """Bytes of each token."""
-    return np.array([len(t) for t in tokens(data).bytes], np.int64)
+    return token_spelling(data).lengths
 
 
-def spelled(data: bytes, ids: bytes) -> bytes:
-    """The bytes of tokens given as 32-bit numbers."""
-    spelling, length = _spelling(data), sizes(data)
-    ids = np.frombuffer(ids, np.int32)
-    lengths, starts = length[ids], (np.cumsum(length) - length)[ids]
-    return spelling[np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)].tobytes()
+class Spelling:
+    """Bytes for each of many ids, written out for whole arrays of ids at once."""
+
+    def __init__(self, entries: list[bytes]):
+        self.bytes = np.frombuffer(b"".join(entries), np.uint8)
+        self.lengths = np.array([len(e) for e in entries], np.int64)
+        self.starts = np.cumsum(self.lengths) - self.lengths
+
+    def write(self, ids: np.ndarray) -> bytes:
+        lengths = self.lengths[ids]
+        shifts = self.starts[ids] - np.cumsum(lengths) + lengths
+        return self.bytes[np.arange(lengths.sum()) + np.repeat(shifts, lengths)].tobytes()
 
 
 @cache
-def _spelling(data: bytes) -> np.ndarray:
-    """All tokens' bytes, one behind the other."""
-    return np.frombuffer(b"".join(tokens(data).bytes), np.uint8)
+def token_spelling(data: bytes) -> Spelling:
+    return Spelling(tokens(data).bytes)
 
 
 def encode_in_both(texts: list[bytes], data_a: bytes, data_b: bytes) -> list[list[bytes]]:
     """Each text's ids in both vocabularies; none where one of them does not keep the text's bytes."""
-    vocabularies, readable = (tokens(data_a), tokens(data_b)), [t.decode(errors="replace") for t in texts]
-    both = [v.encode(readable) for v in vocabularies]
+    readable = [t.decode(errors="replace") for t in texts]
+    both = [tokens(d).encode(readable) for d in (data_a, data_b)]
+
+    def spelled(data: bytes, ids: bytes) -> bytes:
+        return token_spelling(data).write(np.frombuffer(ids, np.int32))
 
+    # A byte-level vocabulary changes nothing but unreadable bytes, which the other one then shows as well.
+    checked = [(d, ids) for d, ids in zip((data_a, data_b), both) if not isinstance(tokens(d), ByteLevelTokens)] or [(data_a, both[0])]
     whole = b"".join([b" " + t for t in texts if t])
-    if all(spelled(d, b"".join(ids)) == whole for d, ids in zip((data_a, data_b), both)):
+    if all(spelled(d, b"".join(ids)) == whole for d, ids in checked):
         return both
     same = [all(spelled(d, i) == b" " + t for d, i in zip((data_a, data_b), ids)) for t, *ids in zip(texts, *both)]
     return [[i if kept else b"" for i, kept in zip(ids, same)] for ids in both]
@@ -183,22 +194,23 @@ class Aligned:
         """The document of each link, by its place in the batch."""
         return np.repeat(np.arange(len(self.n_a)), self.n_a)[self.link_a]
 
-    def groups(self, spelled: list[bytes]) -> list[bytes]:
-        """Each document's groups as text: ``a1,a2|b1;a3|b2``.  ``spelled`` is ``spelled_ids``."""
+    def groups(self, spelling: Spelling) -> list[bytes]:
+        """Each document's groups as text: ``a1,a2|b1;a3|b2``.  ``spelling`` is that of ``group_spelling``."""
         last_a, last_b = np.zeros(len(self.a), np.int64), np.zeros(len(self.b), np.int64)
         last_a[self.cut_a] = last_b[self.cut_b] = 1
         # A group's second ids follow its first ones, so each side's ids move up by those of the other.
         written = np.empty(len(self.a) + len(self.b), np.int64)
         written[np.arange(len(self.a)) + np.append(0, self.cut_b + 1)[np.cumsum(last_a) - last_a]] = 4 * self.a.astype(np.int64) + last_a
         written[np.arange(len(self.b)) + (self.cut_a + 1)[np.cumsum(last_b) - last_b]] = 4 * self.b.astype(np.int64) + 2 + last_b
-        ends = np.cumsum(self.n_a + self.n_b)
-        return [b"".join(map(spelled.__getitem__, written[s:e].tolist()))[:-1] for s, e in zip(np.append(0, ends), ends)]
+        text = spelling.write(written)
+        ends = np.append(0, np.cumsum(spelling.lengths[written]))[np.append(0, np.cumsum(self.n_a + self.n_b))].tolist()
+        return [text[s:max(e - 1, s)] for s, e in zip(ends, ends[1:])]
 
 
 @cache
-def spelled_ids(most: int) -> list[bytes]:
+def group_spelling(most: int) -> Spelling:
     """Every id with what follows it: in the middle and at the end of a group's first ids, then of its second."""
-    return [b"%d" % i + mark for i in range(most) for mark in (b",", b"|", b",", b";")]
+    return Spelling([b"%d" % i + mark for i in range(most) for mark in (b",", b"|", b",", b";")])
 
 
 def encode_both(documents: DataFrame, data_a: bytes, data_b: bytes) -> DataFrame:
@@ -247,7 +259,7 @@ def align(encoded: DataFrame, counts: DataFrame, data_a: bytes, data_b: bytes, l
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, links, best = shared.value
-        spelled = spelled_ids(max(len(sizes(data_a)), len(sizes(data_b))))
+        spelling = group_spelling(max(len(sizes(data_a)), len(sizes(data_b))))
         for batch in portions(batches, 1 << 21):
             aligned = Aligned(batch, data_a, data_b)
             own, text, n = aligned.pairs(), aligned.texts(), len(batch)
@@ -266,7 +278,7 @@ def align(encoded: DataFrame, counts: DataFrame, data_a: bytes, data_b: bytes, l
             numbers = [aligned.n_a, aligned.n_b, groups, n_links, n_best, sums]
             yield pa.RecordBatch.from_arrays(
                 [batch["row"], batch["doc_id"], *(pa.array(c, pa.int64()) for c in numbers),
-                 pa.array(aligned.groups(spelled), pa.binary()).cast(pa.string()), pa.ListArray.from_arrays(pa.array(offsets), entries)],
+                 pa.array(aligned.groups(spelling), pa.binary()).cast(pa.string()), pa.ListArray.from_arrays(pa.array(offsets), entries)],
                 ["row", "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups", "rest"])
 
     return encoded.mapInArrow(run, "row long, doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, "
