@@ -21,6 +21,7 @@ from ledgerflow.functions.records import utc_date
 from ledgerflow.operators.messages import PARSED_MESSAGES_CTE
 from ledgerflow.operators.staging import DEDUP_ORDER, dedup_transactions
 from ledgerflow.schemas import RAW_COLUMN_NAMES, RAW_SCHEMA
+from ledgerflow.sinks.writers import read_written
 
 PARTITION = "block_date"
 # True in the row that marks a date whose last row has moved away.
@@ -40,7 +41,7 @@ def _write(df: DataFrame, path: str, mode: str) -> None:
 
 
 def _stored(spark: SparkSession, path: str) -> DataFrame:
-    rows = spark.read.schema(TABLE_SCHEMA).parquet(path)
+    rows = read_written(spark, path, TABLE_SCHEMA)
     return rows.filter(~F.coalesce(EMPTIED, F.lit(False)))
 
 

@@ -33,8 +33,10 @@ def accepted_stream(messages: DataFrame, keep: list[str] | None = None) -> DataF
     return parse_payloads(messages, keep=keep).filter("accepted").select(*keep, *RAW_COLUMN_NAMES)
 
 
-def _start(df: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
+def start_batches(df: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
            available_now: bool, trigger: str, output_mode: str = "append") -> StreamingQuery:
+    """Start a stream that hands each micro-batch to ``handler(batch, batch_id)``: once over all landed data,
+    or on every trigger."""
     writer = (df.writeStream.outputMode(output_mode).foreachBatch(handler)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
@@ -56,7 +58,7 @@ def start_ingest(messages: DataFrame, table_path: str, checkpoint: str,
         if on_batch:
             on_batch(batch_id, n)
 
-    return _start(accepted_stream(messages), write, checkpoint, available_now, trigger)
+    return start_batches(accepted_stream(messages), write, checkpoint, available_now, trigger)
 
 
 def start_quarantine(messages: DataFrame, table_path: str, quarantine_path: str, checkpoint: str,
@@ -78,7 +80,7 @@ def start_quarantine(messages: DataFrame, table_path: str, quarantine_path: str,
         finally:
             classified.unpersist()
 
-    return _start(messages, write, checkpoint, available_now, trigger)
+    return start_batches(messages, write, checkpoint, available_now, trigger)
 
 
 def start_late_side_output(messages: DataFrame, table_path: str, late_path: str, checkpoint: str,
@@ -100,7 +102,7 @@ def start_late_side_output(messages: DataFrame, table_path: str, late_path: str,
         finally:
             rows.unpersist()
 
-    return _start(accepted_stream(messages, keep=TRACE_COLUMNS), write, checkpoint, available_now, trigger)
+    return start_batches(accepted_stream(messages, keep=TRACE_COLUMNS), write, checkpoint, available_now, trigger)
 
 
 def start_block_counts(messages: DataFrame, path: str, checkpoint: str,
@@ -120,7 +122,7 @@ def start_block_counts(messages: DataFrame, path: str, checkpoint: str,
                      F.size("_hashes").cast("bigint").alias("distinct_hashes"), "first_arrival") \
             .write.mode("overwrite").parquet(path)
 
-    return _start(counts, write, checkpoint, available_now, trigger, output_mode="complete")
+    return start_batches(counts, write, checkpoint, available_now, trigger, output_mode="complete")
 
 
 def start_windowed_activity(messages: DataFrame, path: str, checkpoint: str,
@@ -157,7 +159,7 @@ def start_windowed_activity(messages: DataFrame, path: str, checkpoint: str,
                                              "tx_count", "total_value_eth"),
                                 path, run_id, batch_id, columns=columns)
 
-    return _start(windows, write, checkpoint, available_now, trigger,
+    return start_batches(windows, write, checkpoint, available_now, trigger,
                   output_mode="append" if final_only else "update")
 
 
@@ -212,7 +214,7 @@ def start_dedup_within_watermark(messages: DataFrame, table_path: str, checkpoin
         finally:
             rows.unpersist()
 
-    return _start(accepted_stream(messages, keep=["timestamp", *TRACE_COLUMNS]), write, checkpoint, available_now, trigger)
+    return start_batches(accepted_stream(messages, keep=["timestamp", *TRACE_COLUMNS]), write, checkpoint, available_now, trigger)
 
 
 def start_merge_into_staging(messages: DataFrame, staging_path: str, checkpoint: str,
@@ -222,7 +224,7 @@ def start_merge_into_staging(messages: DataFrame, staging_path: str, checkpoint:
     def write(batch: DataFrame, batch_id: int) -> None:
         merge_into_staging(batch.sparkSession, staging_path, batch)
 
-    return _start(accepted_stream(messages), write, checkpoint, available_now, trigger)
+    return start_batches(accepted_stream(messages), write, checkpoint, available_now, trigger)
 
 
 # ---------------------------------------------------------------- final results in SQL

@@ -19,7 +19,7 @@ from ledgerflow.session import job_folder
 from ledgerflow.sinks.writers import read_batched_table, read_written
 from ledgerflow.sources.tables import read_table, scan_raw_transactions
 from ledgerflow.sources.topics import read_message_stream
-from ledgerflow.streaming import ingest
+from ledgerflow.streaming import alerts, ingest
 from ledgerflow.streaming.live import run_live_path
 from ledgerflow.streaming.logs import FileLog
 from ledgerflow.streaming.producer import MESSAGE_OUTPUT, start_heads_to_messages
@@ -110,6 +110,13 @@ def stream_dedup_within_watermark(spark: SparkSession, folder: str) -> DataFrame
     return read_batched_table(spark, f"{work}/raw")
 
 
+def stream_outflow_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts on addresses that sent 100 ether or more within ten minutes, after the whole log."""
+    work = job_folder(spark, "stream_outflow_alerts")
+    alerts.start_outflow_alerts(_log_stream(spark, folder), work, available_now=True).awaitTermination()
+    return alerts.read_alerts(spark, work)
+
+
 def stream_merge_into_staging(spark: SparkSession, folder: str) -> DataFrame:
     """The stored staging table (built from the raw table) after merging the log stream."""
     work = job_folder(spark, "stream_merge_into_staging")
