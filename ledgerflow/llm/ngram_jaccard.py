@@ -7,8 +7,8 @@
    similarity is low, blocks would be too short to tell sets apart.  There each block is a single
    shingle, from as many as are needed for two similar sets to have one in common, rare ones first.
 3. Nodes that share blocks with the same smallest node form a family; a family with many
-   shingles is dealt over groups of bounded size.  Its smallest node joins each of them, so near
-   copies of it are connected, however many groups they fill, once the groups are opened.
+   shingles is dealt over groups of bounded size.  Its smallest node then joins each of them, so
+   near copies of it are connected, however many groups they fill, once the groups are opened.
 4. The matrix of the groups' block unions says which pairs of groups can hold a similar pair that is
    not connected yet.  Only those pairs are opened.
 5. Inside, the overlap of a set with a group's token union bounds its overlap with every member;
@@ -201,9 +201,9 @@ def _classes(documents: DataFrame, shingle_words: int, percent: int) -> DataFram
     # Similar sets have the same size level or adjacent ones; a group holds one level of a family.
     level = F.floor(F.log("n_shingles") / F.lit(1.0001 * math.log(100 / percent)))
     members = stored(families.join(weights, "family").select(
-        "node", "doc_id", "text_key", "family", level.alias("level"),
+        "node", "doc_id", "text_key", "family", "parts", level.alias("level"),
         F.xxhash64("family", level, F.pmod(F.xxhash64("node"), "parts")).alias("bucket")), "token_groups")
-    heads = (members.select("bucket", F.col("family").alias("node")).distinct()
+    heads = (members.filter("parts > 1").select("bucket", F.col("family").alias("node")).distinct()
              .join(nodes, "node").select("bucket", "node", "doc_id", "text_key"))
     groups = stored(_group_texts(documents, members.select(*heads.columns).union(heads).distinct()), "token_groups")
 
@@ -223,6 +223,16 @@ def _classes(documents: DataFrame, shingle_words: int, percent: int) -> DataFram
     crossing = (matrix.join(others, "block")
                 .filter("bucket < other AND component != other_component AND abs(level - other_level) <= 1")
                 .select("bucket", "other").distinct())
+    crossing = stored(crossing, "token_groups")
+    # Texts of groups that no pair needs are not shuffled.
+    needed = documents.sparkSession.sparkContext.broadcast(
+        bit_filter(crossing.select(F.explode(F.array("bucket", "other")).alias("bucket")), FILTER_BITS))
+
+    @F.arrow_udf("boolean")
+    def is_needed(bucket: pa.Array) -> pa.Array:
+        return pa.array(passes(needed.value, bucket.to_numpy(zero_copy_only=False)))
+
+    groups = groups.filter(is_needed("bucket"))
     across = opened(crossing.join(groups, "bucket")
                     .join(groups.select(F.col("bucket").alias("other"), F.col("nodes").alias("other_nodes"),
                                         F.col("texts").alias("other_texts")), "other")
