@@ -5,7 +5,8 @@
 2. A set is cut by hash value into blocks, one more than the number of shingles in which two
    similar sets of its size can differ.  So two similar sets have an equal block.  Where the wanted
    similarity is low, blocks would be too short to tell sets apart.  There each block is a single
-   shingle, from as many as are needed for two similar sets to have one in common, rare ones first.
+   shingle, from as many as are needed for two similar sets to have several in common, rare ones
+   first.  Unrelated texts share one or two now and then, so sets with fewer are left out from here on.
 3. Nodes that share blocks with the same smallest node form a family; a family with many
    shingles is dealt over groups of bounded size.  Its smallest node then joins each of them, so
    near copies of it are connected, however many groups they fill, once the groups are opened.
@@ -25,7 +26,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.components import connected_components
@@ -37,10 +38,12 @@ from ledgerflow.sources.tables import read_table
 GROUP_SHINGLES = 1 << 18
 # Documents, and pairs of groups, that a task is handed at once.
 DOCUMENT_ROWS, GROUP_PAIRS = 2000, 2
-# The bit filters that thin out what is shuffled: 2 MB each.
-FILTER_BITS = 24
+# The bit filters that thin out what is shuffled: 2 MB each, and 16 MB for shared blocks, of which there are many more.
+FILTER_BITS, BLOCK_FILTER_BITS = 24, 27
 # Below this similarity blocks hold fewer than about eight shingles.
 LEAST_BLOCK_PERCENT = 90
+# Shingles that the blocks of two similar sets have in common below it (all that similarity asks for, if fewer).
+COMMON_BLOCKS = 8
 # Texts of a slice of this many bytes that must share a shingle for it to count as frequent.
 FREQUENT_TEXTS, FREQUENT_BYTES = 2, 1 << 24
 
@@ -79,12 +82,19 @@ def block_hashes(tokens: np.ndarray, percent: int) -> np.ndarray:
 
 
 def prefix_tokens(tokens: np.ndarray, percent: int, frequent: np.ndarray) -> np.ndarray:
-    """The first shingles of a set, those in the bit filter ``frequent`` last.
+    """Hashes of the first shingles of a set, those in the bit filter ``frequent`` last.
 
-    Similar sets share at least ``percent`` of either one, so they cannot differ in all of these.
+    Similar sets share at least ``percent`` of either one.  The first ``COMMON_BLOCKS`` of what they share are among
+    these in both, since all the others that they share come later.
     """
     often = passes(frequent, tokens)
-    return np.concatenate([tokens[~often], tokens[often]])[:len(tokens) - -(-len(tokens) * percent // 100) + 1]
+    first = np.concatenate([tokens[~often], tokens[often]])[:len(tokens) - -(-len(tokens) * percent // 100) + COMMON_BLOCKS]
+    return mix(first)  # The first ones are small numbers, which would crowd a bit filter.
+
+
+def _common_blocks(percent: int) -> Column:
+    """How many blocks a set of ``n_shingles`` has in common with any similar one, at least."""
+    return F.expr(f"least({COMMON_BLOCKS}L, (n_shingles * {percent} + 99) div 100)") if percent < LEAST_BLOCK_PERCENT else F.lit(1).cast("long")
 
 
 def _frequent_shingles(documents: DataFrame, size: int) -> DataFrame:
@@ -183,25 +193,27 @@ def _classes(documents: DataFrame, shingle_words: int, percent: int) -> DataFram
     shared = stored(named.select("node", F.explode("blocks").alias("block"))
                     .groupBy("block").agg(F.min("node").alias("pivot"), F.max("node").alias("other"))
                     .filter("pivot < other").select("block", "pivot"), "shared_blocks")
-    table = documents.sparkSession.sparkContext.broadcast(bit_filter(shared.select("block"), FILTER_BITS))
+    table = documents.sparkSession.sparkContext.broadcast(bit_filter(shared.select("block"), BLOCK_FILTER_BITS))
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = batch.column(1)
+            nodes, lists, common = batch.columns
             blocks = lists.flatten().to_numpy(zero_copy_only=False)
-            owners = np.repeat(batch.column(0).to_numpy(zero_copy_only=False), lists.value_lengths().to_numpy(zero_copy_only=False))
+            rows = np.repeat(np.arange(len(batch)), lists.value_lengths().to_numpy(zero_copy_only=False))
             keep = passes(table.value, blocks)
-            yield pa.RecordBatch.from_arrays([pa.array(owners[keep]), pa.array(blocks[keep])], ["node", "block"])
+            keep &= (np.bincount(rows[keep], minlength=len(batch)) >= common.to_numpy(zero_copy_only=False))[rows]
+            yield pa.RecordBatch.from_arrays([nodes.take(pa.array(rows[keep])), pa.array(blocks[keep])], ["node", "block"])
 
-    postings = stored(named.select("node", "blocks").mapInArrow(thin, "node long, block long").distinct()
-                      .join(shared, "block"), "shared_blocks")
-    families = postings.groupBy("node").agg(F.min("pivot").alias("family")).join(nodes, "node")
+    postings = stored(named.select("node", "blocks", _common_blocks(percent).alias("common")).mapInArrow(thin, "node long, block long")
+                      .distinct().join(shared, "block"), "shared_blocks")
+    families = (postings.groupBy("node").agg(F.min("pivot").alias("family"), F.count("*").alias("n_shared")).join(nodes, "node")
+                .withColumn("common", _common_blocks(percent)).filter("n_shared >= common"))
     weight = F.greatest(F.col("n_shingles").cast("double"), F.col("n_bytes") / 8)
     weights = families.groupBy("family").agg(F.ceil(F.sum(weight) / F.lit(GROUP_SHINGLES)).alias("parts"))
     # Similar sets have the same size level or adjacent ones; a group holds one level of a family.
     level = F.floor(F.log("n_shingles") / F.lit(1.0001 * math.log(100 / percent)))
     members = stored(families.join(weights, "family").select(
-        "node", "doc_id", "text_key", "family", "parts", level.alias("level"),
+        "node", "doc_id", "text_key", "family", "parts", "common", level.alias("level"),
         F.xxhash64("family", level, F.pmod(F.xxhash64("node"), "parts")).alias("bucket")), "token_groups")
     heads = (members.filter("parts > 1").select("bucket", F.col("family").alias("node")).distinct()
              .join(nodes, "node").select("bucket", "node", "doc_id", "text_key"))
@@ -216,22 +228,18 @@ def _classes(documents: DataFrame, shingle_words: int, percent: int) -> DataFram
     connected = members.join(connected_components(inside), "node", "left").withColumn("component", F.coalesce("component", "node"))
 
     # The matrix: which groups hold which blocks, where these belong to more than one component.
-    matrix = postings.select("node", "block").join(connected, "node").select("block", "bucket", "level", "component").distinct()
+    matrix = (postings.select("node", "block").join(connected, "node")
+              .groupBy("block", "bucket", "level", "component").agg(F.min("common").alias("common")))
     apart = matrix.groupBy("block").agg(F.min("component").alias("a"), F.max("component").alias("b")).filter("a < b").select("block")
     matrix = stored(matrix.join(apart, "block"), "token_groups")
     others = matrix.select("block", F.col("bucket").alias("other"), F.col("level").alias("other_level"), F.col("component").alias("other_component"))
     crossing = (matrix.join(others, "block")
                 .filter("bucket < other AND component != other_component AND abs(level - other_level) <= 1")
-                .select("bucket", "other").distinct())
+                .groupBy("bucket", "other", "component", "other_component").agg(F.count("*").alias("n_shared"), F.min("common").alias("common"))
+                .filter("n_shared >= common").select("bucket", "other").distinct())
     crossing = stored(crossing, "token_groups")
     # Texts of groups that no pair needs are not shuffled.
-    needed = documents.sparkSession.sparkContext.broadcast(
-        bit_filter(crossing.select(F.explode(F.array("bucket", "other")).alias("bucket")), FILTER_BITS))
-
-    @F.arrow_udf("boolean")
-    def is_needed(bucket: pa.Array) -> pa.Array:
-        return pa.array(passes(needed.value, bucket.to_numpy(zero_copy_only=False)))
-
+    is_needed = _in_filter(crossing.select(F.explode(F.array("bucket", "other")).alias("bucket")))
     groups = groups.filter(is_needed("bucket"))
     across = opened(crossing.join(groups, "bucket")
                     .join(groups.select(F.col("bucket").alias("other"), F.col("nodes").alias("other_nodes"),
@@ -256,9 +264,25 @@ def without_near_duplicates(documents: DataFrame) -> DataFrame:
     """
     with arrow_batch_rows(documents.sparkSession, DOCUMENT_ROWS):
         classes = _classes(documents, 5, 80)
-    others = classes.filter("doc_id != component_id").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
+    others = stored(classes.filter("doc_id != component_id").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct(), "other_copies")
+    may_go = _in_filter(others.select(F.xxhash64("_id", "_key")))
     rows = documents.select(F.struct("*").alias("row"))
-    return rows.join(others, (F.col("row.doc_id") == F.col("_id")) & (F.xxhash64("row.text") == F.col("_key")), "left_anti").select("row.*")
+    row_key = F.xxhash64(F.col("row.doc_id").cast("long"), F.xxhash64("row.text"))
+    # Most rows stay for certain and need not be shuffled.
+    checked = rows.filter(may_go(row_key)).join(
+        others, (F.col("row.doc_id") == F.col("_id")) & (F.xxhash64("row.text") == F.col("_key")), "left_anti")
+    return rows.filter(~may_go(row_key)).union(checked).select("row.*")
+
+
+def _in_filter(hashes: DataFrame):
+    """A function of a column of hashes: whether each may be in the only column of ``hashes``."""
+    table = hashes.sparkSession.sparkContext.broadcast(bit_filter(hashes, FILTER_BITS))
+
+    @F.arrow_udf("boolean")
+    def may_be_in(values: pa.Array) -> pa.Array:
+        return pa.array(passes(table.value, values.to_numpy(zero_copy_only=False)))
+
+    return may_be_in
 
 
 def _group_texts(documents: DataFrame, members: DataFrame) -> DataFrame:

@@ -100,3 +100,21 @@ def test_unique_text_of_a_repeated_id_stays(documents):
     kept = without_near_duplicates(df)
     assert kept.columns == df.columns
     assert sorted(map(str, (tuple(r)[:2] for r in kept.collect()))) == sorted(map(str, (rows[0], rows[2], rows[5], rows[6])))
+
+
+def test_texts_with_a_few_shingles_in_common_are_not_compared(documents, monkeypatch):
+    handed = []
+    group_texts = ngram_jaccard._group_texts
+
+    def counting(rows, members):
+        handed.append(members.select("node").distinct().count())
+        return group_texts(rows, members)
+
+    monkeypatch.setattr(ngram_jaccard, "_group_texts", counting)
+    monkeypatch.setattr(ngram_jaccard, "FREQUENT_BYTES", 1)  # No two texts are read together, so none of their shingles counts as frequent.
+    # Invented words: all texts quote one sentence, and only the last two are similar.
+    quote = [f"q{k}" for k in range(11)]
+    rows = [(i, " ".join(quote + [f"w{i}x{k}" for k in range(40)])) for i in range(30)]
+    rows.append((30, rows[29][1] + " end"))
+    assert sorted(map(tuple, near_duplicates(documents(rows), 5, 80).collect())) == brute_force(rows, 5, 80)
+    assert handed == [2]
