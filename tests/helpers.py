@@ -50,3 +50,17 @@ def spark_rows(df) -> Counter:
 
 def duck_rows(con, sql: str) -> Counter:
     return Counter(tuple(norm(x) for x in r) for r in con.sql(sql).fetchall())
+
+
+def record_joins(monkeypatch, spark):
+    """A list that receives the physical plan of every join made from now on."""
+    plans, frame = [], type(spark.range(1))
+    join = frame.join
+
+    def recorded(*args, **kwargs):
+        joined = join(*args, **kwargs)
+        plans.append(joined._jdf.queryExecution().executedPlan().toString())
+        return joined
+
+    monkeypatch.setattr(frame, "join", recorded)
+    return plans

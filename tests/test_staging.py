@@ -6,11 +6,13 @@ import pytest
 
 from pyspark.sql import functions as F
 
+from ledgerflow.operators import merge
 from ledgerflow.operators.merge import create_staging_table, merge_into_staging, read_staging_table
 from ledgerflow.operators.messages import accepted_records
 from ledgerflow.operators.staging import compact_rows, dedup_transactions
 from ledgerflow.schemas import MESSAGE_COLUMNS, RAW_SCHEMA
 from ledgerflow.sources.tables import read_table, scan_raw_transactions
+from tests.helpers import record_joins
 
 D = dt.datetime
 
@@ -109,3 +111,13 @@ def test_merge_keeps_a_row_without_chain_and_hash(spark, scratch):
         merge_into_staging(spark, scratch, make(new))
     stored = [(r["tx_hash"], r["block_number"]) for r in read_staging_table(spark, scratch).collect()]
     assert sorted(stored, key=str) == [("0x1", 1), ("0x2", 3), (None, 1)]
+
+
+def test_merge_of_many_rows_sends_no_hashes_to_every_task(spark, scratch, monkeypatch):
+    monkeypatch.setattr(merge, "BROADCAST_KEYS", 1, raising=False)
+    make = lambda *rows: spark.createDataFrame(list(rows), RAW_SCHEMA)
+    create_staging_table(make(row("base", "0x1", 2, D(2026, 2, 3)), row("base", "0x2", 2, D(2026, 2, 3))), scratch)
+    joins = record_joins(monkeypatch, spark)
+    merge_into_staging(spark, scratch, make(row("base", "0x1", 1, D(2026, 2, 2)), row("base", "0x3", 1, D(2026, 2, 2))))
+    assert len(joins) == 3 and not any("Broadcast" in plan for plan in joins)
+    assert sorted((r.tx_hash, r.block_number) for r in read_staging_table(spark, scratch).collect()) == [("0x1", 1), ("0x2", 2), ("0x3", 1)]
