@@ -1,16 +1,18 @@
 """The staging model, its laws, the merge store and compaction."""
 
 import datetime as dt
+import json
 
 import pytest
 
 from pyspark.sql import functions as F
 
+from ledgerflow import jobs
 from ledgerflow.operators import merge
 from ledgerflow.operators.merge import create_staging_table, merge_into_staging, read_staging_table
 from ledgerflow.operators.messages import accepted_records
 from ledgerflow.operators.staging import compact_rows, dedup_transactions
-from ledgerflow.schemas import MESSAGE_COLUMNS, RAW_SCHEMA
+from ledgerflow.schemas import MESSAGE_COLUMNS, MESSAGE_SCHEMA, RAW_SCHEMA
 from ledgerflow.sources.tables import read_table, scan_raw_transactions
 from tests.helpers import record_joins
 
@@ -121,3 +123,16 @@ def test_merge_of_many_rows_sends_no_hashes_to_every_task(spark, scratch, monkey
     merge_into_staging(spark, scratch, make(row("base", "0x1", 1, D(2026, 2, 2)), row("base", "0x3", 1, D(2026, 2, 2))))
     assert len(joins) == 3 and not any("Broadcast" in plan for plan in joins)
     assert sorted((r.tx_hash, r.block_number) for r in read_staging_table(spark, scratch).collect()) == [("0x1", 1), ("0x2", 2), ("0x3", 1)]
+
+
+def test_merge_of_a_landed_log_shuffles_many_hashes(spark, scratch, monkeypatch):
+    monkeypatch.setattr(merge, "BROADCAST_KEYS", 1, raising=False)
+    spark.createDataFrame([row("base", "0x1", 2, D(2026, 2, 3))], RAW_SCHEMA).write.parquet(f"{scratch}/raw_transactions.parquet")
+    # Made-up payloads.
+    bodies = [json.dumps({"chain": "base", "tx_hash": f"0x{n}", "block_number": 1, "block_timestamp": 1769990400}).encode() for n in (1, 2)]
+    spark.createDataFrame([(None, body, "t", 0, n, D(2026, 3, 1), 0) for n, body in enumerate(bodies)],
+                          MESSAGE_SCHEMA).write.parquet(f"{scratch}/topic_messages.parquet")
+    joins = record_joins(monkeypatch, spark)
+    merged = jobs.incremental_staging_merge(spark, scratch).collect()
+    assert joins and not any("Broadcast" in plan for plan in joins)
+    assert sorted((r.tx_hash, r.block_number) for r in merged) == [("0x1", 1), ("0x2", 1)]
