@@ -3,9 +3,11 @@
 import datetime as dt
 
 from ledgerflow import jobs
+from ledgerflow.operators import merge
 from ledgerflow.operators.merge import create_staging_table, merge_into_staging, read_staging_table
 from ledgerflow.plans.mart import create_daily_mart, daily_figures, refresh_daily_mart
 from ledgerflow.schemas import RAW_SCHEMA
+from tests.helpers import record_joins
 
 
 def row(chain, tx_hash, day, hour=1, value=1.0, sender="0xa", to="0xb"):
@@ -64,3 +66,16 @@ def test_job_equals_a_full_rebuild(spark, odd):
     merged = jobs.incremental_staging_merge(spark, odd)
     found = {(r.chain, r.day): (r.tx_count, r.active_addresses) for r in jobs.refresh_daily_mart(spark, odd).collect()}
     assert found == {(r.chain, r.day): (r.tx_count, r.active_addresses) for r in daily_figures(merged).collect()}
+
+
+def test_refresh_after_a_large_merge_sends_no_hashes_to_every_task(spark, scratch, monkeypatch):
+    monkeypatch.setattr(merge, "BROADCAST_KEYS", 1, raising=False)
+    staging, path = f"{scratch}/staging", f"{scratch}/mart"
+    create_staging_table(spark.createDataFrame([row("base", "0x1", 1), row("base", "0x2", 2)], RAW_SCHEMA), staging)
+    create_daily_mart(spark, staging, path, "mart_large")
+    joins = record_joins(monkeypatch, spark)
+    changes = merge_into_staging(spark, staging, spark.createDataFrame([row("base", "0x2", 1), row("base", "0x3", 2)], RAW_SCHEMA))
+    found = refresh_daily_mart(spark, staging, path, "mart_large", changes).collect()
+    with_hashes = [plan for plan in joins if "_hash#" in plan]
+    assert len(with_hashes) == 3 and not any("Broadcast" in plan for plan in with_hashes)
+    assert sorted((r.day.day, r.tx_count, r.previous_tx_count) for r in found) == [(1, 2, 1), (2, 1, 1)]
