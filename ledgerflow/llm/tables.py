@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.session import job_folder
 
+# Bytes of a bit filter that travel as one row.
+SLICE_BYTES = 1 << 18
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
@@ -50,17 +53,25 @@ def bit_filter(df: DataFrame, bits: int, tasks: int = 8) -> np.ndarray:
     """A table of 2**bits bits with the bit of every 64-bit hash in the only column of ``df``.
 
     Its size does not depend on the data, so it can be broadcast.  ``passes`` lets through
-    every value that was put in, and a few others: an exact join must follow.
+    every value that was put in, and a few others: an exact join must follow.  Tasks merge
+    their tables slice by slice, so the driver receives a single one.
     """
     def build(batches):
         table = np.zeros(1 << (bits - 3), np.uint8)
         for batch in batches:
             _set_bits(table, batch.column(0).to_numpy(zero_copy_only=False), bits)
-        yield pa.RecordBatch.from_arrays([pa.array([table.tobytes()], pa.binary())], ["table"])
+        for at in range(0, len(table), SLICE_BYTES):
+            if (part := table[at:at + SLICE_BYTES]).any():
+                yield pa.RecordBatch.from_arrays([pa.array([at]), pa.array([part.tobytes()], pa.binary())], ["at", "part"])
+
+    def merge(slices: pa.Table) -> pa.Table:
+        parts = [np.frombuffer(part.as_py(), np.uint8) for part in slices["part"]]
+        return pa.table({"at": slices["at"][:1], "part": pa.array([np.bitwise_or.reduce(parts).tobytes()], pa.binary())})
 
     table = np.zeros(1 << (bits - 3), np.uint8)
-    for row in df.coalesce(tasks).mapInArrow(build, "table binary").toLocalIterator():
-        table |= np.frombuffer(row[0], np.uint8)
+    merged = df.coalesce(tasks).mapInArrow(build, "at long, part binary").groupBy("at").applyInArrow(merge, "at long, part binary")
+    for at, part in merged.toLocalIterator():
+        table[at:at + len(part)] = np.frombuffer(part, np.uint8)
     return table
 
 
