@@ -23,14 +23,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     before = None
     while (now := links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()) != before:
         before = now
-        both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        both = links.selectExpr("inline(array(struct(u, v), struct(v AS u, u AS v)))")
         lowest = both.groupBy("u").agg(F.min("v").alias("low"))
-        large = (both.join(lowest, "u").filter("v > u")
-                 .select(F.col("v").alias("u"), F.least("u", "low").alias("v")).distinct())
+        large = both.join(lowest, "u").filter("v > u").select(F.col("v").alias("u"), F.least("u", "low").alias("v"))
         lowest = large.groupBy("u").agg(F.min("v").alias("low"))
         small = large.join(lowest, "u")
-        links = stored(small.select("u", F.col("low").alias("v"))
-                       .unionByName(small.filter("v != low").select(F.col("v").alias("u"), F.col("low").alias("v")))
-                       .distinct(), "components")
+        links = stored(small.selectExpr("inline(array(struct(u, low AS v), struct(v AS u, low AS v)))")
+                       .filter("u != v").distinct(), "components")
     roots = links.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
     return links.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(roots)

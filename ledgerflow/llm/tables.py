@@ -54,7 +54,8 @@ def bit_filter(df: DataFrame, bits: int, tasks: int = 8) -> np.ndarray:
 
     Its size does not depend on the data, so it can be broadcast.  ``passes`` lets through
     every value that was put in, and a few others: an exact join must follow.  Tasks merge
-    their tables slice by slice, so the driver receives a single one.
+    their tables slice by slice, so the driver receives a single one, task by task; ``tasks``
+    is also the number of these, however many partitions a shuffle has.
     """
     def build(batches):
         table = np.zeros(1 << (bits - 3), np.uint8)
@@ -70,7 +71,7 @@ def bit_filter(df: DataFrame, bits: int, tasks: int = 8) -> np.ndarray:
 
     table = np.zeros(1 << (bits - 3), np.uint8)
     merged = df.coalesce(tasks).mapInArrow(build, "at long, part binary").groupBy("at").applyInArrow(merge, "at long, part binary")
-    for at, part in merged.toLocalIterator():
+    for at, part in merged.coalesce(tasks).toLocalIterator():
         table[at:at + len(part)] = np.frombuffer(part, np.uint8)
     return table
 

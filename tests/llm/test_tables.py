@@ -26,3 +26,19 @@ def test_a_bit_filter_reaches_the_driver_once(spark, monkeypatch):
 def test_a_bit_filter_of_nothing_lets_nothing_through(spark):
     table = bit_filter(spark.range(0).selectExpr("xxhash64(id) AS hash"), 24)
     assert len(table) == 1 << 21 and not table.any()
+
+
+def test_jobs_of_a_bit_filter_do_not_grow_with_the_partitions_of_a_shuffle(spark):
+    settings = {"spark.sql.shuffle.partitions": "50", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    context = spark.sparkContext
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        context.setJobGroup("bit filter", "one filter")
+        assert bit_filter(spark.range(1000).selectExpr("xxhash64(id) AS hash"), 24).any()
+        assert 0 < len(context.statusTracker().getJobIdsForGroup("bit filter")) <= 12
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        for key, value in before.items():
+            spark.conf.set(key, value)
