@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.tables import bit_filter, list_array, passes, stored
+from ledgerflow.llm.tables import bit_filter, list_array, passes, portions, returning_memory, stored
 from ledgerflow.llm.words import ALPHANUMERIC_WORDS, distinct, hash_words, windows
 from ledgerflow.sources.tables import read_table
 
@@ -62,7 +62,7 @@ def item_windows(benchmark: DataFrame, window: int) -> DataFrame:
 def _token_counts(documents: DataFrame, table, sizes: list[int]) -> DataFrame:
     """How often each shingle of the benchmark (and a few others) occurs in the documents."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             hashes, at, _ = hash_words((t.as_py() for t in batch.column(0)), ALPHANUMERIC_WORDS)
             found = []
             for size in sizes:
@@ -72,7 +72,7 @@ def _token_counts(documents: DataFrame, table, sizes: list[int]) -> DataFrame:
             tokens, counts = np.unique(np.concatenate(found), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(tokens.view(np.int64)), pa.array(counts)], ["token", "n"])
 
-    return (documents.select(F.col("text").cast("binary")).mapInArrow(count, "token long, n long")
+    return (documents.select(F.col("text").cast("binary")).mapInArrow(returning_memory(count), "token long, n long")
             .groupBy("token").agg(F.sum("n").alias("n")))
 
 
@@ -83,7 +83,7 @@ def _candidates(documents: DataFrame, table, shapes: list[tuple[int, int, int]])
     ``shapes`` are the (length, size, place) that prefix tokens have; at most ``window`` of full length.
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             ids, keys, texts = batch.columns
             hashes, at, _ = hash_words((t.as_py() for t in texts), ALPHANUMERIC_WORDS)
             starts, lengths, covered = [], [], []
@@ -110,7 +110,7 @@ def _candidates(documents: DataFrame, table, shapes: list[tuple[int, int, int]])
 
     return (documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"),
                              F.col("text").cast("binary"))
-            .mapInArrow(read, "doc_id long, text_key long, n_words long, starts array<long>, lengths array<long>, "
+            .mapInArrow(returning_memory(read), "doc_id long, text_key long, n_words long, starts array<long>, lengths array<long>, "
                               "covered array<long>"))
 
 

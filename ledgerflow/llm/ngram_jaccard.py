@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.components import connected_components
-from ledgerflow.llm.tables import arrow_batch_rows, bit_filter, list_array, passes, portions, stored
+from ledgerflow.llm.tables import arrow_batch_rows, bit_filter, list_array, passes, portions, returning_memory, stored
 from ledgerflow.llm.words import LOWER_WORDS, distinct, hash_words, mix, windows
 from ledgerflow.sources.tables import read_table
 
@@ -106,14 +106,16 @@ def _frequent_shingles(documents: DataFrame, size: int) -> DataFrame:
             k = FREQUENT_TEXTS - 1
             yield pa.RecordBatch.from_arrays([pa.array(distinct(every[k:][every[k:] == every[:-k]]).view(np.int64))], ["token"])
 
-    return documents.select(F.col("text").cast("binary")).mapInArrow(read, "token long")
+    return documents.select(F.col("text").cast("binary")).mapInArrow(returning_memory(read), "token long")
 
 
 def _fingerprints(documents: DataFrame, size: int, percent: int) -> DataFrame:
     """Per row: ``doc_id``, a hash of its text, the size of its set and of its text, the set's node and its blocks."""
     frequent = None
     if percent < LEAST_BLOCK_PERCENT:
-        frequent = documents.sparkSession.sparkContext.broadcast(bit_filter(_frequent_shingles(documents, size), FILTER_BITS))
+        # Stored first: the few tasks that build a filter would otherwise read all texts, with two Python processes each.
+        shingles = stored(_frequent_shingles(documents, size), "frequent_shingles")
+        frequent = documents.sparkSession.sparkContext.broadcast(bit_filter(shingles, FILTER_BITS))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches):
@@ -134,7 +136,7 @@ def _fingerprints(documents: DataFrame, size: int, percent: int) -> DataFrame:
 
     return (documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"),
                              F.col("text").cast("binary"))
-            .mapInArrow(read, "doc_id long, text_key long, n_shingles long, n_bytes long, node long, blocks array<long>"))
+            .mapInArrow(returning_memory(read), "doc_id long, text_key long, n_shingles long, n_bytes long, node long, blocks array<long>"))
 
 
 def similar_sets(a: list[np.ndarray], b: list[np.ndarray] | None, percent: int) -> list[int]:
@@ -204,7 +206,7 @@ def _classes(documents: DataFrame, shingle_words: int, percent: int) -> DataFram
             keep &= (np.bincount(rows[keep], minlength=len(batch)) >= common.to_numpy(zero_copy_only=False))[rows]
             yield pa.RecordBatch.from_arrays([nodes.take(pa.array(rows[keep])), pa.array(blocks[keep])], ["node", "block"])
 
-    postings = stored(named.select("node", "blocks", _common_blocks(percent).alias("common")).mapInArrow(thin, "node long, block long")
+    postings = stored(named.select("node", "blocks", _common_blocks(percent).alias("common")).mapInArrow(returning_memory(thin), "node long, block long")
                       .distinct().join(shared, "block"), "shared_blocks")
     families = (postings.groupBy("node").agg(F.min("pivot").alias("family"), F.count("*").alias("n_shared")).join(nodes, "node")
                 .withColumn("common", _common_blocks(percent)).filter("n_shared >= common"))
@@ -302,7 +304,7 @@ def _group_texts(documents: DataFrame, members: DataFrame) -> DataFrame:
 
     rows = documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), F.col("text").cast("binary"))
     return (rows.select(F.xxhash64("doc_id", "text_key").alias("row_key"), "*")
-            .mapInArrow(read, "doc_id long, text_key long, text binary")
+            .mapInArrow(returning_memory(read), "doc_id long, text_key long, text binary")
             .dropDuplicates(["doc_id", "text_key"]).join(members, ["doc_id", "text_key"])
             .groupBy("bucket").agg(F.collect_list(F.struct("node", "text")).alias("m"))
             .select("bucket", F.col("m.node").alias("nodes"), F.col("m.text").alias("texts")))
@@ -323,7 +325,7 @@ def _open_groups(percent: int, size: int):
             links = np.array(found, np.int64).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], ["a", "b"])
 
-    return run
+    return returning_memory(run)
 
 
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:

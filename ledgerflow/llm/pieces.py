@@ -3,7 +3,7 @@
 The model file is a protobuf message; the few fields that matter are read here, and from them the
 normaliser, the space marker, the scored pieces or merges and the byte fallback are built anew.
 No piece continues past the beginning of a new word, so a text's ids are those of its words.
-Words repeat far more often than texts do: each is encoded once, in multithreaded batches, checked
+Words repeat far more often than texts do: each is encoded once, in batches, checked
 against the ``sentencepiece`` library, and looked up from then on.
 """
 
@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, models, normalizers
 
-from ledgerflow.llm.tables import list_array
+from ledgerflow.llm.tables import list_array, portions, returning_memory
 from ledgerflow.sources.tables import read_table
 
 SPACE = "▁"
@@ -32,6 +32,8 @@ UNIGRAM, BPE = 1, 2
 
 # Words that one Python process remembers, about 40 MB; beyond that it starts anew.
 REMEMBERED_WORDS = 100_000
+# New words that are encoded at once: the tokenizer returns much more about each than its ids.
+LEARNT_WORDS = 4096
 
 
 def _fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -139,10 +141,14 @@ class PieceCodec:
 
     def _learn(self, words: set[str]) -> None:
         new = sorted(words - self.known.keys())
+        for start in range(0, len(new), LEARNT_WORDS):
+            self._learn_new(new[start:start + LEARNT_WORDS])
+
+    def _learn_new(self, new: list[str]) -> None:
         found = self.tokenizer.encode_batch_fast([SPACE + w.replace(" ", SPACE) for w in new], add_special_tokens=False)
         # The reference library reads an empty text as no word at all.
         expected = self.reference.encode([w for w in new if w], num_threads=1)
-        if new and not new[0]:
+        if not new[0]:
             expected.insert(0, found[0].ids)
         for word, got, ids in zip(new, found, expected):
             self.known[word] = np.array(got.ids, np.int32).tobytes()
@@ -177,16 +183,24 @@ def codec(data: bytes) -> PieceCodec:
 ENCODED = pa.struct([("ids", pa.list_(pa.int32())), ("round_trip", pa.bool_()), ("same_as_reference", pa.bool_())])
 
 
+def encoded(columns: Iterator[pa.Array], codec: PieceCodec) -> Iterator[pa.Array]:
+    """``ENCODED`` for every text, a few megabytes of text at a time."""
+    for column in portions(columns):
+        texts = [(t.as_py() or b"").decode(errors="replace") for t in column]
+        ids, same = codec.encode(texts)
+        back = [codec.decode(i) == t for i, t in zip(ids, texts)]
+        lists = list_array(np.concatenate([*ids, np.zeros(0, np.int32)]), [len(i) for i in ids], pa.int32())
+        yield pa.StructArray.from_arrays([lists, pa.array(back, pa.bool_()), pa.array(same, pa.bool_())], fields=list(ENCODED))
+
+
 def encode_text(text: Column, model: bytes) -> Column:
     """Struct of a text's ``ids``, whether they decode to the very text, and whether the reference
     library agrees.  A null text is encoded as an empty one, to no ids."""
     @F.arrow_udf("struct<ids: array<int>, round_trip: boolean, same_as_reference: boolean>")
-    def run(column: pa.Array) -> pa.Array:
-        texts = [(t.as_py() or b"").decode(errors="replace") for t in column]
-        ids, same = codec(model).encode(texts)
-        back = [codec(model).decode(i) == t for i, t in zip(ids, texts)]
-        lists = list_array(np.concatenate([*ids, np.zeros(0, np.int32)]), [len(i) for i in ids], pa.int32())
-        return pa.StructArray.from_arrays([lists, pa.array(back, pa.bool_()), pa.array(same, pa.bool_())], fields=list(ENCODED))
+    def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # A task has one core, and each further thread would keep memory of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        yield from returning_memory(lambda rest: encoded(rest, codec(model)))(columns)
 
     return run(text.cast("binary"))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
 import numpy as np
@@ -49,6 +49,18 @@ def portions(batches: Iterable, size: int = 1 << 22) -> Iterator:
             yield batch.slice(at, rows)
 
 
+def returning_memory(run: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """The same function of a task's batches, which gives memory back once the last one is done.
+
+    Python processes wait for further tasks, and Arrow would keep the memory of past batches meanwhile.
+    """
+    def wrapped(batches: Iterator) -> Iterator:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+
+    return wrapped
+
+
 def bit_filter(df: DataFrame, bits: int, tasks: int = 8) -> np.ndarray:
     """A table of 2**bits bits with the bit of every 64-bit hash in the only column of ``df``.
 
@@ -70,7 +82,7 @@ def bit_filter(df: DataFrame, bits: int, tasks: int = 8) -> np.ndarray:
         return pa.table({"at": slices["at"][:1], "part": pa.array([np.bitwise_or.reduce(parts).tobytes()], pa.binary())})
 
     table = np.zeros(1 << (bits - 3), np.uint8)
-    merged = df.coalesce(tasks).mapInArrow(build, "at long, part binary").groupBy("at").applyInArrow(merge, "at long, part binary")
+    merged = df.coalesce(tasks).mapInArrow(returning_memory(build), "at long, part binary").groupBy("at").applyInArrow(merge, "at long, part binary")
     for at, part in merged.coalesce(tasks).toLocalIterator():
         table[at:at + len(part)] = np.frombuffer(part, np.uint8)
     return table

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -55,3 +56,25 @@ def test_given_documents(spark, sf001):
 
 def test_empty_table(documents, model):
     assert pieces.add_ids(documents([]), model).collect() == []
+
+
+def test_memory_does_not_grow_with_a_batch(model):
+    """Texts are encoded a few megabytes at a time, and new words a few thousand at a time."""
+    codec = pieces.PieceCodec(model)
+    handed, learnt, encode, tokenizer = [], [], codec.encode, codec.tokenizer
+
+    class Recorded:
+        def encode_batch_fast(self, words, **options):
+            learnt.append(len(words))
+            return tokenizer.encode_batch_fast(words, **options)
+
+    def recorded(texts):
+        handed.append(sum(map(len, texts)))
+        return encode(texts)
+
+    codec.tokenizer, codec.encode = Recorded(), recorded
+    texts = [" ".join(f"w{i}x{k}" for k in range(60)) + " the" * 5000 for i in range(600)]
+    rows = pa.concat_arrays(pieces.encoded(iter([pa.array([t.encode() for t in texts])]), codec)).to_pylist()
+    assert sum(handed) == sum(map(len, texts)) > 12e6 and max(handed) < 5e6
+    assert sum(learnt) == 600 * 60 + 1 and max(learnt) <= 5000
+    assert len(rows) == 600 and all(r["round_trip"] and r["same_as_reference"] for r in rows)

@@ -1,8 +1,11 @@
 from __future__ import annotations
 
+import weakref
+
 import numpy as np
+import pyarrow as pa
 
-from ledgerflow.llm.tables import bit_filter, passes
+from ledgerflow.llm.tables import bit_filter, passes, returning_memory
 
 
 def test_a_bit_filter_reaches_the_driver_once(spark, monkeypatch):
@@ -42,3 +45,25 @@ def test_jobs_of_a_bit_filter_do_not_grow_with_the_partitions_of_a_shuffle(spark
         context.setLocalProperty("spark.jobGroup.id", None)
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+def test_memory_is_returned_when_no_batch_is_left(monkeypatch):
+    left, seen = [], []
+
+    class Pool:
+        def release_unused(self):
+            left.append(sum(batch() is not None for batch in seen))
+
+    def batches():
+        for k in range(3):
+            batch = pa.array(range(k, 10))
+            seen.append(weakref.ref(batch))
+            yield batch
+
+    def count(rows):
+        for batch in rows:
+            yield len(batch)
+
+    monkeypatch.setattr(pa, "default_memory_pool", Pool)
+    assert list(returning_memory(count)(batches())) == [10, 9, 8]
+    assert len(seen) == 3 and left == [0]
